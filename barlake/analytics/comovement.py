@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.bars import by_date, daily_returns
 from barlake.operators.components import connected_components
-from barlake.operators.correlation import (
-    MIN_COMMON_DAYS,
-    MIN_VARIANCE,
-    correlate_rows,
-    return_matrix,
-)
+from barlake.operators.correlation import MIN_COMMON_DAYS, MIN_VARIANCE, correlate_rows
 from barlake.operators.features import last_rows
 from barlake.operators.series import SeriesBatch, pack_series
 from barlake.operators.tiling import BLOCK_MEMBERS, into_tiles, pairs_of, tile_members
@@ -122,7 +117,7 @@ def _feed_tiles(returns: DataFrame, watchlist: DataFrame, block_members: int) ->
 
 def _correlate_tile(tile: pa.Table, min_days: int) -> pa.Table:
     members = tile_members(tile)
-    days, correlation = correlate_rows(return_matrix(SeriesBatch.of(members)))
+    days, correlation = correlate_rows(SeriesBatch.of(members).matrix("daily_return"))
     a, b = np.nonzero(pairs_of(members) & (days >= min_days))
     return pa.table(
         {
@@ -138,7 +133,7 @@ def _correlate_tile(tile: pa.Table, min_days: int) -> pa.Table:
 def _link_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Table:
     """Each linked member's number of links, and the first symbol it is connected to."""
     members = tile_members(tile)
-    days, correlation = correlate_rows(return_matrix(SeriesBatch.of(members)))
+    days, correlation = correlate_rows(SeriesBatch.of(members).matrix("daily_return"))
     linked = pairs_of(members) & (days >= min_days) & (correlation >= min_correlation)
     linked |= linked.T
 

@@ -33,7 +33,7 @@ def median_of_sorted(values: Column) -> Column:
     return (lower + upper) / 2
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
     """``value`` held within the bounds; null stays null."""
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 

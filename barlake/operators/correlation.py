@@ -2,7 +2,6 @@
 
 import numpy as np
 
-from barlake.operators.series import SeriesBatch
 from barlake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -13,14 +12,6 @@ MIN_COMMON_DAYS = 60
 MIN_VARIANCE = 1e-18
 
 
-def return_matrix(series: SeriesBatch) -> np.ndarray:
-    """The daily returns as histories by dates, with NaN where a history has none."""
-    days, column = np.unique(series.days(), return_inverse=True)
-    matrix = np.full((len(series.lengths), len(days)), np.nan)
-    matrix[series.owners, column] = series.values("daily_return")
-    return matrix
-
-
 def correlate_rows(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The common days and the correlation of every two rows; NaN where there is none."""
     present = (~np.isnan(returns)).astype(float)

@@ -39,6 +39,9 @@ class SeriesBatch:
         owners = np.repeat(np.arange(len(lengths)), lengths)
         return cls(rows, lengths, np.cumsum(lengths) - lengths, owners)
 
+    def __len__(self) -> int:
+        return len(self.lengths)
+
     def values(self, name: str) -> np.ndarray:
         return self.rows[name].flatten().to_numpy(zero_copy_only=False)
 
@@ -46,6 +49,17 @@ class SeriesBatch:
         """Each bar's trade date in days since 1970."""
         return self.rows["trade_date"].flatten().cast(pa.int32()).to_numpy()
 
+    def matrix(self, name: str, days: np.ndarray | None = None) -> np.ndarray:
+        """A column as histories by dates, NaN where there is no bar.
+
+        ``days`` is ascending and includes the batch's own, which are the default.
+        """
+        own_days = self.days()
+        days = np.unique(own_days) if days is None else days
+        matrix = np.full((len(self), len(days)), np.nan)
+        matrix[self.owners, np.searchsorted(days, own_days)] = self.values(name)
+        return matrix
+
     def steps(self) -> Iterator[np.ndarray]:
         """The indices of all second bars, then of all third bars, and so on."""
         for position in range(1, self.lengths.max(initial=0)):
