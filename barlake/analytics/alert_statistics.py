@@ -1,7 +1,5 @@
 """Counting alerts: for the dashboard, and for tuning the thresholds."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from barlake.functions.alert_rules import (
 )
 from barlake.functions.arithmetic import total
 from barlake.operators.alerts import raise_alerts
+from barlake.operators.joins import stack
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables
 
@@ -61,10 +60,10 @@ def sweep_thresholds(snapshots: DataFrame, highest_pct: int = 30) -> DataFrame:
         counted.select(*cell, F.lit(1).alias(name))
         for name, counted in zip(_COUNTS, (rows, bars, assets), strict=True)
     )
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), units, every_cell)
     from_the_top = Window.partitionBy("alert_type").orderBy(F.desc("threshold_pct"))
     return (
-        stacked.groupBy(*cell)
+        stack([every_cell, *units])
+        .groupBy(*cell)
         .agg(*(total(name).alias(name) for name in _COUNTS))
         .withColumns({name: F.sum(name).over(from_the_top) for name in _COUNTS})
     )

@@ -1,41 +1,28 @@
 """The command line: the nightly stages on a lake, and any query on a folder of input tables."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import barlake
 from barlake.plans.bronze import run_bronze
 from barlake.plans.daily import run_daily
 from barlake.plans.gold import run_gold
-from barlake.plans.history import open_lake
+from barlake.plans.history import attach_tables, import_tables, take_inventory
 from barlake.plans.publishing import refresh_catalog
 from barlake.plans.silver import run_silver
+from barlake.plans.views import register_views
+from barlake.queries import table_queries
 from barlake.session import open_session
 from barlake.sources.downloads import read_landing_folder
-from barlake.sources.lake import BRONZE, DATASETS, SILVER, Lake
+from barlake.sources.lake import BRONZE, DATASETS, PARTITION_COLUMN, SILVER, Lake
 from barlake.sources.tables import Tables, write_table
 
 Options = argparse.Namespace
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def table_queries() -> dict[str, Query]:
-    """Every function of the package that starts with ``(spark, data_dir)``, by name."""
-    modules = pkgutil.walk_packages(barlake.__path__, "barlake.")
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(importlib.import_module(module.name)).items()
-        if inspect.isfunction(function)
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,8 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _import(options: Options) -> None:
-    """Fill a lake's bronze and silver with the history in the input tables."""
-    open_lake(_tables(options), options.lake, history=[BRONZE, SILVER])
+    """Copy the history in the input tables into a lake's bronze and silver."""
+    import_tables(_lake(options), _tables(options), BRONZE, SILVER)
+
+
+def _attach(options: Options) -> None:
+    """Let a lake read that history where it lies, without copying it."""
+    attach_tables(_lake(options), _tables(options), BRONZE, SILVER)
 
 
 def _bronze(options: Options) -> None:
@@ -84,13 +76,22 @@ def _preview(options: Options) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _inventory(options: Options) -> None:
+    """Count the lake's rows and assets per dataset and ingestion date, newest first."""
+    inventory = take_inventory(_lake(options))
+    _deliver(inventory.orderBy(PARTITION_COLUMN, "dataset", ascending=[False, True]), options)
+
+
+def _sql(options: Options) -> None:
+    """Run a Spark SQL statement over views of the lake."""
+    lake = _lake(options)
+    register_views(lake)
+    _deliver(lake.spark.sql(options.statement), options)
+
+
 def _query(options: Options) -> None:
-    """Run a query on the input tables, and print its first rows or store them all."""
-    rows = table_queries()[options.name](open_session(options.master), options.tables)
-    if options.output:
-        write_table(rows, options.output)
-    else:
-        rows.show(options.rows, truncate=False)
+    """Run a query on the input tables."""
+    _deliver(table_queries()[options.name](open_session(options.master), options.tables), options)
 
 
 def _list(options: Options) -> None:
@@ -99,6 +100,13 @@ def _list(options: Options) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        write_table(rows, options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
 def _lake(options: Options) -> Lake:
     return Lake(open_session(options.master), options.lake)
 
@@ -118,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": sorted(table_queries()), "metavar": "name"},
         "dataset": {"choices": [dataset.name for dataset in DATASETS]},
+        "statement": {"help": "for example: SELECT * FROM asset_ranking"},
         "--lake": {"required": True, "help": "the lake's folder"},
         "--tables": {"required": True, "help": "the folder of the input tables"},
         "--run-time": {
@@ -125,25 +134,29 @@ def _parser() -> argparse.ArgumentParser:
             "default": datetime.now(UTC),
             "help": "identifies the run; ISO 8601, UTC unless it has an offset (default: now)",
         },
-        "--landing": {"help": "read CSV files under symbol=<ticker>/ instead of the download table"},
+        "--landing": {"help": "read CSV files under symbol=<ticker>/, not the download table"},
         "--header-lines": {"type": int, "default": 1, "help": "header lines per landing file"},
         "--since": {"type": date.fromisoformat, "help": "the first ingestion date to read"},
         "--latest-only": {"action": "store_true", "help": "use only the newest day's snapshots"},
         "--database": {"default": "barlake", "help": "the database of the gold tables"},
-        "--output": {"help": "a new folder for the result, as Parquet"},
+        "--output": {"help": "store the whole result in this new folder, as Parquet"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
         "--master": {"help": "the Spark master, unless spark-submit sets it"},
     }
     run, source = ["--lake", "--run-time"], ["--tables", "--landing", "--header-lines"]
+    result = ["--output", "--rows"]
     commands = {
         _import: ["--lake", "--tables"],
+        _attach: ["--lake", "--tables"],
         _bronze: [*run, *source],
         _silver: [*run, "--since"],
         _gold: [*run, "--latest-only"],
         _refresh: ["--lake", "--database"],
         _daily: [*run, *source, "--database"],
         _preview: ["dataset", "--lake", "--rows"],
-        _query: ["name", "--tables", "--output", "--rows"],
+        _inventory: ["--lake", *result],
+        _sql: ["statement", "--lake", *result],
+        _query: ["name", "--tables", *result],
         _list: [],
     }
     parser = argparse.ArgumentParser(prog="barlake", description=barlake.__doc__)

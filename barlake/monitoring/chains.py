@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from barlake.functions.times import MICROS_PER_SECOND, utc_day
 from barlake.monitoring.reports import REPORT_IDENTITY, REPORT_ORDER, stage_finished, with_report
 from barlake.operators.ordered_groups import BLOCK_ROWS, OrderedGroups, per_ordered_group
+from barlake.sources.lake import LAYERS
 from barlake.sources.tables import Tables
 
 # Chains start at this UTC hour, and one that crosses midnight still belongs to that night.
 CHAIN_START_HOUR = 23
 
-_LAYERS = ["bronze", "silver", "gold"]
-
 
 def find_resume_points(reports: DataFrame) -> DataFrame:
     """Per feed and night, the first stage that has to run again; null if the chain is complete.
@@ -29,7 +28,7 @@ def find_resume_points(reports: DataFrame) -> DataFrame:
         .groupBy("feed_id", utc_day("attempt.started_at", CHAIN_START_HOUR).alias("night"))
         .agg(
             F.count("*").alias("reports"),
-            *(F.max(F.when(F.col("layer") == n, F.col("attempt"))).alias(n) for n in _LAYERS),
+            *(F.max(F.when(F.col("layer") == n, F.col("attempt"))).alias(n) for n in LAYERS),
         )
     )
     resume_from = (

@@ -13,6 +13,8 @@ from barlake.functions.json_fields import (
     member,
     parse_object,
 )
+from barlake.sources.files import escape_glob
+from barlake.sources.lake import LAYERS, Lake
 from barlake.sources.tables import Tables, write_table
 from barlake.sources.workspace import scratch_folder
 
@@ -26,6 +28,24 @@ REPORT_ORDER = ["started_at", "report_path"]
 # The metric that holds each layer's row count.
 _ROW_METRICS = {"bronze": "rows_ingested", "silver": "rows_processed", "gold": "ranking_rows"}
 
+_REPORT_PATH = r"/(\w+)/validation/[^/]+/ingestion_report_(\d{8}_\d{6})\.json$"
+
+
+def read_lake_reports(lake: Lake, feed_id: int = 0) -> DataFrame:
+    """The report files in a lake, as the table that all monitoring jobs take."""
+    folders = [escape_glob(folder) for folder in map(lake.report_folder, LAYERS) if folder.exists()]
+    files = lake.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    layer, stamp = (F.regexp_extract(path, _REPORT_PATH, group) for group in (1, 2))
+    started_at = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+    return files.where(started_at.isNotNull()).select(
+        path.alias("report_path"),
+        F.lit(feed_id).cast("bigint").alias("feed_id"),
+        layer.alias("layer"),
+        started_at.alias("started_at"),
+        F.col("value").alias("body"),
+    )
+
 
 def with_report(reports: DataFrame, *fields: str) -> DataFrame:
     """Replace ``body`` by ``report``: the given top-level fields, or null if it is unreadable.

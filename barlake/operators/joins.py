@@ -1,6 +1,7 @@
-"""Joins with a checked broadcast side, and joins in which null matches null."""
+"""Combining tables: checked broadcasts, joins in which null matches null, and unions by name."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +34,8 @@ def join_on_values(
     aliases = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, with columns matched by name; a column that one lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -33,22 +33,40 @@ def number_rows(
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
         .drop("_origin")
     )
-    piece = [*by, "_range"]
-    pieces = ranges.groupBy(*piece).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-
-    # A group has at most one piece per range, so these windows stay tiny.
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
-    sizes = [F.sum("_rows").over(group).alias(size_name)] if size_name else []
-    offsets = pieces.select(*piece, (rows_before - F.col("_first") + 1).alias("_offset"), *sizes)
-    return (
-        join_on_values(ranges, broadcast_if_small(offsets), piece)
-        .withColumn(name, F.col("_id") + F.col("_offset"))
-        .drop("_range", "_id", "_offset")
+    pieces = ranges.groupBy(*by, "_range").agg(
+        F.count("*").alias("_rows"), F.min("_id").alias("_first")
     )
+    located = _with_group_offsets(ranges, pieces, by) if by else _with_offsets(ranges, pieces)
+    size = {size_name: F.col("_size")} if size_name else {}
+    numbered = located.withColumns({name: F.col("_id") + F.col("_offset"), **size})
+    return numbered.drop("_range", "_id", "_offset", "_size")
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1; each task keeps only that many."""
     place = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).withColumn(name, place.cast("bigint"))
+
+
+def _with_offsets(ranges: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add what turns a range's ids into numbers. There is one piece per shuffle partition."""
+    found = sorted(pieces.collect())
+    offsets, size = [0] * (found[-1]["_range"] + 1 if found else 0), 0
+    for number, rows, first in found:
+        offsets[number] = size - first + 1
+        size += rows
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), F.col("_range"))
+    return ranges.withColumns({"_offset": offset, "_size": F.lit(size).cast("bigint")})
+
+
+def _with_group_offsets(ranges: DataFrame, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same within groups. Each has at most one piece per range, so the windows stay tiny."""
+    group = Window.partitionBy(*by)
+    rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
+    offsets = pieces.select(
+        *by,
+        "_range",
+        (rows_before - F.col("_first") + 1).alias("_offset"),
+        F.sum("_rows").over(group).alias("_size"),
+    )
+    return join_on_values(ranges, broadcast_if_small(offsets), [*by, "_range"])

@@ -53,7 +53,7 @@ def bronze_ingest(
 ) -> DataFrame:
     """Land the download table in a lake, and return the run's bronze rows as stored."""
     tables = Tables(spark, data_dir)
-    lake = open_lake(tables, lake_dir)
+    lake = open_lake(spark, lake_dir)
     run_bronze(lake, run_time, tables.downloads, tables.watchlist)
     schema = StructType.fromDDL(TABLE_SCHEMAS["market_data_raw"])
     return lake.read_run(BRONZE, Run(run_time)).to(schema)
@@ -67,7 +67,7 @@ def bronze_quality_report(
 ) -> DataFrame:
     """Land the download table in a lake, and return the stored quality report as one row."""
     tables = Tables(spark, data_dir)
-    lake = open_lake(tables, lake_dir)
+    lake = open_lake(spark, lake_dir)
     try:
         report = run_bronze(lake, run_time, tables.downloads, tables.watchlist)
         absent = report.get("missing_columns", [])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barlake.operators.joins import join_on_values
 from barlake.plans.bronze import run_bronze
 from barlake.plans.gold import run_gold
-from barlake.plans.history import open_lake
+from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.publishing import refresh_catalog
 from barlake.plans.silver import run_silver
 from barlake.plans.stage import TABLES_RUN_TIME
@@ -68,7 +68,7 @@ def daily_lake_run(
 ) -> DataFrame:
     """Run the chain on a lake with the tables' history; return the ranking that SQL users see."""
     tables = Tables(spark, data_dir)
-    lake = open_lake(tables, lake_dir, history=[BRONZE, SILVER])
+    lake = attach_tables(open_lake(spark, lake_dir), tables, BRONZE, SILVER)
     catalog = run_daily(lake, run_time, tables.downloads, tables.watchlist)
 
     def tonight(dataset: Dataset) -> DataFrame:

@@ -10,7 +10,7 @@ from barlake.concurrency import in_parallel
 from barlake.functions.alert_rules import STANDARD_RULES, AlertRules
 from barlake.operators.alerts import describe_alerts
 from barlake.operators.ranking import rank_assets
-from barlake.plans.history import open_lake
+from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.stage import TABLES_RUN_TIME, Report, Stage, read_metrics
 from barlake.quality.validation import Findings, validate_gold
 from barlake.schemas import SILVER_COLUMNS
@@ -40,9 +40,9 @@ def run_gold(
         stage.enter("Silver data loading")
         snapshots = lake.read(SILVER)
         if latest_only:
-            newest = max(lake.days(SILVER), default=None)
+            newest = snapshots.agg(F.max(PARTITION_COLUMN)).first()[0]
             snapshots = snapshots.where(F.col(PARTITION_COLUMN) == newest)
-        snapshots = snapshots.select(*SILVER_COLUMNS)
+        snapshots = stage.require(snapshots, SILVER_COLUMNS)
         stage.log_rows(loaded=snapshots.count())
 
         stage.enter("Asset Ranking creation")
@@ -56,9 +56,11 @@ def run_gold(
             partial(lake.append, RANKING, ranking, stage.run),
             partial(lake.append, ALERTS, alerts, stage.run),
         ]
-        ranking, alerts = in_parallel(lake.spark, appends)
-        stage.log_rows(ranking=ranking.count(), alerts=alerts.count())
-        return validate_gold(ranking.drop(PARTITION_COLUMN), alerts.drop(PARTITION_COLUMN))
+        stored = in_parallel(lake.spark, appends)
+        findings = validate_gold(*(rows.drop(PARTITION_COLUMN) for rows in stored))
+        if metrics := findings.sections.get("metrics"):
+            stage.log_rows(ranking=metrics["ranking_rows"], alerts=metrics["alert_rows"])
+        return findings
 
     return stage.execute(work)
 
@@ -70,7 +72,7 @@ def gold_transform(
     run_time: datetime = TABLES_RUN_TIME,
 ) -> DataFrame:
     """Run gold on a lake of the archived snapshots, and return both datasets, stacked."""
-    lake = open_lake(Tables(spark, data_dir), lake_dir, history=[SILVER])
+    lake = attach_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), SILVER)
     run_gold(lake, run_time)
     ranking, alerts = (
         lake.read_run(dataset, Run(run_time)).select(F.lit(dataset.name).alias("dataset"), "*")
@@ -87,6 +89,6 @@ def gold_quality_report(
     run_time: datetime = TABLES_RUN_TIME,
 ) -> DataFrame:
     """Run gold on a lake of the archived snapshots, and return its stored report as one row."""
-    lake = open_lake(Tables(spark, data_dir), lake_dir, history=[SILVER])
+    lake = attach_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), SILVER)
     run_gold(lake, run_time)
     return read_metrics(lake, "gold", run_time, _METRICS)

@@ -1,7 +1,6 @@
 """Starting a lake from the input tables, and taking stock of what a lake holds."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from barlake.concurrency import in_parallel
 from barlake.operators.bars import with_trade_date
+from barlake.operators.joins import stack
 from barlake.sources.lake import BRONZE, DATASETS, PARTITION_COLUMN, SILVER, Dataset, Lake
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import scratch_folder
@@ -25,17 +25,27 @@ _UNITED_BRONZE = """
     ingestion_date date"""
 
 
-def open_lake(tables: Tables, folder: str | None = None, history: Sequence[Dataset] = ()) -> Lake:
-    """The lake in ``folder``, or a new one in the shared folder, with the given past imported."""
-    lake = Lake(tables.spark, folder or scratch_folder(tables.spark, "lake"))
-    in_parallel(
-        tables.spark,
-        [
-            partial(lake.import_history, dataset, tables.read(name), name)
-            for dataset in history
-            for name in _HISTORY_TABLES[dataset]
-        ],
-    )
+def open_lake(spark: SparkSession, folder: str | None = None) -> Lake:
+    """The lake in ``folder``, or a new and empty one in the shared folder."""
+    return Lake(spark, folder or scratch_folder(spark, "lake"))
+
+
+def attach_tables(lake: Lake, tables: Tables, *datasets: Dataset) -> Lake:
+    """Give the datasets the past that the input tables hold, leaving it where it is."""
+    for dataset in datasets:
+        for name in _HISTORY_TABLES[dataset]:
+            lake.attach_history(dataset, tables.path(name), name)
+    return lake
+
+
+def import_tables(lake: Lake, tables: Tables, *datasets: Dataset) -> Lake:
+    """Copy that past into the datasets' own partitions, each table keeping its schema."""
+    imports = [
+        partial(lake.import_history, dataset, tables.read(name), name)
+        for dataset in datasets
+        for name in _HISTORY_TABLES[dataset]
+    ]
+    in_parallel(lake.spark, imports)
     return lake
 
 
@@ -48,7 +58,7 @@ def take_inventory(lake: Lake) -> DataFrame:
         return rows.select(label, PARTITION_COLUMN, "symbol", "trade_date")
 
     return (
-        reduce(DataFrame.unionByName, map(keys, DATASETS))
+        stack(map(keys, filter(lake.holds, DATASETS)))
         .groupBy("dataset", PARTITION_COLUMN)
         .agg(
             F.count("*").alias("row_count"),
@@ -63,5 +73,5 @@ def bronze_union_by_name(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store both writers' rows in one bronze folder, and read that folder as one table."""
-    lake = open_lake(Tables(spark, data_dir), lake_dir, history=[BRONZE])
+    lake = import_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), BRONZE)
     return with_trade_date(lake.read(BRONZE)).to(StructType.fromDDL(_UNITED_BRONZE))

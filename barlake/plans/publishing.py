@@ -6,13 +6,14 @@ The stages write files, not tables, so a catalog shows a new day only after a re
 import hashlib
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.concurrency import in_parallel
 from barlake.operators.alerts import describe_alerts
+from barlake.operators.joins import stack
 from barlake.operators.ranking import rank_assets
 from barlake.plans.history import open_lake
 from barlake.sources.catalog import CatalogTable, create_database
@@ -33,7 +34,7 @@ def define_gold_tables(lake: Lake, database: str | None = None) -> dict[Dataset,
         if table.exists():
             table.check_location(lake.path(dataset))
         else:
-            table.create(lake.path(dataset), lake.read(dataset).schema)
+            table.create(lake.path(dataset), lake.latest_schema(dataset))
     return tables
 
 
@@ -62,9 +63,8 @@ def refresh_gold_partitions(
 
     Gold is backfilled from the archived snapshots, under a catalog that stops at ``known_before``.
     """
-    tables = Tables(spark, data_dir)
-    lake = open_lake(tables)
-    backfill_gold(lake, tables.snapshots, "snapshot_archive")
+    lake = open_lake(spark)
+    backfill_gold(lake, Tables(spark, data_dir).snapshots, "snapshot_archive")
     catalog = define_gold_tables(lake)
     for dataset, table in catalog.items():
         table.add_partitions([day for day in lake.days(dataset) if day < known_before])
@@ -76,5 +76,4 @@ def refresh_gold_partitions(
 
 def _visible_rows(tables: Sequence[CatalogTable], name: str) -> DataFrame:
     days = (t.read().select(F.lit(t.name).alias("table_name"), PARTITION_COLUMN) for t in tables)
-    counted = reduce(DataFrame.unionByName, days).groupBy("table_name", PARTITION_COLUMN)
-    return counted.agg(F.count("*").alias(name))
+    return stack(days).groupBy("table_name", PARTITION_COLUMN).agg(F.count("*").alias(name))

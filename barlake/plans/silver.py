@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import total
 from barlake.operators.bars import select_best_bars
-from barlake.operators.features import add_features
-from barlake.plans.history import open_lake
+from barlake.operators.features import add_features, latest_features
+from barlake.operators.joins import join_on_values
+from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.stage import TABLES_RUN_TIME, Report, Stage, read_metrics
 from barlake.quality.validation import Findings, tally_symbols, validate_silver
+from barlake.schemas import REQUIRED_BRONZE_COLUMNS, SILVER_COLUMNS
 from barlake.sources.lake import BRONZE, PARTITION_COLUMN, SILVER, Lake, Run
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -38,17 +40,16 @@ def run_silver(lake: Lake, run_time: datetime, since: date | None = None) -> Rep
         stage.log_rows(loaded=bronze.count())
 
         stage.enter("Bronze data deduplication")
-        bars = select_best_bars(bronze.withColumn("volume", F.col("volume").cast("double")))
+        deliveries = stage.require(bronze, REQUIRED_BRONZE_COLUMNS)
+        bars = select_best_bars(deliveries.withColumn("volume", F.col("volume").cast("double")))
 
         stage.enter("Market_features creation")
-        history = add_features(bars)
-        per_symbol = pin(_condense(history))
+        per_symbol = pin(_condense(bars))
         history_rows = per_symbol.agg(total("row_count")).first()[0]
         stage.log_rows(deduplicated=history_rows, features=history_rows)
 
         stage.enter("Silver data exportation")
-        newest = per_symbol.select(*(f"newest.{name}" for name in history.columns))
-        snapshot = lake.append(SILVER, newest, stage.run)
+        snapshot = lake.append(SILVER, per_symbol.select(*SILVER_COLUMNS), stage.run)
         return validate_silver(bronze, per_symbol, snapshot.drop(PARTITION_COLUMN))
 
     return stage.execute(work)
@@ -61,7 +62,7 @@ def silver_transform(
     run_time: datetime = TABLES_RUN_TIME,
 ) -> DataFrame:
     """Run silver on a lake of both bronze tables, and return the snapshot as stored."""
-    lake = open_lake(Tables(spark, data_dir), lake_dir, history=[BRONZE])
+    lake = attach_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), BRONZE)
     run_silver(lake, run_time)
     return lake.read_run(SILVER, Run(run_time))
 
@@ -73,16 +74,15 @@ def silver_quality_report(
     run_time: datetime = TABLES_RUN_TIME,
 ) -> DataFrame:
     """Run silver on a lake of both bronze tables, and return its stored report as one row."""
-    lake = open_lake(Tables(spark, data_dir), lake_dir, history=[BRONZE])
+    lake = attach_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), BRONZE)
     run_silver(lake, run_time)
     return read_metrics(lake, "silver", run_time, _METRICS)
 
 
-def _condense(history: DataFrame) -> DataFrame:
-    """One row per symbol with its quality counts and its ``newest`` row.
+def _condense(bars: DataFrame) -> DataFrame:
+    """One row per symbol: its newest features, beside the quality counts of its whole history.
 
-    Both come out of the task that computed the symbol's features, so the history is neither
-    stored nor computed twice. An undated row is newest only if it is the symbol's only one.
+    Both sides read the one shuffle that deduplicated bronze. The counts use no feature value, so
+    Spark evaluates the rolling windows for no bar but the newest.
     """
-    others = [name for name in history.columns if name != "trade_date"]
-    return tally_symbols(history, newest=F.struct("trade_date", *others))
+    return join_on_values(latest_features(bars), tally_symbols(add_features(bars)), ["symbol"])

@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.quality.validation import FAILED, SUCCESS, Findings
+from barlake.sources.files import escape_glob
 from barlake.sources.lake import DATASETS, Lake, Run
-from barlake.sources.tables import escape_glob
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +50,12 @@ class Stage:
         logger.info("%s: %s", self.layer, step)
         self.step = step
 
+    def require(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The named columns of ``rows``; if any are absent, an error that names them all."""
+        if absent := [name for name in columns if name not in rows.columns]:
+            raise ValueError(f"the input of the {self.layer} stage lacks {', '.join(absent)}")
+        return rows.select(*columns)
+
     def log_rows(self, **counts: int) -> None:
         """Log row counts by what they count."""
         for name, count in counts.items():
@@ -100,7 +106,7 @@ class Stage:
 
 def read_report(lake: Lake, layer: str, run_time: datetime, schema: str) -> DataFrame:
     """The fields in ``schema`` of a stored report, as one row."""
-    path = escape_glob(str(lake.report_path(layer, Run(run_time))))
+    path = escape_glob(lake.report_path(layer, Run(run_time)))
     return lake.spark.read.json(path, schema=schema, multiLine=True)
 
 

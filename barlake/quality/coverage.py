@@ -10,7 +10,7 @@ from barlake.operators.calendars import ingestion_days, latest_trade_date, with_
 from barlake.sources.tables import Tables
 
 # Space, tab, line feed, carriage return and no-break space.
-_PADDING = " \t\n\r "
+_PADDING = " \t\n\r\u00a0"
 
 
 def find_missed_deliveries(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:

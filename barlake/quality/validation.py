@@ -6,7 +6,6 @@ something, and SUCCESS otherwise. Findings never block data.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from barlake.functions.alert_rules import ALERT_TYPES, SEVERITIES
 from barlake.functions.arithmetic import total
 from barlake.operators.bars import with_trade_date
+from barlake.operators.joins import stack
 from barlake.schemas import (
     ALERT_COLUMNS,
     BAR_KEY,
@@ -182,8 +182,7 @@ def _measure_against(
 def _measure(*summaries: DataFrame) -> dict[str, Any]:
     """The columns of several one-row summaries, computed side by side in one action."""
     parts = (part.select(F.struct("*").alias(f"part_{n}")) for n, part in enumerate(summaries))
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    found = [part.asDict() for row in stacked.collect() for part in row if part is not None]
+    found = [part.asDict() for row in stack(parts).collect() for part in row if part is not None]
     return {name: value for part in found for name, value in part.items()}
 
 

@@ -62,8 +62,8 @@ class CatalogTable:
 
     def check_location(self, folder: StoragePath) -> None:
         """Fail if the table lies over another folder, whose rows it would show instead."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}")
-        location = unquote(details.where("col_name = 'Location'").first()["data_type"])
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        location = unquote({name: value for name, value, _ in details}["Location"])
         if StoragePath(self.spark, location).qualified != folder.qualified:
             raise RefreshFailed(f"{self.identifier} lies over {location}, not over {folder}")
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: object) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class StoragePath:
     """A path on HDFS, an object store or a local disk, reached with Spark's own credentials."""
 
@@ -41,6 +47,10 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def children(self) -> list[StoragePath]:
+        """The folder's entries, in the order of their names."""
+        return [self / name for name in self.names()]
+
     def make_folder(self) -> None:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self}")

@@ -6,7 +6,9 @@
     silver/data/ingestion_date=2026-06-30/*.parquet
     gold/data/{asset_ranking,market_alerts}/ingestion_date=2026-06-30/*.parquet
     <layer>/validation/ingestion_date=2026-06-30/ingestion_report_20260630_230000.json
-    _loads/<dataset>/20260630_230000/manifest.json
+    _loads/<dataset>/20260630_230000.json    the files that one append consists of
+    _attached/<dataset>/<label>              the location of history that is kept elsewhere
+    _staging/<id>/                           files still being written
 """
 
 import json
@@ -19,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.sources.files import StoragePath
+from barlake.sources.files import StoragePath, escape_glob
 from barlake.sources.mixed_parquet import read_mixed_parquet
-from barlake.sources.tables import escape_glob
 
 PARTITION_COLUMN = "ingestion_date"
 
-_MANIFEST = "manifest.json"
+LAYERS = ("bronze", "silver", "gold")
 
 
 @dataclass(frozen=True)
@@ -76,22 +77,44 @@ class Lake:
         self._moving = threading.Lock()
 
     def path(self, dataset: Dataset) -> StoragePath:
+        """The folder that holds a dataset's partitions."""
         return self.root / dataset.folder
 
+    def report_folder(self, layer: str) -> StoragePath:
+        """The folder that holds a layer's quality reports."""
+        return self.root / layer / "validation"
+
+    def report_path(self, layer: str, run: Run) -> StoragePath:
+        """The file of one run's quality report."""
+        return self.report_folder(layer) / run.partition / f"ingestion_report_{run.stamp}.json"
+
     def days(self, dataset: Dataset) -> list[date]:
-        """The dataset's ingestion dates, ascending, as its folder names give them."""
+        """The ingestion dates that have a partition in the dataset's folder, ascending."""
         return [date.fromisoformat(name.split("=")[1]) for name in _partitions(self.path(dataset))]
 
+    def holds(self, dataset: Dataset) -> bool:
+        """Whether anything was ever added to a dataset."""
+        places = (self.path(dataset), self._attached(dataset), self._loads(dataset))
+        return any(place.names() for place in places)
+
     def read(self, dataset: Dataset) -> DataFrame:
-        """Every partition of a dataset, with the files' columns matched by name.
+        """Every partition and attached table of a dataset, with columns matched by name.
 
         A dataset whose loads were all empty has no rows; one that was never loaded is an error.
         """
-        if not self.path(dataset).names():
-            loads = [name for name in self._loads(dataset).names() if not name.startswith("_")]
-            if loads:
-                return self._read_load(dataset, loads[-1])
-        return read_mixed_parquet(self.spark, str(self.path(dataset)))
+        attached = [pointer.read_text() for pointer in self._attached(dataset).children()]
+        if not attached and not self.path(dataset).names():
+            if manifests := self._loads(dataset).children():
+                return self._read_load(dataset, manifests[-1])
+        return read_mixed_parquet(self.spark, str(self.path(dataset)), *attached)
+
+    def latest_schema(self, dataset: Dataset) -> StructType:
+        """The schema of a dataset's newest partition, found without listing the others."""
+        partitions = _partitions(self.path(dataset))
+        if not partitions:
+            return self.read(dataset).schema
+        newest = read_mixed_parquet(self.spark, str(self.path(dataset) / partitions[-1]))
+        return newest.withColumn(PARTITION_COLUMN, F.lit(None).cast("date")).schema
 
     def append(self, dataset: Dataset, rows: DataFrame, run: Run) -> DataFrame:
         """Add ``rows`` to the run's partition, once per run, and return them as stored."""
@@ -99,19 +122,32 @@ class Lake:
         return self.read_run(dataset, run)
 
     def import_history(self, dataset: Dataset, rows: DataFrame, label: str) -> None:
-        """Add rows of earlier days, each under its ``ingestion_date``, once per ``label``."""
-        self._add(dataset, rows.hint("rebalance", PARTITION_COLUMN), label)
+        """Copy in rows of earlier days, each under its ``ingestion_date``, once per ``label``."""
+        if not (self._attached(dataset) / label).exists():
+            self._add(dataset, rows.hint("rebalance", PARTITION_COLUMN), label)
+
+    def attach_history(self, dataset: Dataset, location: str, label: str) -> None:
+        """Make a Parquet table part of bronze or silver where it lies, once per ``label``.
+
+        Nothing is copied, so the table has to stay there. It needs an ``ingestion_date``, as a
+        column or as partition folders.
+        """
+        if dataset in GOLD_DATASETS:
+            raise ValueError("gold cannot be attached, because the catalog sees only its folder")
+        table = StoragePath(self.spark, location)
+        if not table.exists():
+            raise FileNotFoundError(location)
+        pointer = self._attached(dataset) / label
+        if not pointer.exists() and not self._manifest(dataset, label).exists():
+            self._publish(pointer, table.qualified)
 
     def has_run(self, dataset: Dataset, run: Run) -> bool:
         """Whether the run has appended to the dataset."""
-        return (self._loads(dataset) / run.stamp).exists()
+        return self._manifest(dataset, run.stamp).exists()
 
     def read_run(self, dataset: Dataset, run: Run) -> DataFrame:
         """The rows that one run appended, without those of other runs on the same day."""
-        return self._read_load(dataset, run.stamp)
-
-    def report_path(self, layer: str, run: Run) -> StoragePath:
-        return self.root / f"{layer}/validation/{run.partition}/ingestion_report_{run.stamp}.json"
+        return self._read_load(dataset, self._manifest(dataset, run.stamp))
 
     def _add(self, dataset: Dataset, rows: DataFrame, label: str) -> None:
         """Write the files outside the dataset, seal them when complete, and only then move them in.
@@ -119,34 +155,47 @@ class Lake:
         An attempt that dies while writing is never seen; one that dies while moving is finished
         by the next attempt. If the load was sealed before, ``rows`` is not even computed.
         """
-        load = self._loads(dataset) / label
-        if not load.exists():
-            attempt = self._loads(dataset) / f"_attempt-{uuid.uuid4().hex}"
-            rows.write.partitionBy(PARTITION_COLUMN).parquet(str(attempt))
-            self._seal(attempt, load, rows.schema)
+        manifest = self._manifest(dataset, label)
+        if not manifest.exists():
+            attempt = uuid.uuid4().hex
+            rows.write.partitionBy(PARTITION_COLUMN).parquet(str(self._staging(attempt)))
+            self._seal(dataset, label, attempt, rows.schema)
+        staged = self._staging(json.loads(manifest.read_text())["attempt"])
         with self._moving:
-            for partition in _partitions(load):
-                _move_partition(load / partition, self.path(dataset) / partition)
-
-    def _seal(self, attempt: StoragePath, load: StoragePath, schema: StructType) -> None:
-        files = [
-            f"{partition}/{name}"
-            for partition in _partitions(attempt)
-            for name in (attempt / partition).names()
-        ]
-        (attempt / _MANIFEST).write_text(json.dumps({"schema": schema.jsonValue(), "files": files}))
-        attempt.move_to(load)
-
-    def _read_load(self, dataset: Dataset, label: str) -> DataFrame:
-        manifest = json.loads((self._loads(dataset) / label / _MANIFEST).read_text())
+            for partition in _partitions(staged):
+                _move_partition(staged / partition, self.path(dataset) / partition)
+
+    def _seal(self, dataset: Dataset, label: str, attempt: str, schema: StructType) -> None:
+        staged = self._staging(attempt)
+        files = [f"{day}/{name}" for day in _partitions(staged) for name in (staged / day).names()]
+        manifest = {"attempt": attempt, "schema": schema.jsonValue(), "files": files}
+        self._publish(self._manifest(dataset, label), json.dumps(manifest))
+
+    def _publish(self, target: StoragePath, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._staging(uuid.uuid4().hex)
+        draft.write_text(text)
+        draft.move_to(target)
+
+    def _read_load(self, dataset: Dataset, manifest: StoragePath) -> DataFrame:
+        load = json.loads(manifest.read_text())
         folder = str(self.path(dataset))
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        paths = [escape_glob(f"{folder}/{file}") for file in manifest["files"]]
+        reader = self.spark.read.schema(StructType.fromJson(load["schema"]))
+        paths = [escape_glob(f"{folder}/{file}") for file in load["files"]]
         return reader.option("basePath", folder).parquet(*paths) if paths else reader.parquet()
 
+    def _manifest(self, dataset: Dataset, label: str) -> StoragePath:
+        return self._loads(dataset) / f"{label}.json"
+
     def _loads(self, dataset: Dataset) -> StoragePath:
         return self.root / "_loads" / dataset.name
 
+    def _attached(self, dataset: Dataset) -> StoragePath:
+        return self.root / "_attached" / dataset.name
+
+    def _staging(self, name: str) -> StoragePath:
+        return self.root / "_staging" / name
+
 
 def _partitions(folder: StoragePath) -> list[str]:
     return [name for name in folder.names() if name.startswith(f"{PARTITION_COLUMN}=")]

@@ -8,7 +8,6 @@ filters and column pruning still reach every file.
 import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.times import as_instant
+from barlake.operators.joins import stack
 from barlake.shipping import ship_with_tasks
-from barlake.sources.files import StoragePath
-from barlake.sources.tables import escape_glob
+from barlake.sources.files import StoragePath, escape_glob
 
 ship_with_tasks(__name__)
 
@@ -30,24 +29,21 @@ _TIME_TYPES = {"date", "timestamp", "timestamp_ntz"}
 
 
 def read_mixed_parquet(
-    spark: SparkSession, folder: str, footers_per_task: int = FOOTERS_PER_TASK
+    spark: SparkSession, *folders: str, footers_per_task: int = FOOTERS_PER_TASK
 ) -> DataFrame:
-    """All files under ``folder`` as one table, with its partition columns.
+    """All files under the ``folders`` as one table, with their partition columns.
 
     A column that a file lacks is null. Numbers are widened to a common type, and a column that
     is a date in some files and a timestamp in others becomes a timestamp.
     """
-    files = _list_files(spark, folder)
-    if not files:
-        raise FileNotFoundError(f"there are no data files under {folder}")
-    groups = _group_by_layout(spark, files, footers_per_task)
-    scans = [
-        _scan(spark, folder, layout, uris if len(groups) > 1 else None)
-        for layout, uris in sorted(groups.items())
-    ]
-    return reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), _align_times(scans)
-    )
+    scans = []
+    for folder in folders:
+        groups = _group_by_layout(spark, _list_files(spark, folder), footers_per_task)
+        for layout, uris in sorted(groups.items()):
+            scans.append(_scan(spark, folder, layout, uris if len(groups) > 1 else None))
+    if not scans:
+        raise FileNotFoundError(f"there are no data files under {', '.join(folders)}")
+    return stack(_align_times(scans))
 
 
 def _list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -91,8 +87,11 @@ def _scan(spark: SparkSession, folder: str, layout: str, uris: Sequence[str] | N
     if in_nanos:
         # pandas writes such timestamps, and Spark reads them only as plain numbers.
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    paths = [folder] if uris is None else map(unquote, uris)
-    rows = spark.read.option("basePath", folder).parquet(*map(escape_glob, paths))
+    if uris is None:
+        rows = spark.read.parquet(escape_glob(folder))
+    else:
+        paths = (escape_glob(unquote(uri)) for uri in uris)
+        rows = spark.read.option("basePath", folder).parquet(*paths)
     return rows.withColumns(
         {name: F.expr(f"timestamp_micros(`{name}` div 1000)") for name in in_nanos}
     )

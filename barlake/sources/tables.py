@@ -1,6 +1,5 @@
 """The input tables, and plain Parquet tables as output."""
 
-import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.schemas import TABLE_SCHEMAS
-from barlake.sources.files import StoragePath
+from barlake.sources.files import StoragePath, escape_glob
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(self.path(name)))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of its files, with its declared schema."""
@@ -71,15 +70,10 @@ class Tables:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def escape_glob(path: str) -> str:
-    """A path that Spark's readers take literally."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def write_table(rows: DataFrame, folder: object) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return them as read back."""
     rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
@@ -97,7 +91,8 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
             if (table / partition).exists():
                 (table / partition).move_to(table / "_replaced" / write_id / partition)
             (staged / partition).move_to(table / partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    return stored.select(*rows.columns)
 
 
 def split_loads(rows: DataFrame, new_from: date) -> tuple[DataFrame, DataFrame]:

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 import barlake
-from barlake.cli import table_queries
 from barlake.plans.stage import DURATION, StageFailed
+from barlake.queries import table_queries
 from barlake.sql_definitions import sql_definition
 from tests.comparison import assert_same_rows, run_sql
 
