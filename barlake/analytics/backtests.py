@@ -11,9 +11,10 @@ from barlake.operators.alerts import raise_alerts
 from barlake.operators.bars import forward_return
 from barlake.operators.features import feature_history
 from barlake.operators.numbering import number_rows
-from barlake.operators.quantiles import exact_median, in_value_order
+from barlake.operators.quantiles import around_percentiles, exact_median
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables
+from barlake.sources.workspace import pin
 
 
 def backtest_scores(features: DataFrame, horizon: int = 7) -> DataFrame:
@@ -28,46 +29,47 @@ def backtest_scores(features: DataFrame, horizon: int = 7) -> DataFrame:
         score_final().alias("score_final"),
         forward_return(horizon).alias("outcome"),
     )
-    placed = number_rows(scored, score_order(), "place", by=["trade_date"], size_name="field")
+    placed = number_rows(pin(scored), score_order(), "place", by=["trade_date"], size_name="field")
     quintile = 1 + F.floor(5 * (F.col("place") - 1) / F.col("field")).cast("int")
     assets = placed.select("trade_date", quintile.alias("quintile"), "outcome")
 
     group = ["trade_date", "quintile"]
-    outcomes = (
-        in_value_order(assets, "outcome", group)
-        .groupBy(*group)
-        .agg(exact_median("outcome").alias("median_return"), _share_positive())
+    counts = assets.groupBy(*group).agg(
+        F.count("*").alias("assets"), F.count("outcome").alias("evaluated"), _share_positive()
     )
-    sizes = assets.groupBy(*group).agg(
-        F.count("*").alias("assets"), F.count("outcome").alias("evaluated")
+    middles = around_percentiles(assets, "outcome", group)
+    medians = middles.groupBy(*group).agg(exact_median("outcome").alias("median_return"))
+    return counts.join(medians, group, "left").select(
+        *group, "assets", "evaluated", "median_return", "share_positive"
     )
-    return sizes.join(outcomes, group, "left")
 
 
 def backtest_alerts(
     features: DataFrame, horizons: Sequence[int] = (1, 7, 30), rules: AlertRules = STANDARD_RULES
 ) -> DataFrame:
     """Per alert type, severity and horizon in bars: the direction and size of what followed."""
-    ahead = (
-        F.struct(F.lit(horizon).alias("horizon"), forward_return(horizon).alias("change"))
-        for horizon in horizons
+    ahead = F.array(*map(forward_return, horizons)).alias("ahead")
+    alerts = raise_alerts(features.select("*", ahead), rules)
+    outcomes = (
+        pin(alerts.select("alert_type", "severity", "ahead"))
+        .select("alert_type", "severity", F.posexplode("ahead").alias("index", "outcome"))
+        .withColumn("horizon", F.get(F.lit(list(horizons)), F.col("index")))
+        .dropna(subset="outcome")
     )
     group = ["alert_type", "severity", "horizon"]
-    alerts = raise_alerts(features.withColumn("ahead", F.array(*ahead)), rules)
-    changes = alerts.select("alert_type", "severity", F.inline_outer("ahead"))
+    counts = outcomes.groupBy(*group).agg(F.count("*").alias("alerts"), _share_positive())
 
-    # The returns and their sizes are ordered as separate groups of one sort.
-    signed_and_size = F.posexplode(F.array("change", F.abs("change"))).alias("is_size", "outcome")
+    # The returns and their sizes are separate groups of the same passes.
+    signed_and_size = F.posexplode(F.array("outcome", F.abs("outcome"))).alias("is_size", "value")
     medians = (
-        in_value_order(changes.select(*group, signed_and_size), "outcome", [*group, "is_size"])
-        .groupBy(*group, "is_size")
-        .agg(F.count("*").alias("alerts"), exact_median("outcome").alias("median"), _share_positive())
+        around_percentiles(outcomes.select(*group, signed_and_size), "value", [*group, "is_size"])
+        .groupBy(*group)
+        .pivot("is_size", [0, 1])
+        .agg(exact_median("value"))
+        .toDF(*group, "median_return", "median_abs_return")
     )
-    return medians.groupBy(*group).agg(
-        F.max("alerts").alias("alerts"),
-        F.min_by("median", "is_size").alias("median_return"),
-        F.max_by("median", "is_size").alias("median_abs_return"),
-        F.min_by("share_positive", "is_size").alias("share_positive"),
+    return counts.join(medians, group).select(
+        *group, "alerts", "median_return", "median_abs_return", "share_positive"
     )
 
 

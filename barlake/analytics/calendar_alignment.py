@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.functions.arithmetic import relative_change, steady_mean
+from barlake.functions.arithmetic import relative_change, steadied
 from barlake.operators.bars import by_date, identified, select_best_bars
 from barlake.operators.calendars import latest_trade_date
-from barlake.operators.features import feature_history
+from barlake.operators.features import feature_history, last_known_close
 from barlake.operators.joins import broadcast_if_small
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables
@@ -56,19 +56,23 @@ def features_by_calendar(features: DataFrame) -> DataFrame:
 
     known_close = F.when(F.isnotnull("close"), F.struct("trade_date", "close"))
     old_enough = by_day.rangeBetween(Window.unboundedPreceding, -30)
-    return (
-        features.withColumn("day", F.unix_date("trade_date"))
-        .select(
-            *BAR_KEY,
-            "close",
-            steady_mean("close", last_days(7)).alias("sma_7_days"),
-            steady_mean("close", last_days(30)).alias("sma_30_days"),
-            F.stddev_samp("return_1d").over(last_days(7)).alias("volatility_7_days"),
-            F.last(known_close, ignorenulls=True).over(old_enough).alias("base"),
-        )
-        .withColumn("base_date", F.col("base.trade_date"))
-        .withColumn("return_30_days", relative_change("close", "base.close"))
-        .drop("base")
+    windows = features.withColumn("day", F.unix_date("trade_date")).withColumns(
+        {
+            "price": last_known_close(by_day),
+            "weekly_mean": F.avg("close").over(last_days(7)),
+            "monthly_mean": F.avg("close").over(last_days(30)),
+            "volatility_7_days": F.stddev_samp("return_1d").over(last_days(7)),
+            "base": F.last(known_close, ignorenulls=True).over(old_enough),
+        }
+    )
+    return windows.select(
+        *BAR_KEY,
+        "close",
+        steadied(F.col("weekly_mean"), F.col("price")).alias("sma_7_days"),
+        steadied(F.col("monthly_mean"), F.col("price")).alias("sma_30_days"),
+        "volatility_7_days",
+        F.col("base.trade_date").alias("base_date"),
+        relative_change("close", "base.close").alias("return_30_days"),
     )
 
 

@@ -1,15 +1,18 @@
 """Which assets move together: with the benchmark, with their peers, and in groups."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.bars import by_date, daily_returns
+from barlake.operators.bars import daily_returns
 from barlake.operators.components import connected_components
 from barlake.operators.correlation import MIN_COMMON_DAYS, MIN_VARIANCE, correlate_rows
-from barlake.operators.features import last_rows
-from barlake.operators.series import SeriesBatch, pack_series
+from barlake.operators.rolling import trailing
+from barlake.operators.series import SeriesBatch, pack_series, series_batches
 from barlake.operators.tiling import BLOCK_MEMBERS, into_tiles, pairs_of, tile_members
 from barlake.schemas import BAR_KEY
 from barlake.shipping import ship_with_tasks
@@ -20,6 +23,12 @@ ship_with_tasks(__name__)
 
 BENCHMARK = "QBENCHX"
 
+_MARKET_MOMENTS = """
+    symbol string, trade_date date, pairs double, covariance double, variance double,
+    market_variance double"""
+
+_PEERS = "feed_id bigint, symbol_a string, symbol_b string, common_days bigint, correlation double"
+
 
 def track_beta(returns: DataFrame, benchmark: str = BENCHMARK, days: int = 60) -> DataFrame:
     """Each asset's beta and correlation against the benchmark over their last ``days`` shared days.
@@ -29,15 +38,10 @@ def track_beta(returns: DataFrame, benchmark: str = BENCHMARK, days: int = 60) -
     market = returns.where(F.col("symbol") == benchmark).select(
         "trade_date", F.col("daily_return").alias("market_return")
     )
-    recent = last_rows(days)
     # One symbol has at most one return per calendar day, which bounds the broadcast.
-    moments = returns.join(F.broadcast(market), "trade_date").withColumns(
-        {
-            "pairs": F.row_number().over(by_date()),
-            "covariance": F.covar_samp("daily_return", "market_return").over(recent),
-            "variance": F.var_samp("daily_return").over(recent),
-            "market_variance": F.var_samp("market_return").over(recent),
-        }
+    paired = returns.join(F.broadcast(market), "trade_date")
+    moments = pack_series(paired, "daily_return", "market_return").mapInArrow(
+        partial(_moments_with_market, days=days), _MARKET_MOMENTS
     )
     covariance, variance = F.col("covariance"), F.col("variance")
     market_variance = F.when(F.col("market_variance") >= MIN_VARIANCE, F.col("market_variance"))
@@ -56,9 +60,8 @@ def correlate_peers(
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """The correlation of any two symbols of one feed that share at least ``min_days`` days."""
-    schema = "feed_id bigint, symbol_a string, symbol_b string, common_days bigint, correlation double"
     tiles = _feed_tiles(returns, watchlist, block_members)
-    return tiles.applyInArrow(lambda tile: _correlate_tile(tile, min_days), schema)
+    return tiles.applyInArrow(lambda tile: _correlate_tile(tile, min_days), _PEERS)
 
 
 def group_by_comovement(
@@ -82,8 +85,9 @@ def group_by_comovement(
     )
     roots = connected_components(linked.select("symbol", "leader")).toDF("symbol", "group_symbol")
     sizes = pin(roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size")))
+    links = linked.groupBy("symbol").agg(F.sum("links").alias("links"))
     return (
-        watchlist.join(linked.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
+        watchlist.join(links, "symbol", "left")
         .join(roots, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
         .join(sizes, "group_symbol", "left")
@@ -109,6 +113,18 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_by_comovement(daily_returns(tables.bronze), tables.watchlist)
 
 
+def _moments_with_market(batches: Iterator[pa.RecordBatch], days: int) -> Iterator[pa.RecordBatch]:
+    for series in series_batches(batches):
+        own, market = series.values("daily_return"), series.values("market_return")
+        joint = trailing(series, days, own, market)
+        yield series.unpack(
+            pairs=joint.pairs,
+            covariance=joint.covariance(),
+            variance=trailing(series, days, own).covariance(),
+            market_variance=trailing(series, days, market).covariance(),
+        )
+
+
 def _feed_tiles(returns: DataFrame, watchlist: DataFrame, block_members: int) -> GroupedData:
     peers = watchlist.where(F.isnotnull("feed_id")).select("symbol", "feed_id")
     members = pack_series(returns, "daily_return").join(peers, "symbol")

@@ -1,42 +1,38 @@
 """Alternatives to the standard features: other window lengths, and exponential weights."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators.bars import close_return, identified, priced, select_best_bars
-from barlake.operators.features import LONG_WINDOW, SHORT_WINDOW, last_rows
-from barlake.operators.series import SeriesBatch, pack_series
+from barlake.operators.bars import identified, priced, select_best_bars
+from barlake.operators.features import LONG_WINDOW, SHORT_WINDOW
+from barlake.operators.rolling import trailing
+from barlake.operators.series import SeriesBatch, pack_series, series_batches
 from barlake.schemas import BAR_KEY
 from barlake.shipping import ship_with_tasks
 from barlake.sources.tables import Tables
 
 ship_with_tasks(__name__)
 
+_SWEPT = """
+    symbol string, trade_date date, window_rows int, window_return double, sma double,
+    volatility double"""
+
 _SMOOTHED = """
     symbol string, trade_date date, close double, ema_7 double, ema_30 double,
     ewma_volatility double"""
 
 
 def sweep_windows(bars: DataFrame, lengths: Sequence[int] = (5, 20, 60, 200)) -> DataFrame:
-    """Return, moving average and volatility per bar and window length, all from one sort."""
-
-    def over(length: int) -> Column:
-        return F.struct(
-            F.lit(length).alias("window_rows"),
-            close_return(length).alias("window_return"),
-            F.avg("close").over(last_rows(length)).alias("sma"),
-            F.stddev_samp("return_1d").over(last_rows(length)).alias("volatility"),
-        )
+    """Return, moving average and volatility per dated bar and window length, from one shuffle.
 
-    return (
-        bars.withColumn("return_1d", close_return())
-        .withColumn("windows", F.array(*map(over, lengths)))
-        .select(*BAR_KEY, F.inline_outer("windows"))
-    )
+    The rules are those of the standard features, which the lengths 7 and 30 reproduce.
+    """
+    sweep = partial(_sweep_batches, lengths=lengths)
+    return pack_series(identified(bars), "close").mapInArrow(sweep, _SWEPT)
 
 
 def smooth_exponentially(bars: DataFrame) -> DataFrame:
@@ -49,7 +45,7 @@ def smooth_exponentially(bars: DataFrame) -> DataFrame:
 
 def feature_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the bronze table over 5, 20, 60 and 200 bars."""
-    return sweep_windows(identified(select_best_bars(Tables(spark, data_dir).bronze)))
+    return sweep_windows(select_best_bars(Tables(spark, data_dir).bronze))
 
 
 def exponential_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +53,30 @@ def exponential_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_exponentially(select_best_bars(Tables(spark, data_dir).bronze))
 
 
+def _returns(series: SeriesBatch, close: np.ndarray, bars_back: int) -> np.ndarray:
+    base = series.lag(close, bars_back)
+    return close / np.where(base == 0, np.nan, base) - 1
+
+
+def _sweep_batches(
+    batches: Iterator[pa.RecordBatch], lengths: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    for series in series_batches(batches):
+        close = series.values("close")
+        daily = _returns(series, close, 1)
+        for length in lengths:
+            yield series.unpack(
+                window_rows=np.full(len(close), length, np.int32),
+                window_return=_returns(series, close, length),
+                sma=trailing(series, length, close).mean(),
+                volatility=np.sqrt(trailing(series, length, daily).covariance()),
+            )
+
+
 def _smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for series in map(SeriesBatch.of, batches):
+    for series in series_batches(batches):
         close = series.values("close")
-        squared_return = (close / np.roll(close, 1) - 1) ** 2
-        squared_return[series.starts] = np.nan
+        squared_return = _returns(series, close, 1) ** 2
         yield series.unpack(
             close=close,
             ema_7=_smooth(series, close, SHORT_WINDOW),

@@ -1,28 +1,27 @@
 """Numeric expressions whose edge cases matter to the results."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # From this size on, a double cast to text comes out with an exponent.
 _EXPONENT_FROM = 1e7
 
+# The most that summing several hundred equal doubles can be off by, relative to the sum.
+_ROUNDING = 1e-13
+
 
 def relative_change(value: Column | str, base: Column | str) -> Column:
     """``value / base - 1``; null if either is null or the base is 0."""
     return F.try_divide(value, base) - 1
 
 
-def steady_mean(value: Column | str, frame: WindowSpec | None = None) -> Column:
-    """The mean of a group or window frame, exact when all its values are equal.
+def steadied(mean: Column, price: Column) -> Column:
+    """``price`` if ``mean`` differs from it by no more than rounding, else ``mean``.
 
-    A plain floating-point mean of 7 and of 30 equal prices can differ in the last bit, which
-    would pass for a trend. Holding the mean between the extremes rules that out.
+    The floating-point means of 7 and of 30 equal prices can differ in the last bit, which would
+    pass for a trend. Steadied on the latest of those prices, both are exactly that price.
     """
-    mean, lowest, highest = (
-        aggregate(value) if frame is None else aggregate(value).over(frame)
-        for aggregate in (F.avg, F.min, F.max)
-    )
-    return F.greatest(lowest, F.least(mean, highest))
+    return F.when(F.abs(mean - price) <= _ROUNDING * F.abs(price), price).otherwise(mean)
 
 
 def median_of_sorted(values: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _DATE = r"^\d{4}-\d{2}-\d{2}"
 _INTEGER = r"^[+-]?\d+\z"
+_SHORT_DECIMAL = r"^\d{1,20}+\.\d++\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -25,8 +26,10 @@ def date_cell(cell: Column) -> Column:
 
 def price_cell(cell: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
-    number = F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = cell.try_cast("double")
+    # Nearly all prices are too short to overflow, which spares parsing them a second time.
+    is_finite = cell.rlike(_SHORT_DECIMAL) | (cell.rlike(_DECIMAL) & (F.abs(number) < float("inf")))
+    return F.when(is_finite, number)
 
 
 def volume_cell(cell: Column) -> Column:

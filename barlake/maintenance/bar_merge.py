@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.bars import by_date, preference, select_best_bars, with_trade_date
-from barlake.operators.features import LONG_WINDOW, feature_columns
+from barlake.operators.features import LONG_WINDOW, add_features
 from barlake.operators.joins import join_on_values
+from barlake.operators.ordered_groups import so_far
 from barlake.schemas import BAR_KEY, BAR_SCHEMA, FEATURE_SCHEMA, SILVER_COLUMNS
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.tables import Tables, split_loads
@@ -70,10 +71,11 @@ def merge_features(table: KeyedTable, bronze: DataFrame) -> DataFrame:
         )
         .withColumn("place", F.row_number().over(by_date()))
     )
-    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_touch = F.max(F.when(F.isnotnull("touch"), F.col("place"))).over(so_far)
+    last_touch = F.max(F.when(F.isnotnull("touch"), F.col("place"))).over(so_far(by_date()))
     reason = F.coalesce("touch", F.when(F.col("place") - last_touch <= LONG_WINDOW, "DEPENDENT"))
-    history = bars.withColumns({**feature_columns(by_date()), "reason": reason})
+    history = add_features(
+        bars.withColumn("reason", reason), keep=["ingestion_timestamp", "is_replaced", "reason"]
+    )
 
     is_affected = F.isnotnull("reason")
     written = table.upsert(history.where(is_affected | F.col("is_replaced")))

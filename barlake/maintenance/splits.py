@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import relative_change
-from barlake.operators.bars import (
-    by_date,
-    close_return,
-    identified,
-    priced,
-    select_best_bars,
-    with_trade_date,
-)
+from barlake.operators.bars import best_rows, by_date, identified, priced, with_trade_date
 from barlake.operators.joins import broadcast_if_small
 from barlake.operators.ordered_groups import BLOCK_ROWS, OrderedGroups, per_ordered_group
 from barlake.schemas import BAR_KEY
@@ -34,24 +27,21 @@ def find_restatements(
     The factor is the old close over the new one. ``stale_bars`` counts the bars not delivered
     since, which remain on the old basis.
     """
+    lowest, highest = usual_factors
     deliveries = priced(with_trade_date(bronze))
+    suspects = pin(_changed_symbols(deliveries, lowest, highest, min_bars / 2))
+    theirs = deliveries.join(broadcast_if_small(suspects.select("symbol")), "symbol", "left_semi")
+
     order = ["ingestion_timestamp"]
-    ratios = per_ordered_group(deliveries, BAR_KEY, order, _ratios_to_last_delivery, block_rows)
-    lowest, highest = usual_factors
+    ratios = per_ordered_group(theirs, BAR_KEY, order, _ratios_to_last_delivery, block_rows)
     factor = F.col("factor")
     restated = (
         ratios.groupBy("symbol", "ingestion_timestamp")
         .agg(F.count("*").alias("compared_bars"), F.median("ratio").alias("factor"))
         .where((F.col("compared_bars") >= min_bars) & ((factor <= lowest) | (factor >= highest)))
     )
-    last_deliveries = (
-        deliveries.groupBy(*BAR_KEY)
-        .agg(F.max("ingestion_timestamp").alias("last_delivery"))
-        .groupBy("symbol")
-        .agg(F.collect_list("last_delivery").alias("last_deliveries"))
-    )
     stale = F.filter("last_deliveries", lambda last: last < F.col("ingestion_timestamp"))
-    return restated.join(last_deliveries, "symbol").select(
+    return restated.join(suspects, "symbol").select(
         *restated.columns, F.size(stale).cast("bigint").alias("stale_bars")
     )
 
@@ -63,23 +53,17 @@ def adjust_for_splits(bronze: DataFrame) -> DataFrame:
     latest delivery that holds both. Chaining those returns back from the last close removes the
     jumps without knowing any split's date or ratio.
     """
-    bars = pin(identified(select_best_bars(bronze)).select(*BAR_KEY, "close"))
-    unpriced = bars.where(F.isnull("close") | (F.col("close") <= 0)).select(*BAR_KEY)
-    deliveries = priced(with_trade_date(bronze))
-    links = _closest_links(deliveries.join(broadcast_if_small(unpriced), BAR_KEY, "left_anti"))
-
-    from_one_delivery = F.col("link.earlier_date") == F.lag("trade_date").over(by_date())
-    linked_return = F.when(from_one_delivery, F.col("link.change")).otherwise(close_return())
+    deliveries = identified(with_trade_date(bronze))
+    bars = pin(_with_previous_bar(deliveries))
+    seams = bars.where("is_seam").select(*BAR_KEY, "previous_date")
+    linked = bars.join(_returns_across(seams, priced(deliveries)), BAR_KEY, "left").select(
+        *BAR_KEY, "close", F.coalesce("seam_return", "plain_return").alias("linked_return")
+    )
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
     later_bars = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     growth_since = F.coalesce(F.product(1 + F.col("linked_return")).over(later_bars), F.lit(1.0))
     last_close = F.first("close").over(newest_first)
-    return (
-        priced(bars)
-        .join(links, BAR_KEY, "left")
-        .select(*BAR_KEY, "close", linked_return.alias("linked_return"))
-        .withColumn("adjusted_close", F.try_divide(last_close, growth_since))
-    )
+    return linked.withColumn("adjusted_close", F.try_divide(last_close, growth_since))
 
 
 def split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,26 +76,68 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_for_splits(Tables(spark, data_dir).bronze)
 
 
-def _close_per_run(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(*BAR_KEY, "ingestion_timestamp").agg(F.max("close").alias("close"))
+def _changed_symbols(
+    deliveries: DataFrame, lowest: float, highest: float, min_bars: float
+) -> DataFrame:
+    """The symbols with ``min_bars`` closes that ever changed that much, and each bar's last run.
+
+    A median is unusual only if half of its ratios are, so no other symbol can have been restated.
+    """
+    low, high = F.min("close"), F.max("close")
+    bars = deliveries.groupBy(*BAR_KEY).agg(
+        ((low / high <= lowest) | (high / low >= highest)).alias("changed"),
+        F.max("ingestion_timestamp").alias("last_delivery"),
+    )
+    symbols = bars.groupBy("symbol").agg(
+        F.count_if("changed").alias("changed_bars"),
+        F.collect_list("last_delivery").alias("last_deliveries"),
+    )
+    return symbols.where(F.col("changed_bars") >= min_bars)
 
 
 def _ratios_to_last_delivery(deliveries: DataFrame, bars: OrderedGroups) -> DataFrame:
+    per_run = bars.cluster(deliveries).groupBy(*BAR_KEY, "ingestion_timestamp")
     compared = bars.with_neighbours(
-        _close_per_run(bars.cluster(deliveries)),
+        per_run.agg(F.max("close").alias("close")),
         lambda window: {"ratio": F.lag("close").over(window) / F.col("close")},
         before=1,
     )
     return compared.where(F.isnotnull("ratio"))
 
 
-def _closest_links(deliveries: DataFrame) -> DataFrame:
-    """Per bar, the nearest earlier date ever delivered along with it, and their latest return."""
-    one_run = Window.partitionBy("symbol", "ingestion_timestamp").orderBy("trade_date")
-    link = F.struct(
-        F.lag("trade_date").over(one_run).alias("earlier_date"),
-        "ingestion_timestamp",
-        relative_change("close", F.lag("close").over(one_run)).alias("change"),
+def _with_previous_bar(deliveries: DataFrame) -> DataFrame:
+    """The priced best bars, each with the date of the one before and the return since.
+
+    Most neighbours were last delivered by the same run, which settles their return. The others
+    meet at a seam, where ``plain_return`` is that of their own closes.
+    """
+    offer = F.when(F.col("close") > 0, F.struct("ingestion_timestamp", "close"))
+    bars = priced(best_rows(deliveries, last=F.max(offer))).withColumn(
+        "previous", F.lag(F.struct("trade_date", "close", "last")).over(by_date())
+    )
+    is_seam = F.col("last.ingestion_timestamp") != F.col("previous.last.ingestion_timestamp")
+    own_closes = relative_change("close", "previous.close")
+    last_run = relative_change("last.close", "previous.last.close")
+    return bars.select(
+        *BAR_KEY,
+        "close",
+        F.col("previous.trade_date").alias("previous_date"),
+        is_seam.alias("is_seam"),
+        F.when(is_seam, own_closes).otherwise(last_run).alias("plain_return"),
+    )
+
+
+def _returns_across(seams: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The return over each seam in the latest run that delivered both of its sides, if any did."""
+    sides = seams.select(*BAR_KEY, F.explode(F.array("previous_date", "trade_date")).alias("side"))
+    is_later = F.col("side") == F.col("trade_date")
+    later, earlier = (F.max(F.when(is_side, F.col("close"))) for is_side in (is_later, ~is_later))
+    return (
+        deliveries.withColumnRenamed("trade_date", "side")
+        .join(broadcast_if_small(sides), ["symbol", "side"])
+        .groupBy(*BAR_KEY, "ingestion_timestamp")
+        .agg(relative_change(later, earlier).alias("change"))
+        .where(F.isnotnull("change"))
+        .groupBy(*BAR_KEY)
+        .agg(F.max_by("change", "ingestion_timestamp").alias("seam_return"))
     )
-    linked = _close_per_run(deliveries).withColumn("link", link)
-    return linked.groupBy(*BAR_KEY).agg(F.max("link").alias("link"))

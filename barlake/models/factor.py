@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.bars import daily_returns
-from barlake.operators.series import SeriesBatch, pack_series
+from barlake.operators.series import SeriesBatch, pack_series, series_batches
 from barlake.shipping import ship_with_tasks
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -24,7 +24,6 @@ ship_with_tasks(__name__)
 BLOCK_CELLS = 250_000
 
 _MIN_VECTORS = 8
-_ROWS_AT_ONCE = 1_000
 _RESIDUAL = 1e-11
 
 
@@ -97,8 +96,6 @@ def _project(
 def _unit_vectors(
     batches: Iterator[pa.RecordBatch], days: np.ndarray
 ) -> Iterator[tuple[SeriesBatch, np.ndarray]]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            series = SeriesBatch.of(batch.slice(start, _ROWS_AT_ONCE))
-            vectors = np.nan_to_num(series.matrix("daily_return", days))
-            yield series, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for series in series_batches(batches):
+        vectors = np.nan_to_num(series.matrix("daily_return", days))
+        yield series, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

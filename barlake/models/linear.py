@@ -28,7 +28,7 @@ def fit_linear(
     estimator: Predictor, examples: DataFrame, inputs: Sequence[str], label: Column
 ) -> LinearModel | None:
     """Fit a linear or logistic regression on all ``examples``; None if they are too few."""
-    if examples.offset(MIN_EXAMPLES - 1).isEmpty():
+    if len(examples.select(*inputs).take(MIN_EXAMPLES)) < MIN_EXAMPLES:
         return None
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
     fitted = estimator.fit(assembled.select("features", label.alias("label")))

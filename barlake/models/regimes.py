@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.bars import daily_returns
-from barlake.operators.series import SeriesBatch, pack_series
+from barlake.operators.series import SeriesBatch, pack_series, series_batches
 from barlake.shipping import ship_with_tasks
 from barlake.sources.tables import Tables
 
@@ -48,7 +48,8 @@ def learn_regimes(returns: DataFrame, iterations: int = 20) -> DataFrame:
     """
     fit = partial(_fit_batches, iterations=iterations)
     regime = F.when(F.col("turbulent_probability") > 0.5, "TURBULENT").otherwise("CALM")
-    return pack_series(returns, "daily_return").mapInArrow(fit, _SCHEMA).withColumn("regime", regime)
+    fitted = pack_series(returns, "daily_return").mapInArrow(fit, _SCHEMA)
+    return fitted.withColumn("regime", regime)
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch], iterations: int) -> Iterator[pa.RecordBatch]:
-    for series in map(SeriesBatch.of, batches):
+    for series in series_batches(batches):
         returns = series.values("daily_return")
         squares = returns**2
         overall = series.sums(squares) / np.maximum(series.sums(np.sign(squares)), 1)

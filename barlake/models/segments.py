@@ -26,7 +26,7 @@ def segment_assets(features: DataFrame, segments: int = 4, seed: int = 1) -> Dat
             F.median("volume").alias("median_volume"),
         )
     )
-    if assets.isEmpty():
+    if not assets.take(1):
         return assets.withColumn("segment", F.lit(0))
 
     traits = F.array(

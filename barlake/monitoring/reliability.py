@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.times import utc_day
 from barlake.monitoring.reports import flatten_reports
-from barlake.operators.quantiles import exact_percentile, in_value_order
+from barlake.operators.quantiles import around_percentiles, exact_percentile
 from barlake.quality.validation import FAILED, SUCCESS, WARNING
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -53,8 +53,8 @@ def _top_failed_steps(runs: DataFrame) -> DataFrame:
 
 
 def _durations(runs: DataFrame) -> DataFrame:
-    ordered = in_value_order(runs.select(*_WEEK, "duration_seconds"), "duration_seconds", _WEEK)
-    return ordered.groupBy(*_WEEK).agg(
+    durations = around_percentiles(runs, "duration_seconds", _WEEK, percents=[50, 95])
+    return durations.groupBy(*_WEEK).agg(
         exact_percentile("duration_seconds", 50).alias("median_seconds"),
         exact_percentile("duration_seconds", 95).alias("p95_seconds"),
     )

@@ -1,14 +1,13 @@
 """Returns, moving averages and volatility. Window lengths count bars, not calendar days."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.functions.arithmetic import relative_change, steady_mean
+from barlake.functions.arithmetic import relative_change, steadied
 from barlake.operators.bars import by_date, close_return, identified, select_best_bars
-from barlake.operators.ordered_groups import BlockedGroups
+from barlake.operators.ordered_groups import BlockedGroups, so_far
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables, write_table
 from barlake.sources.workspace import scratch_folder
@@ -25,40 +24,44 @@ def last_rows(count: int, window: WindowSpec | None = None) -> WindowSpec:
     return (window or by_date()).rowsBetween(1 - count, Window.currentRow)
 
 
-def feature_columns(
-    window: WindowSpec, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
-) -> dict[str, Column]:
-    """The five features over ``window``, named after their lengths.
-
-    A null close is not skipped: the returns to and from it are null, and the means ignore it.
-    """
-    daily = close_return(1, window)
-    return {
-        "return_1d": daily,
-        f"return_{long}d": close_return(long, window),
-        f"sma_{short}": steady_mean("close", last_rows(short, window)),
-        f"sma_{long}": steady_mean("close", last_rows(long, window)),
-        f"volatility_{short}d": F.stddev_samp(daily).over(last_rows(short, window)),
-    }
+def last_known_close(window: WindowSpec) -> Column:
+    """The bar's close, or the latest earlier one if it has none."""
+    return F.last("close", ignorenulls=True).over(so_far(window))
 
 
 def add_features(
     bars: DataFrame,
     short: int = SHORT_WINDOW,
     long: int = LONG_WINDOW,
+    keep: Sequence[str] = (),
     block_rows: int | None = None,
 ) -> DataFrame:
-    """Every bar with its features, in one shuffle and one sort.
+    """Every bar with its ``keep`` columns and five features, in one shuffle and one sort.
 
-    With ``block_rows``, each history is cut into blocks that run in parallel. That pays only
-    when there are fewer symbols than cores.
+    The features are named after their lengths. A null close is not skipped: the returns to and
+    from it are null, and the means ignore it. With ``block_rows``, each history is cut into
+    blocks that run in parallel, which pays only when there are fewer symbols than cores.
     """
-    bars = bars.select(*BAR_KEY, "close", "volume")
-    columns = partial(feature_columns, short=short, long=long)
+    means = {f"sma_{length}": length for length in (short, long)}
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        daily = close_return(1, window)
+        return {
+            "return_1d": daily,
+            f"return_{long}d": close_return(long, window),
+            **{name: F.avg("close").over(last_rows(n, window)) for name, n in means.items()},
+            f"volatility_{short}d": F.stddev_samp(daily).over(last_rows(short, window)),
+            "_price": last_known_close(window),
+        }
+
+    bars = bars.select(*BAR_KEY, "close", "volume", *keep)
     if block_rows is None:
-        return bars.withColumns(columns(by_date()))
-    histories = BlockedGroups(["symbol"], [F.asc_nulls_last("trade_date")], block_rows)
-    return histories.with_neighbours(bars, columns, before=max(short, long))
+        features = bars.withColumns(columns(by_date()))
+    else:
+        histories = BlockedGroups(["symbol"], [F.asc_nulls_last("trade_date")], block_rows)
+        features = histories.with_neighbours(bars, columns, before=max(short, long))
+    steady = {name: steadied(F.col(name), F.col("_price")) for name in means}
+    return features.withColumns(steady).drop("_price")
 
 
 def feature_history(bronze: DataFrame) -> DataFrame:
@@ -93,14 +96,18 @@ def latest_features(
     def of_last(count: int, name: str) -> Column:
         return F.when(F.col("recency") <= count, F.col(name))
 
+    def mean_close(count: int) -> Column:
+        closes = of_last(count, "close")
+        return steadied(F.avg(closes), F.max(closes))
+
     daily = relative_change("close", F.lead("close").over(_newest_first(keys)))
     recent = recent_bars(bars, keys).withColumn("daily", daily)
     return recent.groupBy(*keys).agg(
         *(of_bar(1, name).alias(name) for name in ("trade_date", "close", "volume")),
         of_bar(1, "daily").alias("return_1d"),
         relative_change(of_bar(1, "close"), of_bar(FEATURE_SPAN, "close")).alias("return_30d"),
-        steady_mean(of_last(SHORT_WINDOW, "close")).alias("sma_7"),
-        steady_mean(of_last(LONG_WINDOW, "close")).alias("sma_30"),
+        mean_close(SHORT_WINDOW).alias("sma_7"),
+        mean_close(LONG_WINDOW).alias("sma_30"),
         F.stddev_samp(of_last(SHORT_WINDOW, "daily")).alias("volatility_7d"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )

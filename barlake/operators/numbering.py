@@ -25,6 +25,7 @@ def number_rows(
     Rows that tie take consecutive numbers. ``size_name`` adds the size of the row's group.
     A group or a tie may hold any share of the rows: ranges cut through groups, and ties are
     split by the input partition that they came from, which a retried task reproduces.
+    Choosing the ranges computes the last stage of ``rows`` once more, so pin costly ones.
     """
     ranges = pin(
         rows.withColumn("_origin", F.spark_partition_id())

@@ -23,6 +23,11 @@ _SAMPLED_PER_BLOCK = 100
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of a row and all rows before it."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups that each fit one task. ``order`` must tell a group's rows apart."""
@@ -52,7 +57,7 @@ class OrderedGroups:
 
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` among the group's rows up to and including each row."""
-        return rows.withColumn(name, F.max(value).over(_so_far(self._window())))
+        return rows.withColumn(name, F.max(value).over(so_far(self._window())))
 
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
@@ -97,7 +102,7 @@ class BlockedGroups(OrderedGroups):
             .agg(F.max(value).alias("_carried"))
             .withColumn("_carried", F.max("_carried").over(earlier))
         )
-        within = F.max(value).over(_so_far(self._window("_block")))
+        within = F.max(value).over(so_far(self._window("_block")))
         return (
             join_on_values(blocks, broadcast_if_small(carried), block)
             .withColumn(name, F.greatest("_carried", within))
@@ -138,7 +143,3 @@ def _long_groups(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataF
     fraction = min(1.0, _SAMPLED_PER_BLOCK / block_rows)
     lengths = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     return lengths.where(F.col("count") > block_rows * fraction).select(*keys)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,22 +1,42 @@
 """Exact medians and percentiles of groups of any size.
 
-Spark's ``percentile`` holds all values of a group in one task's memory. Here the values are
-numbered by a distributed sort, and an ordinary aggregate picks the wanted positions::
+Spark's ``percentile`` holds all values of a group in one task's memory. Here a histogram finds the
+narrow bins that hold the wanted positions, a distributed sort numbers only the values in those,
+and an ordinary aggregate picks the positions::
 
-    in_value_order(rows, "seconds", ["layer"]).groupBy("layer").agg(exact_median("seconds"))
+    around_percentiles(rows, "seconds", ["layer"]).groupBy("layer").agg(exact_median("seconds"))
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.joins import broadcast_if_small, join_on_values
 from barlake.operators.numbering import number_rows
 
+# A bin is about 3 percent of its values wide, down to values of the size of _SMALLEST. All doubles
+# then fall into fewer than 50,000 bins, which bounds a group's histogram.
+_BIN_WIDTH = 0.03
+_SMALLEST = 1e-3
 
-def in_value_order(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The rows with a non-null ``value``, prepared for the aggregates of this module."""
-    return number_rows(rows.dropna(subset=value), [value], "_nth", by=by, size_name="_of")
+
+def around_percentiles(
+    rows: DataFrame, value: str, by: Sequence[str], percents: Sequence[int] = (50,)
+) -> DataFrame:
+    """The non-null values close to the ``percents`` of each group, for the aggregates below.
+
+    ``rows`` are read several times, so pin them if they are costly to compute.
+    """
+    magnitude = F.log1p(F.abs(value) / _SMALLEST) / _BIN_WIDTH
+    binned = rows.dropna(subset=value).select(
+        *by, value, F.rint(F.signum(value) * magnitude).alias("_bin")
+    )
+    wanted = broadcast_if_small(_wanted_bins(binned, by, percents))
+    near = number_rows(join_on_values(binned, wanted, [*by, "_bin"]), [value], "_nth", [*by, "_bin"])
+    return near.select(*by, value, (F.col("_below") + F.col("_nth")).alias("_nth"), "_of")
 
 
 def exact_median(value: str) -> Column:
@@ -28,3 +48,18 @@ def exact_median(value: str) -> Column:
 def exact_percentile(value: str, percent: int) -> Column:
     """The smallest value that at least ``percent`` percent of the group do not exceed."""
     return F.min(F.when(F.col("_nth") * 100 >= F.col("_of") * percent, F.col(value)))
+
+
+def _wanted_bins(binned: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The bins that a percentile falls in or between, with the number of values below each."""
+    group = Window.partitionBy(*by)
+    histogram = binned.groupBy(*by, "_bin").count()
+    bins = histogram.withColumns(
+        {
+            "_below": F.sum("count").over(group.orderBy("_bin")) - F.col("count"),
+            "_of": F.sum("count").over(group),
+        }
+    )
+    start, end = 100 * F.col("_below"), 100 * (F.col("_below") + F.col("count"))
+    holds = ((F.col("_of") * percent).between(start, end) for percent in percents)
+    return bins.where(reduce(operator.or_, holds)).drop("count")

@@ -1,11 +1,12 @@
-"""A symbol's history as one row of arrays, for recurrences that no window can express.
+"""A symbol's history as one row of arrays, for recurrences, matrix products and long windows.
 
-Histories hold one bar per day, so the rows stay small. Python then receives thousands of whole
-histories per Arrow batch, and advances all of them together with array operations.
+Histories hold one bar per day, so the rows stay small. Python then receives hundreds of whole
+histories at a time, and advances all of them together with array operations.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from barlake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Enough bars to hide Python's overhead, and few enough for a kernel's arrays to stay small.
+BARS_AT_ONCE = 100_000
+
 
 def pack_series(bars: DataFrame, *names: str) -> DataFrame:
     """One row per symbol, with ``trade_date`` and the named columns as arrays in date order."""
@@ -34,7 +38,7 @@ class SeriesBatch:
     owners: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch) -> "SeriesBatch":
+    def of(cls, rows: pa.RecordBatch) -> Self:
         lengths = rows["trade_date"].value_lengths().to_numpy().astype(np.int64)
         owners = np.repeat(np.arange(len(lengths)), lengths)
         return cls(rows, lengths, np.cumsum(lengths) - lengths, owners)
@@ -43,6 +47,7 @@ class SeriesBatch:
         return len(self.lengths)
 
     def values(self, name: str) -> np.ndarray:
+        """A column's value for each bar; null becomes NaN."""
         return self.rows[name].flatten().to_numpy(zero_copy_only=False)
 
     def days(self) -> np.ndarray:
@@ -60,6 +65,11 @@ class SeriesBatch:
         matrix[self.owners, np.searchsorted(days, own_days)] = self.values(name)
         return matrix
 
+    def lag(self, values: np.ndarray, bars: int, fill: float = np.nan) -> np.ndarray:
+        """Per-bar ``values`` as they were ``bars`` earlier in the same history, else ``fill``."""
+        position = np.arange(len(self.owners)) - self.starts[self.owners]
+        return np.where(position >= bars, np.roll(values, bars, axis=-1), fill)
+
     def steps(self) -> Iterator[np.ndarray]:
         """The indices of all second bars, then of all third bars, and so on."""
         for position in range(1, self.lengths.max(initial=0)):
@@ -78,3 +88,12 @@ class SeriesBatch:
                 **{name: pa.array(values, from_pandas=True) for name, values in columns.items()},
             }
         )
+
+
+def series_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[SeriesBatch]:
+    """All packed histories, each one whole, in portions of about ``BARS_AT_ONCE`` bars."""
+    for batch in batches:
+        longest = batch["trade_date"].value_lengths().to_numpy().max(initial=1)
+        histories = max(1, BARS_AT_ONCE // longest)
+        for first in range(0, len(batch), histories):
+            yield SeriesBatch.of(batch.slice(first, histories))

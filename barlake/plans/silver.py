@@ -12,7 +12,7 @@ from barlake.operators.joins import join_on_values
 from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.stage import TABLES_RUN_TIME, Report, Stage, read_metrics
 from barlake.quality.validation import Findings, tally_symbols, validate_silver
-from barlake.schemas import REQUIRED_BRONZE_COLUMNS, SILVER_COLUMNS
+from barlake.schemas import BAR_KEY, REQUIRED_BRONZE_COLUMNS, SILVER_COLUMNS
 from barlake.sources.lake import BRONZE, PARTITION_COLUMN, SILVER, Lake, Run
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -82,7 +82,8 @@ def silver_quality_report(
 def _condense(bars: DataFrame) -> DataFrame:
     """One row per symbol: its newest features, beside the quality counts of its whole history.
 
-    Both sides read the one shuffle that deduplicated bronze. The counts use no feature value, so
-    Spark evaluates the rolling windows for no bar but the newest.
+    Both sides read one shuffle of the bars. The counts use no feature value, so Spark evaluates
+    the rolling windows for no bar but the newest.
     """
+    bars = bars.select(*BAR_KEY, "close", "volume").repartition("symbol")
     return join_on_values(latest_features(bars), tally_symbols(add_features(bars)), ["symbol"])

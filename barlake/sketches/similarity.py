@@ -10,6 +10,7 @@ and are then checked exactly. A pair can be missed, but none is reported wrongly
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.bars import daily_returns
 from barlake.operators.correlation import MIN_COMMON_DAYS, MIN_VARIANCE, correlate_pairs
-from barlake.operators.series import SeriesBatch, pack_series
+from barlake.operators.series import SeriesBatch, pack_series, series_batches
 from barlake.operators.tiling import BLOCK_MEMBERS, into_tiles, pairs_of, tile_members
 from barlake.shipping import ship_with_tasks
 from barlake.sources.tables import Tables
@@ -35,20 +36,20 @@ _STRETCH_DAYS = 2 * _STEP_DAYS
 _MIN_FILL = 0.6
 
 _SIGNATURE_BITS = 256
-_ASSETS_PER_BUCKET = 128
+_ASSETS_PER_BUCKET = 256
 _MIN_KEY_BITS = 4
 
 
 @dataclass(frozen=True)
 class SignatureIndex:
-    """``tables`` bucketings of ``key_bits`` bits each; candidates differ in ``max_distance`` bits."""
+    """``tables`` bucketings by ``key_bits`` bits; candidates differ in ``max_distance`` at most."""
 
     key_bits: int
     tables: int
     max_distance: int
 
     @classmethod
-    def sized_for(cls, assets: int, correlation: float, miss_rate: float = 0.02) -> "SignatureIndex":
+    def sized_for(cls, assets: int, correlation: float, miss_rate: float = 0.02) -> Self:
         """Keys grow with the lake so that buckets stay small, and more tables keep the recall.
 
         ``miss_rate`` is the chance that two stretches of that ``correlation`` share no bucket.
@@ -56,12 +57,13 @@ class SignatureIndex:
         key_bits = max(_MIN_KEY_BITS, math.ceil(math.log2(max(assets, 1) / _ASSETS_PER_BUCKET)))
         differing = math.acos(min(correlation, 0.999)) / math.pi
         tables = math.ceil(math.log(miss_rate) / math.log(1 - (1 - differing) ** key_bits))
-        # The margin covers the noise of the bits and that of a short stretch's correlation.
-        return cls(key_bits, tables, math.ceil(_SIGNATURE_BITS * (1.5 * differing + 0.02)))
+        # A narrow margin for the bits' noise is enough, as each stretch gives a pair a new chance.
+        noise = math.sqrt(_SIGNATURE_BITS * differing * (1 - differing))
+        return cls(key_bits, tables, math.ceil(_SIGNATURE_BITS * differing + 1.25 * noise))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Packed histories to one row per stretch and table."""
-        for series in map(SeriesBatch.of, batches):
+        for series in series_batches(batches):
             for stretch, owners, vectors in _stretches(series):
                 random = np.random.default_rng(stretch % 2**32)
                 bits = vectors @ random.standard_normal((_STRETCH_DAYS, _SIGNATURE_BITS)) > 0
@@ -141,7 +143,8 @@ def _check_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for pairs in batches:
         a, b = (SeriesBatch.of(pa.RecordBatch.from_struct_array(pairs[side])) for side in "ab")
         days = np.union1d(a.days(), b.days())
-        common, correlation = correlate_pairs(*(side.matrix("daily_return", days) for side in (a, b)))
+        returns = (side.matrix("daily_return", days) for side in (a, b))
+        common, correlation = correlate_pairs(*returns)
         yield pa.record_batch(
             {
                 "symbol_a": pairs["symbol_a"],

@@ -115,7 +115,7 @@ def _missing_columns() -> Column:
 def _absent_everywhere(downloads: DataFrame) -> set[str]:
     lacks = inspect_downloads(downloads).where(_is_loaded()).select(_missing_columns().alias("n"))
     # One complete download settles it, and is nearly always among the first rows read.
-    if not lacks.where(F.size("n") == 0).isEmpty():
+    if lacks.where(F.size("n") == 0).take(1):
         return set()
     subsets = [set(names) for (names,) in lacks.distinct().collect()]
     if not subsets:

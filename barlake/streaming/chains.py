@@ -1,6 +1,7 @@
 """Timing each feed's chain from its stream of reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.monitoring.chains import finished_stages, time_chains
@@ -22,7 +23,7 @@ def monitor_chains(reports: DataFrame, folder: str, max_minutes: int = 60) -> Da
     """Match each finished bronze stage with its feed's next gold stage, in any order of arrival.
 
     A stream-stream outer join would need a watermark, drop late reports and withhold the newest
-    unmatched ones. Instead the stages are stored, and a batch matches its own feeds again.
+    unmatched ones. Instead the stages are stored, and a batch matches again those near its own.
     """
     spark = reports.sparkSession
     schema = "report_path string, feed_id bigint, layer string, started_at timestamp"
@@ -31,8 +32,8 @@ def monitor_chains(reports: DataFrame, folder: str, max_minutes: int = 60) -> Da
 
     def rematch(batch_id: int) -> DataFrame:
         known = stages.read(version_column="batch_id")
-        feeds = known.where(known["batch_id"] == batch_id).select("feed_id").distinct()
-        return time_chains(known.join(feeds, "feed_id", "left_semi"), max_minutes)
+        fresh = known.where(F.col("batch_id") == batch_id)
+        return time_chains(_stages_near(fresh, known, max_minutes), max_minutes)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_once(stages, batch_id, lambda: batch)
@@ -41,8 +42,26 @@ def monitor_chains(reports: DataFrame, folder: str, max_minutes: int = 60) -> Da
     return checkpointed(finished_stages(reports, "bronze", "gold"), folder).foreachBatch(apply)
 
 
-def stream_chain_latency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archived reports, and return each ingestion's time to gold, null if it had none."""
+def stream_chain_latency(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Stream the archived reports, and return each ingestion's time to gold, null without any."""
     folder = target or scratch_folder(spark, "chain_latency")
     drain(monitor_chains(Tables(spark, data_dir).stream("run_reports"), folder))
     return live_latencies(spark, folder).read()
+
+
+def _stages_near(fresh: DataFrame, known: DataFrame, max_minutes: int) -> DataFrame:
+    """The bronze stages whose match a ``fresh`` stage may change, and their possible gold stages.
+
+    With time cut into periods a little longer than the wait, a match reaches one period ahead.
+    """
+    period = F.floor(F.unix_seconds("started_at") / (60 * (max_minutes + 1)))
+    reach = {"bronze": (-1, 0), "gold": (-1, 0, 1)}
+    slots = (
+        F.struct(F.lit(layer).alias("layer"), (period + step).alias("period"))
+        for layer, steps in reach.items()
+        for step in steps
+    )
+    touched = fresh.select("feed_id", F.inline(F.array(*slots))).distinct()
+    return known.withColumn("period", period).join(touched, touched.columns, "left_semi")
