@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import total
 from barlake.schemas import PRICE_COLUMNS
-from barlake.sources.files import StoragePath
+from barlake.sources.files import StoragePath, escape_glob
 from barlake.sources.tables import Tables, write_table
 from barlake.sources.workspace import scratch_folder
 
@@ -25,7 +25,7 @@ def collapse_copies(bronze: DataFrame) -> DataFrame:
 
 
 def compact_bronze(bronze: DataFrame, folder: str) -> DataFrame:
-    """Write the compacted table to a new folder, which appears only once every row is accounted for.
+    """Write the compacted table to a new folder, which appears once every row is accounted for.
 
     Spark merges and splits the output partitions to ``advisoryPartitionSizeInBytes``, so the files
     are few and even. They are sorted by symbol and date, to compress and prune well.
@@ -42,7 +42,7 @@ def compact_bronze(bronze: DataFrame, folder: str) -> DataFrame:
     if copies != delivered:
         raise RuntimeError(f"{unchecked} accounts for {copies} rows of {delivered}")
     unchecked.move_to(target)
-    return spark.read.schema(written.schema).parquet(folder)
+    return spark.read.schema(written.schema).parquet(escape_glob(folder))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

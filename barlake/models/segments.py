@@ -34,7 +34,10 @@ def segment_assets(features: DataFrame, segments: int = 4, seed: int = 1) -> Dat
     )
     points = assets.withColumn("traits", array_to_vector(traits))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
-    k_means = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=200, tol=2e-3)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, predictionCol="segment", seed=seed, maxIter=200, tol=2e-3, solver="row"
+    )
     model = Pipeline(stages=[scaler, k_means]).fit(points)
     return model.transform(points).select(*assets.columns, "segment")
 

@@ -6,25 +6,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
+from barlake.functions.arithmetic import total
+from barlake.sources.workspace import pin
+
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` marked for broadcast if they are measured to be small, else left to a shuffle.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``rows`` computed once and measured: broadcast if they are small, else joined by a shuffle.
 
     Adaptive execution would find the same plan, but only after shuffling the large side.
     """
-    small = fetch_if_small(rows, max_rows)
-    return rows if small is None else F.broadcast(small)
-
-
-def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """An in-memory copy of all of ``rows``, or None if they exceed the row or byte limit."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(fetched, rows.schema)
+    pinned = pin(rows)
+    row_bytes = 8 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
+    size = pinned.agg(total(row_bytes)).first()[0]
+    return F.broadcast(pinned) if size <= max_bytes else pinned.hint("merge")
 
 
 def join_on_values(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barlake.operators.joins import broadcast_if_small, fetch_if_small, join_on_values
+from barlake.operators.joins import broadcast_if_small, join_on_values
 from barlake.operators.numbering import number_rows
 
 BLOCK_ROWS = 250_000
@@ -129,13 +129,12 @@ def per_ordered_group(
     every row is processed either way.
     """
     whole, blocked = OrderedGroups(keys, order), BlockedGroups(keys, order, block_rows)
-    long_groups = fetch_if_small(_long_groups(rows, keys, block_rows))
-    if long_groups is None:
-        return job(rows, blocked)
-    if long_groups.isEmpty():
+    long_groups = _long_groups(rows, keys, block_rows)
+    if not long_groups.take(1):
         return job(rows, whole)
-    ordinary = join_on_values(rows, F.broadcast(long_groups), keys, "left_anti")
-    long = join_on_values(rows, F.broadcast(long_groups), keys, "left_semi")
+    long_groups = broadcast_if_small(long_groups)
+    ordinary = join_on_values(rows, long_groups, keys, "left_anti")
+    long = join_on_values(rows, long_groups, keys, "left_semi")
     return job(ordinary, whole).unionByName(job(long, blocked))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -64,18 +65,18 @@ class StoragePath:
             raise OSError(f"could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
-        stream = self._system.create(self._path)
-        try:
+        with closing(self._system.create(self._path)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
-        finally:
-            stream.close()
+
+    def read_tail(self, count: int) -> bytes:
+        """The last ``count`` bytes of the file."""
+        with closing(self._system.open(self._path)) as stream:
+            stream.seek(max(0, self._system.getFileStatus(self._path).getLen() - count))
+            return bytes(stream.readAllBytes())
 
     @cached_property
     def _path(self):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators.joins import join_on_values
-from barlake.sources.files import StoragePath
+from barlake.sources.files import StoragePath, escape_glob
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -93,7 +93,7 @@ class KeyedTable:
         return live
 
     def _scan(self, commit: _Commit) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(str(self._root / commit.folder))
+        rows = self.spark.read.schema(self._schema).parquet(escape_glob(self._root / commit.folder))
         return rows.withColumn("_version", F.lit(commit.version))
 
     def _newest(self, change_sets: Sequence[DataFrame]) -> DataFrame:

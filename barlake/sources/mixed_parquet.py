@@ -6,6 +6,7 @@ filters and column pruning still reach every file.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
@@ -56,10 +57,12 @@ def _group_by_layout(
     spark: SparkSession, files: Sequence[str], footers_per_task: int
 ) -> dict[str, list[str]]:
     """The files by schema. Executors read the footers, unless one task's worth is all there is."""
-    if len(files) <= footers_per_task:
+    if files and not _arrow_reaches(files[0]):
+        described = [(uri, _layout_through_spark(spark, uri)) for uri in files]
+    elif len(files) <= footers_per_task:
         described = [(uri, _layout(uri)) for uri in files]
     else:
-        tasks = -(-len(files) // footers_per_task)
+        tasks = math.ceil(len(files) / footers_per_task)
         listing = spark.createDataFrame(pa.table({"uri": files})).repartition(tasks, "uri")
         described = listing.mapInArrow(_with_layouts, "uri string, layout string").collect()
     groups = defaultdict(list)
@@ -74,10 +77,35 @@ def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 
-def _layout(uri: str) -> str:
-    """The names, physical types and logical types in a file's footer, as JSON."""
+def _arrow_reaches(uri: str) -> bool:
+    """Whether pyarrow knows the file's storage and is let in without Spark's credentials."""
+    try:
+        _open(uri).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _open(uri: str) -> pa.NativeFile:
     system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    columns = pq.read_metadata(path, filesystem=system).schema
+    return system.open_input_file(path)
+
+
+def _layout(uri: str) -> str:
+    with _open(uri) as file:
+        return _describe_footer(file)
+
+
+def _layout_through_spark(spark: SparkSession, uri: str) -> str:
+    """A Parquet file ends in its footer, the footer's length in four bytes, and four more."""
+    file = StoragePath(spark, unquote(uri))
+    length = int.from_bytes(file.read_tail(8)[:4], "little")
+    return _describe_footer(pa.BufferReader(file.read_tail(length + 8)))
+
+
+def _describe_footer(file: pa.NativeFile) -> str:
+    """The names, physical types and logical types of a file's columns, as JSON."""
+    columns = pq.read_metadata(file).schema
     return json.dumps([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
 
 
