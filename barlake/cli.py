@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -91,7 +92,12 @@ def _sql(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a query on the input tables."""
-    _deliver(table_queries()[options.name](open_session(options.master), options.tables), options)
+    query = table_queries()[options.name]
+    if options.target:
+        if "target" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --target; use --output to store its result")
+        query = partial(query, target=options.target)
+    _deliver(query(open_session(options.master), options.tables), options)
 
 
 def _list(options: Options) -> None:
@@ -139,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         "--since": {"type": date.fromisoformat, "help": "the first ingestion date to read"},
         "--latest-only": {"action": "store_true", "help": "use only the newest day's snapshots"},
         "--database": {"default": "barlake", "help": "the database of the gold tables"},
+        "--target": {"help": "where a stream or a query that stores tables keeps them"},
         "--output": {"help": "store the whole result in this new folder, as Parquet"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
         "--master": {"help": "the Spark master, unless spark-submit sets it"},
@@ -156,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         _preview: ["dataset", "--lake", "--rows"],
         _inventory: ["--lake", *result],
         _sql: ["statement", "--lake", *result],
-        _query: ["name", "--tables", *result],
+        _query: ["name", "--tables", "--target", *result],
         _list: [],
     }
     parser = argparse.ArgumentParser(prog="barlake", description=barlake.__doc__)
