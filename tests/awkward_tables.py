@@ -35,6 +35,9 @@ def _bronze(random: Random) -> list[dict]:
     rows = []
     for position, symbol in enumerate(["QBENCHX", *_PEERS, None]):
         rows += _refetched_history(random, symbol, market, noise=0.005 * position)
+    # A second share class, and a misspelt copy: both move exactly like their original.
+    for original, twin in [("BBB", "BBB.B"), ("\U0001f4c8", "Ｂ")]:
+        rows += [{**row, "symbol": twin} for row in rows if row["symbol"] == original]
 
     # One bar holds about a third of all rows, with clashing values and shared run times.
     for _ in range(len(rows) // 2):
@@ -59,7 +62,9 @@ def _bronze(random: Random) -> list[dict]:
     return rows
 
 
-def _refetched_history(random: Random, symbol, market: dict[int, float], noise: float) -> list[dict]:
+def _refetched_history(
+    random: Random, symbol: str | None, market: dict[int, float], noise: float
+) -> list[dict]:
     rows, price = [], 50.0
     for number, move in market.items():
         price *= 1 + move + random.gauss(0, noise)
@@ -162,7 +167,9 @@ def _reports(random: Random) -> list[dict]:
             "schema": random.choice([{"dtypes": dtypes}, {"dtypes": dtypes}, {"dtypes": []}, 1]),
             "metrics": random.choice([*[metrics] * 8, [metrics], "none"]),
             "date_range": {"max_trade_date": random.choice(["2026-06-01", "2026-02-30", "NaT", 1])},
-            "missing_columns": random.choice([None, [], ["b", "a"], {"y": ["b", "a"], "x": []}, {}, 1]),
+            "missing_columns": random.choice(
+                [None, [], ["b", "a"], {"y": ["b", "a"], "x": []}, {}, 1]
+            ),
         }
         text = json.dumps(fields, indent=1)
         broken = [text[:-1], text[:60], text + "}", text + text, f"[{text}]", f"{text},{text}"]

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,17 @@ def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def returns_frame(spark: SparkSession, returns: np.ndarray) -> DataFrame:
+    """Daily returns from a matrix with a row per symbol, S000 and on; NaN is a day without one."""
+    assets, days = np.nonzero(~np.isnan(returns))
+    columns = {
+        "symbol": [f"S{asset:03d}" for asset in assets],
+        "trade_date": [day(number) for number in days.tolist()],
+        "daily_return": returns[assets, days],
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
     """Write all input tables to a folder; those not given are empty."""
     folder.mkdir(exist_ok=True)

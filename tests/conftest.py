@@ -1,20 +1,24 @@
-"""The shared session, and the three sets of input tables."""
+"""The shared session, an empty lake, and the sets of input tables."""
 
 import os
 
 import pytest
 
 from barlake.session import open_session
+from barlake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = open_session(
-        "local[4]",
+        # A task may fail once, so that tests can make Spark retry it.
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -25,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # The rest only shortens the many tiny jobs.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -33,6 +37,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def lake(spark, tmp_path):
+    """An empty lake, in a folder whose name is no valid pattern, address or SQL text."""
+    return Lake(spark, str(tmp_path / "team's lake [1]"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with a dozen symbols."""
