@@ -7,8 +7,11 @@ WITH strengths AS (
                 THEN volume / median(volume::DOUBLE) OVER past
            END AS of_volume
     FROM ({{feature_history}})
-    WINDOW past AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+    WINDOW past AS (
+        PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING
+    )
 )
-SELECT symbol, trade_date, 'PRICE' AS kind, of_price AS strength FROM strengths WHERE abs(of_price) > 4
+SELECT symbol, trade_date, 'PRICE' AS kind, of_price AS strength
+FROM strengths WHERE abs(of_price) > 4
 UNION ALL
 SELECT symbol, trade_date, 'VOLUME', of_volume FROM strengths WHERE of_volume > 4

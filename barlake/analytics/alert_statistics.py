@@ -70,13 +70,19 @@ def sweep_thresholds(snapshots: DataFrame, highest_pct: int = 30) -> DataFrame:
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard cube of the archived snapshots' alerts."""
+    """The dashboard cube of the archived snapshots' alerts.
+
+    Distinct counts cannot be added up in a BI tool, so every subtotal is computed here.
+    """
     tables = Tables(spark, data_dir)
     return summarise_alerts(raise_alerts(tables.snapshots), tables.watchlist)
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert counts of the archived snapshots for thresholds of 1 to 30 percent."""
+    """Alert counts of the archived snapshots for thresholds of 1 to 30 percent.
+
+    It shows how noisy a rule would be before its threshold is changed.
+    """
     return sweep_thresholds(Tables(spark, data_dir).snapshots)
 
 

@@ -73,10 +73,16 @@ def apply_cooldown(alerts: DataFrame, days: int = 7) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert episodes in the whole history of the bronze table."""
+    """The alert episodes in the whole history of the bronze table.
+
+    A condition that lasts three weeks is one event to a reader, not fifteen alerts.
+    """
     return find_episodes(feature_history(Tables(spark, data_dir).bronze))
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived snapshots' alerts, thinned to one a week per asset and type."""
+    """The archived snapshots' alerts, thinned to one a week per asset and type.
+
+    People stop reading a channel that repeats the same warning every night.
+    """
     return apply_cooldown(raise_alerts(identified(Tables(spark, data_dir).snapshots)))

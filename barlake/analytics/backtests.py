@@ -74,12 +74,18 @@ def backtest_alerts(
 
 
 def score_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking's seven-session backtest over the whole history of the bronze table."""
+    """The ranking's seven-session backtest over the whole history of the bronze table.
+
+    If the score is worth anything, the first quintile goes on to earn more than the last.
+    """
     return backtest_scores(feature_history(Tables(spark, data_dir).bronze))
 
 
 def alert_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What followed the alerts in the whole history of the bronze table."""
+    """What followed the alerts in the whole history of the bronze table.
+
+    It tells whether an alert announces more of the same, a reversal or nothing at all.
+    """
     return backtest_alerts(feature_history(Tables(spark, data_dir).bronze))
 
 

@@ -77,11 +77,17 @@ def features_by_calendar(features: DataFrame) -> DataFrame:
 
 
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed symbols of the bronze table, aligned to their markets' sessions."""
+    """The listed symbols of the bronze table, aligned to their markets' sessions.
+
+    Valuing or charting several assets together needs a price for each on every session.
+    """
     tables = Tables(spark, data_dir)
     return fill_sessions(tables.bronze, tables.watchlist, tables.sessions)
 
 
 def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar-day features for the whole history of the bronze table."""
+    """Calendar-day features for the whole history of the bronze table.
+
+    They compare assets over the same stretch of time, even if one of them has gaps.
+    """
     return features_by_calendar(feature_history(Tables(spark, data_dir).bronze))

@@ -1,5 +1,7 @@
 WITH features AS ({{feature_history}}),
-bases AS (SELECT symbol, trade_date AS base_date, close AS base FROM features WHERE close IS NOT NULL)
+bases AS (
+    SELECT symbol, trade_date AS base_date, close AS base FROM features WHERE close IS NOT NULL
+)
 SELECT f.symbol, trade_date, close, avg(close) OVER last_week AS sma_7_days,
        avg(close) OVER last_month AS sma_30_days,
        stddev_samp(return_1d) OVER last_week AS volatility_7_days,

@@ -97,18 +97,27 @@ def group_by_comovement(
 
 
 def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling 60-day beta of every asset in the bronze table."""
+    """The rolling 60-day beta of every asset in the bronze table.
+
+    It separates an asset's own strength from merely riding the market.
+    """
     return track_beta(daily_returns(Tables(spark, data_dir).bronze))
 
 
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations within each feed of the watchlist."""
+    """The correlations within each feed of the watchlist.
+
+    Two highly correlated assets near the top of the ranking are one bet, not two.
+    """
     tables = Tables(spark, data_dir)
     return correlate_peers(daily_returns(tables.bronze), tables.watchlist)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of every watchlist symbol, named after its first member."""
+    """The group of every watchlist symbol, named after its first member.
+
+    Taking one asset per group spreads risk better than taking the top of the ranking.
+    """
     tables = Tables(spark, data_dir)
     return group_by_comovement(daily_returns(tables.bronze), tables.watchlist)
 

@@ -1,10 +1,12 @@
 WITH assets AS (
     SELECT * FROM (SELECT *, {{score_columns}} FROM snapshot_archive WHERE symbol IS NOT NULL)
     QUALIFY row_number() OVER (
-        PARTITION BY ingestion_date, symbol ORDER BY trade_date DESC NULLS LAST, {{score_order}}) = 1
+        PARTITION BY ingestion_date, symbol ORDER BY trade_date DESC NULLS LAST, {{score_order}}
+    ) = 1
 ), ranked AS (
     SELECT ingestion_date, symbol, trade_date, score_final,
-           row_number() OVER (PARTITION BY ingestion_date ORDER BY {{score_order}}) AS rank_position,
+           row_number() OVER (PARTITION BY ingestion_date ORDER BY {{score_order}})
+               AS rank_position,
            dense_rank() OVER (ORDER BY ingestion_date) AS day_number
     FROM assets
 )

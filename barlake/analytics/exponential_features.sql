@@ -1,5 +1,6 @@
 WITH RECURSIVE bars AS (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS n FROM ({{priced_bars}})
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS n
+    FROM ({{priced_bars}})
 ), smoothed AS (
     SELECT symbol, n, trade_date, close, close AS ema_7, close AS ema_30, NULL::DOUBLE AS variance
     FROM bars

@@ -11,7 +11,6 @@ from barlake.operators.bars import identified, priced, select_best_bars
 from barlake.operators.features import LONG_WINDOW, SHORT_WINDOW
 from barlake.operators.rolling import trailing
 from barlake.operators.series import SeriesBatch, pack_series, series_batches
-from barlake.schemas import BAR_KEY
 from barlake.shipping import ship_with_tasks
 from barlake.sources.tables import Tables
 
@@ -44,12 +43,18 @@ def smooth_exponentially(bars: DataFrame) -> DataFrame:
 
 
 def feature_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the bronze table over 5, 20, 60 and 200 bars."""
+    """The features of the bronze table over 5, 20, 60 and 200 bars.
+
+    It shows how much a conclusion depends on the standard lengths of 7 and 30.
+    """
     return sweep_windows(select_best_bars(Tables(spark, data_dir).bronze))
 
 
 def exponential_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exponentially weighted features of the bronze table."""
+    """The exponentially weighted features of the bronze table.
+
+    They react sooner than the windowed features, and fade out instead of dropping off.
+    """
     return smooth_exponentially(select_best_bars(Tables(spark, data_dir).bronze))
 
 

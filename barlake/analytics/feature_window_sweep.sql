@@ -6,4 +6,6 @@ SELECT symbol, trade_date, window_rows,
        close / nullif(lag(close, window_rows) OVER recent, 0) - 1 AS window_return,
        avg(close) OVER recent AS sma, stddev_samp(return_1d) OVER recent AS volatility
 FROM bars
-WINDOW recent AS (PARTITION BY symbol, window_rows ORDER BY trade_date ROWS window_rows - 1 PRECEDING)
+WINDOW recent AS (
+    PARTITION BY symbol, window_rows ORDER BY trade_date ROWS window_rows - 1 PRECEDING
+)

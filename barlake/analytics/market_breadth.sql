@@ -1,4 +1,5 @@
-SELECT *, 100 * product(1 + mean_return) OVER (PARTITION BY market ORDER BY trade_date) AS index_level
+SELECT *,
+       100 * product(1 + mean_return) OVER (PARTITION BY market ORDER BY trade_date) AS index_level
 FROM (
     SELECT market, trade_date, count(*) AS assets, count(*) FILTER (daily_return > 0) AS advancers,
            count(*) FILTER (daily_return < 0) AS decliners,

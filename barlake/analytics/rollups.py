@@ -87,17 +87,26 @@ def measure_breadth(returns: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def asset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard card of every asset in the bronze table."""
+    """The dashboard card of every asset in the bronze table.
+
+    One row answers the first questions about an asset, without reading its history.
+    """
     return profile_assets(Tables(spark, data_dir).bronze)
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly and monthly bars of the bronze table."""
+    """The weekly and monthly bars of the bronze table.
+
+    For charts over long spans, where daily bars are too many and too noisy.
+    """
     return roll_up_periods(Tables(spark, data_dir).bronze)
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily breadth of each market on the watchlist."""
+    """The daily breadth of each market on the watchlist.
+
+    It tells whether a day's move was the whole market's or that of a few assets.
+    """
     tables = Tables(spark, data_dir)
     return measure_breadth(daily_returns(tables.bronze), tables.watchlist)
 

@@ -72,10 +72,16 @@ def find_abnormal_moves(
 
 
 def trend_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend flips in the whole history of the bronze table."""
+    """The trend flips in the whole history of the bronze table.
+
+    The trend signal outweighs the rest of the score, so its flips are what reorders the ranking.
+    """
     return find_crossovers(feature_history(Tables(spark, data_dir).bronze))
 
 
 def abnormal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The abnormal price moves and volumes in the whole history of the bronze table."""
+    """The abnormal price moves and volumes in the whole history of the bronze table.
+
+    Fixed thresholds flag wild assets all the time and calm ones never; these adapt to each.
+    """
     return find_abnormal_moves(feature_history(Tables(spark, data_dir).bronze))

@@ -70,17 +70,26 @@ def find_top_movers(features: DataFrame, watchlist: DataFrame, places: int = 5)
 
 
 def current_asset_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset of the bronze table, ranked once."""
+    """Every asset of the bronze table, ranked once.
+
+    Gold gives an asset one place per past snapshot; this tells which assets lead today.
+    """
     tables = Tables(spark, data_dir)
     return rank_current_assets(tables.bronze, tables.watchlist)
 
 
 def daily_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks and rank changes across the archived snapshots."""
+    """Ranks and rank changes across the archived snapshots.
+
+    Climbers and fallers are often more telling than the places themselves.
+    """
     return track_daily_ranks(Tables(spark, data_dir).snapshots)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five biggest gainers and losers per market and trade date of the bronze table."""
+    """The five biggest gainers and losers per market and trade date of the bronze table.
+
+    For the dashboard's daily page. Extreme moves stay in, so bad ticks show here first.
+    """
     tables = Tables(spark, data_dir)
     return find_top_movers(feature_history(tables.bronze), tables.watchlist)

@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +16,7 @@ from barlake.plans.history import attach_tables, import_tables, take_inventory
 from barlake.plans.publishing import refresh_catalog
 from barlake.plans.silver import run_silver
 from barlake.plans.views import register_views
-from barlake.queries import table_queries
+from barlake.queries import Query, table_queries
 from barlake.session import open_session
 from barlake.sources.downloads import read_landing_folder
 from barlake.sources.lake import BRONZE, DATASETS, PARTITION_COLUMN, SILVER, Lake
@@ -25,6 +24,30 @@ from barlake.sources.tables import Tables, write_table
 
 Options = argparse.Namespace
 
+_ARGUMENTS = {
+    "dataset": {"choices": [dataset.name for dataset in DATASETS]},
+    "statement": {"help": "for example: SELECT * FROM asset_ranking"},
+    "--lake": {"required": True, "help": "the lake's folder"},
+    "--tables": {"required": True, "help": "the folder of the input tables"},
+    "--run-time": {
+        "type": datetime.fromisoformat,
+        "help": "identifies the run; ISO 8601, UTC unless it has an offset (default: %(default)s)",
+    },
+    "--landing": {"help": "read CSV files under symbol=<ticker>/, not the download table"},
+    "--header-lines": {"type": int, "default": 1, "help": "header lines per landing file"},
+    "--since": {"type": date.fromisoformat, "help": "the first ingestion date to read"},
+    "--latest-only": {"action": "store_true", "help": "use only the newest day's snapshots"},
+    "--database": {"default": "barlake", "help": "the database of the gold tables"},
+    "--lake-dir": {"help": "the lake to run on, instead of a new one in the shared folder"},
+    "--target": {"help": "where to keep the stored tables, instead of in the shared folder"},
+    "--new-from": {"type": date.fromisoformat, "help": "the first ingestion date to merge"},
+    "--known-before": {"type": date.fromisoformat, "help": "the first day that the catalog lacks"},
+    "--cutoff": {"type": date.fromisoformat, "help": "learn before this date and score from it on"},
+    "--output": {"help": "store the whole result in this new folder, as Parquet"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
+    "--master": {"help": "the Spark master, unless spark-submit sets it"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failed stage ends in an error, after its report is stored."""
@@ -92,12 +115,8 @@ def _sql(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a query on the input tables."""
-    query = table_queries()[options.name]
-    if options.target:
-        if "target" not in inspect.signature(query).parameters:
-            raise SystemExit(f"{options.name} takes no --target; use --output to store its result")
-        query = partial(query, target=options.target)
-    _deliver(query(open_session(options.master), options.tables), options)
+    given = {name: getattr(options, name) for name in _parameters(options.query)}
+    _deliver(options.query(open_session(options.master), options.tables, **given), options)
 
 
 def _list(options: Options) -> None:
@@ -128,28 +147,13 @@ def _downloads(options: Options) -> DataFrame:
     return tables.downloads
 
 
+def _parameters(query: Query) -> dict[str, object]:
+    """A query's parameters after the session and the tables, with their defaults."""
+    _, _, *further = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}
+
+
 def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "name": {"choices": sorted(table_queries()), "metavar": "name"},
-        "dataset": {"choices": [dataset.name for dataset in DATASETS]},
-        "statement": {"help": "for example: SELECT * FROM asset_ranking"},
-        "--lake": {"required": True, "help": "the lake's folder"},
-        "--tables": {"required": True, "help": "the folder of the input tables"},
-        "--run-time": {
-            "type": datetime.fromisoformat,
-            "default": datetime.now(UTC),
-            "help": "identifies the run; ISO 8601, UTC unless it has an offset (default: now)",
-        },
-        "--landing": {"help": "read CSV files under symbol=<ticker>/, not the download table"},
-        "--header-lines": {"type": int, "default": 1, "help": "header lines per landing file"},
-        "--since": {"type": date.fromisoformat, "help": "the first ingestion date to read"},
-        "--latest-only": {"action": "store_true", "help": "use only the newest day's snapshots"},
-        "--database": {"default": "barlake", "help": "the database of the gold tables"},
-        "--target": {"help": "where a stream or a query that stores tables keeps them"},
-        "--output": {"help": "store the whole result in this new folder, as Parquet"},
-        "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
-        "--master": {"help": "the Spark master, unless spark-submit sets it"},
-    }
     run, source = ["--lake", "--run-time"], ["--tables", "--landing", "--header-lines"]
     result = ["--output", "--rows"]
     commands = {
@@ -163,14 +167,25 @@ def _parser() -> argparse.ArgumentParser:
         _preview: ["dataset", "--lake", "--rows"],
         _inventory: ["--lake", *result],
         _sql: ["statement", "--lake", *result],
-        _query: ["name", "--tables", "--target", *result],
         _list: [],
     }
     parser = argparse.ArgumentParser(prog="barlake", description=barlake.__doc__)
     subparsers = parser.add_subparsers(required=True)
     for command, names in commands.items():
         subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
-        subparser.set_defaults(command=command)
-        for name in (*names, "--master"):
-            subparser.add_argument(name, **arguments[name])
+        _accept(subparser, names, command=command, run_time=datetime.now(UTC))
+
+    query_parser = subparsers.add_parser("query", help=_query.__doc__)
+    queries = query_parser.add_subparsers(required=True, metavar="name", help="see: barlake list")
+    for name, query in table_queries().items():
+        defaults = _parameters(query)
+        own = [f"--{parameter.replace('_', '-')}" for parameter in defaults]
+        subparser = queries.add_parser(name, description=query.__doc__)
+        _accept(subparser, ["--tables", *own, *result], command=_query, query=query, **defaults)
     return parser
+
+
+def _accept(parser: argparse.ArgumentParser, names: Sequence[str], **defaults: object) -> None:
+    for name in (*names, "--master"):
+        parser.add_argument(name, **_ARGUMENTS[name])
+    parser.set_defaults(**defaults)

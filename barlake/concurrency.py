@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions at the same time."""
+"""Keeping the cluster's cores busy."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,3 +18,12 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) ->
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to parse, if they come from fewer files than there are cores.
+
+    Text compresses so well that a file which Spark gives to one task can be minutes of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.hint("rebalance")

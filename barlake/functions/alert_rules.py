@@ -70,9 +70,10 @@ STANDARD_RULES = AlertRules()
 
 def alert_description() -> Column:
     """The text of a row's ``alert_type``; a null figure prints as nothing."""
+    figures = {name: percent_text(F.col(name)) for name in ("volatility_7d", "return_30d")}
     return F.coalesce(
         *(
-            F.when(F.col("alert_type") == alert_type, _fill(template))
+            F.when(F.col("alert_type") == alert_type, _fill(template, figures))
             for alert_type, template in DESCRIPTIONS.items()
         )
     )
@@ -82,10 +83,10 @@ def _alert(alert_type: Column, severity: Column) -> Column:
     return F.struct(alert_type.alias("alert_type"), severity.alias("severity"))
 
 
-def _fill(template: str) -> Column:
+def _fill(template: str, figures: dict[str, Column]) -> Column:
     parts = []
     for text, field, _, _ in Formatter().parse(template):
         parts.append(F.lit(text))
         if field:
-            parts.append(percent_text(F.col(field)))
+            parts.append(figures[field])
     return F.concat_ws("", *parts)

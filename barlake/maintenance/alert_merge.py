@@ -76,7 +76,10 @@ def read_alerts(table: KeyedTable) -> DataFrame:
 def gold_alerts_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, new_from: date = date(2025, 4, 1)
 ) -> DataFrame:
-    """Load the snapshots archived before ``new_from``, merge the rest, and return the alerts."""
+    """Load the snapshots archived before ``new_from``, merge the rest, and return the alerts.
+
+    Readers see each alert once, and learn when a correction has taken it back.
+    """
     table = alert_table(spark, target or scratch_folder(spark, "alerts"))
     for load in split_loads(Tables(spark, data_dir).snapshots, new_from):
         merge_alerts(table, load)

@@ -33,7 +33,10 @@ def backfill_snapshots(bronze: DataFrame, folder: str) -> DataFrame:
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild and store the snapshot of every ingestion day of the bronze table."""
+    """Rebuild and store the snapshot of every ingestion day of the bronze table.
+
+    It restores lost silver partitions, with none of the hindsight that would flatter a backtest.
+    """
     target = target or scratch_folder(spark, "snapshots")
     return backfill_snapshots(Tables(spark, data_dir).bronze, target)
 

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.bars import by_date, preference, select_best_bars, with_trade_date
+from barlake.operators.bars import by_date, preference, with_trade_date
 from barlake.operators.features import LONG_WINDOW, add_features
 from barlake.operators.joins import join_on_values
 from barlake.operators.ordered_groups import so_far
@@ -48,36 +48,23 @@ def merge_features(table: KeyedTable, bronze: DataFrame) -> DataFrame:
     """Apply bronze rows to the stored history, and return the rows that they affect.
 
     ``reason`` is NEW for a new bar, REVISED for one whose close or volume changed, and DEPENDENT
-    for a bar with such a bar in its windows. Only delivered symbols are recomputed, and only the
-    affected rows and re-confirmed bars are written.
+    for a bar with such a bar in its windows. Only delivered symbols are recomputed, each from its
+    first replaced bar on, and only the affected rows and re-confirmed bars are written.
     """
-    deliveries = with_trade_date(bronze).select(*BAR_KEY, preference().alias("row"))
-    symbols = deliveries.select("symbol").distinct()
-    stored = join_on_values(table.read(), symbols, ["symbol"], "left_semi").select(
-        *BAR_KEY, preference().alias("row"), F.lit(True).alias("is_stored")
-    )
+    place, is_affected = F.col("place"), F.isnotnull("reason")
+    last_touch = F.max(F.when(F.isnotnull("touch"), place)).over(so_far(by_date()))
+    whole_history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "reason": F.coalesce("touch", F.when(place - last_touch <= LONG_WINDOW, "DEPENDENT")),
+        "first_replaced": F.min(F.when(F.col("is_replaced"), place)).over(whole_history),
+    }
     bars = (
-        stored.unionByName(deliveries, allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.max("row").alias("best"),
-            F.max(F.when(F.col("is_stored"), F.col("row"))).alias("stored"),
-        )
-        .select(
-            *BAR_KEY,
-            *(f"best.{name}" for name in _BAR_VALUES),
-            _is_replaced().alias("is_replaced"),
-            _change_label(new="NEW", revised="REVISED").alias("touch"),
-        )
+        _with_deliveries(table.read(), bronze)
         .withColumn("place", F.row_number().over(by_date()))
+        .withColumns(marks)
+        .where(place >= F.col("first_replaced") - LONG_WINDOW)
     )
-    last_touch = F.max(F.when(F.isnotnull("touch"), F.col("place"))).over(so_far(by_date()))
-    reason = F.coalesce("touch", F.when(F.col("place") - last_touch <= LONG_WINDOW, "DEPENDENT"))
-    history = add_features(
-        bars.withColumn("reason", reason), keep=["ingestion_timestamp", "is_replaced", "reason"]
-    )
-
-    is_affected = F.isnotnull("reason")
+    history = add_features(bars, keep=["ingestion_timestamp", "is_replaced", "reason"])
     written = table.upsert(history.where(is_affected | F.col("is_replaced")))
     return written.where(is_affected).select(*SILVER_COLUMNS, "reason")
 
@@ -99,13 +86,39 @@ def bars_upsert(
 def features_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None, new_from: date = LAST_WEEK
 ) -> DataFrame:
-    """Store the history ingested before ``new_from``, apply the rest, return the rows affected."""
+    """Store the history ingested before ``new_from``, apply the rest, return the rows affected.
+
+    A night changes few bars, and consumers want to be told only about those.
+    """
     table = feature_table(spark, target or scratch_folder(spark, "features"))
     earlier, later = split_loads(Tables(spark, data_dir).bronze, new_from)
     merge_features(table, earlier)
     return merge_features(table, later)
 
 
+def _with_deliveries(history: DataFrame, bronze: DataFrame) -> DataFrame:
+    """All bars of the delivered symbols, each marked by what the deliveries did to it."""
+    deliveries = with_trade_date(bronze).select(*BAR_KEY, preference().alias("row"))
+    symbols = deliveries.select("symbol").distinct()
+    stored = join_on_values(history, symbols, ["symbol"], "left_semi").select(
+        *BAR_KEY, preference().alias("row"), F.lit(True).alias("is_stored")
+    )
+    return (
+        stored.unionByName(deliveries, allowMissingColumns=True)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.max("row").alias("best"),
+            F.max(F.when(F.col("is_stored"), F.col("row"))).alias("stored"),
+        )
+        .select(
+            *BAR_KEY,
+            *(f"best.{name}" for name in _BAR_VALUES),
+            _is_replaced().alias("is_replaced"),
+            _change_label(new="NEW", revised="REVISED").alias("touch"),
+        )
+    )
+
+
 def _is_replaced() -> Column:
     return F.isnull("stored") | (F.col("best") > F.col("stored"))
 

@@ -6,7 +6,8 @@ WITH offers AS (
 ), winners AS (
     -- The rows that were the best so far when they arrived.
     SELECT * FROM offers
-    QUALIFY standing = min(standing) OVER (PARTITION BY symbol, trade_date ORDER BY ingestion_timestamp)
+    QUALIFY standing = min(standing)
+        OVER (PARTITION BY symbol, trade_date ORDER BY ingestion_timestamp)
 ), changes AS (
     SELECT * FROM winners
     WINDOW bar AS (PARTITION BY symbol, trade_date ORDER BY ingestion_timestamp)

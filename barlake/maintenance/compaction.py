@@ -27,16 +27,16 @@ def collapse_copies(bronze: DataFrame) -> DataFrame:
 def compact_bronze(bronze: DataFrame, folder: str) -> DataFrame:
     """Write the compacted table to a new folder, which appears once every row is accounted for.
 
-    Spark merges and splits the output partitions to ``advisoryPartitionSizeInBytes``, so the files
-    are few and even. They are sorted by symbol and date, to compress and prune well.
+    The rows are hashed on all their values, so the files come out even whatever symbol is hot, and
+    Spark merges small ones. Each is sorted by symbol and date, to compress and prune well.
     """
     spark = bronze.sparkSession
     target = StoragePath(spark, folder)
     if target.exists():
         raise FileExistsError(folder)
-    compact = collapse_copies(bronze).hint("rebalance", "symbol")
+    compact = collapse_copies(bronze).sortWithinPartitions("symbol", "date")
     unchecked = target.parent / f"_unchecked-{uuid.uuid4().hex}"
-    written = write_table(compact.sortWithinPartitions("symbol", "date"), unchecked)
+    written = write_table(compact, unchecked)
 
     copies, delivered = written.agg(total("copies")).first()[0], bronze.count()
     if copies != delivered:
@@ -46,6 +46,9 @@ def compact_bronze(bronze: DataFrame, folder: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Compact the bronze table, and return the result as stored."""
+    """Compact the bronze table, and return the result as stored.
+
+    Most deliveries repeat an earlier one, so the result is far cheaper to keep and to scan.
+    """
     target = target or scratch_folder(spark, "compact_bronze")
     return compact_bronze(Tables(spark, data_dir).bronze, target)

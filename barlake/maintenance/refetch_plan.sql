@@ -10,7 +10,7 @@ restated AS (
     FROM watchlist JOIN market_sessions USING (market) LEFT JOIN starts USING (symbol)
     WHERE session_date BETWEEN coalesce(first_date, (SELECT today - INTERVAL 6 MONTH FROM lake))
                            AND (SELECT today FROM lake)
-), judged AS (
+), labelled AS (
     SELECT symbol, trade_date,
            CASE WHEN ingestion_timestamp IS NULL THEN 'MISSING'
                 WHEN close IS NULL OR volume IS NULL THEN 'INCOMPLETE'
@@ -21,6 +21,6 @@ restated AS (
 )
 SELECT symbol, reason, min(trade_date) AS first_date, max(trade_date) AS last_date,
        count(*) AS sessions
-FROM judged
+FROM labelled
 WHERE reason IS NOT NULL
 GROUP BY symbol, reason, stretch

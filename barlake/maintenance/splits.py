@@ -67,12 +67,18 @@ def adjust_for_splits(bronze: DataFrame) -> DataFrame:
 
 
 def split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restatements in the bronze table."""
+    """The restatements in the bronze table.
+
+    Each marks a likely split, and tells how much older history is still on the former basis.
+    """
     return find_restatements(Tables(spark, data_dir).bronze)
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes of the bronze table on one basis per symbol."""
+    """The closes of the bronze table on one basis per symbol.
+
+    Without this, a split reads as a crash and raises alerts for the next 30 sessions.
+    """
     return adjust_for_splits(Tables(spark, data_dir).bronze)
 
 

@@ -28,7 +28,10 @@ def bars_as_of(versions: DataFrame, instant: datetime) -> DataFrame:
 
 
 def bar_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store and return the versions of every bar in the bronze table."""
+    """Store and return the versions of every bar in the bronze table.
+
+    With ``bars_as_of``, it explains a past ranking or alert by the prices known at the time.
+    """
     target = target or scratch_folder(spark, "bar_versions")
     return write_table(trace_versions(Tables(spark, data_dir).bronze), target)
 

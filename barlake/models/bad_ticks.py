@@ -56,7 +56,10 @@ def score_bad_ticks(bronze: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def bad_tick_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error probability of every dated bar with a close in the two bronze tables."""
+    """The error probability of every dated bar with a close in the two bronze tables.
+
+    Leave out the suspect bars to keep source errors out of the ranking and the alerts.
+    """
     tables = Tables(spark, data_dir)
     return score_bad_ticks(tables.bronze, tables.legacy_bronze)
 

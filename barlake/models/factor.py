@@ -49,7 +49,10 @@ def extract_market_factor(returns: DataFrame, block_cells: int = BLOCK_CELLS) ->
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each asset of the bronze table follows the common movement."""
+    """How closely each asset of the bronze table follows the common movement.
+
+    An alert on an asset with a high loading is likely news about the market, not the asset.
+    """
     return extract_market_factor(daily_returns(Tables(spark, data_dir).bronze))
 
 

@@ -98,12 +98,18 @@ def predict_alerts(
 def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Volatility forecasts for the bars of the bronze table from ``cutoff`` on."""
+    """Volatility forecasts for the bars of the bronze table from ``cutoff`` on.
+
+    The volatility feature looks back, while position sizes and limits need what comes next.
+    """
     return forecast_volatility(feature_history(Tables(spark, data_dir).bronze), cutoff)
 
 
 def alert_prediction(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT_FROM) -> DataFrame:
-    """Alert probabilities for the quiet bars of the bronze table from ``cutoff`` on."""
+    """Alert probabilities for the quiet bars of the bronze table from ``cutoff`` on.
+
+    It makes a watch list of the assets that are about to cross a threshold.
+    """
     return predict_alerts(feature_history(Tables(spark, data_dir).bronze), cutoff)
 
 

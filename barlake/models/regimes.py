@@ -53,7 +53,10 @@ def learn_regimes(returns: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regime of every asset in the bronze table on every day that it has a return."""
+    """The regime of every asset in the bronze table on every day that it has a return.
+
+    Join it to alerts on symbol and trade date to read each against its regime.
+    """
     return learn_regimes(daily_returns(Tables(spark, data_dir).bronze))
 
 

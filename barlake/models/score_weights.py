@@ -47,7 +47,10 @@ def fit_score_weights(features: DataFrame, horizon: int = 7) -> DataFrame:
 
 
 def score_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly refitted weights for the history of the bronze table."""
+    """The monthly refitted weights for the history of the bronze table.
+
+    The score weighs its terms 1, -1 and 1 by convention; this tells what the data supports.
+    """
     return fit_score_weights(feature_history(Tables(spark, data_dir).bronze))
 
 

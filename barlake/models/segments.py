@@ -43,5 +43,8 @@ def segment_assets(features: DataFrame, segments: int = 4, seed: int = 1) -> Dat
 
 
 def asset_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four risk segments of the assets in the bronze table."""
+    """The four risk segments of the assets in the bronze table.
+
+    A volatility that is alarming in one segment is ordinary in another.
+    """
     return segment_assets(feature_history(Tables(spark, data_dir).bronze))

@@ -61,7 +61,10 @@ def time_chains(
 
 
 def chain_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each feed's chain stood on each night of the archived reports."""
+    """Where each feed's chain stood on each night of the archived reports.
+
+    It is the operator's list of what to restart, and of which gold not to trust until then.
+    """
     return find_resume_points(Tables(spark, data_dir).reports)
 
 

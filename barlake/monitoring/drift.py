@@ -32,12 +32,18 @@ def trace_schema_changes(reports: DataFrame, block_rows: int = BLOCK_ROWS) -> Da
 
 
 def report_row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived runs with unusual row counts."""
+    """The archived runs with unusual row counts.
+
+    A run that delivered half of its data still reports success; only its past gives it away.
+    """
     return find_row_count_anomalies(Tables(spark, data_dir).reports)
 
 
 def report_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema drift that the archived bronze reports record."""
+    """The schema drift that the archived bronze reports record.
+
+    It dates a change in the source's columns without opening any data file.
+    """
     return trace_schema_changes(Tables(spark, data_dir).reports)
 
 
@@ -67,7 +73,9 @@ def _compare_types(reports: DataFrame, feeds: OrderedGroups) -> DataFrame:
         .where(is_object(dtypes))
         .select(*REPORT_IDENTITY, dtypes.try_cast("map<string, string>").alias("new"))
     )
-    pairs = feeds.with_neighbours(typed, lambda window: {"old": F.lag("new").over(window)}, before=1)
+    pairs = feeds.with_neighbours(
+        typed, lambda window: {"old": F.lag("new").over(window)}, before=1
+    )
     old, new, name = F.col("old"), F.col("new"), F.col("column_name")
     change_type = (
         F.when(~F.array_contains(F.map_keys(old), name), "ADDED")

@@ -32,7 +32,10 @@ def summarise_reliability(reports: DataFrame) -> DataFrame:
 
 
 def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly reliability of the archived runs."""
+    """The weekly reliability of the archived runs.
+
+    It shows which layer and step most need attention, and whether runs are getting slower.
+    """
     return summarise_reliability(Tables(spark, data_dir).reports)
 
 

@@ -15,7 +15,8 @@ SELECT report_path, feed_id, layer, started_at,
        CASE WHEN report IS NULL THEN 'UNREADABLE'
             WHEN json_type(verdict) = 'VARCHAR' THEN verdict ->> '$' END AS status,
        CASE WHEN json_type(step) = 'VARCHAR' THEN step ->> '$' END AS current_step,
-       CASE WHEN json_type(handled) LIKE '%BIGINT' THEN try_cast(handled AS BIGINT) END AS row_count,
+       CASE WHEN json_type(handled) LIKE '%BIGINT' THEN try_cast(handled AS BIGINT) END
+           AS row_count,
        CASE WHEN json_type(seconds) ~ 'U?BIGINT|DOUBLE' THEN try_cast(seconds AS DOUBLE) END
            AS duration_seconds,
        CASE WHEN json_structure(assets) = '["VARCHAR"]' OR assets = '[]' THEN assets ->> '$[*]' END

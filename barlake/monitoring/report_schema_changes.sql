@@ -13,5 +13,7 @@ SELECT report_path, feed_id, started_at, column_name,
             WHEN earlier[column_name] IS DISTINCT FROM later[column_name] THEN 'RETYPED'
        END AS change_type,
        earlier[column_name] AS old_type, later[column_name] AS new_type
-FROM (SELECT *, unnest(list_distinct(map_keys(earlier) || map_keys(later))) AS column_name FROM pairs)
+FROM (
+    SELECT *, unnest(list_distinct(map_keys(earlier) || map_keys(later))) AS column_name FROM pairs
+)
 WHERE change_type IS NOT NULL

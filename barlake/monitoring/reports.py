@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.concurrency import spread
 from barlake.functions.json_fields import (
     as_date,
     as_integer,
@@ -64,7 +65,8 @@ def stage_finished() -> Column:
 
 def reported_rows() -> Column:
     """The number of rows that the stage handled; needs ``metrics``."""
-    counts = (F.when(F.col("layer") == layer, _metric(name)) for layer, name in _ROW_METRICS.items())
+    layer = F.col("layer")
+    counts = (F.when(layer == name, _metric(metric)) for name, metric in _ROW_METRICS.items())
     return as_integer(F.coalesce(*counts))
 
 
@@ -75,7 +77,7 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
     """
     fields = ["pipeline_status", "status", "current_step", "metrics", "date_range"]
     report = F.col("report")
-    return with_report(reports, *fields, "missing_columns").select(
+    return with_report(spread(reports), *fields, "missing_columns").select(
         *REPORT_IDENTITY,
         as_text(report["pipeline_status"]).alias("run_status"),
         F.when(report.isNull(), UNREADABLE).otherwise(as_text(report["status"])).alias("status"),
@@ -90,7 +92,10 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
 
 
 def report_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store and return the flat table of all archived reports."""
+    """Store and return the flat table of all archived reports.
+
+    It lets SQL answer questions that would otherwise mean opening thousands of JSON files.
+    """
     history = flatten_reports(Tables(spark, data_dir).reports).drop("is_readable")
     return write_table(history, target or scratch_folder(spark, "report_history"))
 

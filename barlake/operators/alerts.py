@@ -25,5 +25,8 @@ def describe_alerts(
 
 
 def market_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of all archived snapshot rows."""
+    """The alerts of all archived snapshot rows.
+
+    This is gold's second product: it points readers to the assets that swing or have moved far.
+    """
     return describe_alerts(Tables(spark, data_dir).snapshots)

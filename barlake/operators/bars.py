@@ -93,5 +93,8 @@ def daily_returns(bronze: DataFrame, max_size: float = MAX_DAILY_RETURN) -> Data
 
 
 def best_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best delivered row of every bar in the bronze table."""
+    """The best delivered row of every bar in the bronze table.
+
+    Runs fetch the same days again and again, so every computation on prices starts from this.
+    """
     return select_best_bars(Tables(spark, data_dir).bronze)

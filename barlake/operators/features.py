@@ -125,7 +125,10 @@ def store_feature_history(bronze: DataFrame, folder: str) -> DataFrame:
 
 
 def market_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store and return the whole feature history of the bronze table."""
+    """Store and return the whole feature history of the bronze table.
+
+    Silver keeps only each symbol's newest row; charts and research need all of them.
+    """
     target = target or scratch_folder(spark, "market_features")
     return store_feature_history(Tables(spark, data_dir).bronze, target)
 

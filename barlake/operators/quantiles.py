@@ -34,8 +34,8 @@ def around_percentiles(
     binned = rows.dropna(subset=value).select(
         *by, value, F.rint(F.signum(value) * magnitude).alias("_bin")
     )
-    wanted = broadcast_if_small(_wanted_bins(binned, by, percents))
-    near = number_rows(join_on_values(binned, wanted, [*by, "_bin"]), [value], "_nth", [*by, "_bin"])
+    wanted, bin_key = broadcast_if_small(_wanted_bins(binned, by, percents)), [*by, "_bin"]
+    near = number_rows(join_on_values(binned, wanted, bin_key), [value], "_nth", by=bin_key)
     return near.select(*by, value, (F.col("_below") + F.col("_nth")).alias("_nth"), "_of")
 
 

@@ -30,12 +30,18 @@ def top_of_ranking(snapshots: DataFrame, places: int) -> DataFrame:
 
 
 def asset_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of all archived snapshot rows."""
+    """The ranking of all archived snapshot rows.
+
+    This is gold's first product: it puts rising, steady assets on top.
+    """
     return rank_assets(Tables(spark, data_dir).snapshots)
 
 
 def ranking_top_20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the ranking's 20 best rows."""
+    """A preview of the ranking's 20 best rows.
+
+    For a quick look at the leaders, at the cost of one scan instead of a sort.
+    """
     return top_of_ranking(Tables(spark, data_dir).snapshots, 20)
 
 

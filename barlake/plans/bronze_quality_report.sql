@@ -3,7 +3,8 @@ WITH landed AS ({{bronze_ingest}}),
 headers AS (
     SELECT list_filter(['date', 'close', 'volume'],
                lambda c: NOT list_contains(coalesce(seen, []), c)) AS missing_columns
-    FROM (SELECT flatten(list(column_names)) AS seen FROM ({{download_lines}}) WHERE outcome = 'LOADED')
+    FROM (SELECT flatten(list(column_names)) AS seen
+          FROM ({{download_lines}}) WHERE outcome = 'LOADED')
 ), figures AS (
     SELECT count(*) AS rows_ingested,
            (SELECT count(*) FROM watchlist) AS expected_assets,

@@ -21,7 +21,8 @@ ranked AS (
                AS invalid_alert_types,
            count(*) FILTER (severity !~ 'HIGH|MEDIUM|LOW') AS invalid_severity,
            count(*) FILTER (copy = 2) AS duplicated_alerts
-    FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date, alert_type) AS copy FROM alerts)
+    FROM (SELECT *, row_number() OVER (PARTITION BY symbol, trade_date, alert_type) AS copy
+          FROM alerts)
 )
 SELECT if(list_sum([*COLUMNS('^(null|duplicated|invalid)_')]) > 0, 'WARNING', 'SUCCESS') AS status,
        ranking_rows, ranking_assets, alert_rows, assets_with_alert,

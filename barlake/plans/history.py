@@ -72,6 +72,9 @@ def take_inventory(lake: Lake) -> DataFrame:
 def bronze_union_by_name(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store both writers' rows in one bronze folder, and read that folder as one table."""
+    """Store both writers' rows in one bronze folder, and read that folder as one table.
+
+    Writers change over the years, and their old files have to stay readable beside the new ones.
+    """
     lake = import_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), BRONZE)
     return with_trade_date(lake.read(BRONZE)).to(StructType.fromDDL(_UNITED_BRONZE))

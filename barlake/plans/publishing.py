@@ -48,10 +48,11 @@ def refresh_catalog(lake: Lake, database: str | None = None) -> dict[Dataset, Ca
 
 def backfill_gold(lake: Lake, snapshots: DataFrame, label: str) -> None:
     """Write, for each ingestion date of ``snapshots``, the ranking and alerts of that day alone."""
-    by_day = [PARTITION_COLUMN]
+    ranking = rank_assets(snapshots, by=[PARTITION_COLUMN])
+    alerts = describe_alerts(snapshots, keep=[PARTITION_COLUMN])
     imports = [
-        partial(lake.import_history, RANKING, rank_assets(snapshots, by=by_day), label),
-        partial(lake.import_history, ALERTS, describe_alerts(snapshots, keep=by_day), label),
+        partial(lake.import_history, RANKING, ranking, label, in_day_order=True),
+        partial(lake.import_history, ALERTS, alerts, label),
     ]
     in_parallel(lake.spark, imports)
 

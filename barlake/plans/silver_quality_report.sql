@@ -6,7 +6,8 @@ figures AS (
            (SELECT count(DISTINCT symbol) FROM deliveries) AS expected_assets,
            count(DISTINCT symbol) AS assets_processed,
            (SELECT coalesce(list(symbol ORDER BY symbol), [])
-            FROM (SELECT symbol FROM deliveries EXCEPT SELECT symbol FROM history)) AS missing_assets,
+            FROM (SELECT symbol FROM deliveries EXCEPT SELECT symbol FROM history))
+           AS missing_assets,
            (SELECT count(*) FROM ({{snapshot_of_deliveries}})) AS snapshot_rows,
            count(*) - count(symbol) AS null_symbol,
            count(*) - count(trade_date) AS null_trade_date,

@@ -109,25 +109,37 @@ def find_unlisted_symbols(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def missing_assets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watchlist symbols missing from each ingestion day of the bronze table."""
+    """The watchlist symbols missing from each ingestion day of the bronze table.
+
+    The length of the streak tells a failed download from a symbol that has gone for good.
+    """
     tables = Tables(spark, data_dir)
     return find_missed_deliveries(tables.bronze, tables.watchlist)
 
 
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in the listed symbols' histories in the bronze table."""
+    """The gaps in the listed symbols' histories in the bronze table.
+
+    Features that span a gap cover more days than their names say.
+    """
     tables = Tables(spark, data_dir)
     return find_session_gaps(tables.bronze, tables.watchlist, tables.sessions)
 
 
 def stale_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fresh each listed symbol is in the bronze table."""
+    """How fresh each listed symbol is in the bronze table.
+
+    Stale and frozen assets keep their place in the ranking until someone notices.
+    """
     tables = Tables(spark, data_dir)
     return assess_freshness(tables.bronze, tables.watchlist, tables.sessions)
 
 
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols of the bronze table that the watchlist lacks."""
+    """The symbols of the bronze table that the watchlist lacks.
+
+    A misspelt symbol splits an asset's history in two and is ranked as an asset of its own.
+    """
     tables = Tables(spark, data_dir)
     return find_unlisted_symbols(tables.bronze, tables.watchlist)
 

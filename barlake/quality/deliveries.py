@@ -73,17 +73,26 @@ def measure_lateness(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats and conflicts per symbol of the bronze table."""
+    """Repeats and conflicts per symbol of the bronze table.
+
+    Repeats show what re-fetching costs; conflicts show where the choice of delivery matters.
+    """
     return profile_duplicates(Tables(spark, data_dir).bronze)
 
 
 def bronze_quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality figures per run of the bronze table."""
+    """Quality figures per run of the bronze table.
+
+    It stands in for reports that were lost, and shows when a defect began.
+    """
     return audit_runs(Tables(spark, data_dir).bronze)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lateness and revisions per trade date of the bronze table."""
+    """Lateness and revisions per trade date of the bronze table.
+
+    Use it to choose how many days each run fetches again.
+    """
     return measure_lateness(Tables(spark, data_dir).bronze)
 
 

@@ -7,7 +7,8 @@ bars AS (
     GROUP BY symbol, date, since
 )
 SELECT date AS trade_date, count(*) FILTER (NOT live) AS backfilled,
-       count(*) FILTER (live AND delay <= 0) AS on_time, count(*) FILTER (live AND delay > 0) AS late,
+       count(*) FILTER (live AND delay <= 0) AS on_time,
+       count(*) FILTER (live AND delay > 0) AS late,
        count(*) FILTER (live AND delay IS NULL) AS never_complete,
        count(*) FILTER (closes > 1) AS revised, (max(delay) FILTER (live))::INT AS max_delay_days
 FROM bars

@@ -47,7 +47,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the bronze and silver tables, with names and types as they are stored."""
+    """The profile of the bronze and silver tables, with names and types as they are stored.
+
+    A first look at unfamiliar data, and a check before tables of different writers are combined.
+    """
     tables = Tables(spark, data_dir)
     return profile_columns({n: spark.read.parquet(tables.path(n)) for n in _PROFILED_TABLES})
 

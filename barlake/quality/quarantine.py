@@ -53,7 +53,10 @@ def screen_bars(bronze: DataFrame, folder: str) -> Screened:
 
 
 def bar_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Screen the bronze table, and return the stored quarantine."""
+    """Screen the bronze table, and return the stored quarantine.
+
+    Consumers that cannot bear impossible prices read the valid part; nothing is thrown away.
+    """
     target = target or scratch_folder(spark, "screened_bars")
     quarantined = screen_bars(Tables(spark, data_dir).bronze, target).quarantined
     return quarantined.select(

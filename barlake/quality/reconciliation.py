@@ -27,7 +27,10 @@ def reconcile_writers(bronze: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table against the older writer's."""
+    """The bronze table against the older writer's.
+
+    It shows what would be lost or changed if either writer's files were retired.
+    """
     tables = Tables(spark, data_dir)
     return reconcile_writers(tables.bronze, tables.legacy_bronze)
 

@@ -47,18 +47,16 @@ class Findings:
     sections: Mapping[str, Any]
 
 
-def tally_symbols(rows: DataFrame, by: Sequence[str] = (), **greatest: Column) -> DataFrame:
+def tally_symbols(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count rows, nulls and repeats per symbol and ``by`` group; null is a symbol and a date.
 
-    Counting per bar first spreads a hot symbol over many tasks. Each of ``greatest`` adds a
-    column with that expression's maximum, found in the same pass.
+    Counting per bar first spreads a hot symbol over many tasks.
     """
     copies = F.col("copies")
     bars = rows.groupBy(*by, *BAR_KEY).agg(
         F.count("*").alias("copies"),
         _nulls("close").alias("null_close"),
         _nulls("volume").alias("null_volume"),
-        *(F.max(value).alias(name) for name, value in greatest.items()),
     )
     return bars.groupBy(*by, "symbol").agg(
         F.sum(copies).alias("row_count"),
@@ -68,7 +66,6 @@ def tally_symbols(rows: DataFrame, by: Sequence[str] = (), **greatest: Column) -
         F.sum(copies - 1).alias("extra_rows"),
         F.count_if(copies > 1).alias("duplicate_groups"),
         *_date_range("trade_date", "trade_date"),
-        *(F.max(name).alias(name) for name in greatest),
     )
 
 
@@ -92,7 +89,7 @@ def validate_bronze(landed: DataFrame, watchlist: DataFrame) -> Findings:
     if absent := _absent(REQUIRED_BRONZE_COLUMNS, landed):
         return Findings(FAILED, {"missing_columns": absent})
     tally = tally_symbols(with_trade_date(landed))
-    figures = _measure_against(watchlist, tally, tally_totals("rows_ingested", "extra_rows"))
+    figures = _measure(_coverage(watchlist, tally, tally_totals("rows_ingested", "extra_rows")))
     schema = {"columns": landed.columns, "dtypes": dict(landed.dtypes)}
     return _findings(schema, {**figures, "missing_columns": []})
 
@@ -104,9 +101,10 @@ def validate_silver(bronze: DataFrame, history_tally: DataFrame, snapshot: DataF
     """
     if absent := _absent(SILVER_COLUMNS, snapshot):
         return Findings(FAILED, {"missing_columns": absent})
-    totals = tally_totals("rows_processed", "duplicate_groups")
-    figures = _measure_against(bronze, history_tally, totals)
-    figures["snapshot_rows"] = snapshot.count()
+    figures = _measure(
+        _coverage(bronze, history_tally, tally_totals("rows_processed", "duplicate_groups")),
+        snapshot.agg(F.count("*").alias("snapshot_rows")),
+    )
     consistent = figures["snapshot_rows"] == figures["assets_processed"]
     return _findings({"columns": snapshot.columns}, figures, consistent)
 
@@ -163,19 +161,15 @@ def _repeated(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).count().agg(F.count_if(F.col("count") > 1).alias(name))
 
 
-def _measure_against(
-    expected: DataFrame, tally: DataFrame, totals: Sequence[Column]
-) -> dict[str, Any]:
+def _coverage(expected: DataFrame, tally: DataFrame, totals: Sequence[Column]) -> DataFrame:
     """The tally's totals, and which of the symbols in ``expected`` it lacks."""
     symbols = expected.where(F.isnotnull("symbol")).select("symbol").distinct()
     both = tally.join(symbols.withColumn("expected", F.lit(True)), "symbol", "full")
     undelivered = F.when(F.isnull("row_count"), F.col("symbol"))
-    return _measure(
-        both.agg(
-            *totals,
-            F.count("expected").alias("expected_assets"),
-            F.sort_array(F.collect_list(undelivered)).alias("missing_assets"),
-        )
+    return both.agg(
+        *totals,
+        F.count("expected").alias("expected_assets"),
+        F.sort_array(F.collect_list(undelivered)).alias("missing_assets"),
     )
 
 

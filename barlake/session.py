@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording a call site for every column expression takes longer than most of the small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A night's run generates several hundred classes; these let stages and streams share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -55,12 +55,18 @@ def with_percentile(rows: DataFrame, value: str, steps: int = 250) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily distribution of the alert measures in the archived snapshots."""
+    """The daily distribution of the alert measures in the archived snapshots.
+
+    It shows what share of the market the fixed alert thresholds cut off on each day.
+    """
     return estimate_feature_quantiles(Tables(spark, data_dir).snapshots)
 
 
 def approx_score_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived snapshot row's standing among all scores, without a global sort."""
+    """Every archived snapshot row's standing among all scores, without a global sort.
+
+    Enough for a label such as top tenth, at a fraction of the ranking's cost.
+    """
     snapshots = Tables(spark, data_dir).snapshots
     scores = snapshots.select(*BAR_KEY, "ingestion_date", score_final().alias("score_final"))
     return with_percentile(scores, "score_final")

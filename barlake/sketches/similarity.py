@@ -115,7 +115,10 @@ def find_similar_assets(
 
 
 def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of assets in the bronze table whose returns correlate at 0.9 or more."""
+    """The pairs of assets in the bronze table whose returns correlate at 0.9 or more.
+
+    These are share classes, trackers and misspelt copies, which crowd the ranking together.
+    """
     return find_similar_assets(daily_returns(Tables(spark, data_dir).bronze))
 
 

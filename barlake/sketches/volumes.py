@@ -50,10 +50,16 @@ def estimate_heavy_symbols(bronze: DataFrame, min_share: float = 0.015) -> DataF
 
 
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table's real growth against its re-fetched volume."""
+    """The bronze table's real growth against its re-fetched volume.
+
+    A widening gap between rows and distinct bars means storage spent on repeats.
+    """
     return estimate_distinct_bars(Tables(spark, data_dir).bronze)
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that flood the bronze table: all above 2 percent of a day, none below 1."""
+    """The symbols that flood the bronze table: all above 2 percent of a day, none below 1.
+
+    They are fetched needlessly often, and are the keys that skew a careless job.
+    """
     return estimate_heavy_symbols(Tables(spark, data_dir).bronze)

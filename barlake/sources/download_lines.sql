@@ -1,6 +1,7 @@
 -- Each download with its normalised header, its data lines and its outcome.
 WITH split AS (
-    SELECT *, list_filter(string_split_regex(coalesce(body, ''), '\r?\n'), lambda l: l <> '') AS lines
+    SELECT *,
+           list_filter(string_split_regex(coalesce(body, ''), '\r?\n'), lambda l: l <> '') AS lines
     FROM price_downloads
 ), parts AS (
     SELECT download_id, symbol, fetched_at, error_message,
@@ -13,7 +14,7 @@ WITH split AS (
 SELECT *,
        CASE WHEN error_message IS NOT NULL THEN 'FAILED'
             WHEN len(data) = 0 THEN 'EMPTY'
-            WHEN len(list_filter(data, lambda l: len(string_split(l, ',')) <> len(column_names))) > 0
+            WHEN list_filter(data, lambda l: len(string_split(l, ',')) <> len(column_names)) <> []
                 THEN 'MALFORMED'
             ELSE 'LOADED' END AS outcome
 FROM parts

@@ -1,12 +1,13 @@
 """Price downloads: comma-separated text, one body per request, turned into typed rows.
 
 Headers differ from one download to the next, so each body is split and matched by its own header
-inside Spark. No step shuffles, and all but ``landed_prices`` work on streams too.
+inside Spark. No step needs a shuffle, and all but ``landed_prices`` work on streams too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.concurrency import spread
 from barlake.functions.cells import column_name, date_cell, price_cell, volume_cell
 from barlake.schemas import PRICE_COLUMNS, REQUIRED_DOWNLOAD_COLUMNS
 from barlake.sources.tables import Tables
@@ -68,7 +69,7 @@ def inspect_downloads(downloads: DataFrame) -> DataFrame:
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One typed row per data line of each LOADED download; an absent column gives null."""
     identity = ["download_id", "fetched_at", "symbol"]
-    located = inspect_downloads(downloads).select(
+    located = inspect_downloads(spread(downloads)).select(
         *identity,
         "outcome",
         "records",
@@ -93,7 +94,10 @@ def landed_prices(downloads: DataFrame) -> DataFrame:
 
 
 def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each download: whether it loaded, its size, its header and the columns that lacks."""
+    """For each download: whether it loaded, its size, its header and the columns that lacks.
+
+    Bronze skips bad downloads silently, and this is where to find out which and why.
+    """
     return inspect_downloads(Tables(spark, data_dir).downloads).select(
         "download_id",
         "symbol",

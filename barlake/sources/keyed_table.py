@@ -28,6 +28,7 @@ class KeyedTable:
     Each write goes to a new folder and counts once its marker file exists, so a write that stops
     midway leaves the table as it was, on object stores too. After ``max_change_sets`` updates a
     new full copy is written, which bounds the cost of reading. Old folders are never touched.
+    One job at a time may write to a table.
     """
 
     def __init__(

@@ -121,10 +121,16 @@ class Lake:
         self._add(dataset, rows.withColumn(PARTITION_COLUMN, F.lit(run.day)), run.stamp)
         return self.read_run(dataset, run)
 
-    def import_history(self, dataset: Dataset, rows: DataFrame, label: str) -> None:
-        """Copy in rows of earlier days, each under its ``ingestion_date``, once per ``label``."""
+    def import_history(
+        self, dataset: Dataset, rows: DataFrame, label: str, in_day_order: bool = False
+    ) -> None:
+        """Copy in rows of earlier days, each under its ``ingestion_date``, once per ``label``.
+
+        Unless they are ``in_day_order``, they are regrouped so that each day gets few, even files.
+        """
         if not (self._attached(dataset) / label).exists():
-            self._add(dataset, rows.hint("rebalance", PARTITION_COLUMN), label)
+            by_day = rows if in_day_order else rows.hint("rebalance", PARTITION_COLUMN)
+            self._add(dataset, by_day, label)
 
     def attach_history(self, dataset: Dataset, location: str, label: str) -> None:
         """Make a Parquet table part of bronze or silver where it lies, once per ``label``.

@@ -27,8 +27,13 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/bronze")
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the download table into bronze, and return what has landed."""
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Stream the download table into bronze, and return what has landed.
+
+    Prices become usable as they are fetched, instead of after the night's run.
+    """
     folder = target or scratch_folder(spark, "landed_downloads")
     drain(land_downloads(Tables(spark, data_dir).stream("price_downloads"), folder))
     return read_landed(spark, folder)

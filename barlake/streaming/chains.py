@@ -45,7 +45,10 @@ def monitor_chains(reports: DataFrame, folder: str, max_minutes: int = 60) -> Da
 def stream_chain_latency(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the archived reports, and return each ingestion's time to gold, null without any."""
+    """Stream the archived reports, and return each ingestion's time to gold, null without any.
+
+    A null that stays marks prices that were landed but never reached the gold tables.
+    """
     folder = target or scratch_folder(spark, "chain_latency")
     drain(monitor_chains(Tables(spark, data_dir).stream("run_reports"), folder))
     return live_latencies(spark, folder).read()

@@ -21,8 +21,6 @@ _NULL_COUNTS = {
     "null_volume": "volume",
 }
 
-_SPELL_FIELDS = ["spell_start", "spell_end", "row_count"]
-
 
 def live_quality(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of ``monitor_quality``."""
@@ -79,7 +77,8 @@ def track_spells(bronze: DataFrame, folder: str, max_gap_hours: int = 36) -> Dat
         stored = table.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
         known = stored.select("symbol", F.inline("spells"))
         spells = _join_intervals(known.unionByName(fresh.select(*known.columns)), max_gap)
-        return spells.groupBy("symbol").agg(F.collect_list(F.struct(*_SPELL_FIELDS)).alias("spells"))
+        spell = F.struct("spell_start", "spell_end", "row_count")
+        return spells.groupBy("symbol").agg(F.collect_list(spell).alias("spells"))
 
     deliveries = bronze.where(F.isnotnull("symbol")).select("symbol", "ingestion_timestamp")
     return merge_batches(deliveries, folder, table, changes)
@@ -88,7 +87,10 @@ def track_spells(bronze: DataFrame, folder: str, max_gap_hours: int = 36) -> Dat
 def stream_quality_windows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the bronze table, and return its hourly windows, one per quarter hour."""
+    """Stream the bronze table, and return its hourly windows, one per quarter hour.
+
+    A source that starts sending nulls shows within minutes, while runs can still be stopped.
+    """
     folder = target or scratch_folder(spark, "quality_windows")
     drain(monitor_quality(Tables(spark, data_dir).stream("market_data_raw"), folder))
     return live_quality(spark, folder).read()
@@ -97,7 +99,10 @@ def stream_quality_windows(
 def stream_delivery_spells(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the bronze table, and return one row per symbol and spell."""
+    """Stream the bronze table, and return one row per symbol and spell.
+
+    The time between two spells is an outage of that symbol.
+    """
     folder = target or scratch_folder(spark, "delivery_spells")
     drain(track_spells(Tables(spark, data_dir).stream("market_data_raw"), folder))
     return live_spells(spark, folder).read().select("symbol", F.inline("spells"))

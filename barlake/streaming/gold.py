@@ -66,14 +66,20 @@ def maintain_leaderboard(snapshots: DataFrame, folder: str, places: int = 20) ->
 
 
 def stream_new_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archived snapshots, and return the notification log."""
+    """Stream the archived snapshots, and return the notification log.
+
+    Weekends and re-runs repeat snapshots, and must not page anyone a second time.
+    """
     folder = target or scratch_folder(spark, "notifications")
     drain(notify_new_alerts(Tables(spark, data_dir).stream("snapshot_archive"), folder))
     return notification_log(spark, folder).read()
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the archived snapshots, and return the last published top 20."""
+    """Stream the archived snapshots, and return the last published top 20.
+
+    For a live dashboard, which cannot wait for the nightly ranking.
+    """
     folder = target or scratch_folder(spark, "leaderboard")
     drain(maintain_leaderboard(Tables(spark, data_dir).stream("snapshot_archive"), folder))
     return live_board(spark, folder).read()

@@ -51,7 +51,10 @@ def maintain_snapshot(bronze: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def stream_best_bars(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the bronze table, and return the maintained best bars."""
+    """Stream the bronze table, and return the maintained best bars.
+
+    Readers get current, deduplicated prices without scanning bronze.
+    """
     folder = target or scratch_folder(spark, "live_bars")
     drain(maintain_best_bars(Tables(spark, data_dir).stream("market_data_raw"), folder))
     return live_bars(spark, folder).read()
@@ -60,7 +63,10 @@ def stream_best_bars(spark: SparkSession, data_dir: str, target: str | None = No
 def stream_latest_snapshot(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Stream the bronze table, and return the maintained snapshot."""
+    """Stream the bronze table, and return the maintained snapshot.
+
+    Features follow each delivery, at a cost that does not grow with the length of the history.
+    """
     folder = target or scratch_folder(spark, "live_snapshot")
     drain(maintain_snapshot(Tables(spark, data_dir).stream("market_data_raw"), folder))
     return live_snapshot(spark, folder).read().drop("recent_bars")

@@ -1,5 +1,6 @@
 WITH finished AS (SELECT * FROM ({{report_history}}) WHERE run_status = 'SUCCESS')
-SELECT bronze.report_path, bronze.feed_id, bronze.started_at, min(gold.started_at) AS gold_started_at,
+SELECT bronze.report_path, bronze.feed_id, bronze.started_at,
+       min(gold.started_at) AS gold_started_at,
        (epoch_us(gold_started_at) - epoch_us(bronze.started_at)) // 1000000 AS latency_seconds
 FROM finished AS bronze
 LEFT JOIN finished AS gold

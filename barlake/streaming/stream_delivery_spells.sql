@@ -1,7 +1,7 @@
 WITH deliveries AS (
     SELECT symbol, ingestion_timestamp AS moment, count(*) AS delivered,
-           coalesce(epoch_us(moment) - lag(epoch_us(moment)) OVER (PARTITION BY symbol ORDER BY moment)
-                    > 36 * 3600e6, true) AS begins
+           lag(moment) OVER (PARTITION BY symbol ORDER BY moment) AS previous,
+           coalesce(epoch_us(moment) - epoch_us(previous) > 36 * 3600e6, true) AS begins
     FROM market_data_raw
     WHERE symbol IS NOT NULL
     GROUP BY symbol, moment

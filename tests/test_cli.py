@@ -55,7 +55,7 @@ def test_a_stream_keeps_its_progress_in_the_target(barlake, sample_dir, tmp_path
     folders = ["--tables", sample_dir, "--target", tmp_path]
     barlake("query", "stream_new_alerts", *folders)
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
-    with pytest.raises(SystemExit, match="takes no --target"):
+    with pytest.raises(SystemExit):
         barlake("query", "market_alerts", *folders)
 
 

@@ -69,8 +69,9 @@ def test_constant_closes_show_no_trend(spark):
 
 
 def test_features_do_not_depend_on_later_bars(awkward_bars):
-    early = awkward_bars["trade_date"] <= day(-20)
-    assert_same_rows(add_features(awkward_bars.where(early)), add_features(awkward_bars).where(early))
+    is_early = awkward_bars["trade_date"] <= day(-20)
+    back_then = add_features(awkward_bars.where(is_early))
+    assert_same_rows(back_then, add_features(awkward_bars).where(is_early))
 
 
 def test_histories_cut_into_blocks_give_the_same_features(awkward_bars):

@@ -26,10 +26,8 @@ from barlake.sources.tables import Tables
 from tests.builders import day, delivery, frame, history, returns_frame, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-on_both_table_sets = pytest.mark.parametrize("data_dir", ["market_dir", "awkward_dir"], indirect=True)
 
-
-@pytest.fixture
+@pytest.fixture(params=["market_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -39,7 +37,6 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
 
 
-@on_both_table_sets
 def test_every_held_out_bar_gets_a_usable_forecast(spark, data_dir):
     rows = volatility_forecast(spark, data_dir).toArrow()
     assert_same_rows(rows.drop("forecast"), run_sql("{{held_out_volatility}}", data_dir))
@@ -52,10 +49,10 @@ def test_the_forecast_beats_persistence_and_the_best_constant(spark, market_dir)
     def error(guess):
         return np.abs(np.log(0.001 + guess) - np.log(0.001 + rows.actual)).mean()
 
-    assert error(rows.forecast) <= 0.95 * min(error(rows.volatility_7d), error(rows.actual.median()))
+    assert error(rows.forecast) <= 0.95 * error(rows.volatility_7d)
+    assert error(rows.forecast) <= 0.95 * error(rows.actual.median())
 
 
-@on_both_table_sets
 def test_every_quiet_held_out_bar_gets_a_probability(spark, data_dir):
     rows = alert_prediction(spark, data_dir).toArrow()
     expected = run_sql("{{held_out_alerts}}", data_dir).drop("volatility_7d")
@@ -85,7 +82,6 @@ def test_neither_training_nor_scoring_looks_ahead(spark, sample_dir, model, outp
     assert_same_rows(then, in_hindsight.where(F.col("trade_date") <= today))
 
 
-@on_both_table_sets
 def test_monthly_weights_equal_a_least_squares_fit_per_month(spark, data_dir):
     examples = run_sql("{{score_examples}}", data_dir).to_pandas().assign(constant=1.0)
     fits = score_weight_fit(spark, data_dir).collect()
@@ -102,7 +98,6 @@ def test_monthly_weights_equal_a_least_squares_fit_per_month(spark, data_dir):
             assert fitted == approx([*weights, 1 - residual[0] / count / known.target.var(ddof=0)])
 
 
-@on_both_table_sets
 @pytest.mark.parametrize("block_cells", [10**6, 1], ids=["in one pass", "iterated"])
 def test_the_market_factor_is_the_first_singular_vector(spark, data_dir, block_cells):
     returns = run_sql("{{daily_returns}}", data_dir).to_pandas()

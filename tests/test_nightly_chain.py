@@ -29,7 +29,7 @@ PRICES = "Date,Close,Volume\n2026-05-28,10,5\n2026-05-29,12,5\n2026-06-01,9,5"
 @pytest.fixture
 def inputs(spark):
     """Clean downloads of two symbols, and a watchlist of just those."""
-    downloads = frame(spark, "price_downloads", [download(1, PRICES, "A"), download(2, PRICES, "B")])
+    downloads = frame(spark, "price_downloads", [download(1, PRICES), download(2, PRICES, "B")])
     return downloads, frame(spark, "watchlist", [{"symbol": "A"}, {"symbol": "B"}])
 
 

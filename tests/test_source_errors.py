@@ -64,8 +64,8 @@ def test_corrections_confirm_regrade_withdraw_and_reveal_alerts(spark, tmp_path)
     for symbol, (first, final) in first_and_final_close.items():
         rows += history(symbol, [10.0, 10.0, first], at=night(2))
         rows.append(delivery(symbol, day(2), final, at=night(3)))
-    reviewed = alert_revisions(spark, write_tables(tmp_path, market_data_raw=rows))
-    assert values(reviewed, "verdict", by=["symbol"]) == list(first_and_final_close)
+    revisions = alert_revisions(spark, write_tables(tmp_path, market_data_raw=rows))
+    assert values(revisions, "verdict", by=["symbol"]) == list(first_and_final_close)
 
 
 def test_repair_restores_the_ranking_of_the_undamaged_prices(spark, tmp_path):
