@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what that definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,27 +17,35 @@ DEFINED = sorted(QUERIES.keys() & {p.stem for p in Path(barlake.__file__).parent
 # These run the bronze stage, which must fail when there is nothing to land.
 NEED_DOWNLOADS = ["bronze_ingest", "daily_lake_run"]
 
-CASES = [
-    (name, tables)
-    for name in DEFINED
-    for tables in ("sample_dir", "awkward_dir", "empty_dir")
-    if tables != "empty_dir" or name not in NEED_DOWNLOADS
-]
+TABLE_SETS = ["sample_dir", "awkward_dir", "empty_dir"]
 
 
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_agrees_with_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(sql_definition(name), data_dir)
+@pytest.fixture(scope="module", params=DEFINED)
+def query(request):
+    return QUERIES[request.param]
 
-    assert_same_rows(QUERIES[name](spark, data_dir).drop(DURATION), expected)
-    assert expected.num_rows or tables != "awkward_dir"
 
+@pytest.fixture(scope="module")
+def runs(request, spark, query):
+    """The query's outcome on each set of tables. They run together, as one leaves cores idle."""
+
+    def run(data_dir):
+        return query(spark, data_dir).drop(DURATION).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(run, request.getfixturevalue(tables)) for tables in TABLE_SETS}
 
-@pytest.mark.parametrize("name", NEED_DOWNLOADS)
-def test_a_run_without_downloads_fails(spark, empty_dir, name):
-    with pytest.raises(StageFailed, match="Market data fetching"):
-        QUERIES[name](spark, empty_dir)
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_query_agrees_with_its_definition(request, query, runs, tables):
+    if tables == "empty_dir" and query.__name__ in NEED_DOWNLOADS:
+        with pytest.raises(StageFailed, match="Market data fetching"):
+            runs[tables].result()
+        return
+    expected = run_sql(sql_definition(query.__name__), request.getfixturevalue(tables))
+
+    assert_same_rows(runs[tables].result(), expected)
+    assert expected.num_rows or tables != "awkward_dir"
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
