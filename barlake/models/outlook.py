@@ -16,6 +16,7 @@ from barlake.functions.arithmetic import clamp
 from barlake.models.linear import LinearModel, fit_linear
 from barlake.operators.bars import by_date, close_return
 from barlake.operators.features import LONG_WINDOW, SHORT_WINDOW, feature_history, last_rows
+from barlake.operators.ordered_groups import so_far
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -29,6 +30,9 @@ _FLOOR = 0.001
 # A larger daily move is nearly always a bad tick or a split, and says nothing of the next days.
 _LARGEST_REAL_MOVE = 0.25
 
+# Assumed for an asset that has no return yet.
+_USUAL_MOVE = 0.01
+
 _SPANS = [3, 7, 15, 30]
 _LEVELS = [*(f"level_{span}" for span in _SPANS), "level_ever"]
 
@@ -44,7 +48,7 @@ def forecast_volatility(features: DataFrame, cutoff: date) -> DataFrame:
     Corsi's heterogeneous autoregression.
     """
     bars = pin(
-        features.withColumns(_move_levels())
+        _with_move_levels(features)
         .withColumn("actual", F.lead("volatility_7d", SHORT_WINDOW).over(by_date()))
         .withColumn("known_on", F.lead("trade_date", SHORT_WINDOW).over(by_date()))
         .where(F.isnotnull("volatility_7d"))
@@ -74,7 +78,7 @@ def predict_alerts(
     alert_came = F.max(alerts.cast("int")).over(by_date().rowsBetween(1, horizon))
     inputs = [*_LEVELS, "volatility_used", "headroom", "urgency"]
     candidates = pin(
-        features.withColumns(_move_levels())
+        _with_move_levels(features)
         .withColumns(
             {
                 "known_on": known_on,
@@ -113,15 +117,29 @@ def alert_prediction(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT
     return predict_alerts(feature_history(Tables(spark, data_dir).bronze), cutoff)
 
 
-def _move_levels() -> dict[str, Column]:
-    """The log of the mean absolute return per span; a span without returns takes the next one's."""
+def _with_move_levels(features: DataFrame) -> DataFrame:
+    """Add the log of the mean absolute return per span; an empty span takes the next one's.
+
+    Moves are bounded, so a span's sum can safely be the difference of two running totals.
+    """
     size = F.abs("return_1d")
     move = F.when(size <= _LARGEST_REAL_MOVE, size)
-    means = [*(F.avg(move).over(last_rows(span)) for span in _SPANS), F.avg(move).over(by_date())]
-    return {
-        name: F.log(_FLOOR + F.coalesce(*means[index:], F.lit(0.01)))
-        for index, name in enumerate(_LEVELS)
-    }
+    running = F.struct(
+        F.sum(move).over(so_far(by_date())).alias("size"),
+        F.count(move).over(so_far(by_date())).alias("moves"),
+    )
+    totals = features.withColumn("total", running).withColumns(
+        {f"total_{span}": F.lag("total", span).over(by_date()) for span in _SPANS}
+    )
+
+    def within(span: int, field: str) -> Column:
+        return F.col(f"total.{field}") - F.zeroifnull(f"total_{span}.{field}")
+
+    means = [F.try_divide(within(span, "size"), within(span, "moves")) for span in _SPANS]
+    means += [F.try_divide("total.size", "total.moves"), F.lit(_USUAL_MOVE)]
+    return totals.withColumns(
+        {name: F.log(_FLOOR + F.coalesce(*means[index:])) for index, name in enumerate(_LEVELS)}
+    )
 
 
 def _return_headroom(horizon: int, rules: AlertRules) -> Column:

@@ -7,10 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.arithmetic import clamp
 from barlake.operators.features import feature_history
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
 
+# Absurd prices can overflow a return, and one infinite median would spoil the scale for all.
+_LARGEST_MEDIAN = 1e100
+
 
 def segment_assets(features: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Each asset's median volatility, return and volume, and its k-means ``segment`` from 0.
@@ -30,7 +34,9 @@ def segment_assets(features: DataFrame, segments: int = 4, seed: int = 1) -> Dat
         return assets.withColumn("segment", F.lit(0))
 
     traits = F.array(
-        F.log(0.001 + F.col("median_volatility")), "median_return", F.log1p("median_volume")
+        F.log(0.001 + clamp(F.col("median_volatility"), 0.0, _LARGEST_MEDIAN)),
+        clamp(F.col("median_return"), -_LARGEST_MEDIAN, _LARGEST_MEDIAN),
+        F.log1p("median_volume"),
     )
     points = assets.withColumn("traits", array_to_vector(traits))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)

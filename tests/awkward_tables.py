@@ -16,8 +16,8 @@ _PEERS = ["AAA", "BBB", "CCC", "DDD", "Ａ", "\U0001f4c8"]
 _HISTORY_DAYS = [n for n in range(-150, 29) if n % 7 < 5]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    random = Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    random = Random(seed)
     bronze = _bronze(random)
     return {
         "market_data_raw": bronze,

@@ -138,6 +138,12 @@ def test_fewer_distinct_assets_than_segments_are_still_assigned(spark, tmp_path,
     assert values(segments, "segment") == [0] * len(symbols)
 
 
+def test_an_asset_with_overflowing_returns_gets_a_segment_of_its_own(spark, tmp_path):
+    rows = [*history("A", [5.0] * 40), *history("B", [1e-300, 1e-300, 1e300, 1e300] * 10)]
+    segments = asset_risk_segments(spark, write_tables(tmp_path, market_data_raw=rows))
+    assert values(segments, "segment") == [0, 1]
+
+
 def test_planted_turbulence_is_recovered_on_each_assets_own_scale(spark):
     turbulent = np.arange(400) // 50 % 3 == 1
     scales = np.array([[0.002], [0.02]])
