@@ -6,7 +6,7 @@ and never takes one back. This table counts the days instead, and notes withdraw
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.alert_rules import SEVERITIES, STANDARD_RULES, AlertRules
@@ -41,23 +41,9 @@ def merge_alerts(
         *BAR_KEY, "ingestion_date", F.inline_outer(F.array_compact(rules.verdicts()))
     )
     stored = table.read().join(load.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
-    earlier = stored.select(*_KEY, "severity", F.explode("raised_on").alias("ingestion_date"))
-
     # The stored severity is that of the last day, and only the last day's is ever used.
-    gravity = F.array_position(F.lit(SEVERITIES), F.col("severity"))
-    alerts = (
-        sightings.unionByName(earlier)
-        .distinct()
-        .repartition(*BAR_KEY)
-        .groupBy(*_KEY)
-        .agg(
-            F.max_by("severity", F.struct("ingestion_date", gravity)).alias("severity"),
-            F.sort_array(F.collect_set("ingestion_date")).alias("raised_on"),
-        )
-    )
-    last_raised = F.array_max("raised_on")
-    last_seen = F.max(last_raised).over(Window.partitionBy(*BAR_KEY))
-    table.upsert(alerts.withColumn("withdrawn", last_seen > last_raised))
+    earlier = stored.select(*_KEY, "severity", F.explode("raised_on").alias("ingestion_date"))
+    table.upsert(_summarise(sightings.unionByName(earlier)))
 
 
 def read_alerts(table: KeyedTable) -> DataFrame:
@@ -84,3 +70,23 @@ def gold_alerts_upsert(
     for load in split_loads(Tables(spark, data_dir).snapshots, new_from):
         merge_alerts(table, load)
     return read_alerts(table)
+
+
+def _summarise(sightings: DataFrame) -> DataFrame:
+    """The table's rows. However often a bar is repeated, it has a few distinct sightings a day."""
+    gravity = F.array_position(F.lit(SEVERITIES), F.col("severity")).alias("gravity")
+    sighting = F.struct("ingestion_date", gravity, "severity", "alert_type")
+    of_type = F.filter("seen", lambda seen: seen["alert_type"].eqNullSafe(F.col("alert_type")))
+    last_seen, last_raised = F.array_max("seen.ingestion_date"), F.array_max("own.ingestion_date")
+    return (
+        sightings.groupBy(*BAR_KEY)
+        .agg(F.collect_set(sighting).alias("seen"))
+        .withColumn("alert_type", F.explode(F.array_distinct("seen.alert_type")))
+        .withColumn("own", of_type)
+        .select(
+            *_KEY,
+            F.array_max("own")["severity"].alias("severity"),
+            F.sort_array(F.array_distinct("own.ingestion_date")).alias("raised_on"),
+            (last_seen > last_raised).alias("withdrawn"),
+        )
+    )

@@ -22,7 +22,9 @@ def segment_assets(features: DataFrame, segments: int = 4, seed: int = 1) -> Dat
     Medians shrug off bad ticks. Volatility and volume span orders of magnitude, so they enter as
     logarithms, and all three are standardised to weigh the same.
     """
-    usable = features.dropna(subset=["volatility_7d", "return_30d"]).where(F.col("volume") >= 0)
+    usable = features.where(
+        F.isnotnull("volatility_7d") & F.isnotnull("return_30d") & (F.col("volume") >= 0)
+    )
     assets = pin(
         usable.groupBy("symbol").agg(
             F.median("volatility_7d").alias("median_volatility"),

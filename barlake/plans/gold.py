@@ -46,7 +46,7 @@ def run_gold(
         stage.log_rows(loaded=snapshots.count())
 
         stage.enter("Asset Ranking creation")
-        ranking = rank_assets(snapshots)
+        ranking = _as_published(lake, rank_assets(snapshots))
 
         stage.enter("Market Alerts creation")
         alerts = describe_alerts(snapshots, rules)
@@ -92,3 +92,11 @@ def gold_quality_report(
     lake = attach_tables(open_lake(spark, lake_dir), Tables(spark, data_dir), SILVER)
     run_gold(lake, run_time)
     return read_metrics(lake, "gold", run_time, _METRICS)
+
+
+def _as_published(lake: Lake, ranking: DataFrame) -> DataFrame:
+    """Give volume the type it has in gold so far; the catalog reads all days with one schema."""
+    if not lake.holds(RANKING):
+        return ranking
+    published = lake.latest_schema(RANKING)["volume"].dataType
+    return ranking.withColumn("volume", F.col("volume").try_cast(published))

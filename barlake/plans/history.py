@@ -57,8 +57,11 @@ def take_inventory(lake: Lake) -> DataFrame:
         label = F.lit(dataset.name).alias("dataset")
         return rows.select(label, PARTITION_COLUMN, "symbol", "trade_date")
 
+    held = [keys(dataset) for dataset in DATASETS if lake.holds(dataset)]
+    if not held:
+        raise FileNotFoundError(f"{lake.root} holds no data")
     return (
-        stack(map(keys, filter(lake.holds, DATASETS)))
+        stack(held)
         .groupBy("dataset", PARTITION_COLUMN)
         .agg(
             F.count("*").alias("row_count"),

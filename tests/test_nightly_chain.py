@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.monitoring.chains import find_resume_points
 from barlake.monitoring.reports import read_lake_reports
@@ -18,6 +19,7 @@ from barlake.plans.history import take_inventory
 from barlake.plans.publishing import define_gold_tables, refresh_catalog
 from barlake.plans.silver import run_silver
 from barlake.plans.stage import StageFailed
+from barlake.plans.views import register_views
 from barlake.quality.validation import tally_symbols, validate_gold, validate_silver
 from barlake.sources.catalog import CatalogTable, RefreshFailed
 from barlake.sources.lake import ALERTS, BRONZE, LAYERS, RANKING, SILVER, Lake, Run
@@ -139,6 +141,22 @@ def test_the_catalog_shows_a_night_once_refreshed_and_only_for_its_own_lake(spar
         refresh_catalog(Lake(spark, str(tmp_path / "other")), "one_lake")
 
 
+def test_gold_stays_one_table_when_silver_widens_the_volume(spark, lake):
+    run_gold(with_snapshots(lake, snapshot(volume=5)), night(0))
+    refresh_catalog(lake)
+    widened = frame(spark, "snapshot_archive", [snapshot()]).withColumn("volume", F.lit(7.0))
+    lake.append(SILVER, widened, Run(night(1)))
+    run_gold(lake, night(1))
+    assert values(refresh_catalog(lake)[RANKING].read(), "volume") == [5, 5, 7]
+
+
+def test_a_new_lake_has_no_reports_and_no_inventory(spark, lake):
+    assert register_views(lake) == ["reports"]
+    assert spark.table("reports").count() == 0
+    with pytest.raises(FileNotFoundError, match="holds no data"):
+        take_inventory(lake)
+
+
 def test_a_failed_refresh_gives_its_reason(spark):
     with pytest.raises(RefreshFailed, match="TABLE_OR_VIEW_NOT_FOUND"):
         CatalogTable(spark, "default", "no_such_table").refresh()
