@@ -9,6 +9,7 @@ from barlake.operators.calendars import ingestion_days
 from barlake.operators.features import feature_history, latest_features
 from barlake.operators.numbering import number_rows
 from barlake.sources.tables import Tables
+from barlake.sources.workspace import pin
 
 
 def rank_current_assets(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def rank_current_assets(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
         "trend_signal",
         "score_final",
     )
-    ranked = number_rows(assets, score_order(), "rank_position")
+    ranked = number_rows(pin(assets), score_order(), "rank_position")
     return number_rows(ranked, ["rank_position"], "market_rank", by=["market"])
 
 

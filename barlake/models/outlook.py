@@ -15,7 +15,7 @@ from barlake.functions.alert_rules import STANDARD_RULES, AlertRules
 from barlake.functions.arithmetic import clamp
 from barlake.models.linear import LinearModel, fit_linear
 from barlake.operators.bars import by_date, close_return
-from barlake.operators.features import LONG_WINDOW, SHORT_WINDOW, feature_history, last_rows
+from barlake.operators.features import LONG_WINDOW, SHORT_WINDOW, feature_history
 from barlake.operators.ordered_groups import so_far
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables

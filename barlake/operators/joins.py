@@ -15,7 +15,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``rows`` computed once and measured: broadcast if they are small, else joined by a shuffle.
 
-    Adaptive execution would find the same plan, but only after shuffling the large side.
+    Adaptive execution would broadcast them too, but only after shuffling the large side. In the
+    shuffle join, it splits the hot keys of that side over several tasks.
     """
     pinned = pin(rows)
     row_bytes = 8 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))

@@ -19,6 +19,7 @@ def estimate_distinct_bars(bronze: DataFrame, precision_bits: int = 15) -> DataF
         F.count("*").alias("row_count"), F.hll_sketch_agg(bar, precision_bits).alias("bars")
     )
 
+    # The window runs in one task, but over a single row per calendar day.
     def since(days_back: int) -> Column:
         span = Window.orderBy(F.unix_date("ingestion_date")).rangeBetween(days_back, 0)
         return F.hll_sketch_estimate(F.hll_union_agg("bars").over(span))

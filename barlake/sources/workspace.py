@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.sources.files import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use or "").startswith(f"{StoragePath(spark, configured).qualified}/"):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="barlake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barlake-"))
     return context.getCheckpointDir()
 
 

@@ -61,6 +61,17 @@ def report(path, layer: str, at: datetime, body: dict | str, feed_id: int = 1) -
     return {**row, "body": body if isinstance(body, str) else json.dumps(body, indent=2)}
 
 
+def listings(*symbols: str, market: str = "NX", feed_id: int | None = 1) -> list[dict]:
+    """Rows of the watchlist."""
+    return [{"symbol": symbol, "market": market, "feed_id": feed_id} for symbol in symbols]
+
+
+def weekdays(first_day: int, last_day: int, market: str = "NX") -> list[dict]:
+    """Rows of the session calendar, for every Monday to Friday in the span."""
+    days = map(day, range(first_day, last_day + 1))
+    return [{"market": market, "session_date": dated} for dated in days if dated.weekday() < 5]
+
+
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     """Rows in the schema of an input table; columns that a row leaves out are null."""
     columns = (column.split() for column in TABLE_SCHEMAS[name].split(","))

@@ -43,6 +43,12 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "team's lake [1]"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a query on input tables that hold just the given rows."""
+    return lambda query, **rows: query(spark, write_tables(tmp_path, **rows))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with a dozen symbols."""

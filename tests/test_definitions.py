@@ -17,40 +17,50 @@ DEFINED = sorted(QUERIES.keys() & {p.stem for p in Path(barlake.__file__).parent
 # These run the bronze stage, which must fail when there is nothing to land.
 NEED_DOWNLOADS = ["bronze_ingest", "daily_lake_run"]
 
-TABLE_SETS = ["sample_dir", "awkward_dir", "empty_dir"]
-
-
-@pytest.fixture(scope="module", params=DEFINED)
-def query(request):
-    return QUERIES[request.param]
+CASES = [
+    (name, tables)
+    for name in DEFINED
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    if tables != "empty_dir" or name not in NEED_DOWNLOADS
+]
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, query):
-    """The query's outcome on each set of tables. They run together, as one leaves cores idle."""
+def outcomes(request, spark):
+    """A future for each selected test's query. They run side by side, as one leaves cores idle."""
 
-    def run(data_dir):
-        return query(spark, data_dir).drop(DURATION).toArrow()
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).drop(DURATION).toArrow()
 
-    with ThreadPoolExecutor() as pool:
-        return {tables: pool.submit(run, request.getfixturevalue(tables)) for tables in TABLE_SETS}
+    tests = (test for test in request.session.items if "outcomes" in test.fixturenames)
+    cases = ((test.callspec.params["name"], test.callspec.params["tables"]) for test in tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", TABLE_SETS)
-def test_query_agrees_with_its_definition(request, query, runs, tables):
-    if tables == "empty_dir" and query.__name__ in NEED_DOWNLOADS:
-        with pytest.raises(StageFailed, match="Market data fetching"):
-            runs[tables].result()
-        return
-    expected = run_sql(sql_definition(query.__name__), request.getfixturevalue(tables))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_agrees_with_its_definition(request, outcomes, name, tables):
+    expected = run_sql(sql_definition(name), request.getfixturevalue(tables))
 
-    assert_same_rows(runs[tables].result(), expected)
+    assert_same_rows(outcomes[name, tables].result(), expected)
     assert expected.num_rows or tables != "awkward_dir"
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", NEED_DOWNLOADS)
+def test_a_run_without_downloads_fails(outcomes, name, tables):
+    with pytest.raises(StageFailed, match="Market data fetching"):
+        outcomes[name, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
-def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_estimates_and_models_give_no_rows_for_empty_tables(outcomes, name, tables):
+    assert outcomes[name, tables].result().num_rows == 0
 
 
 def test_an_unknown_definition_is_an_error():

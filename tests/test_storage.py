@@ -144,6 +144,12 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert configured in scratch_folder(spark, "anything")
 
 
+def test_the_setting_wins_over_a_folder_chosen_earlier(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
+    assert shared_folder(spark) == shared_folder(spark)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
