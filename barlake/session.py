@@ -4,37 +4,50 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These cannot be changed once the session runs.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression takes longer than most of the small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A night's run generates several hundred classes; these let stages and streams share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# These give way to whatever the cluster or spark-submit has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress to a few bytes each, so the default megabyte is seconds of work for a window.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording a call site for every column expression takes longer than most of the small jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A night's run generates several hundred classes; these let stages and streams share them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Streams keep state for every bar, since none is too late to correct. That outgrows a heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; without ``master`` the one given to spark-submit applies.
+    """The running session as it is, or else a new one, in which ``settings`` have the last word.
 
-    The jobs run on any session. The defaults only suit them: no result depends on one.
+    Without ``master`` the one given to spark-submit applies. The jobs run on any session; the
+    settings above only suit them, and no result depends on one.
     """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("barlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -5,14 +5,14 @@ import pytest
 from barlake import cli
 from barlake.plans.stage import StageFailed
 from barlake.queries import table_queries
+from barlake.session import open_session
 from tests.builders import day, delivery, snapshot, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
-def barlake(spark, monkeypatch, capsys):
+def barlake(spark, capsys):
     """Runs a command on the tests' session, and returns what it printed."""
-    monkeypatch.setattr(cli, "open_session", lambda master: spark)
 
     def run(*arguments):
         cli.main(list(map(str, arguments)))
@@ -21,6 +21,12 @@ def barlake(spark, monkeypatch, capsys):
     return run
 
 
+def test_the_sessions_defaults_give_way_to_its_configuration(spark):
+    assert open_session() is spark
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_night_from_landing_files_to_sql(spark, barlake, tmp_path):
     tables = write_tables(
         tmp_path / "tables",
