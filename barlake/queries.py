@@ -1,7 +1,7 @@
 """The ready-made queries: each reads a folder of input tables and returns a DataFrame.
 
-A query is any function of the package whose parameters start with ``(spark, data_dir)``, so a new
-one reaches the command line and the tests without being listed anywhere.
+A query is any function of the lake's packages whose parameters start with ``(spark, data_dir)``, so
+a new one reaches the command line and the tests without being listed anywhere.
 """
 
 import importlib
@@ -11,17 +11,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import barlake
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "analytics",
+    "maintenance",
+    "models",
+    "monitoring",
+    "operators",
+    "plans",
+    "quality",
+    "sketches",
+    "sources",
+    "streaming",
+)
+
 
 def table_queries() -> dict[str, Query]:
-    """Every query, by name."""
-    modules = pkgutil.walk_packages(barlake.__path__, "barlake.")
+    """Every query of the price lake, by name."""
+    packages = (importlib.import_module(f"barlake.{name}") for name in _PACKAGES)
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -1,6 +1,8 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that hold for one step."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,9 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Two threads that restored each other's temporary values would leave them set for good.
+_CHANGING_SETTINGS = RLock()
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,3 +56,20 @@ def open_session(
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for a block, and put back what the session had before."""
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
