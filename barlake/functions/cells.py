@@ -10,6 +10,8 @@ _DATE = r"^\d{4}-\d{2}-\d{2}"
 _INTEGER = r"^[+-]?\d+\z"
 _SHORT_DECIMAL = r"^\d{1,20}+\.\d++\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_PARTS = r"^([+-]?)(\d*+)\.?(\d*+)[eE]?(.*)"
+_BIGINT_DIGITS = 19
 
 
 def column_name(header_cell: Column) -> Column:
@@ -33,8 +35,23 @@ def price_cell(cell: Column) -> Column:
 
 
 def volume_cell(cell: Column) -> Column:
-    """A whole 64-bit number, also when it is written like ``1200.0``."""
-    exact = cell.try_cast("decimal(38,19)")
-    return F.when(cell.rlike(_INTEGER), cell.try_cast("bigint")).when(
-        cell.rlike(_DECIMAL) & (exact % 1 == 0), exact.try_cast("bigint")
+    """A whole 64-bit number, also when it is written like ``1200.0`` or ``1.2e3``."""
+    plain = F.when(cell.rlike(_INTEGER), cell)
+    return plain.when(cell.rlike(_DECIMAL), _written_out(cell)).try_cast("bigint")
+
+
+def _written_out(decimal: Column) -> Column:
+    """The plain digits of a decimal number; null if it is not whole or has too many.
+
+    This works on the text, because casts round away small fractions and throw on huge exponents.
+    """
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(decimal, _DECIMAL_PARTS, group) for group in (1, 2, 3, 4)
+    )
+    up_to_last_digit = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.ltrim(up_to_last_digit, F.lit("0"))
+    zeros = F.zeroifnull(exponent.try_cast("double")) + F.length(whole) - F.length(up_to_last_digit)
+    return F.when(digits == "", "0").when(
+        zeros.between(0, _BIGINT_DIGITS),
+        F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int"))),
     )

@@ -4,7 +4,7 @@ Headers differ from one download to the next, so each body is split and matched
 inside Spark. No step needs a shuffle, and all but ``landed_prices`` work on streams too.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.concurrency import spread
@@ -18,6 +18,15 @@ _CELL_READERS = {
     "volume": volume_cell,
 }
 
+# The most further source columns that one run turns into columns of bronze.
+MAX_EXTRA_COLUMNS = 100
+
+_EXTRA_CELLS = "extra_cells"
+_OWN_COLUMNS = ["symbol", "trade_date", "ingestion_timestamp", "ingestion_date", _EXTRA_CELLS]
+_PLAIN_NAME = r"^[a-z][a-z0-9_]{0,63}\z"
+# How sources spell a missing value.
+_NO_VALUE = ["", "null", "nan", "n/a"]
+
 
 class NoUsableDownloads(ValueError):
     """Every download failed, was empty or was malformed."""
@@ -67,20 +76,11 @@ def inspect_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
-    """One typed row per data line of each LOADED download; an absent column gives null."""
-    identity = ["download_id", "fetched_at", "symbol"]
-    located = inspect_downloads(spread(downloads)).select(
-        *identity,
-        "outcome",
-        "records",
-        *((F.array_position("column_names", n) - 1).cast("int").alias(n) for n in _CELL_READERS),
-    )
-    # A filter on the outcome would be pushed below the splitting and repeat it.
-    records = located.withColumn("record", F.explode(F.when(_is_loaded(), F.col("records"))))
-    cells = records.select(
-        *identity, *(F.trim(F.get("record", F.col(name))).alias(name) for name in _CELL_READERS)
-    )
-    return cells.withColumns({name: read(F.col(name)) for name, read in _CELL_READERS.items()})
+    """One typed row per data line of each LOADED download; an absent column gives null.
+
+    ``extra_cells`` maps the names of any further columns to their text, and is null without any.
+    """
+    return _parse(spread(downloads))
 
 
 def landed_prices(downloads: DataFrame) -> DataFrame:
@@ -88,9 +88,22 @@ def landed_prices(downloads: DataFrame) -> DataFrame:
 
     A required column that no usable download has is left out rather than filled with nulls, so
     that validation can tell a changed source from missing values.
+
+    Further source columns, such as dividends, are kept. The commonest with plain names become
+    columns: doubles if all their values are numbers, else text. Any others stay in ``extra_cells``.
     """
     absent = _absent_everywhere(downloads)
-    return parse_downloads(downloads).drop("download_id", "fetched_at", *absent)
+    prices = parse_downloads(downloads).drop("download_id", "fetched_at", *absent)
+    extras = _survey_extras(downloads)
+    cells = F.col(_EXTRA_CELLS)
+    promoted = {
+        row.name: cells[row.name] if row.is_text else price_cell(cells[row.name])
+        for row in sorted(extras[:MAX_EXTRA_COLUMNS])
+        if row.is_plain
+    }
+    others = F.map_filter(cells, lambda name, _: ~name.isin([*promoted]))
+    prices = prices.withColumns({**promoted, _EXTRA_CELLS: others})
+    return prices if len(promoted) < len(extras) else prices.drop(_EXTRA_CELLS)
 
 
 def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +121,53 @@ def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _parse(downloads: DataFrame) -> DataFrame:
+    identity = ["download_id", "fetched_at", "symbol"]
+
+    def place(name: Column | str) -> Column:
+        return (F.array_position("column_names", name) - 1).cast("int")
+
+    def cell(at: Column) -> Column:
+        return F.trim(F.get("record", at))
+
+    extras = F.transform(_extra_names(F.col("column_names")), lambda n: F.struct(n, place(n)))
+    located = inspect_downloads(downloads).select(
+        *identity,
+        "outcome",
+        "records",
+        *(place(name).alias(name) for name in _CELL_READERS),
+        F.map_from_entries(extras).alias("extras"),
+    )
+    # A filter on the outcome would be pushed below the splitting and repeat it.
+    records = located.withColumn("record", F.explode(F.when(_is_loaded(), F.col("records"))))
+    extra_cells = F.when(F.size("extras") > 0, F.transform_values("extras", lambda _, at: cell(at)))
+    cells = records.select(
+        *identity,
+        *(cell(F.col(name)).alias(name) for name in _CELL_READERS),
+        extra_cells.alias(_EXTRA_CELLS),
+    )
+    return cells.withColumns({name: read(F.col(name)) for name, read in _CELL_READERS.items()})
+
+
+def _survey_extras(downloads: DataFrame) -> list[Row]:
+    """The further columns, plainly named and common ones first, up to one more than fit."""
+    first_line = F.regexp_extract("body", r"^(?:\r?\n)*+([^\n]*)", 1)
+    has_extras = F.size(_extra_names(F.transform(F.split(first_line, ","), column_name))) > 0
+    rows = _parse(downloads.where(has_extras))
+    cells = rows.select(F.explode(_EXTRA_CELLS).alias("name", "cell"))
+    name, cell = F.col("name"), F.col("cell")
+    columns = cells.groupBy(name).agg(
+        (name.rlike(_PLAIN_NAME) & ~name.isin(_OWN_COLUMNS)).alias("is_plain"),
+        F.bool_or(price_cell(cell).isNull() & ~F.lower(cell).isin(_NO_VALUE)).alias("is_text"),
+        F.count("*").alias("cells"),
+    )
+    return columns.orderBy(F.desc("is_plain"), F.desc("cells"), name).take(MAX_EXTRA_COLUMNS + 1)
+
+
+def _extra_names(column_names: Column) -> Column:
+    return F.array_except(column_names, F.lit(list(_CELL_READERS)))
+
+
 def _is_loaded() -> Column:
     return F.col("outcome") == "LOADED"
 

@@ -2,13 +2,16 @@
 
 import pytest
 
+from barlake.plans.bronze import bronze_ingest
 from barlake.sources.downloads import (
+    MAX_EXTRA_COLUMNS,
     NoUsableDownloads,
     inspect_downloads,
     landed_prices,
     parse_downloads,
     read_landing_folder,
 )
+from barlake.streaming.bronze import stream_bronze_ingest
 from tests.builders import day, download, frame, values
 
 GOOD = "Date,Close,Volume\n2026-06-01,1.5,7\n"
@@ -34,6 +37,36 @@ def test_unreadable_cells_become_null_and_keep_their_row(spark):
     assert values(prices, "date", "close", "volume") == [(None, None, None)] * 3
 
 
+@pytest.mark.parametrize("query", [bronze_ingest, stream_bronze_ingest])
+def test_no_volume_cell_is_rounded_or_stops_the_night(run, query):
+    whole = {"0e99": 0, "-0.0e-99999999999": 0, "1.20e3": 1200, "-1500e-2": -15, "+.5e1": 5}
+    whole |= {"007.": 7, "9.223372036854775807e18": 2**63 - 1, f"1{'0' * 50}e-50": 1}
+    others = ["1e-999999999", "1e2147483647", "1e-30", "12.00000000000000000001", "1e" + "9" * 400]
+    others += ["9.223372036854775808e18", "1e19", "15e-1"]
+    cells = whole | dict.fromkeys(others)
+    odd = [download(n, f"Date,Close,Volume\n,1,{cell}", cell) for n, cell in enumerate(cells)]
+
+    landed = run(query, price_downloads=[*odd, download(-1, GOOD, "good")])
+
+    assert dict(values(landed, "symbol", "volume")) == cells | {"good": 7}
+
+
+def test_further_columns_are_kept_whatever_their_names(spark):
+    body = "Date,Close,Volume,Stock Splits,Currency,Symbol,52w %\n,1,1,2, BRL ,x,3\n,2,1,n/a,,y,4"
+    prices = landed_prices(downloads(spark, download(1, body), download(2, GOOD)))
+    assert prices.select("stock_splits", "currency", "extra_cells").orderBy("close").collect() == [
+        (2.0, "BRL", {"symbol": "x", "52w_%": "3"}),
+        (None, None, None),
+        (None, "", {"symbol": "y", "52w_%": "4"}),
+    ]
+
+
+def test_a_flood_of_further_columns_does_not_flood_the_schema(spark):
+    names = [f"c{number:03d}" for number in range(MAX_EXTRA_COLUMNS + 2)]
+    prices = landed_prices(downloads(spark, download(1, "\n".join([",".join(names)] * 2))))
+    assert set(names) - set(prices.columns) == set(prices.first().extra_cells) == set(names[-2:])
+
+
 def test_a_bad_download_is_skipped_whole(spark):
     rows = downloads(
         spark,
