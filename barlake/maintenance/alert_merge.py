@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barlake.functions.alert_rules import SEVERITIES, STANDARD_RULES, AlertRules
 from barlake.operators.bars import identified
 from barlake.schemas import BAR_KEY
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import KeyedTable, trade_month
 from barlake.sources.tables import Tables, split_loads
 from barlake.sources.workspace import scratch_folder
 
@@ -29,18 +29,18 @@ def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
     A row without a type holds the dates on which its bar raised nothing. With the dates kept as
     sets, loads may overlap, repeat and come in any order.
     """
-    return KeyedTable(spark, folder, _SCHEMA, _KEY)
+    return KeyedTable(spark, folder, _SCHEMA, _KEY, trade_month())
 
 
 def merge_alerts(
     table: KeyedTable, snapshots: DataFrame, rules: AlertRules = STANDARD_RULES
 ) -> None:
-    """Merge a load of snapshot rows; only the bars that it mentions are written."""
+    """Merge a load of snapshot rows; only its trade months are read, and its bars written."""
     load = identified(snapshots)
     sightings = load.select(
         *BAR_KEY, "ingestion_date", F.inline_outer(F.array_compact(rules.verdicts()))
     )
-    stored = table.read().join(load.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    stored = table.read_beside(load).join(load.select(*BAR_KEY).distinct(), BAR_KEY, "left_semi")
     # The stored severity is that of the last day, and only the last day's is ever used.
     earlier = stored.select(*_KEY, "severity", F.explode("raised_on").alias("ingestion_date"))
     table.upsert(_summarise(sightings.unionByName(earlier)))

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.arithmetic import total
 from barlake.operators.bars import by_date, preference, with_trade_date
 from barlake.operators.features import LONG_WINDOW, add_features
-from barlake.operators.joins import join_on_values
+from barlake.operators.joins import join_on_values, stack
 from barlake.operators.ordered_groups import so_far
 from barlake.schemas import BAR_KEY, BAR_SCHEMA, FEATURE_SCHEMA, SILVER_COLUMNS
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import KeyedTable, trade_month
 from barlake.sources.tables import Tables, split_loads
 from barlake.sources.workspace import scratch_folder
 
@@ -22,23 +23,25 @@ _BAR_VALUES = ["close", "volume", "ingestion_timestamp"]
 
 def bar_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored best bars, each with what the merge that wrote it did."""
-    return KeyedTable(spark, folder, f"{BAR_SCHEMA}, merge_action string", BAR_KEY)
+    return KeyedTable(spark, folder, f"{BAR_SCHEMA}, merge_action string", BAR_KEY, trade_month())
 
 
 def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored bars with their features. Sharing a row, the two can never be out of step."""
     schema = f"{FEATURE_SCHEMA}, ingestion_timestamp timestamp, reason string"
-    return KeyedTable(spark, folder, schema, BAR_KEY)
+    return KeyedTable(spark, folder, schema, BAR_KEY, trade_month())
 
 
 def merge_bars(table: KeyedTable, bronze: DataFrame) -> DataFrame:
     """Store the bronze rows that beat the stored bar or have none, and return what was written.
 
     ``merge_action`` is INSERTED for a new bar, UPDATED for new values, and CONFIRMED when the
-    same values were merely delivered again. Merging the same rows twice writes nothing.
+    same values were merely delivered again. Merging the same rows twice writes nothing. Only the
+    trade months of the bronze rows are read.
     """
-    offers = with_trade_date(bronze).groupBy(*BAR_KEY).agg(F.max(preference()).alias("best"))
-    stored = table.read().select(*BAR_KEY, preference().alias("stored"))
+    deliveries = with_trade_date(bronze)
+    offers = deliveries.groupBy(*BAR_KEY).agg(F.max(preference()).alias("best"))
+    stored = table.read_beside(deliveries).select(*BAR_KEY, preference().alias("stored"))
     winners = join_on_values(offers, stored, BAR_KEY, "left").where(_is_replaced())
     action = _change_label(new="INSERTED", revised="UPDATED").otherwise("CONFIRMED")
     return table.upsert(winners.select(*BAR_KEY, "best.*", action.alias("merge_action")))
@@ -49,8 +52,13 @@ def merge_features(table: KeyedTable, bronze: DataFrame) -> DataFrame:
 
     ``reason`` is NEW for a new bar, REVISED for one whose close or volume changed, and DEPENDENT
     for a bar with such a bar in its windows. Only delivered symbols are recomputed, each from its
-    first replaced bar on, and only the affected rows and re-confirmed bars are written.
+    first replaced bar on, and only the affected rows and re-confirmed bars are written. A small
+    census of bars per symbol and month tells which trade months the windows reach into.
     """
+    deliveries = with_trade_date(bronze)
+    census = _census_of(table)
+    months = _months_in_reach(census.read(), deliveries) if table.version >= 0 else []
+
     place, is_affected = F.col("place"), F.isnotnull("reason")
     last_touch = F.max(F.when(F.isnotnull("touch"), place)).over(so_far(by_date()))
     whole_history = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -59,13 +67,15 @@ def merge_features(table: KeyedTable, bronze: DataFrame) -> DataFrame:
         "first_replaced": F.min(F.when(F.col("is_replaced"), place)).over(whole_history),
     }
     bars = (
-        _with_deliveries(table.read(), bronze)
+        _with_deliveries(table.read(partitions=months), deliveries)
         .withColumn("place", F.row_number().over(by_date()))
         .withColumns(marks)
         .where(place >= F.col("first_replaced") - LONG_WINDOW)
     )
     history = add_features(bars, keep=["ingestion_timestamp", "is_replaced", "reason"])
     written = table.upsert(history.where(is_affected | F.col("is_replaced")))
+    grown = table.read_beside(written.where(F.col("reason") == "NEW"))
+    census.upsert(_count_bars(grown), table.version)
     return written.where(is_affected).select(*SILVER_COLUMNS, "reason")
 
 
@@ -96,9 +106,40 @@ def features_incremental(
     return merge_features(table, later)
 
 
-def _with_deliveries(history: DataFrame, bronze: DataFrame) -> DataFrame:
+def _census_of(table: KeyedTable) -> KeyedTable:
+    """The table's bars per symbol and month, counted anew if a merge stopped before updating it."""
+    schema, keys = "symbol string, month int, bars bigint", ["symbol", "month"]
+    census = KeyedTable(table.spark, f"{table.folder}/_census", schema, keys, F.col("month"))
+    if census.version < table.version:
+        census.replace(_count_bars(table.read()), table.version)
+    return census
+
+
+def _count_bars(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", trade_month().alias("month")).agg(F.count("*").alias("bars"))
+
+
+def _months_in_reach(census: DataFrame, deliveries: DataFrame) -> list[int]:
+    """The months with a stored bar at most a window away from a month delivered for its symbol."""
+    delivered = _count_bars(deliveries).withColumnRenamed("bars", "deliveries")
+    months = stack([census, delivered]).groupBy("symbol", "month")
+    months = months.agg(total("bars").alias("bars"), (total("deliveries") > 0).alias("delivered"))
+
+    in_order = Window.partitionBy("symbol").orderBy("month")
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("month"))
+    end, start = F.col("end"), F.col("end") - F.col("bars")
+    bars_between = F.least(
+        start - F.max(F.when(F.col("delivered"), end)).over(in_order),
+        F.min(F.when(F.col("delivered"), start)).over(latest_first) - end,
+    )
+    placed = months.withColumn("end", F.sum("bars").over(in_order))
+    near = placed.withColumn("between", bars_between).where(F.col("between") < LONG_WINDOW)
+    return [month for (month,) in near.select("month").distinct().collect()]
+
+
+def _with_deliveries(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     """All bars of the delivered symbols, each marked by what the deliveries did to it."""
-    deliveries = with_trade_date(bronze).select(*BAR_KEY, preference().alias("row"))
+    deliveries = deliveries.select(*BAR_KEY, preference().alias("row"))
     symbols = deliveries.select("symbol").distinct()
     stored = join_on_values(history, symbols, ["symbol"], "left_semi").select(
         *BAR_KEY, preference().alias("row"), F.lit(True).alias("is_stored")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 from functools import cached_property
 
@@ -68,6 +69,12 @@ class StoragePath:
         with closing(self._system.create(self._path)) as stream:
             stream.write(text.encode("utf-8"))
 
+    def publish(self, text: str, drafts: StoragePath) -> None:
+        """Create a small file that appears whole or not at all, by way of the folder ``drafts``."""
+        draft = drafts / uuid.uuid4().hex
+        draft.write_text(text)
+        draft.move_to(self)
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")

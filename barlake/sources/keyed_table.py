@@ -1,34 +1,40 @@
 """A Parquet table with one row per key, updated by writing only the rows that change."""
 
+import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.operators.joins import join_on_values
 from barlake.sources.files import StoragePath, escape_glob
 
-_FULL = "full"
-_CHANGES = "changes"
+SYMBOL_BUCKETS = 16
 
+_UNDATED = 999_999_999
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    folder: str
+# The writes that hold each partition's current rows, by the partition's number as text.
+_Layout = Mapping[str, Sequence[str]]
+
+
+def trade_month() -> Column:
+    """Partitions by the month of ``trade_date``, as yyyyMM; undated rows come last."""
+    return F.coalesce(F.year("trade_date") * 100 + F.month("trade_date"), F.lit(_UNDATED))
+
+
+def symbol_bucket(buckets: int = SYMBOL_BUCKETS) -> Column:
+    """Partitions by a hash of ``symbol``. A table has to keep the number it started with."""
+    return F.pmod(F.hash("symbol"), F.lit(buckets))
 
 
 class KeyedTable:
-    """A full copy of the rows, plus the change sets written since. Null is a key value.
+    """Rows in partitions, each a full copy plus the change sets since. Null is a key value.
 
-    Each write goes to a new folder and counts once its marker file exists, so a write that stops
-    midway leaves the table as it was, on object stores too. After ``max_change_sets`` updates a
-    new full copy is written, which bounds the cost of reading. Old folders are never touched.
-    One job at a time may write to a table.
+    ``partition`` gives a row's partition as an integer that never changes for its key. Each write
+    goes to a new folder and counts once a marker file names it, so a write that stops midway leaves
+    the table as it was. A partition with more than ``max_change_sets`` updates is copied in full,
+    which bounds the cost of reading. Old folders are never touched. One job at a time may write.
     """
 
     def __init__(
@@ -37,69 +43,84 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        partition: Column | None = None,
         max_change_sets: int = 16,
     ) -> None:
         self.spark = spark
+        self.folder = folder
         self.keys = list(keys)
         self._root = StoragePath(spark, folder)
         self._schema = StructType.fromDDL(schema)
+        self._partition = F.lit(0) if partition is None else partition
         self._max_change_sets = max_change_sets
 
     @property
     def version(self) -> int:
         """The number of the last committed write, from 0; -1 before the first."""
-        commits = self._live_commits()
-        return commits[-1].version if commits else -1
-
-    def read(self, version_column: str | None = None) -> DataFrame:
-        """The current rows; ``version_column`` tells which write stored each of them."""
-        commits = self._live_commits()
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            rows = self.spark.range(0).limit(0).select(*nulls, F.lit(-1).alias("_version"))
-        else:
-            rows, *change_sets = map(self._scan, commits)
-            if change_sets:
-                changes = self._newest(change_sets)
-                rows = join_on_values(rows, changes, self.keys, "left_anti").unionByName(changes)
+        return self._state()[0]
+
+    def read(
+        self, version_column: str | None = None, partitions: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The current rows of all or some partitions; ``version_column`` tells each one's write."""
+        layout = self._state()[1]
+        if partitions is not None:
+            layout = {part: layout[part] for part in map(str, partitions) if part in layout}
         extra = [F.col("_version").alias(version_column)] if version_column else []
-        return rows.select(*self._schema.names, *extra)
+        return self._current(layout).select(*self._schema.names, *extra)
+
+    def read_beside(self, load: DataFrame) -> DataFrame:
+        """The current rows of just the partitions that the rows of ``load`` belong to."""
+        touched = load.select(self._partition).distinct().collect() if self._state()[1] else []
+        return self.read(partitions=[part for (part,) in touched])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        commits = self._live_commits()
-        if len(commits) > self._max_change_sets:
-            self._commit(self.read(), _FULL, commits[-1].version)
-        return self._commit(rows, _CHANGES if commits else _FULL, version)
+        layout = self._state()[1]
+        worn = {part: ids for part, ids in layout.items() if len(ids) > self._max_change_sets}
+        copied = self._write(self._current(worn)) if worn else {}
+        return self._commit(rows, version, {**layout, **copied})
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._commit(rows, _FULL, version)
+        return self._commit(rows, version, {})
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, version: int | None, kept: _Layout) -> DataFrame:
         version = self.version + 1 if version is None else version
-        commit = _Commit(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.to(self._schema).write.parquet(str(self._root / commit.folder))
-        (self._root / "_commits" / commit.folder).write_text("")
-        return self._scan(commit).drop("_version")
-
-    def _live_commits(self) -> list[_Commit]:
-        """The newest full copy and the change sets after it, oldest first."""
-        live = []
-        for name in reversed((self._root / "_commits").names()):
-            version, kind, _ = name.split("-")
-            live.insert(0, _Commit(int(version), kind, name))
-            if kind == _FULL:
-                break
-        return live
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(escape_glob(self._root / commit.folder))
-        return rows.withColumn("_version", F.lit(commit.version))
-
-    def _newest(self, change_sets: Sequence[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        changes = reduce(DataFrame.unionByName, change_sets)
-        newest = F.max_by(F.struct(*changes.columns), "_version").alias("row")
-        return changes.groupBy(*self.keys).agg(newest).select("row.*")
+        labels = {"_version": F.lit(version).cast("bigint"), "part": self._partition}
+        written = self._write(rows.to(self._schema).withColumns(labels))
+        layout = {**kept, **{part: [*kept.get(part, []), *ids] for part, ids in written.items()}}
+        marker = self._root / "_commits" / f"{version:010d}.json"
+        marker.publish(json.dumps(layout), self._root / "_drafts")
+        return self._scan(written).select(*self._schema.names)
+
+    def _state(self) -> tuple[int, _Layout]:
+        markers = (self._root / "_commits").names()
+        if not markers:
+            return -1, {}
+        layout = json.loads((self._root / "_commits" / markers[-1]).read_text())
+        return int(markers[-1].removesuffix(".json")), layout
+
+    def _write(self, rows: DataFrame) -> _Layout:
+        write = f"w{uuid.uuid4().hex}"
+        folder = self._root / f"write={write}"
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(str(folder))
+        return {name.split("=")[1]: [write] for name in folder.names() if name.startswith("part=")}
+
+    def _scan(self, layout: _Layout) -> DataFrame:
+        folders = (f"write={write}/part={part}" for part in layout for write in layout[part])
+        schema = StructType([*self._schema]).add("_version", "long").add("part", "long")
+        reader = self.spark.read.option("basePath", self.folder) if layout else self.spark.read
+        paths = (escape_glob(self._root / folder) for folder in folders)
+        return reader.schema(schema).parquet(*paths).drop("write")
+
+    def _current(self, layout: _Layout) -> DataFrame:
+        """Only partitions with change sets are shuffled to find each key's newest row."""
+        rows = self._scan(layout)
+        changed = [int(part) for part in layout if len(layout[part]) > 1]
+        settled = rows.where(F.col("part").isin(sorted({*map(int, layout)} - {*changed})))
+        if not changed:
+            return settled
+        newest = F.max_by(F.struct(*rows.columns), "_version").alias("row")
+        merged = rows.where(F.col("part").isin(changed)).groupBy(*self.keys).agg(newest)
+        return settled.unionByName(merged.select("row.*"))

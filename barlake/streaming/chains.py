@@ -1,9 +1,10 @@
 """Timing each feed's chain from its stream of reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barlake.functions.times import SECONDS_PER_DAY, utc_day
 from barlake.monitoring.chains import finished_stages, time_chains
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.tables import Tables
@@ -16,7 +17,7 @@ def live_latencies(spark: SparkSession, folder: str) -> KeyedTable:
     schema = """
         report_path string, feed_id bigint, started_at timestamp, gold_started_at timestamp,
         latency_seconds bigint"""
-    return KeyedTable(spark, f"{folder}/latencies", schema, ["report_path"])
+    return KeyedTable(spark, f"{folder}/latencies", schema, ["report_path"], _start_day())
 
 
 def monitor_chains(reports: DataFrame, folder: str, max_minutes: int = 60) -> DataStreamWriter:
@@ -27,17 +28,19 @@ def monitor_chains(reports: DataFrame, folder: str, max_minutes: int = 60) -> Da
     """
     spark = reports.sparkSession
     schema = "report_path string, feed_id bigint, layer string, started_at timestamp"
-    stages = KeyedTable(spark, f"{folder}/stages", schema, ["report_path"])
+    stages = KeyedTable(spark, f"{folder}/stages", schema, ["report_path"], _start_day())
     latencies = live_latencies(spark, folder)
 
-    def rematch(batch_id: int) -> DataFrame:
-        known = stages.read(version_column="batch_id")
-        fresh = known.where(F.col("batch_id") == batch_id)
+    def rematch(fresh: DataFrame) -> DataFrame:
+        reach = 1 + 2 * 60 * (max_minutes + 1) // SECONDS_PER_DAY
+        days = [day for (day,) in fresh.select(_start_day()).distinct().collect()]
+        near = {day + step for day in days for step in range(-reach, reach + 1)}
+        known = stages.read(partitions=near)
         return time_chains(_stages_near(fresh, known, max_minutes), max_minutes)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_once(stages, batch_id, lambda: batch)
-        upsert_once(latencies, batch_id, lambda: rematch(batch_id))
+        upsert_once(latencies, batch_id, lambda: rematch(batch))
 
     return checkpointed(finished_stages(reports, "bronze", "gold"), folder).foreachBatch(apply)
 
@@ -54,6 +57,11 @@ def stream_chain_latency(
     return live_latencies(spark, folder).read()
 
 
+def _start_day() -> Column:
+    """Partitions both tables. A report's path fixes its start, so a key never changes its day."""
+    return F.unix_date(utc_day("started_at"))
+
+
 def _stages_near(fresh: DataFrame, known: DataFrame, max_minutes: int) -> DataFrame:
     """The bronze stages whose match a ``fresh`` stage may change, and their possible gold stages.
 

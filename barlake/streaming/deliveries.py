@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barlake.functions.times import MICROS_PER_SECOND
 from barlake.quality.validation import SUCCESS, WARNING
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import SYMBOL_BUCKETS, KeyedTable, symbol_bucket
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import scratch_folder
 from barlake.streaming.sinks import drain, merge_batches, publish_aggregate
@@ -31,11 +31,11 @@ def live_quality(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/windows", schema, ["window_start"])
 
 
-def live_spells(spark: SparkSession, folder: str) -> KeyedTable:
+def live_spells(spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS) -> KeyedTable:
     """The table of ``track_spells``. A symbol's spells share a row, so that two can become one."""
     spell = "spell_start timestamp, spell_end timestamp, row_count bigint"
     schema = f"symbol string, spells array<struct<{spell}>>"
-    return KeyedTable(spark, f"{folder}/spells", schema, ["symbol"])
+    return KeyedTable(spark, f"{folder}/spells", schema, ["symbol"], symbol_bucket(buckets))
 
 
 def monitor_quality(
@@ -58,13 +58,16 @@ def monitor_quality(
     return publish_aggregate(labelled, folder, live_quality(bronze.sparkSession, folder))
 
 
-def track_spells(bronze: DataFrame, folder: str, max_gap_hours: int = 36) -> DataStreamWriter:
+def track_spells(
+    bronze: DataFrame, folder: str, max_gap_hours: int = 36, buckets: int = SYMBOL_BUCKETS
+) -> DataStreamWriter:
     """Keep each symbol's spells of deliveries at most ``max_gap_hours`` apart.
 
     Deliveries within one period as long as the gap always share a spell, so a batch is first
-    reduced to one interval per symbol and period. A late one can bridge two stored spells.
+    reduced to one interval per symbol and period. A late one can bridge two stored spells. A batch
+    reads only its symbols' ``buckets``.
     """
-    table = live_spells(bronze.sparkSession, folder)
+    table = live_spells(bronze.sparkSession, folder, buckets)
     max_gap = max_gap_hours * 3600 * MICROS_PER_SECOND
 
     def changes(batch: DataFrame) -> DataFrame:
@@ -74,7 +77,8 @@ def track_spells(bronze: DataFrame, folder: str, max_gap_hours: int = 36) -> Dat
             F.max("ingestion_timestamp").alias("spell_end"),
             F.count("*").alias("row_count"),
         )
-        stored = table.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
+        symbols = batch.select("symbol").distinct()
+        stored = table.read_beside(batch).join(symbols, "symbol", "left_semi")
         known = stored.select("symbol", F.inline("spells"))
         spells = _join_intervals(known.unionByName(fresh.select(*known.columns)), max_gap)
         spell = F.struct("spell_start", "spell_end", "row_count")

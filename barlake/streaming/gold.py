@@ -10,7 +10,7 @@ from barlake.operators.alerts import raise_alerts
 from barlake.operators.joins import join_on_values
 from barlake.operators.numbering import first_rows
 from barlake.schemas import BAR_KEY
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import KeyedTable, trade_month
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import scratch_folder
 from barlake.streaming.sinks import drain, merge_batches, publish_aggregate
@@ -19,7 +19,8 @@ from barlake.streaming.sinks import drain, merge_batches, publish_aggregate
 def notification_log(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of ``notify_new_alerts``; a row's version is the batch that first raised it."""
     schema = "symbol string, trade_date date, alert_type string, severity string"
-    return KeyedTable(spark, f"{folder}/notified", schema, [*BAR_KEY, "alert_type", "severity"])
+    keys = [*BAR_KEY, "alert_type", "severity"]
+    return KeyedTable(spark, f"{folder}/notified", schema, keys, trade_month())
 
 
 def live_board(spark: SparkSession, folder: str) -> KeyedTable:
@@ -41,7 +42,7 @@ def notify_new_alerts(
     log = notification_log(snapshots.sparkSession, folder)
 
     def unseen(batch: DataFrame) -> DataFrame:
-        return join_on_values(batch.distinct(), log.read(), log.keys, "left_anti")
+        return join_on_values(batch.distinct(), log.read_beside(batch), log.keys, "left_anti")
 
     return merge_batches(raise_alerts(snapshots, rules).select(*log.keys), folder, log, unseen)
 

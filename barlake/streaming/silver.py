@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from barlake.operators.bars import best_rows, identified, with_trade_date
 from barlake.operators.features import latest_features
 from barlake.schemas import BAR_KEY, BAR_SCHEMA, FEATURE_SCHEMA
-from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.keyed_table import SYMBOL_BUCKETS, KeyedTable, symbol_bucket, trade_month
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import scratch_folder
 from barlake.streaming.sinks import drain, merge_batches, publish_aggregate
@@ -17,14 +17,15 @@ _BAR_FIELDS = ["trade_date", "close", "volume", "ingestion_timestamp"]
 
 def live_bars(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of ``maintain_best_bars``."""
-    return KeyedTable(spark, f"{folder}/bars", f"{BAR_SCHEMA}, deliveries bigint", BAR_KEY)
+    schema = f"{BAR_SCHEMA}, deliveries bigint"
+    return KeyedTable(spark, f"{folder}/bars", schema, BAR_KEY, trade_month())
 
 
-def live_snapshot(spark: SparkSession, folder: str) -> KeyedTable:
+def live_snapshot(spark: SparkSession, folder: str, buckets: int = SYMBOL_BUCKETS) -> KeyedTable:
     """The table of ``maintain_snapshot``: each symbol's features and the bars behind them."""
     bar = "trade_date date, close double, volume bigint, ingestion_timestamp timestamp"
     schema = f"{FEATURE_SCHEMA}, recent_bars array<struct<{bar}>>"
-    return KeyedTable(spark, f"{folder}/snapshot", schema, ["symbol"])
+    return KeyedTable(spark, f"{folder}/snapshot", schema, ["symbol"], symbol_bucket(buckets))
 
 
 def maintain_best_bars(bronze: DataFrame, folder: str) -> DataStreamWriter:
@@ -33,16 +34,19 @@ def maintain_best_bars(bronze: DataFrame, folder: str) -> DataStreamWriter:
     return publish_aggregate(bars, folder, live_bars(bronze.sparkSession, folder))
 
 
-def maintain_snapshot(bronze: DataFrame, folder: str) -> DataStreamWriter:
+def maintain_snapshot(
+    bronze: DataFrame, folder: str, buckets: int = SYMBOL_BUCKETS
+) -> DataStreamWriter:
     """Keep each symbol's newest features current under new, late and corrected bars.
 
     The features reach back 31 bars and bars never vanish, so a symbol's last 31 are all the state
-    it needs: an older bar can never matter again.
+    it needs: an older bar can never matter again. A batch reads only its symbols' ``buckets``.
     """
-    table = live_snapshot(bronze.sparkSession, folder)
+    table = live_snapshot(bronze.sparkSession, folder, buckets)
 
     def changes(batch: DataFrame) -> DataFrame:
-        stored = table.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
+        symbols = batch.select("symbol").distinct()
+        stored = table.read_beside(batch).join(symbols, "symbol", "left_semi")
         bars = best_rows(stored.select("symbol", F.inline("recent_bars")).unionByName(batch))
         return latest_features(bars, recent_bars=F.collect_list(F.struct(*_BAR_FIELDS)))
 

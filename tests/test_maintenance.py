@@ -1,5 +1,6 @@
 """Merges, backfills, compaction and versions keep their promises on awkward tables."""
 
+import re
 from datetime import date
 from unittest.mock import patch
 
@@ -17,7 +18,7 @@ from barlake.operators.bars import identified, select_best_bars
 from barlake.quality.quarantine import screen_bars
 from barlake.schemas import SILVER_COLUMNS
 from barlake.sources.tables import Tables, split_loads
-from tests.builders import day, delivery, frame, history, night, values
+from tests.builders import day, delivery, frame, history, night, snapshot, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -57,6 +58,49 @@ def test_a_correction_affects_exactly_the_thirty_bars_after_it(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("stored", "merge", "months"),
+    [
+        (bar_table, merge_bars, {"202609"}),
+        (alert_table, merge_alerts, {"202609"}),
+        (feature_table, merge_features, {"202608", "202609", "202610"}),
+    ],
+)
+def test_a_merge_reads_only_the_months_that_its_load_needs(spark, tmp_path, stored, merge, months):
+    def load(numbers):
+        if merge is merge_alerts:
+            return frame(spark, "snapshot_archive", [snapshot(dated=n) for n in numbers])
+        return frame(spark, "market_data_raw", [delivery("A", day(n)) for n in numbers])
+
+    table = stored(spark, str(tmp_path))
+    merge(table, load(range(365)))
+    with patch.object(table, "upsert", wraps=table.upsert) as upsert:
+        merge(table, load([100]))
+
+    changes = upsert.call_args.args[0]
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"part=(\d+)", str(changes.inputFiles()))) == months
+    assert re.search(r"PartitionFilters: \[[^]]*202609", plan)
+
+
+def test_features_reach_across_gaps_even_after_a_merge_that_stopped_halfway(spark, tmp_path):
+    table = feature_table(spark, str(tmp_path / "features"))
+    loads = [
+        history("A", map(float, range(1, 21)), first_day=200),
+        history("A", map(float, range(1, 41))),
+        [delivery("A", day(500), 7.0)],
+        [delivery("A", day(100), 9.0)],
+    ]
+    merge_features(table, frame(spark, "market_data_raw", loads[0]))
+    with patch.object(table, "read_beside", side_effect=OSError), pytest.raises(OSError):
+        merge_features(table, frame(spark, "market_data_raw", loads[1]))
+    for load in loads[2:]:
+        merge_features(table, frame(spark, "market_data_raw", load))
+
+    tables = write_tables(tmp_path, market_data_raw=sum(loads, []))
+    assert_same_rows(table.read().select(SILVER_COLUMNS), run_sql("{{market_features}}", tables))
+
+
 def test_alert_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path):
     snapshots, table = Tables(spark, awkward_dir).snapshots, alert_table(spark, str(tmp_path))
     earlier, later = split_loads(snapshots, date(2025, 3, 26))
