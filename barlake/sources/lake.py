@@ -7,6 +7,7 @@
     gold/data/{asset_ranking,market_alerts}/ingestion_date=2026-06-30/*.parquet
     <layer>/validation/ingestion_date=2026-06-30/ingestion_report_20260630_230000.json
     _loads/<dataset>/20260630_230000.json    the files that one append consists of
+    _sealed/<dataset>/20260630_230000.json   the same, until all those files are moved in
     _attached/<dataset>/<label>              the location of history that is kept elsewhere
     _staging/<id>/                           files still being written
 """
@@ -14,10 +15,12 @@
 import json
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +31,8 @@ PARTITION_COLUMN = "ingestion_date"
 
 LAYERS = ("bronze", "silver", "gold")
 
+_PARALLEL_MOVES = 16
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -69,11 +74,15 @@ class Run:
 
 
 class Lake:
-    """The lake in ``folder``. One chain at a time may write to it."""
+    """The lake in ``folder``. One chain at a time may write to it.
+
+    Whatever reads or appends first finishes any load that a crash left half moved in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.root = StoragePath(spark, StoragePath(spark, folder).qualified)
+        self._staging = self.root / "_staging"
         self._moving = threading.Lock()
 
     def path(self, dataset: Dataset) -> StoragePath:
@@ -90,26 +99,32 @@ class Lake:
 
     def days(self, dataset: Dataset) -> list[date]:
         """The ingestion dates that have a partition in the dataset's folder, ascending."""
+        self.finish_loads(dataset)
         return [date.fromisoformat(name.split("=")[1]) for name in _partitions(self.path(dataset))]
 
     def holds(self, dataset: Dataset) -> bool:
         """Whether anything was ever added to a dataset."""
-        places = (self.path(dataset), self._attached(dataset), self._loads(dataset))
-        return any(place.names() for place in places)
+        places = (self.path, self._attached, self._sealed, self._loads)
+        return any(place(dataset).names() for place in places)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """Every partition and attached table of a dataset, with columns matched by name.
 
         A dataset whose loads were all empty has no rows; one that was never loaded is an error.
         """
+        self.finish_loads(dataset)
         attached = [pointer.read_text() for pointer in self._attached(dataset).children()]
-        if not attached and not self.path(dataset).names():
-            if manifests := self._loads(dataset).children():
-                return self._read_load(dataset, manifests[-1])
-        return read_mixed_parquet(self.spark, str(self.path(dataset)), *attached)
+        manifests = self._loads(dataset).children()
+        if manifests and not attached and not self.path(dataset).names():
+            return self._read_load(dataset, manifests[-1])
+        known = {}
+        for load in (json.loads(manifest.read_text()) for manifest in manifests):
+            known |= dict.fromkeys(load["files"], json.dumps(load["schema"]))
+        return read_mixed_parquet(self.spark, str(self.path(dataset)), *attached, known=known)
 
     def latest_schema(self, dataset: Dataset) -> StructType:
         """The schema of a dataset's newest partition, found without listing the others."""
+        self.finish_loads(dataset)
         partitions = _partitions(self.path(dataset))
         if not partitions:
             return self.read(dataset).schema
@@ -144,44 +159,56 @@ class Lake:
         if not table.exists():
             raise FileNotFoundError(location)
         pointer = self._attached(dataset) / label
-        if not pointer.exists() and not self._manifest(dataset, label).exists():
-            self._publish(pointer, table.qualified)
+        if not pointer.exists() and not self._is_sealed(dataset, label):
+            pointer.publish(table.qualified, self._staging)
 
     def has_run(self, dataset: Dataset, run: Run) -> bool:
         """Whether the run has appended to the dataset."""
-        return self._manifest(dataset, run.stamp).exists()
+        return self._is_sealed(dataset, run.stamp)
 
     def read_run(self, dataset: Dataset, run: Run) -> DataFrame:
         """The rows that one run appended, without those of other runs on the same day."""
+        self.finish_loads(dataset)
         return self._read_load(dataset, self._manifest(dataset, run.stamp))
 
+    def is_from_run(self, dataset: Dataset, run: Run) -> Column:
+        """The same as a condition on any scan of the dataset's folder, such as a catalog table."""
+        self.finish_loads(dataset)
+        files = json.loads(self._manifest(dataset, run.stamp).read_text())["files"]
+        names = [file.rpartition("/")[2] for file in files]
+        return (F.col(PARTITION_COLUMN) == run.day) & F.col("_metadata.file_name").isin(names)
+
+    def finish_loads(self, dataset: Dataset) -> None:
+        """Move in what is left of every sealed load, so that the folder holds only whole loads."""
+        with self._moving:
+            for name in self._sealed(dataset).names():
+                manifest = self._sealed(dataset) / name
+                staged = self._staging / json.loads(manifest.read_text())["attempt"]
+                for partition in _partitions(staged):
+                    _move_partition(staged / partition, self.path(dataset) / partition)
+                _move(manifest, self._loads(dataset) / name)
+
     def _add(self, dataset: Dataset, rows: DataFrame, label: str) -> None:
         """Write the files outside the dataset, seal them when complete, and only then move them in.
 
-        An attempt that dies while writing is never seen; one that dies while moving is finished
-        by the next attempt. If the load was sealed before, ``rows`` is not even computed.
+        An attempt that dies while writing is never seen. If the load was sealed before, ``rows``
+        is not even computed.
         """
-        manifest = self._manifest(dataset, label)
-        if not manifest.exists():
+        if not self._is_sealed(dataset, label):
             attempt = uuid.uuid4().hex
-            rows.write.partitionBy(PARTITION_COLUMN).parquet(str(self._staging(attempt)))
-            self._seal(dataset, label, attempt, rows.schema)
-        staged = self._staging(json.loads(manifest.read_text())["attempt"])
-        with self._moving:
-            for partition in _partitions(staged):
-                _move_partition(staged / partition, self.path(dataset) / partition)
+            rows.write.partitionBy(PARTITION_COLUMN).parquet(str(self._staging / attempt))
+            self._seal(dataset, label, attempt, rows.schema.toNullable())
+        self.finish_loads(dataset)
 
     def _seal(self, dataset: Dataset, label: str, attempt: str, schema: StructType) -> None:
-        staged = self._staging(attempt)
+        staged = self._staging / attempt
         files = [f"{day}/{name}" for day in _partitions(staged) for name in (staged / day).names()]
         manifest = {"attempt": attempt, "schema": schema.jsonValue(), "files": files}
-        self._publish(self._manifest(dataset, label), json.dumps(manifest))
+        (self._sealed(dataset) / f"{label}.json").publish(json.dumps(manifest), self._staging)
 
-    def _publish(self, target: StoragePath, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._staging(uuid.uuid4().hex)
-        draft.write_text(text)
-        draft.move_to(target)
+    def _is_sealed(self, dataset: Dataset, label: str) -> bool:
+        places = (self._sealed(dataset), self._loads(dataset))
+        return any((place / f"{label}.json").exists() for place in places)
 
     def _read_load(self, dataset: Dataset, manifest: StoragePath) -> DataFrame:
         load = json.loads(manifest.read_text())
@@ -199,8 +226,8 @@ class Lake:
     def _attached(self, dataset: Dataset) -> StoragePath:
         return self.root / "_attached" / dataset.name
 
-    def _staging(self, name: str) -> StoragePath:
-        return self.root / "_staging" / name
+    def _sealed(self, dataset: Dataset) -> StoragePath:
+        return self.root / "_sealed" / dataset.name
 
 
 def _partitions(folder: StoragePath) -> list[str]:
@@ -208,9 +235,18 @@ def _partitions(folder: StoragePath) -> list[str]:
 
 
 def _move_partition(source: StoragePath, target: StoragePath) -> None:
-    """A day's first load appears in one rename; later ones join it file by file."""
+    """A day's first load appears in one rename; the files of later ones join it side by side."""
     if target.exists():
-        for name in source.names():
-            (source / name).move_to(target / name)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda name: _move(source / name, target / name), source.names()))
     else:
+        _move(source, target)
+
+
+def _move(source: StoragePath, target: StoragePath) -> None:
+    """A reader in another process may be finishing the same load, and get there first."""
+    try:
         source.move_to(target)
+    except (OSError, Py4JJavaError):
+        if source.exists() or not target.exists():
+            raise

@@ -1,14 +1,16 @@
 """Reading a Parquet folder whose files differ in column order, column set and types.
 
 Spark's ``mergeSchema`` gives up as soon as a column has two types. Here the files are grouped by
-the schema in their footers, each group is scanned natively, and the scans are united by name, so
-filters and column pruning still reach every file.
+schema, each group is scanned natively, and the scans are united by name, so filters and column
+pruning still reach every file. Footers are read only for files whose schema is not on record, and
+by the executors unless there are just a few.
 """
 
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,6 +18,8 @@ import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from barlake.functions.times import as_instant
 from barlake.operators.joins import stack
@@ -24,24 +28,37 @@ from barlake.sources.files import StoragePath, escape_glob
 
 ship_with_tasks(__name__)
 
-FOOTERS_PER_TASK = 256
+# Up to this many footers are read faster than a job starts.
+FEW_FOOTERS = 16
 
+_FOOTERS_PER_TASK = 256
 _TIME_TYPES = {"date", "timestamp", "timestamp_ntz"}
 
 
 def read_mixed_parquet(
-    spark: SparkSession, *folders: str, footers_per_task: int = FOOTERS_PER_TASK
+    spark: SparkSession,
+    *folders: str,
+    known: Mapping[str, str] | None = None,
+    few_footers: int = FEW_FOOTERS,
 ) -> DataFrame:
     """All files under the ``folders`` as one table, with their partition columns.
 
     A column that a file lacks is null. Numbers are widened to a common type, and a column that
-    is a date in some files and a timestamp in others becomes a timestamp.
+    is a date in some files and a timestamp in others becomes a timestamp. ``known`` gives Spark
+    schemas, as JSON, by ``<partition>/<file>``; those files are not opened before the scan.
     """
     scans = []
     for folder in folders:
-        groups = _group_by_layout(spark, _list_files(spark, folder), footers_per_task)
-        for layout, uris in sorted(groups.items()):
-            scans.append(_scan(spark, folder, layout, uris if len(groups) > 1 else None))
+        files = _list_files(spark, folder)
+        by_schema = defaultdict(list)
+        for uri in files:
+            by_schema[(known or {}).get("/".join(uri.split("/")[-2:]))].append(uri)
+        by_layout = _group_by_layout(spark, by_schema.pop(None, []), few_footers)
+        scan = partial(_scan, spark, folder, files)
+        for schema, uris in sorted(by_schema.items()):
+            scans.append(scan(uris, StructType.fromJson(json.loads(schema))))
+        for layout, uris in sorted(by_layout.items()):
+            scans.append(_scan_by_layout(partial(scan, uris), layout))
     if not scans:
         raise FileNotFoundError(f"there are no data files under {', '.join(folders)}")
     return stack(_align_times(scans))
@@ -54,73 +71,107 @@ def _list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _group_by_layout(
-    spark: SparkSession, files: Sequence[str], footers_per_task: int
+    spark: SparkSession, files: Sequence[str], few_footers: int
 ) -> dict[str, list[str]]:
-    """The files by schema. Executors read the footers, unless one task's worth is all there is."""
-    if files and not _arrow_reaches(files[0]):
-        described = [(uri, _layout_through_spark(spark, uri)) for uri in files]
-    elif len(files) <= footers_per_task:
-        described = [(uri, _layout(uri)) for uri in files]
-    else:
-        tasks = math.ceil(len(files) / footers_per_task)
-        listing = spark.createDataFrame(pa.table({"uri": files})).repartition(tasks, "uri")
-        described = listing.mapInArrow(_with_layouts, "uri string, layout string").collect()
+    """The files by what their footers say."""
     groups = defaultdict(list)
-    for uri, layout in described:
-        groups[layout].append(uri)
+    if len(files) <= few_footers:
+        for uri in files:
+            groups[_describe_footer(_footer_through_spark(spark, uri))].append(uri)
+        return groups
+    if _arrow_reaches(files[0]):
+        tasks = math.ceil(len(files) / _FOOTERS_PER_TASK)
+        sources = spark.createDataFrame(pa.table({"uri": files})).repartition(tasks, "uri")
+    else:
+        sources = _footers_from_contents(spark, files)
+    for layout, uris in sources.mapInArrow(_layouts, "layout string, uris array<string>").collect():
+        groups[layout] += uris
     return groups
 
 
-def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_layout(uri) for uri in batch["uri"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per layout among a task's files, which come with their ``footer`` or are opened."""
+    open_file, groups = _opener(), defaultdict(list)
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        uri = file["uri"]
+        with pa.BufferReader(file["footer"]) if "footer" in file else open_file(uri) as source:
+            groups[_describe_footer(source)].append(uri)
+    if groups:
+        yield pa.record_batch({"layout": list(groups), "uris": list(groups.values())})
+
+
+def _opener() -> Callable[[str], pa.NativeFile]:
+    """Opens files with one client per bucket or host."""
+    connect = cache(pyarrow.fs.FileSystem.from_uri)
+
+    def open_file(uri: str) -> pa.NativeFile:
+        scheme, _, host, path = uri.replace("s3a://", "s3://", 1).split("/", 3)
+        system, root = connect(f"{scheme}//{host}/")
+        return system.open_input_file(f"{root.rstrip('/')}/{unquote(path)}")
+
+    return open_file
 
 
 def _arrow_reaches(uri: str) -> bool:
     """Whether pyarrow knows the file's storage and is let in without Spark's credentials."""
     try:
-        _open(uri).close()
+        _opener()(uri).close()
     except (OSError, pa.ArrowException):
         return False
     return True
 
 
-def _open(uri: str) -> pa.NativeFile:
-    system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return system.open_input_file(path)
-
-
-def _layout(uri: str) -> str:
-    with _open(uri) as file:
-        return _describe_footer(file)
-
-
-def _layout_through_spark(spark: SparkSession, uri: str) -> str:
+def _footer_through_spark(spark: SparkSession, uri: str) -> pa.NativeFile:
     """A Parquet file ends in its footer, the footer's length in four bytes, and four more."""
     file = StoragePath(spark, unquote(uri))
     length = int.from_bytes(file.read_tail(8)[:4], "little")
-    return _describe_footer(pa.BufferReader(file.read_tail(length + 8)))
+    return pa.BufferReader(file.read_tail(length + 8))
+
+
+def _footers_from_contents(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The same on the executors, where Spark offers a file's bytes only as a whole."""
+    contents = spark.read.format("binaryFile").load([escape_glob(unquote(uri)) for uri in files])
+    high_byte_first = (F.substring("content", place, 1) for place in (-5, -6, -7, -8))
+    length = F.conv(F.hex(F.concat(*high_byte_first)), 16, 10).cast("int") + 8
+    uri = F.col("_metadata.file_path").alias("uri")
+    return contents.select(uri, F.substr("content", -length).alias("footer"))
 
 
 def _describe_footer(file: pa.NativeFile) -> str:
-    """The names, physical types and logical types of a file's columns, as JSON."""
-    columns = pq.read_metadata(file).schema
-    return json.dumps([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
-
-
-def _scan(spark: SparkSession, folder: str, layout: str, uris: Sequence[str] | None) -> DataFrame:
-    """Scan the files of one layout, or the whole folder if ``uris`` is None."""
-    in_nanos = [name for name, _, logical in json.loads(layout) if "nanoseconds" in logical]
-    if in_nanos:
-        # pandas writes such timestamps, and Spark reads them only as plain numbers.
-        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    if uris is None:
-        rows = spark.read.parquet(escape_glob(folder))
-    else:
-        paths = (escape_glob(unquote(uri)) for uri in uris)
-        rows = spark.read.option("basePath", folder).parquet(*paths)
-    return rows.withColumns(
+    """A file's columns with their physical and logical types, and its Arrow schema, as JSON."""
+    schema = pq.read_metadata(file).schema
+    columns = [(column.path, column.physical_type, str(column.logical_type)) for column in schema]
+    in_arrow = schema.to_arrow_schema().remove_metadata().serialize()
+    return json.dumps([columns, in_arrow.to_pybytes().hex()])
+
+
+def _scan(
+    spark: SparkSession,
+    folder: str,
+    files: Sequence[str],
+    wanted: Sequence[str],
+    schema: StructType | None,
+) -> DataFrame:
+    """Scan some of a folder's files, naming whole partitions where that is possible."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    if len(wanted) == len(files):
+        return reader.parquet(escape_glob(folder))
+    parents = {uri.rpartition("/")[0] for uri in files}
+    whole = parents - {uri.rpartition("/")[0] for uri in set(files) - set(wanted)}
+    paths = {parent if (parent := uri.rpartition("/")[0]) in whole else uri for uri in wanted}
+    patterns = (escape_glob(unquote(path)) for path in sorted(paths))
+    return reader.option("basePath", folder).parquet(*patterns)
+
+
+def _scan_by_layout(scan: Callable[[StructType | None], DataFrame], layout: str) -> DataFrame:
+    """pandas writes timestamps in nanoseconds, which Spark reads only if told they are numbers."""
+    columns, in_arrow = json.loads(layout)
+    in_nanos = [name for name, _, logical in columns if "nanoseconds" in logical]
+    if not in_nanos:
+        return scan(None)
+    fields = pa.ipc.read_schema(pa.py_buffer(bytes.fromhex(in_arrow)))
+    readable = pa.schema(f.with_type(pa.int64()) if f.name in in_nanos else f for f in fields)
+    return scan(from_arrow_schema(readable, prefer_timestamp_ntz=True)).withColumns(
         {name: F.expr(f"timestamp_micros(`{name}` div 1000)") for name in in_nanos}
     )
 

@@ -8,11 +8,12 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.sources import mixed_parquet
 from barlake.sources.files import StoragePath
 from barlake.sources.keyed_table import KeyedTable
-from barlake.sources.lake import BRONZE, RANKING, Run
+from barlake.sources.lake import BRONZE, RANKING, Lake, Run
 from barlake.sources.mixed_parquet import read_mixed_parquet
 from barlake.sources.workspace import pin, scratch_folder, shared_folder
 from tests.builders import day, night, values
@@ -49,14 +50,35 @@ def assert_united(rows):
     ]
 
 
-@pytest.mark.parametrize("footers_per_task", [100, 1])
-def test_files_of_different_schemas_are_united_by_name(spark, mixed_folder, footers_per_task):
-    assert_united(read_mixed_parquet(spark, mixed_folder, footers_per_task=footers_per_task))
+@pytest.mark.parametrize("few_footers", [100, 1])
+def test_files_of_different_schemas_are_united_by_name(spark, mixed_folder, few_footers):
+    settings = spark.conf.getAll
+    assert_united(read_mixed_parquet(spark, mixed_folder, few_footers=few_footers))
+    assert spark.conf.getAll == settings
 
 
-def test_storage_that_only_spark_can_reach_is_read_too(spark, mixed_folder):
-    with patch.object(mixed_parquet, "_open", side_effect=PermissionError):
-        assert_united(read_mixed_parquet(spark, mixed_folder))
+@pytest.mark.parametrize("arrow_reaches", [True, False])
+def test_executors_read_the_footers_of_many_files_on_any_storage(spark, tmp_path, arrow_reaches):
+    for number in range(300):
+        partition = tmp_path / "team's [1]" / f"ingestion_date={day(number // 40)}"
+        partition.mkdir(parents=True, exist_ok=True)
+        volume = number if number < 130 else float(number)
+        pq.write_table(pa.table({"volume": [volume]}), partition / f"{number} %.parquet")
+
+    with (
+        patch.object(mixed_parquet, "_arrow_reaches", return_value=arrow_reaches),
+        patch.object(StoragePath, "read_tail", side_effect=AssertionError),
+        patch.object(pq, "read_metadata", side_effect=AssertionError),
+    ):
+        rows = read_mixed_parquet(spark, str(tmp_path / "team's [1]"))
+    assert values(rows, "volume", "ingestion_date") == [(n, day(n // 40)) for n in range(300)]
+
+
+def test_the_lakes_own_files_are_read_without_their_footers(spark, lake):
+    lake.append(BRONZE, numbers(spark, 1), Run(night(0)))
+    lake.append(BRONZE, spark.sql("SELECT 2.5D AS id"), Run(night(1)))
+    with patch.object(mixed_parquet, "_describe_footer", side_effect=AssertionError):
+        assert values(lake.read(BRONZE), "id", "ingestion_date") == [(1, day(0)), (2.5, day(1))]
 
 
 def test_a_run_appends_once_beside_the_days_other_runs(spark, lake):
@@ -78,21 +100,22 @@ def test_an_append_that_dies_while_writing_is_never_seen(spark, lake):
     assert values(lake.read(BRONZE), "id") == [1, 3]
 
 
-def test_an_append_that_dies_between_its_files_is_finished_by_the_next_attempt(spark, lake):
+@pytest.mark.parametrize("next_run", [None, night(0, minutes=5), night(1)])
+def test_an_append_that_dies_between_its_files_is_never_read_in_part(spark, lake, next_run):
     lake.append(BRONZE, numbers(spark, 9), Run(night(0)))
-    run, move, moved = Run(night(0, minutes=5)), StoragePath.move_to, []
+    run, move = Run(night(0, minutes=5)), StoragePath.move_to
 
     def move_one_data_file(source, target):
-        if moved:
+        if str(source).endswith(".parquet") and "part-00000" not in str(source):
             raise OSError
-        if str(source).endswith(".parquet"):
-            moved.append(source)
         move(source, target)
 
     with patch.object(StoragePath, "move_to", move_one_data_file), pytest.raises(OSError):
         lake.append(BRONZE, spark.range(3, numPartitions=3), run)
-    lake.append(BRONZE, numbers(spark, -1), run)
-    assert values(lake.read(BRONZE), "id") == [0, 1, 2, 9]
+    restarted = Lake(spark, str(lake.root))
+    if next_run:
+        restarted.append(BRONZE, numbers(spark, 10), Run(next_run))
+    assert values(restarted.read(BRONZE), "id") == [0, 1, 2, 9] + [10] * (next_run == night(1))
 
 
 def test_a_dataset_without_rows_differs_from_one_never_loaded(spark, lake):
@@ -126,6 +149,18 @@ def test_a_keyed_table_holds_each_keys_newest_row_across_full_copies(spark, tmp_
     assert table.version == 4
 
 
+def test_updates_and_full_copies_leave_other_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], F.ascii("key"), 2)
+    table.upsert(entries(spark, {"a": 0, "b": 0}))
+    untouched = table.read(partitions=[ord("b")]).inputFiles()
+    for value in range(1, 5):
+        table.upsert(entries(spark, {"a": value}))
+
+    assert sorted(table.read("version").collect()) == [("a", 4, 4), ("b", 0, 0)]
+    assert table.read_beside(entries(spark, {"b": 9, "c": 9})).inputFiles() == untouched
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     table.upsert(entries(spark, {"a": 1}))
