@@ -35,7 +35,6 @@ _ARGUMENTS = {
     },
     "--landing": {"help": "read CSV files under symbol=<ticker>/, not the download table"},
     "--header-lines": {"type": int, "default": 1, "help": "header lines per landing file"},
-    "--since": {"type": date.fromisoformat, "help": "the first ingestion date to read"},
     "--latest-only": {"action": "store_true", "help": "use only the newest day's snapshots"},
     "--database": {"default": "barlake", "help": "the database of the gold tables"},
     "--lake-dir": {"help": "the lake to run on, instead of a new one in the shared folder"},
@@ -74,7 +73,7 @@ def _bronze(options: Options) -> None:
 
 def _silver(options: Options) -> None:
     """Append each symbol's newest features to silver."""
-    run_silver(_lake(options), options.run_time, options.since)
+    run_silver(_lake(options), options.run_time)
 
 
 def _gold(options: Options) -> None:
@@ -160,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         _import: ["--lake", "--tables"],
         _attach: ["--lake", "--tables"],
         _bronze: [*run, *source],
-        _silver: [*run, "--since"],
+        _silver: run,
         _gold: [*run, "--latest-only"],
         _refresh: ["--lake", "--database"],
         _daily: [*run, *source, "--database"],

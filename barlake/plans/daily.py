@@ -16,18 +16,9 @@ from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.publishing import refresh_catalog
 from barlake.plans.silver import run_silver
 from barlake.plans.stage import TABLES_RUN_TIME
-from barlake.schemas import BAR_KEY
+from barlake.schemas import BAR_KEY, RANKING_COLUMNS
 from barlake.sources.catalog import CatalogTable
-from barlake.sources.lake import (
-    ALERTS,
-    BRONZE,
-    PARTITION_COLUMN,
-    RANKING,
-    SILVER,
-    Dataset,
-    Lake,
-    Run,
-)
+from barlake.sources.lake import ALERTS, BRONZE, RANKING, SILVER, Dataset, Lake, Run
 from barlake.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -71,11 +62,12 @@ def daily_lake_run(
     lake = attach_tables(open_lake(spark, lake_dir), tables, BRONZE, SILVER)
     catalog = run_daily(lake, run_time, tables.downloads, tables.watchlist)
 
-    def tonight(dataset: Dataset) -> DataFrame:
-        rows = catalog[dataset].read()
-        return rows.where(F.col(PARTITION_COLUMN) == Run(run_time).day).drop(PARTITION_COLUMN)
+    def of_this_run(dataset: Dataset) -> DataFrame:
+        return catalog[dataset].read().where(lake.is_from_run(dataset, Run(run_time)))
 
-    return with_alert_counts(tonight(RANKING), tonight(ALERTS))
+    ranking = of_this_run(RANKING).select(*RANKING_COLUMNS)
+    ranking = ranking.withColumn("volume", F.col("volume").cast("double"))
+    return with_alert_counts(ranking, of_this_run(ALERTS))
 
 
 def _attempt(stage: Callable[[], Result], retries: int) -> Result:

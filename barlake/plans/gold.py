@@ -95,8 +95,21 @@ def gold_quality_report(
 
 
 def _as_published(lake: Lake, ranking: DataFrame) -> DataFrame:
-    """Give volume the type it has in gold so far; the catalog reads all days with one schema."""
-    if not lake.holds(RANKING):
+    """Give volume the type it has in gold so far, since the catalog reads all days with one schema.
+
+    If that would change any volume, the stage fails instead.
+    """
+    own = ranking.schema["volume"].dataType
+    published = lake.latest_schema(RANKING)["volume"].dataType if lake.holds(RANKING) else own
+    if published == own:
         return ranking
-    published = lake.latest_schema(RANKING)["volume"].dataType
-    return ranking.withColumn("volume", F.col("volume").try_cast(published))
+    volume = F.col("volume")
+    converted = volume.try_cast(published)
+    # 2**63 is a double but no bigint; converting it there and back hides that.
+    is_changed = ~converted.try_cast(own).eqNullSafe(volume) | (volume >= 2.0**63)
+    if misfit := ranking.where(is_changed).first():
+        raise ValueError(
+            f"gold stores volume as {published.simpleString()}, which cannot hold {misfit.volume} "
+            f"of {misfit.symbol}; publish this ranking in a new lake, or correct the snapshot"
+        )
+    return ranking.withColumn("volume", converted)

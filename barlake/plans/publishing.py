@@ -4,6 +4,7 @@ The stages write files, not tables, so a catalog shows a new day only after a re
 """
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -21,6 +22,8 @@ from barlake.sources.lake import ALERTS, GOLD_DATASETS, PARTITION_COLUMN, RANKIN
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
 
+logger = logging.getLogger(__name__)
+
 
 def define_gold_tables(lake: Lake, database: str | None = None) -> dict[Dataset, CatalogTable]:
     """The catalog tables over the ranking and the alerts, created if need be.
@@ -39,9 +42,19 @@ def define_gold_tables(lake: Lake, database: str | None = None) -> dict[Dataset,
 
 
 def refresh_catalog(lake: Lake, database: str | None = None) -> dict[Dataset, CatalogTable]:
-    """Show all gold partitions in the catalog: the ranking's first, then the alerts'."""
+    """Show all gold partitions in the catalog: the ranking's first, then the alerts'.
+
+    A named ``database`` is meant for other sessions, so it is worth a warning if none will see it.
+    """
+    if database and lake.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning(
+            "the catalog is in memory, so the tables of %s end with this session; "
+            "configure a metastore to keep them",
+            database,
+        )
     tables = define_gold_tables(lake, database)
-    for table in tables.values():
+    for dataset, table in tables.items():
+        lake.finish_loads(dataset)
         table.refresh()
     return tables
 

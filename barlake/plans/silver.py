@@ -1,13 +1,13 @@
 """Silver: each symbol's newest bar with its features, computed from all of bronze."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import total
 from barlake.operators.bars import select_best_bars
-from barlake.operators.features import add_features, latest_features
+from barlake.operators.features import latest_features
 from barlake.operators.joins import join_on_values
 from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.stage import TABLES_RUN_TIME, Report, Stage, read_metrics
@@ -24,20 +24,19 @@ _METRICS = """
     duplicated_trade_records bigint"""
 
 
-def run_silver(lake: Lake, run_time: datetime, since: date | None = None) -> Report:
+def run_silver(lake: Lake, run_time: datetime) -> Report:
     """Append the run's snapshot to silver, then validate it and the history behind it.
 
-    All of bronze is read unless ``since`` names the first ingestion date to use. Silver holds
-    volume as a double, the type that every bronze writer's volume widens to.
+    Bronze is scanned twice: its symbols alone, for the counts that the result is checked against,
+    and then its bars. Silver holds volume as a double, which every writer's volume widens to.
     """
     stage = Stage(lake, "silver", run_time)
 
     def work() -> Findings:
         stage.enter("Bronze data loading")
         bronze = lake.read(BRONZE)
-        if since:
-            bronze = bronze.where(F.col(PARTITION_COLUMN) >= since)
-        stage.log_rows(loaded=bronze.count())
+        delivered = pin(stage.require(bronze, ["symbol"]).groupBy("symbol").count())
+        stage.log_rows(loaded=delivered.agg(total("count")).first()[0])
 
         stage.enter("Bronze data deduplication")
         deliveries = stage.require(bronze, REQUIRED_BRONZE_COLUMNS)
@@ -45,12 +44,12 @@ def run_silver(lake: Lake, run_time: datetime, since: date | None = None) -> Rep
 
         stage.enter("Market_features creation")
         per_symbol = pin(_condense(bars))
-        history_rows = per_symbol.agg(total("row_count")).first()[0]
-        stage.log_rows(deduplicated=history_rows, features=history_rows)
+        bar_rows, feature_rows = per_symbol.agg(total("row_count"), F.count("*")).first()
+        stage.log_rows(deduplicated=bar_rows, features=feature_rows)
 
         stage.enter("Silver data exportation")
         snapshot = lake.append(SILVER, per_symbol.select(*SILVER_COLUMNS), stage.run)
-        return validate_silver(bronze, per_symbol, snapshot.drop(PARTITION_COLUMN))
+        return validate_silver(delivered, per_symbol, snapshot.drop(PARTITION_COLUMN))
 
     return stage.execute(work)
 
@@ -82,8 +81,7 @@ def silver_quality_report(
 def _condense(bars: DataFrame) -> DataFrame:
     """One row per symbol: its newest features, beside the quality counts of its whole history.
 
-    Both sides read one shuffle of the bars. The counts use no feature value, so Spark evaluates
-    the rolling windows for no bar but the newest.
+    Both sides read one shuffle of the bars, and no features are computed for older bars.
     """
     bars = bars.select(*BAR_KEY, "close", "volume").repartition("symbol")
-    return join_on_values(latest_features(bars), tally_symbols(add_features(bars)), ["symbol"])
+    return join_on_values(latest_features(bars), tally_symbols(bars), ["symbol"])

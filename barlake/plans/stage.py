@@ -30,8 +30,8 @@ Report = dict[str, Any]
 class StageFailed(RuntimeError):
     """A stage stopped at ``step``; its FAILED report is stored and the cause is chained."""
 
-    def __init__(self, layer: str, step: str | None) -> None:
-        super().__init__(f"the {layer} stage failed at step {step!r}")
+    def __init__(self, layer: str, step: str | None, reason: Exception) -> None:
+        super().__init__(f"the {layer} stage failed at step {step!r}: {reason}")
         self.layer = layer
         self.step = step
 
@@ -71,7 +71,7 @@ class Stage:
             findings = work()
         except Exception as error:
             self._store(self._report(FAILED, Findings(FAILED, {})))
-            raise StageFailed(self.layer, self.step) from error
+            raise StageFailed(self.layer, self.step, error) from error
         report = self._report(SUCCESS, findings)
         if "metrics" in report:
             report["metrics"][DURATION] = time.monotonic() - started

@@ -97,7 +97,8 @@ def validate_bronze(landed: DataFrame, watchlist: DataFrame) -> Findings:
 def validate_silver(bronze: DataFrame, history_tally: DataFrame, snapshot: DataFrame) -> Findings:
     """Check a silver run: no symbol lost, no nulls or repeats, one snapshot row per asset.
 
-    ``history_tally`` is ``tally_symbols`` of the feature history behind the snapshot.
+    Of ``bronze`` only the symbols count. ``history_tally`` is ``tally_symbols`` of the bars behind
+    the snapshot.
     """
     if absent := _absent(SILVER_COLUMNS, snapshot):
         return Findings(FAILED, {"missing_columns": absent})

@@ -18,12 +18,12 @@ from barlake.plans.gold import run_gold
 from barlake.plans.history import take_inventory
 from barlake.plans.publishing import define_gold_tables, refresh_catalog
 from barlake.plans.silver import run_silver
-from barlake.plans.stage import StageFailed
+from barlake.plans.stage import StageFailed, stage_outcome
 from barlake.plans.views import register_views
 from barlake.quality.validation import tally_symbols, validate_gold, validate_silver
 from barlake.sources.catalog import CatalogTable, RefreshFailed
 from barlake.sources.lake import ALERTS, BRONZE, LAYERS, RANKING, SILVER, Lake, Run
-from tests.builders import day, delivery, download, frame, night, snapshot, values
+from tests.builders import day, delivery, download, frame, night, snapshot, values, write_tables
 
 PRICES = "Date,Close,Volume\n2026-05-28,10,5\n2026-05-29,12,5\n2026-06-01,9,5"
 
@@ -113,14 +113,57 @@ def test_findings_never_block_bronze(spark, lake, inputs):
 
     assert (report["pipeline_status"], report["status"]) == ("SUCCESS", "FAILED")
     assert report["missing_columns"] == ["volume"]
+    assert stage_outcome(lake, "bronze", night(0)).first()[3:] == (
+        "Bronze data exportation",
+        ["volume"],
+        1,
+    )
     assert lake.read(BRONZE).count() == 1
 
 
-def test_silver_can_skip_old_partitions(spark, lake):
-    rows = [delivery("OLD", day(-9), at=night(-9)), delivery("NEW", day(0))]
-    lake.import_history(BRONZE, frame(spark, "market_data_raw", rows), "past")
-    run_silver(lake, night(0), since=day(-1))
-    assert values(lake.read(SILVER), "symbol") == ["NEW"]
+def test_a_further_source_column_is_stored_and_reported(spark, lake, inputs):
+    paying = download(1, "Date,Close,Volume,Dividends\n2026-06-01,10,5,0.25")
+    report = run_bronze(lake, night(0), frame(spark, "price_downloads", [paying]), inputs[1])
+    assert report["schema"]["dtypes"]["dividends"] == "double"
+    assert values(lake.read(BRONZE), "dividends") == [0.25]
+
+
+@pytest.mark.parametrize(
+    ("layer", "dropped", "step"),
+    [
+        ("bronze", None, "Market data fetching"),
+        ("silver", None, "Bronze data loading"),
+        ("silver", "close", "Bronze data deduplication"),
+        ("gold", "sma_30", "Silver data loading"),
+    ],
+)
+def test_faulty_input_is_reported_with_its_step(spark, lake, inputs, layer, dropped, step):
+    if dropped:
+        bronze = frame(spark, "market_data_raw", [delivery("A", day(0))])
+        lake.import_history(BRONZE, bronze.drop(dropped), "past")
+        silver = frame(spark, "snapshot_archive", [snapshot()])
+        lake.import_history(SILVER, silver.drop(dropped), "past")
+    failed = frame(spark, "price_downloads", [download(1, PRICES, error_message="timed out")])
+    stages = {
+        "bronze": lambda: run_bronze(lake, night(0), failed, inputs[1]),
+        "silver": lambda: run_silver(lake, night(0)),
+        "gold": lambda: run_gold(lake, night(0)),
+    }
+    with pytest.raises(StageFailed, match=step):
+        stages[layer]()
+    outcome = stage_outcome(lake, layer, night(0)).first()
+    assert outcome == (layer, "FAILED", "FAILED", step, None, 0)
+    assert "metrics" not in stored_report(lake, layer)
+
+
+def test_a_second_run_on_one_day_returns_only_its_own_ranking(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", price_downloads=[download(1, PRICES)])
+    first, second = (
+        daily.daily_lake_run(spark, tables, str(tmp_path / "lake"), night(0, minutes=minutes))
+        for minutes in (0, 30)
+    )
+    assert values(first, "rank_position", "alert_count") == [(1, 1)]
+    assert values(second, "rank_position", "alert_count") == [(1, 2), (2, 2)]
 
 
 def test_gold_can_rank_the_newest_snapshots_alone(lake):
@@ -150,6 +193,22 @@ def test_gold_stays_one_table_when_silver_widens_the_volume(spark, lake):
     assert values(refresh_catalog(lake)[RANKING].read(), "volume") == [5, 5, 7]
 
 
+@pytest.mark.parametrize("volume", [7.5, 1e19, 2.0**63])
+def test_gold_fails_rather_than_change_a_volume(spark, lake, volume):
+    run_gold(with_snapshots(lake, snapshot(volume=5)), night(0))
+    widened = frame(spark, "snapshot_archive", [snapshot()]).withColumn("volume", F.lit(volume))
+    lake.append(SILVER, widened, Run(night(1)))
+    with pytest.raises(StageFailed, match="bigint, which cannot hold"):
+        run_gold(lake, night(1))
+    assert values(lake.read(RANKING), "volume") == [5]
+
+
+def test_a_refresh_warns_that_a_catalog_in_memory_will_not_last(lake, caplog):
+    run_gold(with_snapshots(lake, snapshot()), night(0))
+    refresh_catalog(lake, "for_other_sessions")
+    assert "configure a metastore" in caplog.text
+
+
 def test_a_new_lake_has_no_reports_and_no_inventory(spark, lake):
     assert register_views(lake) == ["reports"]
     assert spark.table("reports").count() == 0
