@@ -27,17 +27,20 @@ _MIN_VECTORS = 8
 _RESIDUAL = 1e-11
 
 
-def extract_market_factor(returns: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def extract_market_factor(
+    returns: DataFrame, block_cells: int = BLOCK_CELLS, max_passes: int = 500
+) -> DataFrame:
     """Each asset's ``loading`` on the factor, from -1 to 1, and the share of movement it explains.
 
     Every asset's returns are scaled to length 1, with 0 on dates without one, so all weigh the
     same. Assets that never move are left out. The loadings add up to a non-negative number.
+    It is an error if the factor has not settled after ``max_passes`` over the returns.
     """
     moves = F.exists("daily_return", lambda value: value != 0)
     series = pin(pack_series(returns, "daily_return").where(moves))
     dates = series.select(F.explode("trade_date").alias("day")).distinct()
     days = np.sort(dates.toArrow()["day"].cast(pa.int32()).to_numpy())
-    factor = _leading_direction(series, days, block_cells) if len(days) else np.zeros(0)
+    factor = _leading_direction(series, days, block_cells, max_passes) if len(days) else np.zeros(0)
 
     schema = "symbol string, return_days bigint, loading double"
     loadings = pin(series.mapInArrow(partial(_project, days=days, factor=factor), schema))
@@ -56,11 +59,13 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_market_factor(daily_returns(Tables(spark, data_dir).bronze))
 
 
-def _leading_direction(series: DataFrame, days: np.ndarray, block_cells: int) -> np.ndarray:
+def _leading_direction(
+    series: DataFrame, days: np.ndarray, block_cells: int, max_passes: int
+) -> np.ndarray:
     """Subspace iteration. Up to 500 dates the block spans all of them, and one pass is exact."""
     width = min(len(days), max(_MIN_VECTORS, block_cells // len(days)))
     image = np.random.default_rng(0).standard_normal((len(days), width))
-    while True:
+    for _ in range(max_passes):
         basis, _ = np.linalg.qr(image)
         image = _apply_gram(series, days, basis)
         strengths, directions = np.linalg.eigh(basis.T @ image)
@@ -68,6 +73,7 @@ def _leading_direction(series: DataFrame, days: np.ndarray, block_cells: int) ->
         factor = basis @ direction
         if np.linalg.norm(image @ direction - strength * factor) <= _RESIDUAL * strength:
             return factor
+    raise ArithmeticError(f"the market factor has not settled after {max_passes} passes")
 
 
 def _apply_gram(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:

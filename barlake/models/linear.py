@@ -1,15 +1,19 @@
 """Linear models fitted by MLlib and applied as plain column expressions."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples a fit is mostly noise.
-MIN_EXAMPLES = 100
+logger = logging.getLogger(__name__)
+
+# The ridge penalty weighs as much as this many examples, so it fades as the history grows.
+_PRIOR_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -25,11 +29,18 @@ class LinearModel:
 
 
 def fit_linear(
-    estimator: Predictor, examples: DataFrame, inputs: Sequence[str], label: Column
-) -> LinearModel | None:
-    """Fit a linear or logistic regression on all ``examples``; None if they are too few."""
-    if len(examples.select(*inputs).take(MIN_EXAMPLES)) < MIN_EXAMPLES:
-        return None
+    estimator: LinearRegression | LogisticRegression,
+    examples: DataFrame,
+    inputs: Sequence[str],
+    label: Column,
+    default: LinearModel,
+) -> LinearModel:
+    """Fit a regression on all ``examples``, however few; without any, warn and give ``default``."""
+    count = examples.count()
+    if not count:
+        logger.warning("there is no example to learn from, so %s stands in", default)
+        return default
+    estimator = estimator.copy().setRegParam(estimator.getRegParam() + _PRIOR_EXAMPLES / count)
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(examples)
     fitted = estimator.fit(assembled.select("features", label.alias("label")))
     weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))

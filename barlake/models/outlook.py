@@ -28,7 +28,7 @@ HOLD_OUT_FROM = date(2026, 4, 1)
 _FLOOR = 0.001
 
 # A larger daily move is nearly always a bad tick or a split, and says nothing of the next days.
-_LARGEST_REAL_MOVE = 0.25
+LARGEST_REAL_MOVE = 0.25
 
 # Assumed for an asset that has no return yet.
 _USUAL_MOVE = 0.01
@@ -36,49 +36,64 @@ _USUAL_MOVE = 0.01
 _SPANS = [3, 7, 15, 30]
 _LEVELS = [*(f"level_{span}" for span in _SPANS), "level_ever"]
 
-# Used when there is too little history to learn from.
-_UNTRAINED_VOLATILITY = LinearModel(0.1, {"level_7": 0.3, "level_30": 0.7})
-_UNTRAINED_ALERTS = LinearModel(-2.0, {"volatility_used": 3.0, "headroom": -0.5})
+# For a history without a single example: the mean move of the last 30 bars, and even odds.
+_RECENT_MOVES = LinearModel(0.0, {"level_30": 1.0})
+_EVEN_ODDS = LinearModel(0.0, {})
 
 
-def forecast_volatility(features: DataFrame, cutoff: date) -> DataFrame:
+def forecast_volatility(
+    features: DataFrame,
+    cutoff: date,
+    largest_move: float = LARGEST_REAL_MOVE,
+    target_range: tuple[float, float] = (-1.0, 1.3),
+) -> DataFrame:
     """The volatility of the next seven bars as ``forecast``, beside the ``actual`` if known.
 
     The model regresses log volatility on the size of recent moves over several spans, after
-    Corsi's heterogeneous autoregression.
+    Corsi's heterogeneous autoregression. It is fitted on whatever examples there are; with none at
+    all, the forecast is the mean move of the last 30 bars.
+
+    Two bounds keep bad ticks from tilting the fit, and infinite values lift them. Returns beyond
+    ``largest_move`` are left out of the inputs. In training, an outcome's logarithm is held within
+    ``target_range`` of the recent level. Neither removes a row or changes ``actual``.
     """
     bars = pin(
-        _with_move_levels(features)
+        _with_move_levels(features, largest_move)
         .withColumn("actual", F.lead("volatility_7d", SHORT_WINDOW).over(by_date()))
         .withColumn("known_on", F.lead("trade_date", SHORT_WINDOW).over(by_date()))
         .where(F.isnotnull("volatility_7d"))
         .select(*BAR_KEY, "volatility_7d", "actual", "known_on", *_LEVELS)
     )
     examples = bars.where((F.col("known_on") < cutoff) & F.isnotnull("actual"))
-    # Bad ticks make some outcomes enormous; held near the recent level they cannot tilt the fit.
-    recent = F.col("level_30")
-    target = clamp(F.log(_FLOOR + F.col("actual")), recent - 1.0, recent + 1.3)
+    lowest, highest = (F.col("level_30") + distance for distance in target_range)
+    target = clamp(F.log(_FLOOR + F.col("actual")), lowest, highest)
     regression = LinearRegression(solver="normal", regParam=1e-4)
-    model = fit_linear(regression, examples, _LEVELS, target) or _UNTRAINED_VOLATILITY
+    model = fit_linear(regression, examples, _LEVELS, target, _RECENT_MOVES)
 
-    forecast = clamp(F.exp(model.value()) - _FLOOR, 0.0, 1.0).alias("forecast")
+    forecast = F.greatest(F.exp(model.value()) - _FLOOR, F.lit(0.0)).alias("forecast")
     held_out = bars.where(F.col("trade_date") >= cutoff)
     return held_out.select(*BAR_KEY, "volatility_7d", "actual", forecast)
 
 
 def predict_alerts(
-    features: DataFrame, cutoff: date, horizon: int = 5, rules: AlertRules = STANDARD_RULES
+    features: DataFrame,
+    cutoff: date,
+    horizon: int = 5,
+    rules: AlertRules = STANDARD_RULES,
+    largest_move: float = LARGEST_REAL_MOVE,
 ) -> DataFrame:
     """For bars without an alert, the ``probability`` of one within ``horizon`` bars.
 
-    ``label`` tells whether one came, once that many bars have followed.
+    ``label`` tells whether one came, once that many bars have followed. The model is fitted on
+    whatever examples there are; with none at all, the probability is one half. Returns beyond
+    ``largest_move`` are left out of the mean moves among its inputs.
     """
     alerts = rules.any_raised().eqNullSafe(True)
     known_on = F.lead("trade_date", horizon).over(by_date())
     alert_came = F.max(alerts.cast("int")).over(by_date().rowsBetween(1, horizon))
     inputs = [*_LEVELS, "volatility_used", "headroom", "urgency"]
     candidates = pin(
-        _with_move_levels(features)
+        _with_move_levels(features, largest_move)
         .withColumns(
             {
                 "known_on": known_on,
@@ -93,7 +108,7 @@ def predict_alerts(
     )
     examples = candidates.where(F.col("known_on") < cutoff)
     regression = LogisticRegression(regParam=1e-3, tol=1e-4)
-    model = fit_linear(regression, examples, inputs, F.col("label")) or _UNTRAINED_ALERTS
+    model = fit_linear(regression, examples, inputs, F.col("label"), _EVEN_ODDS)
 
     probability = (1 / (1 + F.exp(-model.value()))).alias("probability")
     return candidates.where(F.col("trade_date") >= cutoff).select(*BAR_KEY, "label", probability)
@@ -117,13 +132,13 @@ def alert_prediction(spark: SparkSession, data_dir: str, cutoff: date = HOLD_OUT
     return predict_alerts(feature_history(Tables(spark, data_dir).bronze), cutoff)
 
 
-def _with_move_levels(features: DataFrame) -> DataFrame:
+def _with_move_levels(features: DataFrame, largest_move: float) -> DataFrame:
     """Add the log of the mean absolute return per span; an empty span takes the next one's.
 
     Moves are bounded, so a span's sum can safely be the difference of two running totals.
     """
     size = F.abs("return_1d")
-    move = F.when(size <= _LARGEST_REAL_MOVE, size)
+    move = F.when(size <= largest_move, size)
     running = F.struct(
         F.sum(move).over(so_far(by_date())).alias("size"),
         F.count(move).over(so_far(by_date())).alias("moves"),

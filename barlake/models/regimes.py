@@ -43,8 +43,8 @@ class _Models(NamedTuple):
 def learn_regimes(returns: DataFrame, iterations: int = 20) -> DataFrame:
     """Each return's ``regime``, its probability, and the volatility of the asset's two regimes.
 
-    The model is fitted on the asset's whole history, but a day's probability weighs only the
-    returns up to that day, as it would have been read then. The last row is the current regime.
+    A day's probability weighs only the returns up to that day, but with parameters fitted on the
+    asset's whole history, so it is no hold-out for a backtest. The last row is the current regime.
     """
     fit = partial(_fit_batches, iterations=iterations)
     regime = F.when(F.col("turbulent_probability") > 0.5, "TURBULENT").otherwise("CALM")
@@ -118,6 +118,6 @@ def _improve(series: SeriesBatch, squares: np.ndarray, models: _Models, prior: _
     energy = series.sums(membership * squares[:, None]) + _VARIANCE_PRIOR_DAYS * prior.variances
     moving_days = series.sums(membership * np.sign(squares)[:, None]) + _VARIANCE_PRIOR_DAYS
     exits = series.sums(np.column_stack([began, ended])) + _EXIT_PRIOR_DAYS * prior.exits
-    return _Models(
-        np.sort(energy / moving_days, axis=1), exits / (series.sums(membership) + _EXIT_PRIOR_DAYS)
-    )
+    fitted = energy / moving_days, exits / (series.sums(membership) + _EXIT_PRIOR_DAYS)
+    calm_first = np.argsort(fitted[0], axis=1, kind="stable")
+    return _Models(*(np.take_along_axis(values, calm_first, axis=1) for values in fitted))

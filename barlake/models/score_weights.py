@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.scoring import trend_signal
-from barlake.models.linear import MIN_EXAMPLES
 from barlake.operators.bars import by_date, forward_return
 from barlake.operators.features import feature_history
 from barlake.sources.tables import Tables
 
+# A month with fewer examples gets no weights, since they would be mostly noise.
+MIN_EXAMPLES = 100
+
 _TERMS = ["return", "volatility", "trend"]
 _VARIABLES = [*_TERMS, "target"]
 _PAIRS = list(combinations_with_replacement(sorted(_VARIABLES), 2))

@@ -82,6 +82,33 @@ def test_neither_training_nor_scoring_looks_ahead(spark, sample_dir, model, outp
     assert_same_rows(then, in_hindsight.where(F.col("trade_date") <= today))
 
 
+@pytest.mark.parametrize(
+    ("model", "output"), [(forecast_volatility, "forecast"), (predict_alerts, "probability")]
+)
+def test_even_a_short_history_is_learnt_from(spark, caplog, model, output):
+    def scores(other_seed, cutoff=day(40)):
+        def bars(symbol, seed, scale):
+            moves = np.random.default_rng(seed).normal(0, scale, 60)
+            return history(symbol, np.exp(moves.cumsum()).tolist())
+
+        bronze = frame(spark, "market_data_raw", bars("A", 0, 0.005) + bars("B", other_seed, 0.028))
+        scored = model(feature_history(bronze), cutoff).where("symbol = 'A'")
+        return values(scored, output, by=["trade_date"])
+
+    # Only the fitted weights can carry a change in B's history over to A's scores.
+    assert scores(1) != approx(scores(2))
+    assert all(0 <= score <= 1 for score in scores(1, cutoff=day(10)))
+    assert "no example" not in caplog.text
+    assert scores(1, cutoff=day(0))
+    assert "no example" in caplog.text
+
+
+def test_a_factor_that_does_not_settle_is_an_error(spark):
+    noise = returns_frame(spark, np.random.default_rng(0).normal(size=(40, 40)))
+    with pytest.raises(ArithmeticError, match="after 2 passes"):
+        extract_market_factor(noise, block_cells=1, max_passes=2)
+
+
 def test_monthly_weights_equal_a_least_squares_fit_per_month(spark, data_dir):
     examples = run_sql("{{score_examples}}", data_dir).to_pandas().assign(constant=1.0)
     fits = score_weight_fit(spark, data_dir).collect()
