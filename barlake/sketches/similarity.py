@@ -1,10 +1,15 @@
 """Finding near-identical assets anywhere in the lake without comparing all pairs.
 
-Two assets that are highly correlated over the dates they share are so within some stretch of those
-dates. So each history is cut into overlapping stretches, and each stretch gets a signature of
-random-hyperplane bits (Charikar's SimHash), on which similar stretches mostly agree. Assets meet
-only in buckets keyed by a few of the bits, become candidates if their whole signatures are close,
-and are then checked exactly. A pair can be missed, but none is reported wrongly.
+Two assets that trade daily and are highly correlated are so within some stretch of their dates. So
+each history is cut into overlapping stretches, and each stretch is filed in buckets keyed by
+random-hyperplane bits (Charikar's SimHash), on which similar stretches mostly agree. Assets that
+share a bucket become candidates only if they also correlate over the half year around the stretch.
+A common market factor can make eight weeks look alike, but not that, so the candidates grow with
+the true pairs rather than with the square of the assets. They are then checked exactly.
+
+No signature can anticipate on which dates a thinly traded partner has returns. Such assets are
+therefore compared exactly with all others, in tiles. A pair of daily traders can be missed, but no
+pair is reported wrongly.
 """
 
 import math
@@ -14,11 +19,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.bars import daily_returns
-from barlake.operators.correlation import MIN_COMMON_DAYS, MIN_VARIANCE, correlate_pairs
+from barlake.operators.correlation import (
+    MIN_COMMON_DAYS,
+    MIN_VARIANCE,
+    correlate_pairs,
+    correlate_rows,
+)
 from barlake.operators.series import SeriesBatch, pack_series, series_batches
 from barlake.operators.tiling import BLOCK_MEMBERS, into_tiles, pairs_of, tile_members
 from barlake.shipping import ship_with_tasks
@@ -30,23 +41,26 @@ ship_with_tasks(__name__)
 # Stretches last eight weeks and start every four, so any 60 sessions in a row contain a whole one.
 _STEP_DAYS = 28
 _STRETCH_DAYS = 2 * _STEP_DAYS
+_CONTEXT_DAYS = 3 * _STRETCH_DAYS
 
-# A stretch counts if it has this share of the returns of the asset's fullest one. In the few
-# dimensions of a nearly empty stretch, unrelated assets would look alike.
-_MIN_FILL = 0.6
+# An asset trades daily if it never has returns on less than this share of the weekdays for long.
+_DAILY_FILL = 0.8
+# How far below the threshold a pair may correlate around a stretch and still be checked.
+_CONTEXT_MARGIN = 0.05
 
-_SIGNATURE_BITS = 256
 _ASSETS_PER_BUCKET = 256
-_MIN_KEY_BITS = 4
+_MIN_KEY_BITS = 3
+
+_PAIR = "symbol_a string, symbol_b string"
+_RESULT = f"{_PAIR}, common_days bigint, correlation double"
 
 
 @dataclass(frozen=True)
 class SignatureIndex:
-    """``tables`` bucketings by ``key_bits`` bits; candidates differ in ``max_distance`` at most."""
+    """``tables`` independent bucketings of every stretch, each by ``key_bits`` bits."""
 
     key_bits: int
     tables: int
-    max_distance: int
 
     @classmethod
     def sized_for(cls, assets: int, correlation: float, miss_rate: float = 0.02) -> Self:
@@ -55,37 +69,24 @@ class SignatureIndex:
         ``miss_rate`` is the chance that two stretches of that ``correlation`` share no bucket.
         """
         key_bits = max(_MIN_KEY_BITS, math.ceil(math.log2(max(assets, 1) / _ASSETS_PER_BUCKET)))
-        differing = math.acos(min(correlation, 0.999)) / math.pi
-        tables = math.ceil(math.log(miss_rate) / math.log(1 - (1 - differing) ** key_bits))
-        # A narrow margin for the bits' noise is enough, as each stretch gives a pair a new chance.
-        noise = math.sqrt(_SIGNATURE_BITS * differing * (1 - differing))
-        return cls(key_bits, tables, math.ceil(_SIGNATURE_BITS * differing + 1.25 * noise))
+        agreeing = 1 - math.acos(min(correlation, 0.999)) / math.pi
+        return cls(key_bits, math.ceil(math.log(miss_rate) / math.log(1 - agreeing**key_bits)))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packed histories to one row per stretch and table."""
+        """Packed histories to one row per stretch, with its buckets and the returns around it."""
         for series in series_batches(batches):
-            for stretch, owners, vectors in _stretches(series):
+            for stretch, owners, vectors, contexts in _stretches(series):
                 random = np.random.default_rng(stretch % 2**32)
-                bits = vectors @ random.standard_normal((_STRETCH_DAYS, _SIGNATURE_BITS)) > 0
-                symbols = series.rows["symbol"].take(owners)
-                signatures = pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary())
-                for _ in range(self.tables):
-                    chosen = random.choice(_SIGNATURE_BITS, self.key_bits, replace=False)
-                    salt = random.integers(2**62)
-                    buckets = pa.array(salt + bits[:, chosen] @ 2 ** np.arange(self.key_bits))
-                    yield pa.record_batch(
-                        [symbols, buckets, signatures], ["symbol", "bucket", "signature"]
-                    )
-
-    def candidates(self, tile: pa.Table) -> pa.Table:
-        """The pairs of a bucket's tile whose signatures are close."""
-        members = tile_members(tile)
-        packed = np.frombuffer(b"".join(members["signature"].to_pylist()), np.uint8)
-        signs = np.unpackbits(packed).reshape(len(members), -1).astype(np.float32) * 2 - 1
-        distances = (_SIGNATURE_BITS - signs @ signs.T) / 2
-        a, b = np.nonzero(pairs_of(members) & (distances <= self.max_distance))
-        symbols = members["symbol"]
-        return pa.table({"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)})
+                planes = random.standard_normal((self.tables, _STRETCH_DAYS, self.key_bits))
+                keys = (vectors @ planes > 0) @ 2 ** np.arange(self.key_bits)
+                buckets = keys.T + random.integers(2**62, size=self.tables)
+                yield pa.record_batch(
+                    {
+                        "symbol": series.rows["symbol"].take(owners),
+                        "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
+                        "context": pa.array(map(np.ndarray.tobytes, contexts), pa.binary()),
+                    }
+                )
 
 
 def find_similar_assets(
@@ -95,25 +96,48 @@ def find_similar_assets(
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Nearly all pairs with ``min_correlation`` over at least ``min_days`` common days."""
-    series = pin(pack_series(returns, "daily_return").where(F.size("trade_date") >= min_days))
-    index = SignatureIndex.sized_for(series.count(), min_correlation)
-    entries = pin(series.mapInArrow(index.sign, "symbol string, bucket bigint, signature binary"))
-    tiles = into_tiles(entries, ["bucket"], entries.groupBy("bucket").count(), block_members)
-    pair = "symbol_a string, symbol_b string"
-    candidates = tiles.applyInArrow(lambda tile: index.candidates(tile), pair).distinct()
+    series = pack_series(returns, "daily_return").where(F.size("trade_date") >= min_days)
+    series = pin(series.withColumn("is_thin", _is_thin(min_days)))
 
     def histories(side: str) -> DataFrame:
         history = F.struct("trade_date", "daily_return").alias(side)
         return series.select(F.col("symbol").alias(f"symbol_{side}"), history)
 
     return (
-        candidates.join(histories("a"), "symbol_a")
+        candidate_pairs(series.where(~F.col("is_thin")), min_correlation, min_days, block_members)
+        .join(histories("a"), "symbol_a")
         .join(histories("b"), "symbol_b")
-        .mapInArrow(_check_exactly, f"{pair}, common_days bigint, correlation double")
+        .mapInArrow(_check_exactly, _RESULT)
         .where((F.col("common_days") >= min_days) & (F.col("correlation") >= min_correlation))
+        .unionByName(_pairs_of_thin_assets(series, min_correlation, min_days, block_members))
     )
 
 
+def candidate_pairs(
+    series: DataFrame,
+    min_correlation: float = 0.9,
+    min_days: int = MIN_COMMON_DAYS,
+    block_members: int = BLOCK_MEMBERS,
+) -> DataFrame:
+    """The pairs among the packed histories of daily traders that are worth an exact check."""
+    # Days that only one of two assets has pull their stretches apart.
+    index = SignatureIndex.sized_for(series.count(), min_correlation * math.sqrt(_DAILY_FILL))
+    signed = series.mapInArrow(index.sign, "symbol string, buckets array<bigint>, context binary")
+    entries = pin(signed).select("symbol", "context", F.explode("buckets").alias("bucket"))
+
+    def close_pairs(tile: pa.Table) -> pa.Table:
+        members = tile_members(tile)
+        contexts = np.frombuffer(b"".join(members["context"].to_pylist()), np.float16)
+        days, correlation = correlate_rows(contexts.reshape(len(members), -1).astype(float))
+        is_close = correlation >= min_correlation - _CONTEXT_MARGIN
+        a, b = np.nonzero(pairs_of(members) & is_close & (days >= min(min_days, MIN_COMMON_DAYS)))
+        symbols = members["symbol"]
+        return pa.table({"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)})
+
+    tiles = into_tiles(entries, ["bucket"], entries.groupBy("bucket").count(), block_members)
+    return tiles.applyInArrow(close_pairs, _PAIR).distinct()
+
+
 def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of assets in the bronze table whose returns correlate at 0.9 or more.
 
@@ -122,24 +146,34 @@ def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_similar_assets(daily_returns(Tables(spark, data_dir).bronze))
 
 
-def _stretches(series: SeriesBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each stretch's number, the histories that fill it, and their centred returns by day."""
+def _is_thin(min_days: int) -> Column:
+    """Whether any ``min_days`` consecutive returns take longer than those of a daily trader."""
+    longest = min_days * 7 / 5 / _DAILY_FILL
+    later = F.slice("trade_date", min_days, F.size("trade_date"))
+    return F.array_max(F.zip_with(later, "trade_date", lambda a, b: F.datediff(a, b))) >= longest
+
+
+def _stretches(series: SeriesBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each stretch's number, the histories that move in it, their centred returns and contexts.
+
+    A history's stretches run from the one that starts with its first step to the one that ends
+    with its last, so they hold every return. A context adds the eight weeks on either side.
+    """
     days, returns = series.days(), series.values("daily_return")
-    steps = days // _STEP_DAYS
-    bars_of = {
-        int(stretch): np.flatnonzero((steps == stretch) | (steps == stretch + 1))
-        for stretch in np.union1d(steps, steps - 1)
-    }
-    fills = [np.bincount(series.owners[bars], minlength=len(series)) for bars in bars_of.values()]
-    enough = _MIN_FILL * np.max(fills, axis=0, initial=0)
-
-    for (stretch, bars), fill in zip(bars_of.items(), fills, strict=True):
-        owners = series.owners[bars]
-        means = np.bincount(owners, returns[bars])[owners] / fill[owners]
-        vectors = np.zeros((len(series), _STRETCH_DAYS))
-        vectors[owners, days[bars] - stretch * _STEP_DAYS] = returns[bars] - means
-        usable = np.flatnonzero((fill >= enough) & ((vectors**2).sum(axis=1) >= MIN_VARIANCE))
-        yield stretch, usable, vectors[usable]
+    first = days[series.starts] // _STEP_DAYS
+    last = np.maximum(days[series.starts + series.lengths - 1] // _STEP_DAYS - 1, first)
+    for stretch in np.union1d(days // _STEP_DAYS, days // _STEP_DAYS - 1).tolist():
+        places = days - stretch * _STEP_DAYS + _STRETCH_DAYS
+        bars = np.flatnonzero((places >= 0) & (places < _CONTEXT_DAYS))
+        contexts = np.full((len(series), _CONTEXT_DAYS), np.nan)
+        contexts[series.owners[bars], places[bars]] = returns[bars]
+
+        own = np.ma.masked_invalid(contexts[:, _STRETCH_DAYS:-_STRETCH_DAYS])
+        vectors = (own - own.mean(axis=1, keepdims=True)).filled(0)
+        moves = (vectors**2).sum(axis=1) >= MIN_VARIANCE
+        owners = np.flatnonzero(moves & (first <= stretch) & (stretch <= last))
+        scales = np.nanmax(np.abs(contexts[owners]), axis=1, keepdims=True)
+        yield stretch, owners, vectors[owners], (contexts[owners] / scales).astype(np.float16)
 
 
 def _check_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,3 +190,39 @@ def _check_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 "correlation": pa.array(correlation, from_pandas=True),
             }
         )
+
+
+def _pairs_of_thin_assets(
+    series: DataFrame, min_correlation: float, min_days: int, block_members: int
+) -> DataFrame:
+    """All qualifying pairs with a thin asset: each block of those meets each block of all."""
+    counts = series.agg(F.count_if("is_thin").alias("thin"), F.count("*").alias("any")).first()
+    blocks = {name: math.ceil(n / block_members) or 1 for name, n in counts.asDict().items()}
+
+    def deal(side: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.hash("symbol"), F.lit(blocks[own]))
+        partners = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        columns = (F.col(name).alias(name) for name in side.columns)
+        return side.select(*columns, block.alias(own), partners.alias(other)).groupBy(*blocks)
+
+    def compare(thin: pa.Table, others: pa.Table) -> pa.Table:
+        members = pa.concat_tables([thin, others.select(thin.column_names)]).combine_chunks()
+        histories = SeriesBatch.of(members.to_batches()[0])
+        days, correlation = correlate_rows(histories.matrix("daily_return"))
+        qualifies = (days >= min_days) & (correlation >= min_correlation)
+        a, b = np.nonzero(qualifies[: len(thin), len(thin) :])
+        b = b + len(thin)
+        first, second = (members["symbol"].take(side) for side in (a, b))
+        pairs = pa.table(
+            {
+                "symbol_a": pc.min_element_wise(first, second),
+                "symbol_b": pc.max_element_wise(first, second),
+                "common_days": days[a, b],
+                "correlation": correlation[a, b],
+            }
+        )
+        # Two thin assets meet twice, and each meets itself.
+        return pairs.filter(pc.or_(pc.less(first, second), pc.invert(members["is_thin"].take(b))))
+
+    tiles = deal(series.where("is_thin"), "thin", "any").cogroup(deal(series, "any", "thin"))
+    return tiles.applyInArrow(compare, _RESULT)

@@ -4,8 +4,14 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from barlake.operators.series import pack_series
 from barlake.sketches.distributions import approx_feature_quantiles, approx_score_percentile
-from barlake.sketches.similarity import SignatureIndex, approx_similar_assets, find_similar_assets
+from barlake.sketches.similarity import (
+    SignatureIndex,
+    approx_similar_assets,
+    candidate_pairs,
+    find_similar_assets,
+)
 from barlake.sketches.volumes import approx_distinct_bars, approx_heavy_symbols
 from tests.builders import day, delivery, returns_frame, snapshot, values, write_tables
 from tests.comparison import run_sql
@@ -121,6 +127,30 @@ def test_twins_just_above_the_threshold_are_found_despite_short_and_gappy_overla
     assert_nearly_all_and_only(find_similar_assets(rows, block_members=12), expected)
 
 
+@pytest.mark.parametrize("twins_days", [[1, 3], range(5)], ids=["thin twin", "daily twin"])
+def test_assets_that_turn_to_trading_twice_a_week_find_their_twins(spark, twins_days):
+    random, days = np.random.default_rng(6), np.arange(7 * 58)
+    returns = np.repeat(random.normal(0, 0.02, (20, len(days))), 2, axis=0)
+    returns += random.normal(0, 0.002, returns.shape)
+    returns[::2, (days % 7 > 4) | ((days >= 7 * 12) & ~np.isin(days % 7, [1, 3]))] = np.nan
+    returns[1::2, (days < 7 * 20) | ~np.isin(days % 7, twins_days)] = np.nan
+
+    rows = returns_frame(spark, returns)
+    expected = similar_pairs(rows.toArrow().to_pandas())
+    assert len(expected) == 20
+    assert_nearly_all_and_only(find_similar_assets(rows, block_members=12), expected)
+
+
+def test_a_market_factor_makes_no_candidates_even_in_a_crash(spark):
+    random, days = np.random.default_rng(7), np.arange(280)
+    market = random.normal(0, 0.01, len(days)) * np.where((days > 100) & (days < 130), 2.5, 1)
+    returns = market + random.normal(0, 0.012, (1500, len(days)))
+    returns[1:100:2] = returns[:100:2] + random.normal(0, 0.005, (50, len(days)))
+    returns[:, days % 7 > 4] = np.nan
+    series = pack_series(returns_frame(spark, returns), "daily_return")
+    assert 50 <= candidate_pairs(series).count() <= 55
+
+
 def test_buckets_multiply_with_the_lake_so_that_they_stay_small():
     small, large = (SignatureIndex.sized_for(assets, 0.9) for assets in (2**14, 2**24))
     assert large.key_bits == small.key_bits + 10
