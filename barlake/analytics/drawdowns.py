@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.bars import by_date, priced, select_best_bars
+from barlake.maintenance.repair import repair_closes
+from barlake.operators.bars import by_date, priced
 from barlake.sources.tables import Tables
 
 
@@ -11,7 +12,7 @@ def find_drawdowns(bars: DataFrame, min_depth: float = 0.1) -> DataFrame:
     """Each fall of at least ``min_depth`` from an asset's highest positive close so far.
 
     ``recovery_date`` is the first day back at that close, null while the asset is still below it.
-    For a history without the jumps of splits, pass split-adjusted closes.
+    One bad tick would set a record that is never reached again, so pass repaired closes.
     """
     peak = F.max(F.struct("close", "trade_date")).over(by_date())
     falls = (
@@ -29,5 +30,6 @@ def find_drawdowns(bars: DataFrame, min_depth: float = 0.1) -> DataFrame:
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The falls of a tenth or more in the whole history of the bronze table."""
-    return find_drawdowns(select_best_bars(Tables(spark, data_dir).bronze))
+    """The falls of a tenth or more in the bronze table, apart from bad ticks and splits."""
+    tables = Tables(spark, data_dir)
+    return find_drawdowns(repair_closes(tables.bronze, tables.legacy_bronze))

@@ -1,3 +1,4 @@
+-- The drawdowns of the best bars as delivered, before any repair.
 WITH bars AS ({{priced_bars}}),
 peaks AS (
     SELECT symbol, trade_date AS peak_date, close AS peak,

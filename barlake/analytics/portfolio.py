@@ -4,24 +4,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.scoring import score_final, score_order
-from barlake.operators.bars import MAX_DAILY_RETURN, forward_return
-from barlake.operators.features import feature_history
+from barlake.maintenance.repair import repair_closes
+from barlake.operators.bars import forward_return
+from barlake.operators.features import add_features
+from barlake.operators.joins import broadcast_if_small
 from barlake.sources.tables import Tables
 
 
+def session_features(closes: DataFrame, watchlist: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The features and ``market`` of listed assets, from their closes on its trading days alone.
+
+    Sources sometimes send a bar for a holiday, when nothing could have been traded.
+    """
+    days = sessions.select("market", F.col("session_date").alias("trade_date"))
+    listed = closes.join(watchlist.select("symbol", "market"), "symbol")
+    traded = listed.join(broadcast_if_small(days), days.columns, "left_semi")
+    # The score does not use the volume.
+    return add_features(traded.withColumn("volume", F.lit(0)), keep=["market"])
+
+
 def backtest_portfolio(
-    features: DataFrame, watchlist: DataFrame, places: int = 20, swap_cost: float = 0.002
+    features: DataFrame, places: int = 20, swap_cost: float = 0.002
 ) -> DataFrame:
     """Per market and trade date: hold its best ``places`` assets in equal parts for one bar.
 
     ``turnover`` is the share of holdings that are new since the market's previous date, and each
-    new holding costs ``swap_cost`` of its part. A holding whose next bar is missing or too far off
-    to be a return earns nothing. ``equity`` compounds the net returns from 100.
+    new holding costs ``swap_cost`` of its part. A holding earns the whole move to its next bar,
+    however large, and nothing if there is none. ``equity`` compounds the net returns from 100.
     """
-    holdings = _best_assets(features, watchlist, places)
+    holdings = _best_assets(features, places)
     by_day = Window.partitionBy("market").orderBy("trade_date")
     last_held = F.lag("day").over(Window.partitionBy("market", "symbol").orderBy("day"))
-    earned = F.when(F.abs("next_return") <= MAX_DAILY_RETURN, F.col("next_return")).otherwise(0.0)
     # From here on a market has at most ``places`` rows per date, however many assets it lists.
     return (
         holdings.withColumn("day", F.dense_rank().over(by_day))
@@ -30,7 +43,7 @@ def backtest_portfolio(
         .agg(
             F.count("*").alias("holdings"),
             F.avg(F.col("is_new").cast("double")).alias("turnover"),
-            F.avg(earned).alias("gross_return"),
+            F.avg(F.zeroifnull("next_return")).alias("gross_return"),
         )
         .withColumn("net_return", F.col("gross_return") - swap_cost * F.col("turnover"))
         .withColumn("equity", 100 * F.product(1 + F.col("net_return")).over(by_day))
@@ -38,18 +51,18 @@ def backtest_portfolio(
 
 
 def top_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holding each market's top 20 through the whole history of the bronze table."""
+    """Holding each market's top 20 through all sessions of the bronze table, on repaired closes."""
     tables = Tables(spark, data_dir)
-    return backtest_portfolio(feature_history(tables.bronze), tables.watchlist)
+    closes = repair_closes(tables.bronze, tables.legacy_bronze)
+    return backtest_portfolio(session_features(closes, tables.watchlist, tables.sessions))
 
 
-def _best_assets(features: DataFrame, watchlist: DataFrame, places: int) -> DataFrame:
+def _best_assets(features: DataFrame, places: int) -> DataFrame:
     """Only bars with a price and a 30-bar return compete; the next bar plays no part in that."""
     board = Window.partitionBy("market", "trade_date").orderBy(*score_order())
     return (
         features.withColumns({"score_final": score_final(), "next_return": forward_return(1)})
         .where((F.col("close") > 0) & F.isnotnull("return_30d"))
-        .join(watchlist, "symbol")
         .withColumn("place", F.row_number().over(board))
         .where(F.col("place") <= places)
     )

@@ -1,9 +1,14 @@
-WITH scored AS (
+-- The portfolio on the best bars as delivered, before any repair.
+WITH bars AS (
+    SELECT DISTINCT priced.* FROM ({{priced_bars}}) AS priced
+    JOIN watchlist USING (symbol) JOIN market_sessions USING (market)
+    WHERE trade_date = session_date
+), scored AS (
     SELECT *, {{score_columns}},
            lead(close) OVER (PARTITION BY symbol ORDER BY trade_date) / close - 1 AS next_return
-    FROM ({{feature_history}})
+    FROM ({{features_of_bars}})
 ), held AS (
-    SELECT market, trade_date, symbol, if(abs(next_return) <= 0.4, next_return, 0) AS earned
+    SELECT market, trade_date, symbol, coalesce(next_return, 0) AS earned
     FROM scored JOIN watchlist USING (symbol)
     WHERE close > 0 AND return_30d IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY market, trade_date ORDER BY {{score_order}}) <= 20

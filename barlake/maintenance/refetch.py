@@ -8,48 +8,55 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.maintenance.splits import find_restatements
-from barlake.operators.bars import identified, is_complete, with_trade_date
+from barlake.operators.bars import all_deliveries, identified, is_complete, with_trade_date
 from barlake.operators.calendars import latest_trade_date, with_sessions
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables
 
 
 def plan_refetch(
-    bronze: DataFrame, watchlist: DataFrame, sessions: DataFrame, first_load_months: int = 6
+    bronze: DataFrame,
+    legacy: DataFrame,
+    watchlist: DataFrame,
+    sessions: DataFrame,
+    first_load_months: int = 6,
 ) -> DataFrame:
     """Each listed symbol's stretches of sessions to fetch, up to the lake's latest date.
 
     ``reason`` is MISSING for sessions without a bar, INCOMPLETE if close or volume never came,
     and RESTATED for bars last delivered before a split. A history starts at its first bar, or
-    ``first_load_months`` ago if there is none.
+    ``first_load_months`` ago if there is none. Bars of both writers count; one without an ingestion
+    time is taken to be older than any split.
     """
-    deliveries = identified(with_trade_date(bronze))
+    lake = all_deliveries(bronze, legacy)
+    deliveries = identified(with_trade_date(lake))
     bars = deliveries.groupBy(*BAR_KEY).agg(
-        F.lit(True).alias("is_delivered"),
+        F.bool_or(is_complete()).alias("is_complete"),
         F.max(F.when(is_complete(), F.col("ingestion_timestamp"))).alias("completed_at"),
     )
     starts = deliveries.groupBy("symbol").agg(F.min("trade_date").alias("first_date"))
     restated_at = F.max("ingestion_timestamp").alias("restated_at")
     restated = find_restatements(bronze).groupBy("symbol").agg(restated_at)
     listed = watchlist.join(starts, "symbol", "left").join(restated, "symbol", "left")
-    listed = with_sessions(listed, sessions).withColumn("today", latest_trade_date(bronze))
+    listed = with_sessions(listed, sessions).withColumn("today", latest_trade_date(lake))
 
     start = F.coalesce("first_date", F.add_months("today", -first_load_months))
     due = F.filter("sessions", lambda session: session.between(start, F.col("today")))
     expected = listed.select("symbol", "restated_at", F.posexplode(due).alias("nth", "trade_date"))
+    is_outdated = F.col("completed_at") < F.col("restated_at")
     reason = (
-        F.when(F.isnull("is_delivered"), "MISSING")
-        .when(F.isnull("completed_at"), "INCOMPLETE")
-        .when(F.col("completed_at") < F.col("restated_at"), "RESTATED")
+        F.when(F.isnull("is_complete"), "MISSING")
+        .when(~F.col("is_complete"), "INCOMPLETE")
+        .when(F.coalesce(is_outdated, F.isnotnull("restated_at")), "RESTATED")
     )
     wanted = expected.join(bars, BAR_KEY, "left").withColumn("reason", reason)
     return _stretches(wanted.where(F.isnotnull("reason")))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloads that would make the listed symbols of the bronze table whole."""
+    """The downloads that would make the listed symbols of the two bronze tables whole."""
     tables = Tables(spark, data_dir)
-    return plan_refetch(tables.bronze, tables.watchlist, tables.sessions)
+    return plan_refetch(tables.bronze, tables.legacy_bronze, tables.watchlist, tables.sessions)
 
 
 def _stretches(wanted: DataFrame) -> DataFrame:

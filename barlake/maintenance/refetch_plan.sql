@@ -1,5 +1,5 @@
-WITH bars AS (SELECT * FROM ({{best_bars}})),
-lake AS (SELECT max(date) AS today FROM market_data_raw),
+WITH bars AS (SELECT *, true AS delivered FROM ({{best_of_both_writers}})),
+lake AS (SELECT max(trade_date) AS today FROM bars),
 starts AS (SELECT symbol, min(trade_date) AS first_date FROM bars GROUP BY symbol),
 restated AS (
     SELECT symbol, max(ingestion_timestamp) AS restated_at
@@ -12,9 +12,10 @@ restated AS (
                            AND (SELECT today FROM lake)
 ), labelled AS (
     SELECT symbol, trade_date,
-           CASE WHEN ingestion_timestamp IS NULL THEN 'MISSING'
+           CASE WHEN delivered IS NULL THEN 'MISSING'
                 WHEN close IS NULL OR volume IS NULL THEN 'INCOMPLETE'
-                WHEN ingestion_timestamp < restated_at THEN 'RESTATED' END AS reason,
+                WHEN coalesce(ingestion_timestamp, '-infinity') < restated_at THEN 'RESTATED'
+           END AS reason,
            row_number() OVER (PARTITION BY symbol ORDER BY trade_date)
            - row_number() OVER (PARTITION BY symbol, reason ORDER BY trade_date) AS stretch
     FROM due LEFT JOIN bars USING (symbol, trade_date) LEFT JOIN restated USING (symbol)

@@ -27,7 +27,9 @@ def repair_closes(bronze: DataFrame, legacy: DataFrame) -> DataFrame:
     suspects = score_bad_ticks(bronze, legacy).where("is_suspect")
     errors = suspects.select("symbol", F.col("trade_date").alias("date"), "close")
     sound = bronze.join(broadcast_if_small(errors), errors.columns, "left_anti")
-    return adjust_for_splits(sound).select(*BAR_KEY, F.col("adjusted_close").alias("close"))
+    # Chaining returns blurs the last digits, so that a price would never quite regain its record.
+    basis = F.format_string("%.9e", F.col("adjusted_close") / F.col("close")).try_cast("double")
+    return adjust_for_splits(sound).select(*BAR_KEY, (F.col("close") * basis).alias("close"))
 
 
 def rank_repaired_assets(bronze: DataFrame, legacy: DataFrame) -> DataFrame:

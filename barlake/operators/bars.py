@@ -6,13 +6,14 @@ a symbol has at most one bar per calendar day, which is what lets later steps wi
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import relative_change
 from barlake.functions.times import as_day
-from barlake.schemas import BAR_KEY
+from barlake.schemas import BAR_KEY, REQUIRED_BRONZE_COLUMNS
 from barlake.sources.tables import Tables
 
 # A larger one-day move is taken for a bad tick or a split rather than for a return.
@@ -24,6 +25,19 @@ def with_trade_date(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("date", as_day(bronze, "date")).withColumnRenamed("date", "trade_date")
 
 
+def all_deliveries(*writers: DataFrame) -> DataFrame:
+    """Several writers' bronze rows as silver sees them: by UTC day, with volume as a double."""
+    return reduce(
+        DataFrame.unionByName,
+        (
+            rows.withColumns(
+                {"date": as_day(rows, "date"), "volume": F.col("volume").cast("double")}
+            ).select(*REQUIRED_BRONZE_COLUMNS)
+            for rows in writers
+        ),
+    )
+
+
 def is_complete() -> Column:
     """Whether a row has both a close and a volume."""
     return F.col("close").isNotNull() & F.col("volume").isNotNull()

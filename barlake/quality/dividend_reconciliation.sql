@@ -14,7 +14,7 @@ WITH delivered AS (
     SELECT DISTINCT ON (symbol, trade_date)
            symbol, trade_date, step AS dividend_yield, step * price_before AS implied_dividend
     FROM steps
-    WHERE step BETWEEN 1e-5 AND 0.25
+    WHERE step >= 1e-5
       AND abs(coalesce(step_before, 0)) < 1e-5 AND abs(coalesce(step_after, 0)) < 1e-5
     ORDER BY ingestion_timestamp DESC
 ), recorded AS (
@@ -23,10 +23,16 @@ WITH delivered AS (
     FROM market_data_legacy
     WHERE symbol IS NOT NULL AND date IS NOT NULL AND dividends > 0
     ORDER BY ingestion_timestamp DESC NULLS LAST, dividends DESC
+), covered AS (
+    SELECT DISTINCT symbol, timezone('UTC', date)::DATE AS trade_date, true AS has_bar
+    FROM market_data_legacy
 )
-SELECT *,
-       CASE WHEN recorded_dividend IS NULL THEN 'IMPLIED_ONLY'
+SELECT * EXCLUDE (has_bar),
+       CASE WHEN recorded_dividend IS NULL AND dividend_yield > 0.25 THEN 'IMPLAUSIBLE'
+            WHEN has_bar IS NULL THEN 'NOT_COVERED'
+            WHEN recorded_dividend IS NULL THEN 'IMPLIED_ONLY'
             WHEN implied_dividend IS NULL THEN 'RECORDED_ONLY'
             WHEN abs(implied_dividend - recorded_dividend) <= 0.1 * recorded_dividend THEN 'AGREED'
             ELSE 'DIFFERENT' END AS status
 FROM implied FULL JOIN recorded USING (symbol, trade_date)
+LEFT JOIN covered USING (symbol, trade_date)

@@ -11,8 +11,8 @@ from barlake.operators.bars import identified, priced, with_trade_date
 from barlake.schemas import BAR_KEY
 from barlake.sources.tables import Tables
 
-# A smaller step is rounding in the prices, and a larger one a bad tick.
-_MIN_YIELD, _MAX_YIELD = 1e-5, 0.25
+# A smaller step is rounding in the prices.
+_MIN_YIELD = 1e-5
 
 
 def imply_dividends(bronze: DataFrame) -> DataFrame:
@@ -31,28 +31,41 @@ def imply_dividends(bronze: DataFrame) -> DataFrame:
     return (
         bars.withColumn("step", 1 - F.try_divide(F.lag("ratio").over(one_run), "ratio"))
         .withColumns({"cash": step * F.lag("close").over(one_run), "nearby_step": nearby})
-        .where(step.between(_MIN_YIELD, _MAX_YIELD) & (F.col("nearby_step") < _MIN_YIELD))
+        .where((step >= _MIN_YIELD) & (F.col("nearby_step") < _MIN_YIELD))
         .groupBy(*BAR_KEY)
         .agg(_latest("step").alias("dividend_yield"), _latest("cash").alias("implied_dividend"))
     )
 
 
-def reconcile_dividends(bronze: DataFrame, legacy: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def reconcile_dividends(
+    bronze: DataFrame, legacy: DataFrame, tolerance: float = 0.1, plausible_yield: float = 0.25
+) -> DataFrame:
     """The implied dividends beside those that the older writer recorded.
 
     ``status`` is AGREED if the two differ by at most ``tolerance`` of the recorded amount,
-    DIFFERENT if by more, and IMPLIED_ONLY or RECORDED_ONLY if just one side has the dividend.
+    DIFFERENT if by more, and RECORDED_ONLY if none is implied. One that is only implied is
+    IMPLAUSIBLE above ``plausible_yield``, which suggests a bad tick or a split. Otherwise it is
+    IMPLIED_ONLY if the older writer has the bar, and NOT_COVERED if there is none to check against.
     """
-    payments = identified(with_trade_date(legacy)).where(F.col("dividends") > 0)
-    records = payments.groupBy(*BAR_KEY).agg(_latest("dividends").alias("recorded_dividend"))
+    bars = identified(with_trade_date(legacy)).groupBy(*BAR_KEY)
+    payment = F.when(F.col("dividends") > 0, F.struct("ingestion_timestamp", "dividends"))
+    records = bars.agg(
+        F.max(payment)["dividends"].alias("recorded_dividend"), F.lit(True).alias("is_covered")
+    )
     implied, recorded = F.col("implied_dividend"), F.col("recorded_dividend")
+    unrecorded = (
+        F.when(F.col("dividend_yield") > plausible_yield, "IMPLAUSIBLE")
+        .when(F.col("is_covered"), "IMPLIED_ONLY")
+        .otherwise("NOT_COVERED")
+    )
     status = (
-        F.when(recorded.isNull(), "IMPLIED_ONLY")
+        F.when(recorded.isNull(), unrecorded)
         .when(implied.isNull(), "RECORDED_ONLY")
         .when(F.abs(implied - recorded) <= tolerance * recorded, "AGREED")
         .otherwise("DIFFERENT")
     )
-    return imply_dividends(bronze).join(records, BAR_KEY, "full").withColumn("status", status)
+    both = imply_dividends(bronze).join(records, BAR_KEY, "full").withColumn("status", status)
+    return both.where(implied.isNotNull() | recorded.isNotNull()).drop("is_covered")
 
 
 def dividend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ WITH offered AS (
                 WHEN kept.close IS NOT NULL AND kept.volume IS NOT NULL
                      AND (offered.close IS NULL OR offered.volume IS NULL) THEN 'ignored'
                 ELSE 'revised' END AS effect
-    FROM offered LEFT JOIN ({{best_bars}}) AS kept USING (symbol, trade_date)
+    FROM offered LEFT JOIN ({{best_of_both_writers}}) AS kept USING (symbol, trade_date)
     WHERE trade_date IS NOT NULL
 )
 SELECT symbol,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import relative_change
-from barlake.operators.bars import identified, is_complete, select_best_bars
+from barlake.operators.bars import all_deliveries, identified, is_complete, select_best_bars
 from barlake.schemas import BAR_KEY
 from barlake.sources.downloads import parse_downloads
 from barlake.sources.tables import Tables
@@ -42,11 +42,12 @@ def preview_changes(downloads: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What landing the download table would add to and revise in the bronze table."""
+    """What landing the download table would add to and revise in both writers' bronze."""
     tables = Tables(spark, data_dir)
-    return preview_changes(tables.downloads, tables.bronze)
+    return preview_changes(tables.downloads, all_deliveries(tables.bronze, tables.legacy_bronze))
 
 
 def _values(deliveries: DataFrame, name: str) -> DataFrame:
     values = F.struct(is_complete().alias("complete"), "close", "volume")
-    return identified(select_best_bars(deliveries)).select(*BAR_KEY, values.alias(name))
+    bars = select_best_bars(all_deliveries(deliveries))
+    return identified(bars).select(*BAR_KEY, values.alias(name))

@@ -1,19 +1,33 @@
 """The market analytics, against cases worked out by hand."""
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from barlake.analytics.alert_statistics import alert_threshold_sweep
 from barlake.analytics.alert_timelines import alert_cooldown, find_episodes
 from barlake.analytics.calendar_alignment import calendar_filled_closes
 from barlake.analytics.comovement import group_by_comovement, track_beta
-from barlake.analytics.drawdowns import drawdown_episodes
+from barlake.analytics.drawdowns import drawdown_episodes, find_drawdowns
 from barlake.analytics.feature_variants import exponential_features
-from barlake.analytics.portfolio import backtest_portfolio
+from barlake.analytics.portfolio import backtest_portfolio, session_features, top_portfolio_backtest
 from barlake.analytics.rollups import period_bars
 from barlake.analytics.signals import trend_crossovers
 from barlake.analytics.standings import daily_rank_changes
-from tests.builders import day, frame, history, listings, returns_frame, snapshot, values, weekdays
+from barlake.operators.bars import priced, select_best_bars
+from barlake.sources.tables import Tables
+from tests.builders import (
+    day,
+    delivery,
+    frame,
+    history,
+    listings,
+    returns_frame,
+    snapshot,
+    values,
+    weekdays,
+)
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_suppressed_alerts_do_not_extend_the_cooldown(run):
@@ -102,12 +116,43 @@ def test_the_portfolio_earns_the_next_bar_and_pays_for_swaps(spark):
         for symbol in bars
         for number, (close, score) in enumerate(bars[symbol])
     ]
-    tables = frame(spark, "snapshot_archive", rows), frame(spark, "watchlist", listings("A", "B"))
-    days = backtest_portfolio(*tables, places=1, swap_cost=0.01)
+    watchlist = frame(spark, "watchlist", listings("A", "B"))
+    features = frame(spark, "snapshot_archive", rows).join(watchlist, "symbol")
+    days = backtest_portfolio(features, places=1, swap_cost=0.01)
     assert values(days, "turnover", by=["trade_date"]) == [1.0, 0.0, 1.0]
     assert values(days, "equity", by=["trade_date"]) == approx([109.0, 109.0, 107.91])
 
 
+def test_the_portfolio_books_a_real_crash_and_ignores_a_holiday_bar(run):
+    sessions = [session for session in weekdays(0, 70) if session["session_date"] != day(50)]
+    prices = {s["session_date"]: 100.0 if s["session_date"] < day(58) else 50.0 for s in sessions}
+    rows = [delivery("A", dated, close, open=close) for dated, close in prices.items()]
+    tables = {"watchlist": listings("A"), "market_sessions": sessions}
+
+    plain = run(top_portfolio_backtest, market_data_raw=rows, **tables).toArrow()
+    holiday = delivery("A", day(50), 120.0, open=120.0)
+    days = run(top_portfolio_backtest, market_data_raw=[*rows, holiday], **tables)
+
+    assert_same_rows(days, plain)
+    assert values(days, "gross_return", "trade_date")[0] == (approx(-0.5), day(57))
+
+
+def test_a_bad_tick_starts_no_drawdown_and_hides_none(run):
+    closes = [100.0] * 20 + [80.0] * 3 + [100.0] * 7
+    rows = [delivery("A", day(n), c * (100 if n == 9 else 1), open=c) for n, c in enumerate(closes)]
+    falls = run(drawdown_episodes, market_data_raw=rows)
+    assert values(falls, "peak_date", "depth", "recovery_date") == [(day(19), approx(0.2), day(23))]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_drawdowns_and_the_portfolio_agree_with_their_definitions(spark, request, folder):
+    tables = Tables(spark, request.getfixturevalue(folder))
+    bars = priced(select_best_bars(tables.bronze))
+    portfolio = backtest_portfolio(session_features(bars, tables.watchlist, tables.sessions))
+    assert_same_rows(find_drawdowns(bars), run_sql("{{drawdowns_of_best_bars}}", tables.folder))
+    assert_same_rows(portfolio, run_sql("{{portfolio_of_best_bars}}", tables.folder))
+
+
 def test_beta_is_the_multiple_of_the_benchmarks_moves(spark):
     market = np.random.default_rng(0).normal(0, 0.01, 60)
     betas = track_beta(returns_frame(spark, np.outer([1, -2, 0], market)), benchmark="S000")

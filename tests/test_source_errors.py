@@ -7,7 +7,17 @@ from barlake.maintenance.refetch import refetch_plan
 from barlake.maintenance.repair import repaired_asset_ranking
 from barlake.quality.dividends import dividend_reconciliation
 from barlake.quality.incoming import download_changes
-from tests.builders import day, delivery, download, history, night, values, write_tables
+from tests.builders import (
+    day,
+    delivery,
+    download,
+    history,
+    listings,
+    night,
+    values,
+    weekdays,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -53,6 +63,32 @@ def test_a_lasting_step_is_a_dividend_and_a_blip_is_not(spark, tmp_path):
     ]
 
 
+def test_an_unrecorded_dividend_says_whether_it_could_be_checked(run):
+    earlier = {"HUGE": 50.0, "KNOWN": 98.0, "UNKNOWN": 98.0}
+    rows = [
+        delivery(symbol, day(n), 100.0, adj_close=earlier[symbol] if n < 2 else 100.0)
+        for symbol in earlier
+        for n in range(4)
+    ]
+    legacy = [delivery("KNOWN", night(n), dividends=0.0) for n in range(4)]
+    dividends = run(dividend_reconciliation, market_data_raw=rows, market_data_legacy=legacy)
+    statuses = values(dividends, "status", by=["symbol"])
+    assert statuses == ["IMPLAUSIBLE", "IMPLIED_ONLY", "NOT_COVERED"]
+
+
+def test_a_bar_that_only_the_older_writer_has_is_neither_new_nor_missing(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        market_data_raw=[delivery("A", day(0)), delivery("A", day(2))],
+        market_data_legacy=[delivery("A", night(1), ingestion_timestamp=None)],
+        price_downloads=[download(1, "Date,Close,Volume\n2026-06-02,10,100")],
+        watchlist=listings("A"),
+        market_sessions=weekdays(0, 2),
+    )
+    assert download_changes(spark, tables).collect() == [("A", 0, 1, 0, 0, None)]
+    assert refetch_plan(spark, tables).collect() == []
+
+
 def test_corrections_confirm_regrade_withdraw_and_reveal_alerts(spark, tmp_path):
     first_and_final_close = {
         "CONFIRMED": (15.0, 14.0),
