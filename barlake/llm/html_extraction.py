@@ -6,12 +6,14 @@ and teasers are small humps far from it. The method is that of Chen, "General We
 Based on the Line Block Distribution Function" (2010).
 """
 
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.corpus import read_table, whole_text
-from barlake.llm.html_lines import Line, StrippedPage
+from barlake.llm.html_lines import StrippedPage
 from barlake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,29 +21,33 @@ ship_with_tasks(__name__)
 BLOCK_LINES = 3
 SURGE_SHARE = 0.5
 
+# A container with the title and this share of the text is the content, not just its heading.
+_TITLED_SHARE = 1 / 3
+
 
 def main_text(html: str, block_lines: int = BLOCK_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The blocks from the first surge to the last dive, one per line.
 
     A hump runs from where the sums leave zero to where they dive back. Its rise is a surge if it
     holds at least ``surge_share`` of the text of the page's largest hump, so short articles are
-    found too. Lists of links count as one blank line. If a page marks its main content or a single
-    article, no other text has weight. A title just before the surge belongs to the text.
+    found too. Lists of links count as one blank line. Text has no weight outside what the page
+    marks as its content. A title just before the surge belongs to the text.
     """
     page = StrippedPage(html, block_lines)
     if not page.articles and not any(line.own_length for line in page.lines):
         # Some sites wrap the whole page in a form, or in a container named after its sidebar.
         page = StrippedPage(html, block_lines, trust_names=False)
-    lines = _spaced_lines(page)
-    humps = _humps(_weights(lines, page.articles), block_lines)
+    spaced, content = _spaced_lines(page), _marked_content(page)
+    weights = [page.lines[at].own_length if at in content else 0 for at in spaced]
+    humps = _humps(weights, block_lines)
     largest = max((mass for _, _, mass in humps), default=0)
     surges = [(start, end) for start, end, mass in humps if mass >= surge_share * largest]
     if not surges:
         return ""
-    first, last = surges[0][0], surges[-1][1]
-    kept = list(filter(None, lines[first:last]))
+    surge, dive = surges[0][0], surges[-1][1]
+    kept = [page.lines[at] for at in spaced[surge:dive] if at is not None]
     if not any(line.is_title for line in kept):
-        kept[:0] = [line for line in list(filter(None, lines[:first]))[-1:] if line.is_title]
+        kept[:0] = [line for line in page.lines[: spaced[surge]][-1:] if line.is_title]
     return "\n".join(line.text for line in kept)
 
 
@@ -62,31 +68,37 @@ def extract_main_text(
     return pages.withColumn("text", extract(whole_text("html")))
 
 
-def _spaced_lines(page: StrippedPage) -> list[Line | None]:
-    """The lines without menus, with None for each blank one.
+def _spaced_lines(page: StrippedPage) -> list[int | None]:
+    """The indices of the lines outside menus, with None for each blank one.
 
     A single linked line may be a source or a heading; several in a row are navigation.
     """
     is_link = [3 * line.own_length < len(line.text) for line in page.lines]
     spaced, blanks = [], 0
-    for at, line in enumerate(page.lines):
+    for at in range(len(page.lines)):
         in_menu = is_link[at] and sum(is_link[max(at - 1, 0) : at + 2]) > 1
         blanks = max(blanks, page.blanks[at], in_menu)
         if not in_menu:
-            spaced += [*[None] * blanks, line]
+            spaced += [*[None] * blanks, at]
             blanks = 0
     return spaced
 
 
-def _weights(lines: list[Line | None], articles: int) -> list[int]:
-    """Each line's length without links, or 0 outside what the page marks as its content."""
-    main = [line for line in lines if line and line.in_main]
-    only_article = articles == 1 and (not main or any(line.in_article for line in main))
-
-    def counts(line: Line) -> bool:
-        return (line.in_main or not main) and (line.in_article or not only_article)
-
-    return [line.own_length if line and counts(line) else 0 for line in lines]
+def _marked_content(page: StrippedPage) -> set[int]:
+    """The lines of the main element, if any, and within it of a sole article or the title's box."""
+    lines = dict(enumerate(page.lines))
+    main = {at for at, line in lines.items() if line.in_main}
+    content = main or set(lines)
+    article = {at for at in content if lines[at].in_article}
+    if page.articles == 1 and (article or not main):
+        return article
+    text = [0, *accumulate(line.own_length * (at in content) for at, line in lines.items())]
+    titles = [0, *accumulate(line.is_title for line in page.lines)]
+    for box in page.boxes:
+        has_every_title = titles[box.stop] - titles[box.start] == titles[-1] > 0
+        if has_every_title and text[box.stop] - text[box.start] >= _TITLED_SHARE * text[-1]:
+            return content.intersection(box)
+    return content
 
 
 def _humps(weights: list[int], block_lines: int) -> list[tuple[int, int, int]]:

@@ -25,7 +25,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to convert decimal numbers of thousands of digits; eight are beyond Unicode already.
+# Python refuses to convert numbers of thousands of digits; eight are beyond Unicode already.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
@@ -61,11 +61,13 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe teaser toolbar"
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
+    "sidebar signup social sponsor sponsored subscribe teaser toolbar topbar"
 )
+# These mean furniture only as a whole name: "left-side" may well hold the article.
+_FURNITURE_NAMES = _names("foot side widget widgets")
 # A class such as "has-sidebar" or "tag-cookies" describes the content rather than naming it.
 _DESCRIBING_WORDS = _names("category has no tag with without")
 _ARTICLE_CLASSES = _names("article-body article-content entry-content post-body post-content")
@@ -97,14 +99,16 @@ class _Element:
 class StrippedPage:
     """A page's ``lines``, and the number of ``blanks`` before each, by its index.
 
-    A container's edge leaves ``gap`` blanks, except within an article. Character references are
-    decoded and white space is collapsed. Broken markup is read leniently, in linear time. Without
-    ``trust_names``, classes, ids and forms do not mark furniture.
+    A container's edge leaves ``gap`` blanks, except within an article, and ``boxes`` lists the
+    lines of those containers, inner ones first. Character references are decoded and white space is
+    collapsed. Broken markup is read leniently, in linear time. Without ``trust_names``, classes,
+    ids and forms do not mark furniture.
     """
 
     def __init__(self, html: str, gap: int, trust_names: bool = True) -> None:
         self.lines: list[Line] = []
         self.blanks: Counter[int] = Counter()
+        self.boxes: list[range] = []
         self.articles = 0
         self._gap, self._trust_names = gap, trust_names
         self._elements, self._open = [_Element("")], Counter()
@@ -174,7 +178,10 @@ class StrippedPage:
         is_chapter = outer.in_article or (outer.in_main and element.name == "section")
         is_box = element.name in _CONTAINERS and len(self.lines) - element.first_line > 1
         self.articles += is_article
-        wanted = self._gap if is_article or (is_box and not is_chapter) else element.is_furniture
+        wanted = int(element.is_furniture)
+        if is_article or (is_box and not is_chapter):
+            self.boxes.append(range(element.first_line, len(self.lines)))
+            wanted = self._gap
         for line in (element.first_line, len(self.lines)) if wanted else ():
             self.blanks[line] = max(self.blanks[line], wanted)
 
@@ -222,7 +229,7 @@ def _is_named_furniture(name: str, values: dict[str, str], outer: _Element) -> b
         return False
     in_content = outer.in_article or outer.in_main
     labels = values.get("class", "").split() + [values.get("id", "")] * (name in _CONTAINERS)
-    return any(
+    return not _FURNITURE_NAMES.isdisjoint(labels) or any(
         words & _FURNITURE_WORDS or ("header" in words and not in_content)
         for words in ({part.lower() for part in _NAME_PART.findall(label)} for label in labels)
         if words.isdisjoint(_DESCRIBING_WORDS)

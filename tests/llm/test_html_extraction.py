@@ -22,6 +22,9 @@ LAYOUTS = {
     f'<div class="post has-sidebar">{BODY}</div><div class="sidebar"><p>{prose(5, 300)}</div>',
     "anonymous": f"<div><div>{LINKS}</div><div>{OTHER}</div><div>{BODY}</div><div><div><p>Ann<p>"
     f"{OTHER}</div><div><p>Bo<p>{OTHER}</div></div><div>{OTHER}</div></div>",
+    "long anonymous comments": f"<div><div>{BODY}</div><div>{f'<p>{OTHER}' * 8}</div></div>",
+    "title in a box of its own": f"<div>{LINKS}<h1>{BLOCKS[0]}</h1></div>"
+    f"<div>{BODY.partition('</h1>')[2]}</div><div>{OTHER}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{OTHER}<tr><td>{OTHER}</table>",
     "line breaks": f"<div>{OTHER}</div><div>{'<br><br>'.join(BLOCKS)}</div><div>{OTHER}</div>",
     "divs": f"<div>{LINKS}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div>",
@@ -55,7 +58,9 @@ def test_a_short_marked_article_beats_other_text_and_an_empty_one_is_empty():
     assert main_text(f'<div class="ad">{OTHER}</div><article><h1></h1></article>') == ""
 
 
-@pytest.mark.parametrize("broken", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<b>", "<script/>"])
+@pytest.mark.parametrize(
+    "broken", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<b>", "<script/>"]
+)
 def test_broken_markup_takes_linear_time(broken):
     assert main_text(f"<p>Text &#{'9' * 5000};</p>" + broken * 50_000).startswith("Text �")
 
@@ -67,7 +72,8 @@ def test_the_query_returns_each_pages_article(spark, corpus, market_dir):
         return "\n".join(filter(None, blocks))
 
     rows = read_rows(market_dir, "pages")
-    rows += [rows[0], (None, None, None), (-1, "", ""), (-2, "", f"<article>{BODY * 999}</article>")]
+    rows += [rows[0], (None, None, None), (-1, "", "")]
+    rows.append((-2, "", f"<article>{BODY * 999}</article>"))
 
     result = page_main_text(spark, corpus(pages=rows)).collect()
 
