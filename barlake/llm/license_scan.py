@@ -81,7 +81,8 @@ def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -
         [(number, t.label, t.text, float(t.min_score)) for number, t in enumerate(templates)],
         "template int, label string, text string, min_score double",
     ).coalesce(1)
-    grams = rows.select("*", F.size(_words()).alias("length"), _grams("template_at", "template_gram"))
+    sized = rows.withColumn("length", F.size(_words()))
+    grams = sized.select("*", _grams("template_at", "template_gram"))
     index = broadcast_if_small(grams.drop("text").withColumn("hash", F.xxhash64("template_gram")))
     if short := index.where(F.col("length") < GRAM_WORDS).first():
         raise ValueError(f"a template for {short.label} has fewer than {GRAM_WORDS} words")
@@ -89,7 +90,7 @@ def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -
 
 
 def _align(votes: Column) -> Column:
-    """Follow the votes whose words truly agree and that advance in both texts; count their words."""
+    """Count the words of the votes that truly agree and that advance in both texts."""
 
     def chain(start: Column, last: Column, matched: Column) -> Column:
         places = (last[name].alias(name) for name in ("at", "template_at"))
@@ -106,6 +107,10 @@ def _align(votes: Column) -> Column:
     return F.aggregate(votes, chain(nowhere.at, nowhere, F.lit(0)), extend)
 
 
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_set(labels)), ",")
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses with the best score, and the places of the base phrases."""
     documents = read_table(spark, data_dir, "documents")
@@ -116,10 +121,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(base_start).alias("n_base"),
         F.min(base_start).alias("first_word"),
         F.max(base_start).alias("last_word"),
-        *(
-            F.array_join(F.sort_array(F.collect_set(labels)), ",").alias(name)
-            for name, labels in [("base_labels", F.when(is_base, F.col("label"))), ("labels", "label")]
-        ),
+        _listed(F.when(is_base, F.col("label"))).alias("base_labels"),
+        _listed(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")

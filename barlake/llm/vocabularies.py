@@ -29,11 +29,9 @@ BATCH_BYTES = 4 << 20
 
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
+_BLANKS = [_SPACE_MARK, *filter(str.isspace, map(chr, range(0x3001)))]
 # Marks the last UTF-8 byte of every blank character. A space after one may continue a run.
-_MAY_END_BLANK = np.isin(
-    np.arange(256),
-    [char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == _SPACE_MARK],
-)
+_MAY_END_BLANK = np.isin(np.arange(256), [blank.encode()[-1] for blank in _BLANKS])
 
 
 class Vocabulary(ABC):

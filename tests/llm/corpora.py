@@ -25,7 +25,8 @@ _SYLLABLES = "ba ce di fo gu ha jé ki lo mu ña pe qui ro sü ta ve wi xo zu".s
 def prose(seed: int, words: int) -> str:
     """Invented words; texts of different seeds share no passage."""
     choose = random.Random(seed)
-    return " ".join("".join(choose.choices(_SYLLABLES, k=choose.randint(2, 4))) for _ in range(words))
+    spelt = (choose.choices(_SYLLABLES, k=choose.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def edited(text: str, seed: int, changes: int) -> str:
@@ -60,7 +61,7 @@ def table(name: str, rows: list[tuple]) -> pa.Table:
         column: pa.array([row[at] for row in rows], kind)
         for at, (column, kind) in enumerate(SCHEMAS[name].items())
     }
-    return pa.table(columns | {extra: pa.array(["x"] * len(rows), pa.string()) for extra in CLASHING})
+    return pa.table(columns | dict.fromkeys(CLASHING, pa.array(["x"] * len(rows), pa.string())))
 
 
 def read_rows(folder: str, name: str) -> list[tuple]:

@@ -31,8 +31,8 @@ def plain_search(text):
 
 
 def test_the_query_finds_every_place_of_the_base_phrases(spark, corpus, market_dir):
-    parts = ["CC BY", "nc", "cc-by-NC", "under the", "the MIT", "MIT License", "é", "ncé", "version"]
-    parts += ["Apache License,", "Version 2.0", "license", "LİCENSE"]
+    parts = ["CC BY", "nc", "cc-by-NC", "under the", "the MIT", "MIT License", "é", "ncé"]
+    parts += ["Apache License,", "version", "Version 2.0", "license", "LİCENSE"]
     rows = read_rows(market_dir, "documents") + odd_documents()
     rows += [(-n, " ".join(random.Random(n).choices(parts, k=30))) for n in range(1, 200)]
     rows += [(None, "cc by nc"), (7, "cc_by_nc " * 2000), (8, "cc by nc"), (8, "cc by nc")]

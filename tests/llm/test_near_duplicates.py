@@ -17,10 +17,14 @@ from barlake.llm.near_duplicates import (
 from tests.llm.corpora import edited, odd_documents, prose, read_rows
 
 
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+
+
 def brute_force(rows, width):
     """Each row's id, set size and component."""
-    words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, 1)) if w} for w in words]
+    sets = [shingles(text, width) for _, text in rows]
     members = [{at} for at in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
