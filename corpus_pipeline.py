@@ -22,7 +22,7 @@ from barlake.session import open_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the ``labels`` table without its held-out fold, rejects."""
+    """Train a classifier on the ``labels`` outside the held-out fold, and drop what it rejects."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return drop_low_quality(docs, train_quality_model(docs, labels))
 
