@@ -128,9 +128,13 @@ def candidate_pairs(
     def close_pairs(tile: pa.Table) -> pa.Table:
         members = tile_members(tile)
         contexts = np.frombuffer(b"".join(members["context"].to_pylist()), np.float16)
-        days, correlation = correlate_rows(contexts.reshape(len(members), -1).astype(float))
-        is_close = correlation >= min_correlation - _CONTEXT_MARGIN
-        a, b = np.nonzero(pairs_of(members) & is_close & (days >= min(min_days, MIN_COMMON_DAYS)))
+        contexts = contexts.reshape(len(members), -1).astype(np.float32)
+        present, moves = ~np.isnan(contexts), np.nan_to_num(contexts)
+        # The contexts are centred, so their cosine over the shared days is nearly the correlation.
+        norms = np.sqrt(np.square(moves) @ present.T.astype(np.float32))
+        is_close = moves @ moves.T > (min_correlation - _CONTEXT_MARGIN) * norms * norms.T
+        pairs = np.array(np.nonzero(is_close & pairs_of(members)))
+        a, b = pairs[:, present[pairs].all(axis=0).sum(axis=1) >= min(min_days, MIN_COMMON_DAYS)]
         symbols = members["symbol"]
         return pa.table({"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)})
 
@@ -172,8 +176,9 @@ def _stretches(series: SeriesBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
         vectors = (own - own.mean(axis=1, keepdims=True)).filled(0)
         moves = (vectors**2).sum(axis=1) >= MIN_VARIANCE
         owners = np.flatnonzero(moves & (first <= stretch) & (stretch <= last))
-        scales = np.nanmax(np.abs(contexts[owners]), axis=1, keepdims=True)
-        yield stretch, owners, vectors[owners], (contexts[owners] / scales).astype(np.float16)
+        centred = contexts[owners] - np.nanmean(contexts[owners], axis=1, keepdims=True)
+        scaled = centred / np.nanmax(np.abs(centred), axis=1, keepdims=True)
+        yield stretch, owners, vectors[owners], scaled.astype(np.float16)
 
 
 def _check_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
