@@ -10,7 +10,8 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache, partial
+from functools import cache
+from posixpath import dirname
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -47,46 +48,90 @@ def read_mixed_parquet(
     is a date in some files and a timestamp in others becomes a timestamp. ``known`` gives Spark
     schemas, as JSON, by ``<partition>/<file>``; those files are not opened before the scan.
     """
-    scans = []
-    for folder in folders:
-        files = _list_files(spark, folder)
-        by_schema = defaultdict(list)
-        for uri in files:
-            by_schema[(known or {}).get("/".join(uri.split("/")[-2:]))].append(uri)
-        by_layout = _group_by_layout(spark, by_schema.pop(None, []), few_footers)
-        scan = partial(_scan, spark, folder, files)
-        for schema, uris in sorted(by_schema.items()):
-            scans.append(scan(uris, StructType.fromJson(json.loads(schema))))
-        for layout, uris in sorted(by_layout.items()):
-            scans.append(_scan_by_layout(partial(scan, uris), layout))
+    scans = [
+        scan
+        for folder in folders
+        for scan in _Folder(spark, folder).scans(known or {}, few_footers)
+    ]
     if not scans:
         raise FileNotFoundError(f"there are no data files under {', '.join(folders)}")
     return stack(_align_times(scans))
 
 
-def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    if not StoragePath(spark, folder).exists():
-        return []
-    return spark.read.format("binaryFile").load(escape_glob(folder)).inputFiles()
+class _Folder:
+    """The data files under one folder, as they are now."""
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark, self._location, self._files = spark, location, []
+        if StoragePath(spark, location).exists():
+            self._files = spark.read.format("binaryFile").load(escape_glob(location)).inputFiles()
 
-def _group_by_layout(
-    spark: SparkSession, files: Sequence[str], few_footers: int
-) -> dict[str, list[str]]:
-    """The files by what their footers say."""
-    groups = defaultdict(list)
-    if len(files) <= few_footers:
-        for uri in files:
-            groups[_describe_footer(_footer_through_spark(spark, uri))].append(uri)
+    def scans(self, known: Mapping[str, str], few_footers: int) -> Iterator[DataFrame]:
+        """One scan for each schema."""
+        by_schema = defaultdict(list)
+        for uri in self._files:
+            by_schema[known.get("/".join(uri.split("/")[-2:]))].append(uri)
+        by_layout = self._group_by_layout(by_schema.pop(None, []), few_footers)
+        for schema, uris in sorted(by_schema.items()):
+            yield self._scan(uris, StructType.fromJson(json.loads(schema)))
+        for layout, uris in sorted(by_layout.items()):
+            yield self._scan_by_layout(uris, layout)
+
+    def _group_by_layout(self, uris: Sequence[str], few_footers: int) -> dict[str, list[str]]:
+        """Files by what their footers say."""
+        groups = defaultdict(list)
+        if len(uris) <= few_footers:
+            for uri in uris:
+                groups[_describe_footer(self._footer(uri))].append(uri)
+            return groups
+        if _arrow_reaches(uris[0]):
+            tasks = math.ceil(len(uris) / _FOOTERS_PER_TASK)
+            files = self._spark.createDataFrame(pa.table({"uri": uris})).repartition(tasks, "uri")
+        else:
+            files = self._footers(uris)
+        for row in files.mapInArrow(_layouts, "layout string, uris array<string>").collect():
+            groups[row.layout] += row.uris
         return groups
-    if _arrow_reaches(files[0]):
-        tasks = math.ceil(len(files) / _FOOTERS_PER_TASK)
-        sources = spark.createDataFrame(pa.table({"uri": files})).repartition(tasks, "uri")
-    else:
-        sources = _footers_from_contents(spark, files)
-    for layout, uris in sources.mapInArrow(_layouts, "layout string, uris array<string>").collect():
-        groups[layout] += uris
-    return groups
+
+    def _footer(self, uri: str) -> pa.NativeFile:
+        """A Parquet file ends in its footer, the footer's length in four bytes, and four more."""
+        file = StoragePath(self._spark, unquote(uri))
+        length = int.from_bytes(file.read_tail(8)[:4], "little")
+        return pa.BufferReader(file.read_tail(length + 8))
+
+    def _footers(self, uris: Sequence[str]) -> DataFrame:
+        """The same on the executors, where Spark offers a file's bytes only as a whole."""
+        contents = self._spark.read.load(self._paths(uris), "binaryFile", recursiveFileLookup=True)
+        high_byte_first = (F.substring("content", place, 1) for place in (-5, -6, -7, -8))
+        length = F.conv(F.hex(F.concat(*high_byte_first)), 16, 10).cast("int") + 8
+        # The listing spells out an empty host, and this column does not.
+        uri = F.regexp_replace("_metadata.file_path", r"^(\w+:)/(?!/)", "$1///").alias("uri")
+        return contents.select(uri, F.substr("content", -length).alias("footer"))
+
+    def _paths(self, uris: Sequence[str]) -> list[str]:
+        """Patterns for just these files, which name whole folders where they can."""
+        others = set(self._files) - set(uris)
+        if not others:
+            return [escape_glob(self._location)]
+        mixed = set(map(dirname, others))
+        paths = {uri if dirname(uri) in mixed else dirname(uri) for uri in uris}
+        return [escape_glob(unquote(path)) for path in sorted(paths)]
+
+    def _scan(self, uris: Sequence[str], schema: StructType | None) -> DataFrame:
+        base = {"basePath": self._location} if len(uris) < len(self._files) else {}
+        return self._spark.read.load(self._paths(uris), "parquet", schema, **base)
+
+    def _scan_by_layout(self, uris: Sequence[str], layout: str) -> DataFrame:
+        """pandas writes timestamps in nanoseconds, which Spark reads only as plain numbers."""
+        columns, in_arrow = json.loads(layout)
+        in_nanos = [name for name, _, logical in columns if "nanoseconds" in logical]
+        if not in_nanos:
+            return self._scan(uris, None)
+        fields = pa.ipc.read_schema(pa.py_buffer(bytes.fromhex(in_arrow)))
+        readable = pa.schema(f.with_type(pa.int64()) if f.name in in_nanos else f for f in fields)
+        return self._scan(uris, from_arrow_schema(readable, prefer_timestamp_ntz=True)).withColumns(
+            {name: F.expr(f"timestamp_micros(`{name}` div 1000)") for name in in_nanos}
+        )
 
 
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,22 +166,6 @@ def _arrow_reaches(uri: str) -> bool:
     return True
 
 
-def _footer_through_spark(spark: SparkSession, uri: str) -> pa.NativeFile:
-    """A Parquet file ends in its footer, the footer's length in four bytes, and four more."""
-    file = StoragePath(spark, unquote(uri))
-    length = int.from_bytes(file.read_tail(8)[:4], "little")
-    return pa.BufferReader(file.read_tail(length + 8))
-
-
-def _footers_from_contents(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The same on the executors, where Spark offers a file's bytes only as a whole."""
-    contents = spark.read.format("binaryFile").load([escape_glob(unquote(uri)) for uri in files])
-    high_byte_first = (F.substring("content", place, 1) for place in (-5, -6, -7, -8))
-    length = F.conv(F.hex(F.concat(*high_byte_first)), 16, 10).cast("int") + 8
-    uri = F.col("_metadata.file_path").alias("uri")
-    return contents.select(uri, F.substr("content", -length).alias("footer"))
-
-
 def _describe_footer(file: pa.NativeFile) -> str:
     """A file's columns with their physical and logical types, and its Arrow schema, as JSON."""
     schema = pq.read_metadata(file).schema
@@ -145,37 +174,6 @@ def _describe_footer(file: pa.NativeFile) -> str:
     return json.dumps([columns, in_arrow.to_pybytes().hex()])
 
 
-def _scan(
-    spark: SparkSession,
-    folder: str,
-    files: Sequence[str],
-    wanted: Sequence[str],
-    schema: StructType | None,
-) -> DataFrame:
-    """Scan some of a folder's files, naming whole partitions where that is possible."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    if len(wanted) == len(files):
-        return reader.parquet(escape_glob(folder))
-    parents = {uri.rpartition("/")[0] for uri in files}
-    whole = parents - {uri.rpartition("/")[0] for uri in set(files) - set(wanted)}
-    paths = {parent if (parent := uri.rpartition("/")[0]) in whole else uri for uri in wanted}
-    patterns = (escape_glob(unquote(path)) for path in sorted(paths))
-    return reader.option("basePath", folder).parquet(*patterns)
-
-
-def _scan_by_layout(scan: Callable[[StructType | None], DataFrame], layout: str) -> DataFrame:
-    """pandas writes timestamps in nanoseconds, which Spark reads only if told they are numbers."""
-    columns, in_arrow = json.loads(layout)
-    in_nanos = [name for name, _, logical in columns if "nanoseconds" in logical]
-    if not in_nanos:
-        return scan(None)
-    fields = pa.ipc.read_schema(pa.py_buffer(bytes.fromhex(in_arrow)))
-    readable = pa.schema(f.with_type(pa.int64()) if f.name in in_nanos else f for f in fields)
-    return scan(from_arrow_schema(readable, prefer_timestamp_ntz=True)).withColumns(
-        {name: F.expr(f"timestamp_micros(`{name}` div 1000)") for name in in_nanos}
-    )
-
-
 def _align_times(scans: Sequence[DataFrame]) -> list[DataFrame]:
     """Turn columns of mixed time types into instants; a union would use the session's zone."""
     types = defaultdict(set)
