@@ -3,7 +3,7 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ BUCKET_BITS = 17
 DIMENSIONS = 8
 
 _LONGEST_GRAM = 4
+# Features take about a hundred bytes per character, so a long text is read part by part.
+_PART_CHARACTERS = 1 << 18
 _SPACE = ord(" ")
 # The golden ratio as a 32-bit fraction, the usual multiplier for scrambling bits.
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -60,8 +62,9 @@ def features(text: str) -> np.ndarray:
 
 
 def as_example(text: str, target: float) -> Example:
-    buckets, counts = np.unique(features(text), return_counts=True)
-    return Example(buckets, (counts / counts.sum()).astype(np.float32), target)
+    counts = sum(np.bincount(part, minlength=1 << BUCKET_BITS) for part in _features_by_part(text))
+    buckets = np.flatnonzero(counts > 0).astype(np.int32)
+    return Example(buckets, (counts[buckets] / counts.sum()).astype(np.float32), target)
 
 
 def untrained(seed: int = 0) -> SubwordModel:
@@ -95,10 +98,17 @@ def probabilities(model: SubwordModel, texts: Sequence[str]) -> np.ndarray:
     The output layer is linear, so it is applied to the embeddings once, before they are averaged.
     """
     by_class = np.ascontiguousarray((model.embeddings @ model.weights).T)
-    logits = np.empty((len(texts), 2))
+    sums, counts = np.zeros((len(texts), 2)), np.zeros((len(texts), 1))
     for row, text in enumerate(texts):
-        logits[row] = by_class.take(features(text), axis=1).mean(axis=1, dtype=np.float64)
-    return _softmax(logits + model.biases)[:, 1]
+        for part in _features_by_part(text):
+            sums[row] += by_class.take(part, axis=1).sum(axis=1, dtype=np.float64)
+            counts[row] += len(part)
+    return _softmax(sums / counts + model.biases)[:, 1]
+
+
+def _features_by_part(text: str) -> Iterator[np.ndarray]:
+    for start in range(0, max(len(text), 1), _PART_CHARACTERS):
+        yield features(text[start : start + _PART_CHARACTERS])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -45,7 +45,7 @@ def test_stuttering_is_recognised_in_new_words_and_training_is_repeatable(frame)
     assert all(map(np.array_equal, model, again))
     assert drop_low_quality(unseen, model).collect() == unseen.where("doc_id = 1").collect()
     # The end of a long text counts as much as its start.
-    assert probabilities(model, [prose(1, 2000) + " qqq" * 50_000])[0] < 0.3
+    assert probabilities(model, [prose(1, 40_000) + " qqq" * 900_000])[0] < 0.3
 
 
 def test_without_labels_every_text_scores_one_half(spark, corpus):
