@@ -38,12 +38,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials. The documents stay, and ``n_chars`` follows the new text."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    """Redact credentials. The documents stay, and ``n_chars`` follows a text that changes."""
+    redacted = redact_secrets(docs.select(F.struct("*").alias("before"), "text"))
+    columns = {name: F.col("before")[name] for name in docs.columns}
+    if "n_chars" in columns:
+        is_changed = F.col("text") != columns["text"]
+        columns["n_chars"] = F.when(is_changed, F.length("text")).otherwise(columns["n_chars"])
+    columns["text"] = F.col("text")
+    return redacted.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
