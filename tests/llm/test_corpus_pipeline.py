@@ -42,10 +42,10 @@ def test_odd_rows_pass_through_all_stages(spark, corpus):
 
 def test_the_length_column_follows_the_redacted_text(spark):
     # The password is made up for the test.
-    rows = [(1, "password=hunter2x", 17), (2, None, None)]
+    rows = [(1, "password=hunter2x", 17), (2, None, 5), (3, "clean", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
     masked = corpus_pipeline.mask_secrets(spark, docs, "")
-    assert sorted(masked.collect()) == [(1, "password=[REDACTED]", 19), (2, None, None)]
+    assert sorted(masked.collect()) == [(1, "password=[REDACTED]", 19), *rows[1:]]
 
 
 def test_empty_tables_give_no_sequences(spark, corpus):
