@@ -43,7 +43,7 @@ _BATCH_BYTES = 2 << 20
 def remove_repeated_passages(
     documents: DataFrame, window: int = WINDOW_BYTES, task_bucket_segments: int = 4096
 ) -> DataFrame:
-    """Add ``removed_spans``, the maximal runs ``(start, end)`` of removed bytes, and ``kept_bytes``.
+    """Add ``kept_bytes``, and the maximal runs ``(start, end)`` of others as ``removed_spans``.
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``window`` bytes that also starts
     anywhere else in the input: in another row, a repeated row or the same text, overlapping or not.
@@ -101,7 +101,7 @@ def _bounded_buckets(
         if hot.isEmpty():
             yield segments
             return
-        yield segments.join(hot, "anchor", "anti")
+        yield segments.join(hot, "anchor", "anti").select(*segments.columns)
         copies = segments.join(hot, "anchor", "semi").groupBy("content")
         stretches = copies.agg(
             ((F.count("*") > 1) | F.bool_or("repeated")).alias("repeated"),

@@ -103,12 +103,14 @@ def test_the_edges_of_the_rule(frame):
     assert_removal_is_exact(frame, rows, 200)
 
 
-def test_splitting_hot_buckets_changes_nothing(frame):
+@pytest.mark.parametrize("limit", [5, 40], ids=["by Spark alone", "also within tasks"])
+def test_splitting_hot_buckets_changes_nothing(frame, limit):
     passage, line = prose(0, 60), prose(1, 22)
     rows = [(n, f"{prose(n, 30)} {passage} {prose(-n - 999, 30)}") for n in range(10, 70)]
     rows += [(n, f"{prose(n % 90, 30)} {line} {prose(n, 30)}") for n in range(100, 220)]
     rows += [(n, passage) for n in range(300, 400)]
-    assert_removal_is_exact(frame, rows, 200, task_bucket_segments=5)
+    rows += [(n, f"{prose(n, 30)} {prose(2, 40)} {prose(n + 99, 30)}") for n in range(500, 520)]
+    assert_removal_is_exact(frame, rows, 200, task_bucket_segments=limit)
 
 
 def test_a_window_of_one_byte_is_refused(frame):
