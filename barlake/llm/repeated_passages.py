@@ -66,14 +66,9 @@ def remove_repeated_passages(
     )
     cleared = store(_merge_ranges(by_anchor.where("is_unique")), "unique-anchors")
 
-    def stretches(text: Column) -> Column:
-        return F.transform(
-            _covered_by_other_windows(text, window),
-            lambda span: F.struct(span.start.alias("start"), _part(text, span).alias("content")),
-        )
-
+    stretches = bind(F.col("content"), lambda text: _suspect_stretches(text, window))
     suspects = join_on_values(texts, cleared, DOCUMENT_KEY, "left").select(
-        *DOCUMENT_KEY, F.lit(False).alias("repeated"), F.inline(bind(F.col("content"), stretches))
+        *DOCUMENT_KEY, F.lit(False).alias("repeated"), F.inline(stretches)
     )
     buckets = stack(_bounded_buckets(suspects, window, anchor, task_bucket_segments))
     buckets = buckets.repartition("anchor").sortWithinPartitions("anchor")
@@ -83,8 +78,8 @@ def remove_repeated_passages(
 
     def remainder(text: Column) -> Column:
         kept = _gaps(F.col("removed_spans"), F.length(text))
-        parts = F.transform(kept, lambda span: _part(text, span).cast("string"))
-        return F.array_join(parts, "").cast("binary")
+        parts = F.transform(kept, lambda span: text.substr(span.start + 1, span.end - span.start))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
     removed = bind(_covered_by_other_windows(content, window), _join_overlapping)
     marked = attach(documents, unique, {"removed_spans": removed})
@@ -134,6 +129,19 @@ def _merge_ranges(windows: DataFrame) -> DataFrame:
     return windows.groupBy(*DOCUMENT_KEY).agg(merged.alias("unique"))
 
 
+def _suspect_stretches(text: Column, window: int) -> Column:
+    """The ``start`` and ``content`` of what is not cleared, in parts that fit a batch."""
+
+    def parts(span: Column) -> Column:
+        def part(start: Column) -> Column:
+            length = F.least(span.end - start, F.lit(_BATCH_BYTES + window - 1))
+            return F.struct(start.alias("start"), text.substr(start + 1, length).alias("content"))
+
+        return F.transform(F.sequence(span.start, span.end - window, F.lit(_BATCH_BYTES)), part)
+
+    return F.flatten(F.transform(_covered_by_other_windows(text, window), parts))
+
+
 def _covered_by_other_windows(text: Column, window: int) -> Column:
     """The bytes of each run of windows that is not listed in ``unique``."""
     unique = F.coalesce("unique", F.array().cast("array<struct<start:int,end:int>>"))
@@ -165,10 +173,6 @@ def _spans(starts: Column, ends: Column) -> Column:
     return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
 
-def _part(text: Column, span: Column) -> Column:
-    return text.substr(span.start + 1, span.end - span.start)
-
-
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated passages, with a checksum of what is left."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))

@@ -2,11 +2,11 @@
 
 A *window* is a string of fixed length, named by where it starts. Its *anchor* is the least hash of
 its substrings of a shorter length, so equal windows have equal anchors. A *segment* is a run of
-windows with one anchor, and a *bucket* holds the segments of one anchor. Each window lies in exactly
-one segment, and all its copies in the same bucket, so buckets can be searched on their own.
+windows with one anchor, and a *bucket* holds the segments of one anchor. Each window lies in
+exactly one segment, and all its copies in the same bucket, so buckets can be searched on their own.
 
-A bucket that is too large is cut again with longer anchors. In the end an anchor is the whole window,
-and a bucket has a single distinct segment.
+A bucket that is too large is cut again with longer anchors. In the end an anchor is the whole
+window, and a bucket has a single distinct segment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,7 +15,14 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from barlake.llm.ragged import byte_strings, flat_bytes, offsets_of, ranges, run_offsets, whole_groups
+from barlake.llm.ragged import (
+    byte_strings,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    run_offsets,
+    whole_groups,
+)
 from barlake.llm.suffix_arrays import suffix_arrays
 from barlake.shipping import ship_with_tasks
 
@@ -130,7 +137,7 @@ def _mark(
     pieces = -(-run_lengths // longest)
     firsts = cuts[:-1].repeat(pieces) + ranges(np.zeros_like(pieces), pieces) * longest
     counts, owners = np.minimum(cuts[1:].repeat(pieces) - firsts, longest), owners.repeat(pieces)
-    recurs = np.searchsorted(recurrences, firsts + counts - 1) > np.searchsorted(recurrences, firsts)
+    recurs = recurrences.searchsorted(firsts + counts - 1) > recurrences.searchsorted(firsts)
     hashes = anchors[np.searchsorted(changes, firsts, "right") - 1].view(np.int64)
     marks = _as_ranges(stretches, owners, firsts - offsets[owners], counts)
     marks = marks.append_column("anchor", pa.array(hashes))
@@ -138,7 +145,7 @@ def _mark(
 
 
 def _anchor_runs(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Where the anchor changes, its values, and where it leaves a window but is also in the next."""
+    """Where the anchor changes, its values, and where it leaves a window but is in the next."""
     found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
     for start in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
         hashes = _substring_hashes(data[start : start + _HASHED_AT_ONCE + window], anchor)

@@ -113,6 +113,13 @@ def test_splitting_hot_buckets_changes_nothing(frame, limit):
     assert_removal_is_exact(frame, rows, 200, task_bucket_segments=limit)
 
 
+def test_a_repeat_of_megabytes_ends_at_the_one_changed_byte(frame):
+    text = random.Random(0).randbytes(1_200_000).hex()
+    rows = [(1, f"{text[:2_200_000]}x{text[2_200_000:]}"), (2, text)]
+    result = remove_repeated_passages(frame(rows)).orderBy("doc_id").select("kept_bytes")
+    assert [bytes(row.kept_bytes) for row in result.collect()] == [b"x", b""]
+
+
 def test_a_window_of_one_byte_is_refused(frame):
     with pytest.raises(ValueError, match="at least 2"):
         remove_repeated_passages(frame([]), 1)
