@@ -90,20 +90,23 @@ def landed_prices(downloads: DataFrame) -> DataFrame:
     that validation can tell a changed source from missing values.
 
     Further source columns, such as dividends, are kept. The commonest with plain names become
-    columns: doubles if all their values are numbers, else text. Any others stay in ``extra_cells``.
+    columns: text if most of their values are, else doubles. What does not fit those columns stays
+    in ``extra_cells``.
     """
     absent = _absent_everywhere(downloads)
     prices = parse_downloads(downloads).drop("download_id", "fetched_at", *absent)
-    extras = _survey_extras(downloads)
+    extras = _further_columns(downloads)
     cells = F.col(_EXTRA_CELLS)
-    promoted = {
-        row.name: cells[row.name] if row.is_text else price_cell(cells[row.name])
-        for row in sorted(extras[:MAX_EXTRA_COLUMNS])
-        if row.is_plain
-    }
-    others = F.map_filter(cells, lambda name, _: ~name.isin([*promoted]))
-    prices = prices.withColumns({**promoted, _EXTRA_CELLS: others})
-    return prices if len(promoted) < len(extras) else prices.drop(_EXTRA_CELLS)
+    promoted = sorted(row for row in extras[:MAX_EXTRA_COLUMNS] if row.is_plain)
+    texts = {row.name: cells[row.name] for row in promoted if row.texts > row.numbers}
+    numbers = {row.name: price_cell(cells[row.name]) for row in promoted if row.name not in texts}
+    prices = prices.withColumns(numbers | texts)
+    if all(row.name in texts or (row.name in numbers and not row.texts) for row in extras):
+        return prices.drop(_EXTRA_CELLS)
+    misfits = F.map_filter(
+        cells, lambda name, cell: ~name.isin([*texts]) & (~name.isin([*numbers]) | _is_text(cell))
+    )
+    return prices.withColumn(_EXTRA_CELLS, misfits)
 
 
 def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +152,7 @@ def _parse(downloads: DataFrame) -> DataFrame:
     return cells.withColumns({name: read(F.col(name)) for name, read in _CELL_READERS.items()})
 
 
-def _survey_extras(downloads: DataFrame) -> list[Row]:
+def _further_columns(downloads: DataFrame) -> list[Row]:
     """The further columns, plainly named and common ones first, up to one more than fit."""
     first_line = F.regexp_extract("body", r"^(?:\r?\n)*+([^\n]*)", 1)
     has_extras = F.size(_extra_names(F.transform(F.split(first_line, ","), column_name))) > 0
@@ -158,12 +161,17 @@ def _survey_extras(downloads: DataFrame) -> list[Row]:
     name, cell = F.col("name"), F.col("cell")
     columns = cells.groupBy(name).agg(
         (name.rlike(_PLAIN_NAME) & ~name.isin(_OWN_COLUMNS)).alias("is_plain"),
-        F.bool_or(price_cell(cell).isNull() & ~F.lower(cell).isin(_NO_VALUE)).alias("is_text"),
+        F.count(price_cell(cell)).alias("numbers"),
+        F.count_if(_is_text(cell)).alias("texts"),
         F.count("*").alias("cells"),
     )
     return columns.orderBy(F.desc("is_plain"), F.desc("cells"), name).take(MAX_EXTRA_COLUMNS + 1)
 
 
+def _is_text(cell: Column) -> Column:
+    return price_cell(cell).isNull() & ~F.lower(cell).isin(_NO_VALUE)
+
+
 def _extra_names(column_names: Column) -> Column:
     return F.array_except(column_names, F.lit(list(_CELL_READERS)))
 

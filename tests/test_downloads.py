@@ -61,6 +61,15 @@ def test_further_columns_are_kept_whatever_their_names(spark):
     ]
 
 
+def test_one_stray_cell_does_not_change_a_further_columns_type(spark):
+    prices = landed_prices(downloads(spark, download(1, "Close,Dividends\n1,0\n2,0.5\n3,tba")))
+    assert prices.orderBy("close").select("dividends", "extra_cells").collect() == [
+        (0.0, {}),
+        (0.5, {}),
+        (None, {"dividends": "tba"}),
+    ]
+
+
 def test_a_flood_of_further_columns_does_not_flood_the_schema(spark):
     names = [f"c{number:03d}" for number in range(MAX_EXTRA_COLUMNS + 2)]
     prices = landed_prices(downloads(spark, download(1, "\n".join([",".join(names)] * 2))))
