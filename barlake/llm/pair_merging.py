@@ -1,8 +1,8 @@
 """Byte-pair merging for a whole batch of pre-tokens at once.
 
-The pre-tokens lie end to end in one array. In each round, every one of them that can still merge
-applies its own lowest-ranked pair, the leftmost among equals. A round is a handful of array
-operations for the whole batch, and there are as many rounds as the longest pre-token has merges.
+The pre-tokens lie end to end in one array. In each sweep, every one of them that can still merge
+applies its own lowest-ranked pair, the leftmost among equals. A sweep is a handful of array
+operations for the whole batch, and there are as many sweeps as the longest pre-token has merges.
 """
 
 import heapq
@@ -19,8 +19,8 @@ ship_with_tasks(__name__)
 GONE = -1
 _NO_RANK = (1 << 30) - 1
 _PLACE_BITS = 32
-# A pre-token of n symbols could keep the whole batch going for n rounds.
-_LONGEST_IN_ROUNDS = 256
+# A pre-token of n symbols could keep the whole batch going for n sweeps.
+_LONGEST_IN_SWEEPS = 256
 
 
 def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,7 +52,7 @@ class MergeRules:
         urgency = self._ranks[rule] << _PLACE_BITS | places
         never = _NO_RANK << _PLACE_BITS
 
-        oversized = ends - starts > _LONGEST_IN_ROUNDS
+        oversized = ends - starts > _LONGEST_IN_SWEEPS
         for start, end in zip(starts[oversized], ends[oversized], strict=True):
             symbols[start:end] = self._apply_by_heap(symbols[start:end].tolist())
             urgency[start:end] = never

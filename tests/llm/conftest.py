@@ -5,6 +5,8 @@ import pytest
 
 from tests.llm.corpora import SCHEMAS, table
 
+pytest.register_assert_rewrite("tests.llm.tokens")
+
 
 @pytest.fixture
 def frame(spark):

@@ -3,7 +3,7 @@
 import corpus_pipeline
 from barlake.llm.corpus import read_table, store
 from tests.llm.corpora import edited, odd_documents, prose
-from tests.llm.test_packing import assert_packed
+from tests.llm.tokens import assert_packed
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, corpus):

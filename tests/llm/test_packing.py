@@ -1,8 +1,6 @@
 """Packing loses no token, overfills no sequence and wastes little."""
 
 import random
-import zlib
-from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -16,28 +14,7 @@ from barlake.llm.packing import (
 )
 from barlake.session import temporary_settings
 from tests.llm.corpora import odd_documents, read_rows
-from tests.llm.test_token_counts import library_encoder, vocabulary
-
-
-def expected_pieces(rows, capacity=2048):
-    pieces = Counter()
-    for doc_id, text in rows:
-        ids = np.array([*library_encoder(TOKENIZER)(text or ""), 1], "<u4")
-        for start in range(0, len(ids), capacity):
-            piece = ids[start : start + capacity]
-            pieces[doc_id, start, len(piece), zlib.crc32(piece), len(ids)] += 1
-    return pieces
-
-
-def assert_packed(result, rows, capacity=2048):
-    """Returns the share of the sequences' room that is filled."""
-    assert Counter(piece[:5] for piece in result) == expected_pieces(rows, capacity)
-    filled = defaultdict(int)
-    for piece in sorted(result, key=lambda piece: piece.offset):
-        assert piece.offset == filled[piece.sequence_id]
-        filled[piece.sequence_id] += piece.length
-    assert max(filled.values()) <= capacity
-    return sum(filled.values()) / (capacity * len(filled))
+from tests.llm.tokens import assert_packed, library_encoder, vocabulary
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 64, 333])

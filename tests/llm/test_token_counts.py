@@ -1,19 +1,16 @@
 """Merging in arrays gives the ids of the tokenizers' own libraries."""
 
-import os
 from collections import Counter
-from functools import cache
 
 import pyarrow as pa
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlake.llm.token_counts import count_tokens, document_token_counts
 from barlake.llm.vocabularies import load_vocabulary
 from tests.llm.corpora import odd_documents, read_rows
+from tests.llm.tokens import library_encoder, vocabulary
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json"]
 FRAGMENTS = [
@@ -21,17 +18,6 @@ FRAGMENTS = [
     *["  ", "the", "ing", "'s", "'re", "'ll", "23", "...", "<|endoftext|>", "<s>", "<0x41>"],
 ]
 
-vocabulary = cache(load_vocabulary)
-
-
-@cache
-def library_encoder(file):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
-    if file.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=path).encode
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
 
 def assert_same_ids(file, texts):
     expected = list(map(library_encoder(file), texts))
