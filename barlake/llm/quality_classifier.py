@@ -21,6 +21,7 @@ MAX_EXAMPLES = 16_000
 _SHARD_EXAMPLES = 2_000
 _STEPS_PER_PASS = 6_000
 _BATCH_BYTES = 4 << 20
+_MODEL_SLICES = 32
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -80,7 +81,10 @@ def drop_low_quality(
 def _train_shards(
     model: SubwordModel, examples: DataFrame, shards: int, rates: np.ndarray, seed: int
 ) -> SubwordModel:
-    """The mean of the models that the shards reach from ``model``; each is 4 MB."""
+    """The mean of the models that the shards reach from ``model``.
+
+    Executors average them slice by slice, so only one model of 4 MB is collected.
+    """
 
     def train(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -91,19 +95,26 @@ def _train_shards(
             for row in batch.to_pylist()
         }
         trained = descend(model, [by_id[doc_id] for doc_id in sorted(by_id)], rates, seed)
-        parts = {name: [part.tobytes()] for name, part in trained._asdict().items()}
-        yield pa.record_batch({"shard": [key[0].as_py()], **parts})
+        slices = np.array_split(np.concatenate([part.ravel() for part in trained]), _MODEL_SLICES)
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"slice": number, "shard": key[0].as_py(), "values": values.tobytes()}
+                for number, values in enumerate(slices)
+            ]
+        )
+
+    def average(versions: pa.Table) -> pa.Table:
+        values = b"".join(versions.sort_by("shard")["values"].to_pylist())
+        mean = np.frombuffer(values, np.float32).reshape(len(versions), -1).mean(axis=0)
+        return pa.table({"slice": versions["slice"][:1], "values": [mean.tobytes()]})
 
     dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    trained = dealt.repartitionById(shards, "shard").groupBy("shard")
-    schema = "shard bigint, embeddings binary, weights binary, biases binary"
-    found = sorted(trained.applyInArrow(train, schema).collect())
-
-    def mean(name: str, like: np.ndarray) -> np.ndarray:
-        total = sum(np.frombuffer(row[name], like.dtype) for row in found)
-        return total.reshape(like.shape) / len(found)
-
-    return SubwordModel(*(mean(name, part) for name, part in model._asdict().items()))
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    versions = by_shard.applyInArrow(train, "slice bigint, shard bigint, values binary")
+    means = versions.groupBy("slice").applyInArrow(average, "slice bigint, values binary")
+    flat = np.frombuffer(b"".join(values for _, values in sorted(means.collect())), np.float32)
+    parts = np.split(flat, np.cumsum([part.size for part in model])[:-1])
+    return SubwordModel(*(new.reshape(old.shape) for new, old in zip(parts, model, strict=True)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
