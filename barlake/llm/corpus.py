@@ -65,11 +65,14 @@ def without(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """One document for each ``DOCUMENT_KEY`` among the findings."""
-    chosen = join_on_values(
-        _wrapped(documents), findings.select(*DOCUMENT_KEY), DOCUMENT_KEY, "semi"
-    )
-    return chosen.dropDuplicates(list(DOCUMENT_KEY)).select("document.*")
+    """One document for each ``DOCUMENT_KEY`` among findings that have a row per input row.
+
+    Only the texts of repeated rows are shuffled a second time.
+    """
+    keys = store(findings.groupBy(*DOCUMENT_KEY).count(), "kept")
+    chosen = join_on_values(_wrapped(documents), keys, DOCUMENT_KEY)
+    repeated = chosen.where(F.col("count") > 1).dropDuplicates(list(DOCUMENT_KEY))
+    return chosen.where(F.col("count") == 1).unionByName(repeated).select("document.*")
 
 
 def _wrapped(documents: DataFrame) -> DataFrame:
