@@ -108,8 +108,10 @@ def pack_pieces(
     drawn = pieces.select(
         F.struct("*").alias("piece"), "length", F.xxhash64(F.lit(seed), "*").alias("lot")
     )
-    grouped = drawn.withColumn("group", F.pmod("lot", F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(pack, schema)
+    # Hashing so few, large groups would give some tasks several times their share.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = drawn.withColumn("group", F.pmod("lot", F.lit(groups)).cast("int"))
+    return dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(pack, schema)
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
