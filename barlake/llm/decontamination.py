@@ -15,6 +15,7 @@ verified on the full shingle sets.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def find_contamination(
     """
     words = matches_of(F.lower(whole_text()), _WORD)
     hashes = shingle_hashes(words, width)
-    shingles = rolling(words, width, lambda run: F.array_join(run, " "))
+    shingles = rolling(words, width, partial(F.concat_ws, " "))
 
     items = benchmark.select("item_id", "text").distinct()
     items = items.select(

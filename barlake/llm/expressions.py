@@ -27,13 +27,19 @@ def matches_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def rolling(words: Column, width: int, each: Callable[[Column], Column]) -> Column:
-    """``each`` applied to every run of ``width`` words; fewer words are one run, and none none."""
+def rolling(words: Column, width: int, each: Callable[..., Column]) -> Column:
+    """``each`` applied to every ``width`` consecutive words.
+
+    Fewer words are one run, filled up with nulls. Picking the words one by one is about twice as
+    fast as slicing the array.
+    """
 
     def runs(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - (width - 1), F.lit(1)))
-        starts = F.slice(starts, 1, F.size(bound))
-        return F.transform(starts, lambda start: each(F.slice(bound, start, width)))
+        def run(first: Column, at: Column) -> Column:
+            return each(first, *(F.get(bound, at + step) for step in range(1, width)))
+
+        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - (width - 1), F.lit(1)))
+        return F.transform(firsts, run)
 
     return bind(words, runs)
 

@@ -71,7 +71,7 @@ def _words() -> Column:
 
 
 def _grams(*names: str) -> Column:
-    grams = rolling(_words(), GRAM_WORDS, lambda run: F.concat_ws(" ", run))
+    grams = rolling(_words(), GRAM_WORDS, lambda *run: F.concat_ws(" ", *run))
     return F.posexplode(grams).alias(*names)
 
 
