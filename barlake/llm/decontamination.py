@@ -29,6 +29,8 @@ MIN_CONTAINMENT = 0.8
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ITEM_KEY = ("item_id", "item_hash")
+# Up to this many elements are picked from an array faster than they are sliced.
+_LONGEST_PICKED = 8
 
 
 def find_contamination(
@@ -94,10 +96,15 @@ def drop_contaminated(
 def _signatures(hashes: Column, size_classes: Sequence[int]) -> Column:
     """For each size class, the least hash of every block of the document's shingles."""
 
+    def least(start: Column, block: int) -> Column:
+        if 1 < block <= _LONGEST_PICKED:
+            return F.least(*(F.get(hashes, start + step) for step in range(block)))
+        return F.array_min(F.slice(hashes, start + 1, block))
+
     def signature(size_class: int) -> Column:
         block = math.isqrt(2**size_class)
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(block))
-        minima = F.transform(starts, lambda start: F.array_min(F.slice(hashes, start, block)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)), F.lit(block))
+        minima = F.transform(starts, lambda start: least(start, block))
         return F.struct(F.lit(size_class).alias("size_class"), minima.alias("signature"))
 
     return F.array(*map(signature, size_classes))
