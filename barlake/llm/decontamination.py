@@ -11,6 +11,9 @@ partition's blocks are as long as the square root of its smallest size, so its i
 blocks while longer items cost fewer probes. A verbatim copy covers a whole block and is always
 found. An edited copy is missed only if every block draws an edited shingle. Candidates are then
 verified on the full shingle sets.
+
+Many items open with the same instruction, and so do many documents. Such wording is left out of the
+index where an item has enough of its own, so that it does not pair all of those with each other.
 """
 
 import math
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.corpus import DOCUMENT_KEY, document_key, read_table, store, whole_text, without
-from barlake.llm.expressions import bind, matches_of, rolling, shingle_hashes
+from barlake.llm.expressions import bind, matches_of, rolling, running, shingle_hashes
 from barlake.operators.joins import broadcast_if_small, join_on_values
 
 SHINGLE_WORDS = 5
@@ -29,6 +32,8 @@ MIN_CONTAINMENT = 0.8
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ITEM_KEY = ("item_id", "item_hash")
+# A shingle of more items than this is common wording.
+_FEW_ITEMS = 8
 # Up to this many elements are picked from an array faster than they are sliced.
 _LONGEST_PICKED = 8
 
@@ -55,18 +60,18 @@ def find_contamination(
     items = items.select(
         "item_id",
         F.xxhash64("text").alias("item_hash"),
-        F.array_distinct(hashes).alias("hashes"),
+        hashes.alias("hashes"),
         F.array_distinct(shingles).alias("wanted"),
     )
-    items = store(items.withColumn("size_class", F.log2(F.size("hashes")).cast("int")), "items")
-    index = items.select(*_ITEM_KEY, "size_class", F.explode("hashes").alias("minhash"))
+    items = store(items, "items")
+    index = broadcast_if_small(_index(items, min_containment))
     # Sizes double from class to class, so there are at most 31.
-    classes = sorted(row[0] for row in items.select("size_class").dropna().distinct().collect())
+    classes = sorted(row.size_class for row in index.select("size_class").distinct().collect())
 
     signatures = bind(hashes, lambda bound: _signatures(bound, classes or [0]))
     probes = documents.select(*document_key(), "text").select(*DOCUMENT_KEY, F.inline(signatures))
     probes = probes.select(*DOCUMENT_KEY, "size_class", F.explode("signature").alias("minhash"))
-    hits = probes.join(broadcast_if_small(index), ["size_class", "minhash"])
+    hits = probes.join(index, ["size_class", "minhash"])
     candidates = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct(*_ITEM_KEY)).alias("items"))
 
     suspects = join_on_values(documents.select(*document_key(), "text"), candidates, DOCUMENT_KEY)
@@ -93,6 +98,36 @@ def drop_contaminated(
     return without(documents, store(found, "contamination"))
 
 
+def _index(items: DataFrame, min_containment: float) -> DataFrame:
+    """Each item's ``size_class``, and the hashes by which it can be found as ``minhash``.
+
+    An item's own shingles are enough if a match must hold most of them. Its class then follows
+    their longest run, so that a verbatim copy still covers a whole block of them.
+    """
+    postings = items.select(*_ITEM_KEY, F.posexplode("hashes").alias("at", "minhash"))
+    uses = items.select(F.explode(F.array_distinct("hashes")).alias("minhash")).groupBy("minhash")
+    common = broadcast_if_small(uses.count().where(F.col("count") > _FEW_ITEMS))
+    shingle = F.struct("at", "minhash", F.isnull("count").alias("is_own"))
+    by_item = postings.join(common, "minhash", "left").groupBy(*_ITEM_KEY)
+    ordered = by_item.agg(F.sort_array(F.collect_list(shingle)).alias("all"))
+
+    own = F.filter("all", lambda shingle: shingle.is_own)
+    own_share = F.size(F.array_distinct(own.minhash)) / F.size(F.array_distinct("all.minhash"))
+    indexed = F.when(own_share > 2 * (1 - min_containment), own).otherwise(F.col("all"))
+    hashes = F.array_distinct("indexed.minhash")
+    size = F.least(F.size(hashes), bind(F.col("indexed.at"), _longest_run))
+    classed = ordered.withColumn("indexed", indexed).withColumn("size_class", F.floor(F.log2(size)))
+    return classed.select(*_ITEM_KEY, "size_class", F.explode(hashes).alias("minhash"))
+
+
+def _longest_run(places: Column) -> Column:
+    """The most consecutive numbers in an ascending array."""
+    starts = F.transform(
+        places, lambda place, at: F.when(~F.get(places, at - 1).eqNullSafe(place - 1), place)
+    )
+    return F.array_max(F.zip_with(places, running(starts, F.greatest), lambda a, b: a - b + 1))
+
+
 def _signatures(hashes: Column, size_classes: Sequence[int]) -> Column:
     """For each size class, the least hash of every block of the document's shingles."""
 

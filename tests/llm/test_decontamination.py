@@ -1,12 +1,15 @@
 """The containment search against a comparison of every document with every item."""
 
 import re
+from unittest.mock import patch
 
+from barlake.llm import decontamination
 from barlake.llm.decontamination import (
     benchmark_contamination,
     drop_contaminated,
     find_contamination,
 )
+from barlake.operators.joins import broadcast_if_small
 from tests.llm.corpora import edited, odd_documents, prose, read_rows
 
 
@@ -53,6 +56,22 @@ def test_items_of_every_size_are_found_at_every_alignment_and_with_edits(frame):
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().toString())
 
 
+def test_a_shared_instruction_makes_no_candidates_and_hides_no_item(frame):
+    instruction, long_instruction = prose(0, 14), prose(1, 60)
+    items = [(n, f"{instruction} {prose(n, 10 + n % 30)}") for n in range(100, 140)]
+    items += [(n, f"{long_instruction} {n}") for n in range(200, 212)]
+    documents = [(n, f"{prose(n, n % 9)} {text}") for n, text in items]
+    documents += [(n, f"{prose(n, n)} {instruction}") for n in range(2, 20)]
+
+    with patch.object(decontamination, "broadcast_if_small", wraps=broadcast_if_small) as measured:
+        found = find_contamination(frame(documents), frame(items, "benchmark")).drop("text_hash")
+
+    assert set(map(tuple, found.collect())) == brute_force(documents, items)
+    sides = (call.args[0] for call in measured.mock_calls)
+    (index,) = (side for side in sides if "size_class" in side.columns)
+    assert index.where("item_id < 200").groupBy("minhash").count().where("count > 1").isEmpty()
+
+
 def test_only_contaminated_documents_are_dropped(frame):
     item = prose(1, 30)
     clean = [(1, prose(2, 99)), (2, prose(1, 15)), (3, None), (None, "fine"), (4, "fine")] * 2
