@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.corpus import DOCUMENT_KEY, document_key, read_table, whole_text
-from barlake.llm.expressions import lower_ascii, matches_of, rolling
+from barlake.llm.expressions import bind, lower_ascii, matches_of
 from barlake.llm.license_templates import BASE_PHRASES, TEMPLATES, LicenseTemplate
 from barlake.operators.joins import broadcast_if_small, join_on_values
 
@@ -71,8 +71,12 @@ def _words() -> Column:
 
 
 def _grams(*names: str) -> Column:
-    grams = rolling(_words(), GRAM_WORDS, lambda *run: F.concat_ws(" ", *run))
-    return F.posexplode(grams).alias(*names)
+    """One row per word: its place, and a struct of it and the next words, null past the end."""
+
+    def zipped(words: Column) -> Column:
+        return F.arrays_zip(*(F.slice(words, 1 + n, F.size(words)) for n in range(GRAM_WORDS)))
+
+    return F.posexplode(bind(_words(), zipped)).alias(*names)
 
 
 def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
@@ -86,7 +90,7 @@ def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -
     index = broadcast_if_small(grams.drop("text").withColumn("hash", F.xxhash64("template_gram")))
     if short := index.where(F.col("length") < GRAM_WORDS).first():
         raise ValueError(f"a template for {short.label} has fewer than {GRAM_WORDS} words")
-    return index
+    return index.where(F.col("template_at") + GRAM_WORDS <= F.col("length"))
 
 
 def _align(votes: Column) -> Column:
