@@ -8,6 +8,7 @@ and no node's neighbours are ever gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.joins import join_on_values
 from barlake.sources.workspace import pin
 
 
@@ -18,29 +19,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = pin(links.where(F.col("node") != F.col("root")).distinct())
-    while not _is_settled(links):
+    links = links.where(F.col("node") != F.col("root")).distinct()
+    while True:
         links = pin(_attach_lower(_attach_higher(links)))
-    return links
+        if _is_settled(links):
+            return links
 
 
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node that points at a root has no other link, so that all are stars."""
     both_ways = links.unionByName(links.toDF("root", "node"))
     ends = both_ways.groupBy("node").agg(F.count("*").alias("links"), F.min("root").alias("least"))
-    return ends.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).isEmpty()
+    return not ends.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).count()
 
 
 def _attach_higher(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the least of its neighbours and itself."""
-    least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = links.withColumnRenamed("root", "via").join(pin(least), "via", "left")
-    return pin(moved.select("node", F.coalesce("least", "via").alias("root")).distinct())
+    moved = _with_least(links, of="root")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _attach_lower(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the least of them."""
-    least = pin(links.groupBy("node").agg(F.min("root").alias("least")))
-    moved = links.join(least, "node").select(F.col("root").alias("node"), "least")
-    attached = moved.unionByName(least).withColumnRenamed("least", "root")
+    ends = F.explode(F.array("node", "root")).alias("node")
+    attached = _with_least(links, of="node").select(ends, F.col("least").alias("root"))
     return attached.where(F.col("node") != F.col("root")).distinct()
+
+
+def _with_least(links: DataFrame, of: str) -> DataFrame:
+    """Add the least lower neighbour of one end of each link, null if it has none.
+
+    The null-safe join shuffles the aggregate again, which lets adaptive execution split a hub.
+    """
+    least = links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
+    return join_on_values(links, least, [of], "left")
