@@ -87,9 +87,8 @@ def group_near_duplicates(
     full_sets = _with_full_sets(neighbours, documents, shingles)
     components = _with_roots(connected_components(link_groups(full_sets, threshold, block_members)))
 
-    linked = sets.join(components, "node")
-    heads = store(linked.groupBy("root").agg(F.min("first").alias("head")), "components")
-    headed = sets.join(components.join(heads, "root"), "node", "left")
+    heads = sets.join(components, "node").groupBy("root").agg(F.min("first").alias("head"))
+    headed = sets.join(join_on_values(components, heads, ["root"]), "node", "left")
     headed = headed.select(*same_set, F.coalesce("head", "first").alias("head"))
     is_head = F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
     is_head &= F.col("text_hash") == F.col("head.text_hash")
@@ -150,8 +149,8 @@ def _with_full_sets(nodes: DataFrame, documents: DataFrame, shingles: Column) ->
 
 def _with_roots(components: DataFrame) -> DataFrame:
     """Add the row that makes each root a member of its own component."""
-    roots = components.select("root").distinct()
-    return components.unionByName(roots.withColumn("node", F.col("root")))
+    members = components.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    return members.groupBy("node").agg(F.min("root").alias("root"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, width: int = 2) -> DataFrame:
