@@ -222,7 +222,7 @@ def _is_set_aside(values: dict[str, str]) -> bool:
 def _is_named_furniture(name: str, values: dict[str, str], outer: _Element) -> bool:
     """Whether a class or id says so.
 
-    Only blocks are judged, since a span may be a "comment" in highlighted code. The id of a heading
+    Only blocks qualify, since a span may be a "comment" in highlighted code. The id of a heading
     often just repeats its words, so only a container's id counts.
     """
     if name not in _BLOCKS:

@@ -35,6 +35,8 @@ THRESHOLD = 0.8
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _STANDARD_ERRORS = 5
+# Equal sets are recognised by 128 bits, since 64 would collide among billions of documents.
+_SET_KEY = ["digest", "second_digest", "n_shingles"]
 
 
 def group_near_duplicates(
@@ -59,19 +61,8 @@ def group_near_duplicates(
         raise ValueError(f"sketches of {sketch_size} are too small for a threshold of {threshold}")
     words = matches_of(lower_ascii(whole_text()), _WORD)
     shingles = F.sort_array(F.array_distinct(shingle_hashes(words, width)))
-
-    rows = documents.select(*document_key(), shingles.alias("shingles")).select(
-        *DOCUMENT_KEY,
-        F.size("shingles").cast("bigint").alias("n_shingles"),
-        F.xxhash64("shingles").alias("digest"),
-        F.xxhash64(F.lit(1), "shingles").alias("second_digest"),
-        F.slice("shingles", 1, sketch_size).alias("sketch"),
-    )
-    rows, same_set = store(rows, "sketches"), ["digest", "second_digest", "n_shingles"]
-    earliest = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), *DOCUMENT_KEY))
-    sets = rows.where(F.col("n_shingles") > 0).groupBy(*same_set)
-    sets = sets.agg(earliest.alias("first"), F.first("sketch").alias("sketch"))
-    sets = store(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    rows = store(_sketch(documents, shingles, sketch_size), "sketches")
+    sets = store(_distinct_sets(rows), "sets")
 
     sketches = sets.select(
         "node",
@@ -86,18 +77,7 @@ def group_near_duplicates(
     neighbours = neighbours.select(F.col("root").alias("group"), "node", "typicality", "first.*")
     full_sets = _with_full_sets(neighbours, documents, shingles)
     components = _with_roots(connected_components(link_groups(full_sets, threshold, block_members)))
-
-    heads = sets.join(components, "node").groupBy("root").agg(F.min("first").alias("head"))
-    headed = sets.join(join_on_values(components, heads, ["root"]), "node", "left")
-    headed = headed.select(*same_set, F.coalesce("head", "first").alias("head"))
-    is_head = F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
-    is_head &= F.col("text_hash") == F.col("head.text_hash")
-    return rows.join(headed, same_set, "left").select(
-        *DOCUMENT_KEY,
-        "n_shingles",
-        F.nvl2("head", "head.doc_id", "doc_id").alias("component_id"),
-        (F.isnull("head") | is_head).alias("represents"),
-    )
+    return _label_rows(rows, sets, components)
 
 
 def drop_near_duplicates(
@@ -108,8 +88,27 @@ def drop_near_duplicates(
     return one_of_each(documents, groups.where("represents"))
 
 
+def _sketch(documents: DataFrame, shingles: Column, size: int) -> DataFrame:
+    """Each row's keys and the least ``size`` of its sorted ``shingles``."""
+    return documents.select(*document_key(), shingles.alias("shingles")).select(
+        *DOCUMENT_KEY,
+        F.size("shingles").cast("bigint").alias("n_shingles"),
+        F.xxhash64("shingles").alias("digest"),
+        F.xxhash64(F.lit(1), "shingles").alias("second_digest"),
+        F.slice("shingles", 1, size).alias("sketch"),
+    )
+
+
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """One ``node`` for all exact copies, with the ``first`` of them; numbers hold once stored."""
+    earliest = F.min(F.struct(F.isnull("doc_id").alias("is_unnamed"), *DOCUMENT_KEY))
+    copies = rows.where(F.col("n_shingles") > 0).groupBy(*_SET_KEY)
+    sets = copies.agg(earliest.alias("first"), F.first("sketch").alias("sketch"))
+    return sets.withColumn("node", F.monotonically_increasing_id())
+
+
 def _rarest_values(sketches: DataFrame, cut_off: float) -> DataFrame:
-    """The values under which each node is ``listed``, and how common its values are in all.
+    """The values under which each node is ``listed``, and the share that others have too.
 
     A partner shares at least ``cut_off`` of a sketch, so it shares one of the rest plus one.
     Values that nothing else has count among those, but need no list.
@@ -153,6 +152,21 @@ def _with_roots(components: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.min("root").alias("root"))
 
 
+def _label_rows(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each row the first document of its set's component, or else of its own copies."""
+    heads = sets.join(components, "node").groupBy("root").agg(F.min("first").alias("head"))
+    headed = sets.join(join_on_values(components, heads, ["root"]), "node", "left")
+    headed = headed.select(*_SET_KEY, F.coalesce("head", "first").alias("head"))
+    is_head = F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
+    is_head &= F.col("text_hash") == F.col("head.text_hash")
+    return rows.join(headed, _SET_KEY, "left").select(
+        *DOCUMENT_KEY,
+        "n_shingles",
+        F.nvl2("head", "head.doc_id", "doc_id").alias("component_id"),
+        (F.isnull("head") | is_head).alias("represents"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str, width: int = 2) -> DataFrame:
     """Each document's group of near copies by word pairs, and whether it is the one to keep."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"), width=width)

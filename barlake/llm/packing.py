@@ -75,7 +75,7 @@ def cut_pieces(
 def group_count(
     documents: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES
 ) -> int:
-    """How many groups give each about ``group_pieces`` pieces, judged without tokenizing."""
+    """How many groups give each about ``group_pieces`` pieces, estimated without tokenizing."""
     pieces = 1 + F.floor(F.octet_length(whole_text()) / (capacity * _BYTES_PER_TOKEN))
     return max(1, math.ceil((documents.agg(F.sum(pieces)).first()[0] or 0) / group_pieces))
 
