@@ -7,7 +7,7 @@ from barlake.functions.scoring import score_columns, score_order, standing, stan
 from barlake.operators.bars import identified, select_best_bars
 from barlake.operators.calendars import ingestion_days
 from barlake.operators.features import feature_history, latest_features
-from barlake.operators.numbering import number_rows
+from barlake.operators.numbering import number_overall_and_within, number_rows
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
 
@@ -25,8 +25,9 @@ def rank_current_assets(bronze: DataFrame, watchlist: DataFrame) -> DataFrame:
         "trend_signal",
         "score_final",
     )
-    ranked = number_rows(pin(assets), score_order(), "rank_position")
-    return number_rows(ranked, ["rank_position"], "market_rank", by=["market"])
+    return number_overall_and_within(
+        pin(assets), score_order(), "rank_position", by=["market"], within_name="market_rank"
+    )
 
 
 def track_daily_ranks(snapshots: DataFrame) -> DataFrame:

@@ -27,26 +27,52 @@ def number_rows(
     split by the input partition that they came from, which a retried task reproduces.
     Choosing the ranges computes the last stage of ``rows`` once more, so pin costly ones.
     """
-    ranges = pin(
+    ranges = pin(_sorted_ranges(rows, [*by, *order]))
+    return _ids_to_numbers(ranges, name, by, size_name).drop("_range")
+
+
+def number_overall_and_within(
+    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str], within_name: str
+) -> DataFrame:
+    """``number_rows`` over all rows as ``name``, and in each ``by`` group as ``within_name``.
+
+    A group's rows keep the overall order, so each range only regroups its own rows and the table
+    is shuffled once. Both numberings break a tie the same way.
+    """
+    regrouped = _sorted_ranges(rows, order).sortWithinPartitions(*by, "_id")
+    ranges = pin(regrouped.withColumn("_id_within", F.monotonically_increasing_id()))
+    overall = _ids_to_numbers(ranges, name).withColumnRenamed("_id_within", "_id")
+    return _ids_to_numbers(overall, within_name, by).drop("_range")
+
+
+def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows in ``order``, numbered from 1; each task keeps only that many."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).withColumn(name, place.cast("bigint"))
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``_range`` and an ``_id`` that is consecutive there; they hold once pinned."""
+    return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_origin")
-        .sortWithinPartitions(*by, *order)
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
         .drop("_origin")
     )
+
+
+def _ids_to_numbers(
+    ranges: DataFrame, name: str, by: Sequence[str] = (), size_name: str | None = None
+) -> DataFrame:
+    """Replace ``_id``, consecutive within each group's piece of a range, by the row's number."""
     pieces = ranges.groupBy(*by, "_range").agg(
         F.count("*").alias("_rows"), F.min("_id").alias("_first")
     )
     located = _with_group_offsets(ranges, pieces, by) if by else _with_offsets(ranges, pieces)
     size = {size_name: F.col("_size")} if size_name else {}
     numbered = located.withColumns({name: F.col("_id") + F.col("_offset"), **size})
-    return numbered.drop("_range", "_id", "_offset", "_size")
-
-
-def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1; each task keeps only that many."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).withColumn(name, place.cast("bigint"))
+    return numbered.drop("_id", "_offset", "_size")
 
 
 def _with_offsets(ranges: DataFrame, pieces: DataFrame) -> DataFrame:

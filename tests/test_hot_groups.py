@@ -17,7 +17,7 @@ from barlake.monitoring.chains import finished_stages, time_chains
 from barlake.monitoring.drift import find_row_count_anomalies, trace_schema_changes
 from barlake.operators.bars import daily_returns
 from barlake.operators.components import connected_components
-from barlake.operators.numbering import number_rows
+from barlake.operators.numbering import number_overall_and_within, number_rows
 from barlake.operators.quantiles import around_percentiles, exact_median, exact_percentile
 from barlake.sources.tables import Tables
 from barlake.sql_definitions import sql_definition
@@ -63,6 +63,18 @@ def test_rows_are_numbered_like_a_window_does(spark, by):
     assert_same_rows(number_rows(rows, [F.desc("score")], "place", by, "size"), expected)
 
 
+def test_numbers_within_groups_follow_the_overall_ones_through_ties(spark):
+    team = F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("team")
+    rows = spark.range(500, numPartitions=5).select(team, (F.hash("id") % 9).alias("score"))
+
+    numbered = number_overall_and_within(rows, [F.desc("score")], "place", ["team"], "team_place")
+
+    overall = F.row_number().over(Window.orderBy(F.desc("score"))).cast("bigint")
+    within = F.row_number().over(Window.partitionBy("team").orderBy("place")).cast("bigint")
+    assert_same_rows(numbered.drop("team_place"), rows.withColumn("place", overall))
+    assert_same_rows(numbered, numbered.withColumn("team_place", within))
+
+
 def test_a_tie_of_all_rows_is_spread_over_tasks(spark):
     rows = spark.range(9000, numPartitions=9).select(F.lit(0).alias("score"))
     numbered = number_rows(rows, ["score"], "place")
