@@ -7,10 +7,12 @@ tightly as the whole would, whatever the order or skew of the input.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +30,8 @@ END_ID = 1
 GROUP_PIECES = 2048
 
 _ID_TYPE = np.dtype("<u4")
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
+_PIECES = """
+    doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"""
 # Only sizes the groups: a token of most vocabularies stands for about this much text.
 _BYTES_PER_TOKEN = 4
 
@@ -44,9 +47,10 @@ def cut_pieces(
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
     ``token_ids``, as little-endian unsigned 32-bit integers. A null or empty text is one piece with
     just the end id. Every row is a document of its own, also if its id is null or repeated.
+    ``copy`` is 0 unless the same task has already met a row with that id and text.
     """
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cut(batch: pa.RecordBatch, seen: Counter[int]) -> pa.RecordBatch:
         ids, offsets = vocabulary.encode(batch["text"])
         ids, totals = np.insert(ids.astype(_ID_TYPE), offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-totals // capacity)
@@ -57,6 +61,7 @@ def cut_pieces(
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
+                "copy": _copy_numbers(batch["fingerprint"].to_pylist(), seen)[owners],
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": totals[owners],
@@ -65,11 +70,26 @@ def cut_pieces(
         )
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
         for batch in batches:
-            yield from (cut(batch[rows]) for rows in bounded_slices(batch["text"], BATCH_BYTES))
+            for rows in bounded_slices(batch["text"], BATCH_BYTES):
+                yield cut(batch[rows], seen)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(cut_all, _PIECES)
+    return texts.withColumn("fingerprint", F.xxhash64("*")).mapInArrow(cut_all, _PIECES)
+
+
+def _copy_numbers(fingerprints: Sequence[int], seen: Counter[int]) -> np.ndarray:
+    """0 for a fingerprint that is new to this task, else a number that no other copy of it has.
+
+    Equal rows are interchangeable, so a retry gives the same rows in whatever order it reads.
+    """
+    task, numbers = TaskContext.get().partitionId(), np.zeros(len(fingerprints), np.int64)
+    for at, fingerprint in enumerate(fingerprints):
+        if earlier := seen[fingerprint]:
+            numbers[at] = task << 32 | earlier
+        seen[fingerprint] += 1
+    return numbers
 
 
 def group_count(
@@ -86,8 +106,8 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Any columns beside ``length`` are carried along. Groups and ties are decided by a hash of the
-    piece, so a retried task packs alike. Sequence ids are unique but not consecutive. If repeated
-    rows swell a group, it is packed one Arrow batch at a time.
+    piece, so a retried task packs alike. Sequence ids are unique but not consecutive. If equal
+    pieces swell a group, it is packed one Arrow batch at a time.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
@@ -148,13 +168,14 @@ def pack_documents(
 
     ``ids_crc32`` is the checksum of the piece's ids. Without ``with_ids`` the result is only the
     packing plan, and the ids are not shuffled. The documents' other columns are left behind.
+    Repeats of one row are all kept, and are spread over the groups like any other rows.
     """
     pieces = cut_pieces(documents, vocabulary, capacity, end_id)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     content = ["token_ids"] if with_ids else []
     groups = group_count(documents, capacity, group_pieces)
-    packed = pack_pieces(pieces.select(*described, *content), groups, capacity)
+    packed = pack_pieces(pieces.select(*described, "copy", *content), groups, capacity)
     return packed.select(*described, "sequence_id", "offset", *content)
 
 

@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence and wastes little."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,7 +49,21 @@ def test_groups_pack_alike_however_the_input_is_partitioned(frame, sample_dir):
     assert assert_packed(first, rows, 512) > 0.95
 
 
-def test_a_group_swollen_by_repeated_rows_is_packed_batch_by_batch(spark, frame):
+@pytest.mark.parametrize("repeated", [(7, "the same short row"), (None, None)])
+def test_repeats_of_one_row_are_spread_over_the_groups_in_any_order(frame, repeated):
+    rows = [repeated] * 1000 + [(n, f"row {n}") for n in range(100, 1100)]
+    first, second = (
+        pack_documents(frame(order).coalesce(1), vocabulary(TOKENIZER), 20, group_pieces=100)
+        for order in (rows, random.Random(0).sample(rows, len(rows)))
+    )
+    pieces = first.collect()
+
+    assert_packed(pieces, rows, 20)
+    assert Counter(pieces) == Counter(second.collect())
+    assert max(Counter(piece.sequence_id % 20 for piece in pieces).values()) < 150
+
+
+def test_a_group_larger_than_a_batch_is_packed_batch_by_batch(spark, frame):
     rows = [(7, "the same short row")] * 500
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
         assert_packed(pack_documents(frame(rows), vocabulary(TOKENIZER), 20).collect(), rows, 20)
