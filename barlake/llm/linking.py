@@ -1,10 +1,10 @@
 """Finding which members of a group are connected by similar sets, without listing their pairs.
 
 Each set travels to a *tile* of bounded size, which compares its members as a matrix product and
-returns one link per member. A group too large for a tile is dealt into blocks that each get a copy
+returns one link per member. A group too large for a tile is dealt into parts that each get a copy
 of its *leader*, the most typical member. Whatever connects to the leader is thereby connected, so
 a group of near copies costs linear time however large it is. Only the members left over meet the
-other blocks, and no link that could join two components is skipped.
+whole group, block by block, and no link that could join two components is skipped.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 BLOCK_MEMBERS = 1024
 
 _BLOCK_VALUES = 1 << 19
+# Members meet their leader in parts of a block, which cost less each and keep more tasks busy.
+_PARTS_PER_BLOCK = 8
 _MATRIX_CELLS = 1 << 22
 _BATCH_BYTES = 4 << 20
 
@@ -39,14 +41,17 @@ def link_groups(members: DataFrame, threshold: float, block_members: int) -> Dat
     members = store(members.withColumn("size", F.size("values")), "members")
     needed = F.greatest(F.count("*") / block_members, F.sum("size") / _BLOCK_VALUES)
     blocks = F.least(F.ceil(needed), F.count("*")).cast("int")
-    leader = F.max(F.struct("typicality", "node"))["node"]
-    shapes = members.groupBy("group").agg(blocks.alias("blocks"), leader.alias("leader"))
+    shapes = members.groupBy("group").agg(
+        blocks.alias("blocks"),
+        F.least(blocks * _PARTS_PER_BLOCK, F.count("*")).cast("int").alias("parts"),
+        F.max(F.struct("typicality", "node"))["node"].alias("leader"),
+    )
     large = broadcast_if_small(shapes.where(F.col("blocks") > 1))
 
-    dealt = members.join(large, "group", "left").fillna(1, "blocks")
+    dealt = members.join(large, "group", "left").fillna(1, ["blocks", "parts"])
     dealt = dealt.withColumn("leads", F.col("node").eqNullSafe(F.col("leader")))
-    own_blocks = F.when(F.col("leads"), _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
-    within = dealt.select("*", F.lit(0).alias("row"), F.explode(own_blocks).alias("column"))
+    own_parts = F.when(F.col("leads"), _all_of("parts")).otherwise(F.array(_one_of("parts")))
+    within = dealt.select("*", F.lit(0).alias("row"), F.explode(own_parts).alias("column"))
     links = store(_link_tiles(within, threshold), "links")
     if large.isEmpty():
         return links.select("node", "root")
@@ -54,6 +59,7 @@ def link_groups(members: DataFrame, threshold: float, block_members: int) -> Dat
     crowd = dealt.where(F.col("blocks") > 1)
     led = links.withColumnRenamed("root", "leader")
     loose = crowd.where(~F.col("leads")).join(led, ["group", "node", "leader"], "anti")
+    loose = store(loose, "loose-members")
     rows = broadcast_if_small(loose.groupBy("group").agg(blocks.alias("rows")))
     asking = loose.join(rows, "group").select(
         "*", _one_of("rows").alias("row"), F.explode(_all_of("blocks")).alias("column")
@@ -61,7 +67,7 @@ def link_groups(members: DataFrame, threshold: float, block_members: int) -> Dat
     offered = crowd.join(rows, "group").select(
         "*", F.explode(_all_of("rows")).alias("row"), _one_of("blocks").alias("column")
     )
-    across = _link_tiles(asking.unionByName(offered), threshold)
+    across = store(_link_tiles(asking.unionByName(offered), threshold), "links-across")
     return links.unionByName(across).select("node", "root")
 
 
