@@ -31,6 +31,23 @@ def correlate_rows(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return days.astype(np.int64), correlation
 
 
+def correlate_across(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for every row of ``left`` with every row of ``right``."""
+    (has_x, x), (has_y, y) = _centred(left), _centred(right)
+    days = has_x @ has_y.T
+    sums_x, squares_x = x @ has_y.T, x**2 @ has_y.T
+    sums_y, squares_y = has_x @ y.T, has_x @ (y**2).T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = squares_x - sums_x**2 / days, squares_y - sums_y**2 / days
+        correlation = _pearson(x @ y.T - sums_x * sums_y / days, spread_x, spread_y, days)
+
+    imprecise = ((spread_x < 1e-6 * squares_x) | (spread_y < 1e-6 * squares_y)) & (days > 1)
+    for row in np.flatnonzero(imprecise.any(axis=1)):
+        others = np.flatnonzero(imprecise[row])
+        _, correlation[row, others] = correlate_pairs(left[row][None, :], right[others])
+    return days.astype(np.int64), correlation
+
+
 def correlate_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The common days and the correlation of each row of ``left`` with that row of ``right``."""
     shared = ~np.isnan(left) & ~np.isnan(right)
@@ -45,6 +62,14 @@ def correlate_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
         return days, _pearson((x * y).sum(axis=1), (x * x).sum(axis=1), (y * y).sum(axis=1), days)
 
 
+def _centred(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One where a row has a return, and that return less the row's mean; both are 0 elsewhere."""
+    present = ~np.isnan(returns)
+    filled = np.where(present, returns, 0)
+    means = filled.sum(axis=1) / np.maximum(present.sum(axis=1), 1)
+    return present.astype(float), (filled - means[:, None]) * present
+
+
 def _pearson(
     products: np.ndarray, spread_x: np.ndarray, spread_y: np.ndarray, days: np.ndarray
 ) -> np.ndarray:

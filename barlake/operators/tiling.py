@@ -50,3 +50,9 @@ def pairs_of(members: pa.RecordBatch) -> np.ndarray:
     """A matrix that is true at row i and column j if i < j and this tile is where they meet."""
     block, partner = members["block"].to_numpy(), members["partner_block"].to_numpy()
     return np.triu(partner[:, None] == block[None, :], k=1)
+
+
+def meet_here(members: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``pairs_of`` at the given rows and columns, for a tile too large for the whole matrix."""
+    block, partner = members["block"].to_numpy(), members["partner_block"].to_numpy()
+    return (first < second) & (partner[first] == block[second])

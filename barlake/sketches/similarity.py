@@ -7,6 +7,10 @@ share a bucket become candidates only if they also correlate over the half year
 A common market factor can make eight weeks look alike, but not that, so the candidates grow with
 the true pairs rather than with the square of the assets. They are then checked exactly.
 
+Small buckets take many bucketings, and shuffling a copy of each stretch for every one would outgrow
+the lake. So there are two levels. A few coarse bucketings, the same up to a million assets, deal
+the stretches into shards, and the task that holds a shard files it into small buckets in memory.
+
 No signature can anticipate on which dates a thinly traded partner has returns. Such assets are
 therefore compared exactly with all others, in tiles. A pair of daily traders can be missed, but no
 pair is reported wrongly.
@@ -15,6 +19,7 @@ pair is reported wrongly.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
@@ -23,15 +28,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.arithmetic import total
 from barlake.operators.bars import daily_returns
 from barlake.operators.correlation import (
     MIN_COMMON_DAYS,
     MIN_VARIANCE,
+    correlate_across,
     correlate_pairs,
-    correlate_rows,
 )
 from barlake.operators.series import SeriesBatch, pack_series, series_batches
-from barlake.operators.tiling import BLOCK_MEMBERS, into_tiles, pairs_of, tile_members
+from barlake.operators.tiling import into_tiles, meet_here, tile_members
 from barlake.shipping import ship_with_tasks
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -48,8 +54,19 @@ _DAILY_FILL = 0.8
 # How far below the threshold a pair may correlate around a stretch and still be checked.
 _CONTEXT_MARGIN = 0.05
 
+_ASSETS_PER_SHARD = 2**17
 _ASSETS_PER_BUCKET = 256
 _MIN_KEY_BITS = 3
+# The chance that two similar stretches in one shard share none of its buckets.
+_SHARD_MISS_RATE = 0.2
+
+# A block is shuffled once for every block that it meets, so blocks are large: about 100 MB of
+# stretches or of histories. A task compares them a few hundred rows at a time.
+_BLOCK_MEMBERS = 2**18
+_BLOCK_RETURNS = 2**23
+_ROWS_AT_ONCE = 512
+# Thin assets meet all others in at least this many tiles, so that the work is shared out.
+_MIN_TILES = 24
 
 _PAIR = "symbol_a string, symbol_b string"
 _RESULT = f"{_PAIR}, common_days bigint, correlation double"
@@ -63,22 +80,35 @@ class SignatureIndex:
     tables: int
 
     @classmethod
-    def sized_for(cls, assets: int, correlation: float, miss_rate: float = 0.02) -> Self:
+    def sized_for(
+        cls,
+        assets: int,
+        correlation: float,
+        miss_rate: float = 0.02,
+        per_bucket: int = _ASSETS_PER_BUCKET,
+        found_in_bucket: float = 1.0,
+    ) -> Self:
         """Keys grow with the lake so that buckets stay small, and more tables keep the recall.
 
-        ``miss_rate`` is the chance that two stretches of that ``correlation`` share no bucket.
+        ``miss_rate`` is the chance that two stretches of that ``correlation`` are found in no
+        bucket, if ``found_in_bucket`` is the chance of that in each one that they share.
         """
-        key_bits = max(_MIN_KEY_BITS, math.ceil(math.log2(max(assets, 1) / _ASSETS_PER_BUCKET)))
+        key_bits = max(_MIN_KEY_BITS, math.ceil(math.log2(max(assets, 1) / per_bucket)))
         agreeing = 1 - math.acos(min(correlation, 0.999)) / math.pi
-        return cls(key_bits, math.ceil(math.log(miss_rate) / math.log(1 - agreeing**key_bits)))
+        found = found_in_bucket * agreeing**key_bits
+        return cls(key_bits, math.ceil(math.log(miss_rate) / math.log(1 - found)))
+
+    def keys(self, vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """A row for each table, with every vector's key."""
+        planes = random.standard_normal((self.tables, _STRETCH_DAYS, self.key_bits))
+        return np.array([(vectors @ table > 0) @ 2 ** np.arange(self.key_bits) for table in planes])
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Packed histories to one row per stretch, with its buckets and the returns around it."""
         for series in series_batches(batches):
             for stretch, owners, vectors, contexts in _stretches(series):
                 random = np.random.default_rng(stretch % 2**32)
-                planes = random.standard_normal((self.tables, _STRETCH_DAYS, self.key_bits))
-                keys = (vectors @ planes > 0) @ 2 ** np.arange(self.key_bits)
+                keys = self.keys(vectors, random)
                 buckets = keys.T + random.integers(2**62, size=self.tables)
                 yield pa.record_batch(
                     {
@@ -89,11 +119,58 @@ class SignatureIndex:
                 )
 
 
+@dataclass(frozen=True)
+class _Contexts:
+    """The returns around a shard's stretches, on the days on which any of them has one."""
+
+    present: np.ndarray
+    moves: np.ndarray
+
+    @classmethod
+    def of(cls, contexts: np.ndarray) -> Self:
+        traded = contexts.compress(~np.isnan(contexts).all(axis=0), axis=1)
+        present = ~np.isnan(traded)
+        return cls(present, np.where(present, traded, 0).astype(np.float32))
+
+    def close_pairs(self, keys: np.ndarray, min_cosine: float, min_days: int) -> np.ndarray:
+        """The first and second rows of the pairs that have one key and move alike."""
+        order = np.argsort(keys, kind="stable")
+        found = []
+        for rows in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+            parts = (rows[at : at + _ROWS_AT_ONCE] for at in range(0, len(rows), _ROWS_AT_ONCE))
+            for left, right in combinations_with_replacement(parts, 2):
+                found.append(self._compare(left, right, min_cosine, min_days))
+        return np.concatenate(found, axis=1)
+
+    def _compare(
+        self, left: np.ndarray, right: np.ndarray, min_cosine: float, min_days: int
+    ) -> np.ndarray:
+        def norms(moves: np.ndarray, partners: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.square(moves) @ self.present[partners].astype(np.float32).T)
+
+        x, y = self.moves[left], self.moves[right]
+        norms_x = norms(x, right)
+        norms_y = norms_x if left is right else norms(y, left)
+        # The contexts are centred, so their cosine over the shared days is nearly the correlation.
+        a, b = np.divmod(np.flatnonzero(x @ y.T > min_cosine * norms_x * norms_y.T), len(right))
+        pairs = np.array([left[a], right[b]])[:, left[a] < right[b]]
+        return pairs[:, self.present[pairs].all(axis=0).sum(axis=1) >= min_days]
+
+
+@dataclass(frozen=True)
+class _Portion:
+    """Some packed histories, with their ``returns`` as a matrix over the ``days`` they cover."""
+
+    rows: pa.RecordBatch
+    days: np.ndarray
+    returns: np.ndarray
+
+
 def find_similar_assets(
     returns: DataFrame,
     min_correlation: float = 0.9,
     min_days: int = MIN_COMMON_DAYS,
-    block_members: int = BLOCK_MEMBERS,
+    block_members: int = _BLOCK_MEMBERS,
 ) -> DataFrame:
     """Nearly all pairs with ``min_correlation`` over at least ``min_days`` common days."""
     series = pack_series(returns, "daily_return").where(F.size("trade_date") >= min_days)
@@ -117,24 +194,28 @@ def candidate_pairs(
     series: DataFrame,
     min_correlation: float = 0.9,
     min_days: int = MIN_COMMON_DAYS,
-    block_members: int = BLOCK_MEMBERS,
+    block_members: int = _BLOCK_MEMBERS,
 ) -> DataFrame:
     """The pairs among the packed histories of daily traders that are worth an exact check."""
     # Days that only one of two assets has pull their stretches apart.
-    index = SignatureIndex.sized_for(series.count(), min_correlation * math.sqrt(_DAILY_FILL))
+    likeness = min_correlation * math.sqrt(_DAILY_FILL)
+    index = SignatureIndex.sized_for(
+        series.count(), likeness, per_bucket=_ASSETS_PER_SHARD, found_in_bucket=1 - _SHARD_MISS_RATE
+    )
     signed = series.mapInArrow(index.sign, "symbol string, buckets array<bigint>, context binary")
     entries = pin(signed).select("symbol", "context", F.explode("buckets").alias("bucket"))
 
     def close_pairs(tile: pa.Table) -> pa.Table:
         members = tile_members(tile)
         contexts = np.frombuffer(b"".join(members["context"].to_pylist()), np.float16)
-        contexts = contexts.reshape(len(members), -1).astype(np.float32)
-        present, moves = ~np.isnan(contexts), np.nan_to_num(contexts)
-        # The contexts are centred, so their cosine over the shared days is nearly the correlation.
-        norms = np.sqrt(np.square(moves) @ present.T.astype(np.float32))
-        is_close = moves @ moves.T > (min_correlation - _CONTEXT_MARGIN) * norms * norms.T
-        pairs = np.array(np.nonzero(is_close & pairs_of(members)))
-        a, b = pairs[:, present[pairs].all(axis=0).sum(axis=1) >= min(min_days, MIN_COMMON_DAYS)]
+        contexts = contexts.reshape(len(members), -1)
+        shard, found = _Contexts.of(contexts), np.empty(0, np.int64)
+        for keys in _keys_in_shard(contexts, likeness, members["bucket"][0].as_py()):
+            a, b = shard.close_pairs(
+                keys, min_correlation - _CONTEXT_MARGIN, min(min_days, MIN_COMMON_DAYS)
+            )
+            found = np.union1d(found, (a * len(members) + b)[meet_here(members, a, b)])
+        a, b = np.divmod(found, len(members))
         symbols = members["symbol"]
         return pa.table({"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)})
 
@@ -172,8 +253,7 @@ def _stretches(series: SeriesBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
         contexts = np.full((len(series), _CONTEXT_DAYS), np.nan)
         contexts[series.owners[bars], places[bars]] = returns[bars]
 
-        own = np.ma.masked_invalid(contexts[:, _STRETCH_DAYS:-_STRETCH_DAYS])
-        vectors = (own - own.mean(axis=1, keepdims=True)).filled(0)
+        vectors = _own_moves(contexts)
         moves = (vectors**2).sum(axis=1) >= MIN_VARIANCE
         owners = np.flatnonzero(moves & (first <= stretch) & (stretch <= last))
         centred = contexts[owners] - np.nanmean(contexts[owners], axis=1, keepdims=True)
@@ -181,6 +261,20 @@ def _stretches(series: SeriesBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
         yield stretch, owners, vectors[owners], scaled.astype(np.float16)
 
 
+def _own_moves(contexts: np.ndarray) -> np.ndarray:
+    """The centred returns of the stretch in the middle of each context, 0 where it has none."""
+    own = np.ma.masked_invalid(contexts[:, _STRETCH_DAYS:-_STRETCH_DAYS].astype(float))
+    return (own - own.mean(axis=1, keepdims=True)).filled(0)
+
+
+def _keys_in_shard(contexts: np.ndarray, likeness: float, seed: int) -> np.ndarray:
+    """A row of keys for each bucketing of a shard's stretches; a small shard is one bucket."""
+    if len(contexts) <= _ROWS_AT_ONCE:
+        return np.zeros((1, len(contexts)), np.int64)
+    index = SignatureIndex.sized_for(len(contexts), likeness, _SHARD_MISS_RATE)
+    return index.keys(_own_moves(contexts), np.random.default_rng(seed))
+
+
 def _check_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         a, b = (SeriesBatch.of(pa.RecordBatch.from_struct_array(pairs[side])) for side in "ab")
@@ -201,8 +295,17 @@ def _pairs_of_thin_assets(
     series: DataFrame, min_correlation: float, min_days: int, block_members: int
 ) -> DataFrame:
     """All qualifying pairs with a thin asset: each block of those meets each block of all."""
-    counts = series.agg(F.count_if("is_thin").alias("thin"), F.count("*").alias("any")).first()
-    blocks = {name: math.ceil(n / block_members) or 1 for name, n in counts.asDict().items()}
+
+    def block_count(is_member: Column, at_least: int) -> Column:
+        by_members = F.count_if(is_member) / block_members
+        by_returns = total(F.when(is_member, F.size("trade_date"))) / _BLOCK_RETURNS
+        return F.ceil(F.greatest(by_members, by_returns, F.lit(at_least)))
+
+    counts = series.agg(
+        block_count(F.col("is_thin"), 1).alias("thin"),
+        block_count(F.lit(True), _MIN_TILES).alias("any"),
+    )
+    blocks = counts.first().asDict()
 
     def deal(side: DataFrame, own: str, other: str) -> GroupedData:
         block = F.pmod(F.hash("symbol"), F.lit(blocks[own]))
@@ -210,24 +313,41 @@ def _pairs_of_thin_assets(
         columns = (F.col(name).alias(name) for name in side.columns)
         return side.select(*columns, block.alias(own), partners.alias(other)).groupBy(*blocks)
 
-    def compare(thin: pa.Table, others: pa.Table) -> pa.Table:
-        members = pa.concat_tables([thin, others.select(thin.column_names)]).combine_chunks()
-        histories = SeriesBatch.of(members.to_batches()[0])
-        days, correlation = correlate_rows(histories.matrix("daily_return"))
-        qualifies = (days >= min_days) & (correlation >= min_correlation)
-        a, b = np.nonzero(qualifies[: len(thin), len(thin) :])
-        b = b + len(thin)
-        first, second = (members["symbol"].take(side) for side in (a, b))
-        pairs = pa.table(
-            {
-                "symbol_a": pc.min_element_wise(first, second),
-                "symbol_b": pc.max_element_wise(first, second),
-                "common_days": days[a, b],
-                "correlation": correlation[a, b],
-            }
-        )
+    def qualifying(thin: _Portion, others: _Portion) -> pa.Table:
+        _, left, right = np.intersect1d(thin.days, others.days, return_indices=True)
+        days, correlation = correlate_across(thin.returns[:, left], others.returns[:, right])
+        a, b = np.nonzero((days >= min_days) & (correlation >= min_correlation))
+        first, second = thin.rows["symbol"].take(a), others.rows["symbol"].take(b)
+        pairs = _pair_table(first, second, days[a, b], correlation[a, b])
         # Two thin assets meet twice, and each meets itself.
-        return pairs.filter(pc.or_(pc.less(first, second), pc.invert(members["is_thin"].take(b))))
+        is_daily = pc.invert(others.rows["is_thin"].take(b))
+        return pairs.filter(pc.or_(pc.less(first, second), is_daily))
+
+    def compare(thin: pa.Table, others: pa.Table) -> pa.Table:
+        thin_portions = list(_portions(thin))
+        found = (qualifying(a, b) for b in _portions(others) for a in thin_portions)
+        nobody = pa.array([], thin.schema.field("symbol").type)
+        no_pairs = _pair_table(nobody, nobody, np.empty(0, np.int64), np.empty(0))
+        return pa.concat_tables([no_pairs, *filter(len, found)]).combine_chunks()
 
     tiles = deal(series.where("is_thin"), "thin", "any").cogroup(deal(series, "any", "thin"))
     return tiles.applyInArrow(compare, _RESULT)
+
+
+def _portions(histories: pa.Table) -> Iterator[_Portion]:
+    for series in series_batches(histories.to_batches(_ROWS_AT_ONCE)):
+        days = np.unique(series.days())
+        yield _Portion(series.rows, days, series.matrix("daily_return", days))
+
+
+def _pair_table(
+    first: pa.Array, second: pa.Array, days: np.ndarray, correlation: np.ndarray
+) -> pa.Table:
+    return pa.table(
+        {
+            "symbol_a": pc.min_element_wise(first, second),
+            "symbol_b": pc.max_element_wise(first, second),
+            "common_days": days,
+            "correlation": correlation,
+        }
+    )

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from barlake.operators.correlation import correlate_rows
+from barlake.operators.correlation import correlate_across, correlate_rows
 from barlake.operators.rolling import trailing
 from barlake.operators.series import BARS_AT_ONCE, SeriesBatch, series_batches
 from tests.builders import day
@@ -44,6 +44,19 @@ def test_correlations_use_only_the_shared_days():
         assert correlation[a, b] == approx(np.corrcoef(returns[[a, b]][:, shared])[0, 1])
 
 
+def test_two_sets_of_histories_correlate_as_they_do_in_one():
+    returns = np.random.default_rng(2).normal(0, 0.02, size=(7, 40))
+    returns[0, :15] = returns[3, 30:] = returns[4, 15:] = np.nan
+    returns[1, :30] = 0.3 + 1e-7 * returns[3, :30]
+    returns[5, 15:] = 0.3 + 1e-7 * returns[0, 15:]
+    returns[6] = 0.01
+    days, correlation = correlate_across(returns[:3], returns[3:])
+
+    all_days, all_correlations = correlate_rows(returns)
+    assert days.tolist() == all_days[:3, 3:].tolist()
+    assert correlation == approx(all_correlations[:3, 3:], nan_ok=True)
+
+
 def test_a_flat_history_correlates_with_nothing():
     _, correlation = correlate_rows(np.array([[0.01] * 4, [0.01, 0.02, 0.0, 0.03]]))
     assert np.isnan(correlation[0, 1])

@@ -1,5 +1,9 @@
 """Every estimate stays within its stated error of the exact answer."""
 
+import io
+import re
+from contextlib import redirect_stdout
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -57,6 +61,15 @@ def assert_nearly_all_and_only(found, expected):
         assert figures == approx(expected[a, b])
 
 
+def most_rows_shuffled(rows):
+    """The rows in the largest shuffle that computing ``rows`` takes."""
+    rows.collect()
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain("formatted")
+    return max(map(float, re.findall(r"rowCount=([\d.E+]+)", printed.getvalue())))
+
+
 def test_distinct_bars_are_within_five_percent(spark, data_dir):
     rows = table("market_data_raw", data_dir)
     bars = rows[["symbol", "date", "ingestion_date"]].dropna()
@@ -151,6 +164,25 @@ def test_a_market_factor_makes_no_candidates_even_in_a_crash(spark):
     assert 50 <= candidate_pairs(series).count() <= 55
 
 
+@pytest.mark.parametrize(
+    ("weekdays", "weeks"), [(range(5), 13), ([1, 3], 32)], ids=["daily", "thin"]
+)
+def test_shuffles_grow_no_faster_than_the_lake_and_the_twins_are_still_found(
+    spark, weekdays, weeks
+):
+    random, days = np.random.default_rng(8), np.arange(7 * weeks)
+    rows_per_asset = []
+    for assets in (500, 5000):
+        returns = random.normal(0, 0.02, (assets, len(days)))
+        returns[1:100:2] = returns[:100:2] + random.normal(0, 0.008, (50, len(days)))
+        returns[:, ~np.isin(days % 7, weekdays)] = np.nan
+        found = find_similar_assets(returns_frame(spark, returns))
+        rows_per_asset.append(most_rows_shuffled(found) / assets)
+        twins = returns_frame(spark, returns[:100]).toArrow().to_pandas()
+        assert_nearly_all_and_only(found, similar_pairs(twins))
+    assert rows_per_asset[1] <= 1.02 * rows_per_asset[0]
+
+
 def test_buckets_multiply_with_the_lake_so_that_they_stay_small():
     small, large = (SignatureIndex.sized_for(assets, 0.9) for assets in (2**14, 2**24))
     assert large.key_bits == small.key_bits + 10
