@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.arithmetic import relative_change
 from barlake.functions.times import as_day
+from barlake.operators.packed_bars import best_rows_packed
 from barlake.schemas import BAR_KEY, REQUIRED_BRONZE_COLUMNS
 from barlake.sources.tables import Tables
 
@@ -68,9 +69,15 @@ def best_rows(
     return grouped.select(*keys, *(f"best.{name}" for name in values), *aggregates)
 
 
-def select_best_bars(bronze: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """One row per symbol and trade date of bronze; null is a value in both."""
-    return best_rows(with_trade_date(bronze), tie_breakers=tie_breakers)
+def select_best_bars(
+    bronze: DataFrame, tie_breakers: Sequence[str] = (), packed: bool = False
+) -> DataFrame:
+    """One row per symbol and trade date of bronze; null is a value in both.
+
+    ``packed`` gives the same rows, and is faster where a bar's copies lie in different files.
+    """
+    choose = best_rows_packed if packed else best_rows
+    return choose(with_trade_date(bronze), tie_breakers=tie_breakers)
 
 
 def identified(rows: DataFrame) -> DataFrame:

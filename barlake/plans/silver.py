@@ -9,10 +9,12 @@ from barlake.functions.arithmetic import total
 from barlake.operators.bars import select_best_bars
 from barlake.operators.features import latest_features
 from barlake.operators.joins import join_on_values
+from barlake.operators.packed_bars import NARROW_ROW_SETTINGS
 from barlake.plans.history import attach_tables, open_lake
 from barlake.plans.stage import TABLES_RUN_TIME, Report, Stage, read_metrics
 from barlake.quality.validation import Findings, tally_symbols, validate_silver
 from barlake.schemas import BAR_KEY, REQUIRED_BRONZE_COLUMNS, SILVER_COLUMNS
+from barlake.session import temporary_settings
 from barlake.sources.lake import BRONZE, PARTITION_COLUMN, SILVER, Lake, Run
 from barlake.sources.tables import Tables
 from barlake.sources.workspace import pin
@@ -40,10 +42,12 @@ def run_silver(lake: Lake, run_time: datetime) -> Report:
 
         stage.enter("Bronze data deduplication")
         deliveries = stage.require(bronze, REQUIRED_BRONZE_COLUMNS)
-        bars = select_best_bars(deliveries.withColumn("volume", F.col("volume").cast("double")))
+        deliveries = deliveries.withColumn("volume", F.col("volume").cast("double"))
+        bars = select_best_bars(deliveries, packed=True)
 
         stage.enter("Market_features creation")
-        per_symbol = pin(_condense(bars))
+        with temporary_settings(lake.spark, NARROW_ROW_SETTINGS):
+            per_symbol = pin(_condense(bars))
         bar_rows, feature_rows = per_symbol.agg(total("row_count"), F.count("*")).first()
         stage.log_rows(deduplicated=bar_rows, features=feature_rows)
 

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from barlake.concurrency import spread
 from barlake.functions.cells import column_name, date_cell, price_cell, volume_cell
 from barlake.schemas import PRICE_COLUMNS, REQUIRED_DOWNLOAD_COLUMNS
+from barlake.sources.data_lines import cut_lines
 from barlake.sources.tables import Tables
 
-_CELL_READERS = {
-    "date": date_cell,
-    **dict.fromkeys(PRICE_COLUMNS, price_cell),
-    "volume": volume_cell,
-}
+_KNOWN_COLUMNS = ["date", *PRICE_COLUMNS, "volume"]
 
 # The most further source columns that one run turns into columns of bronze.
 MAX_EXTRA_COLUMNS = 100
@@ -126,36 +123,25 @@ def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse(downloads: DataFrame) -> DataFrame:
     identity = ["download_id", "fetched_at", "symbol"]
-
-    def place(name: Column | str) -> Column:
-        return (F.array_position("column_names", name) - 1).cast("int")
-
-    def cell(at: Column) -> Column:
-        return F.trim(F.get("record", at))
-
-    extras = F.transform(_extra_names(F.col("column_names")), lambda n: F.struct(n, place(n)))
-    located = inspect_downloads(downloads).select(
-        *identity,
-        "outcome",
-        "records",
-        *(place(name).alias(name) for name in _CELL_READERS),
-        F.map_from_entries(extras).alias("extras"),
+    answered = (
+        downloads.where(F.col("error_message").isNull())
+        .withColumn("column_names", _header_names())
+        .withColumn("extra_names", _extra_names(F.col("column_names")))
     )
-    # A filter on the outcome would be pushed below the splitting and repeat it.
-    records = located.withColumn("record", F.explode(F.when(_is_loaded(), F.col("records"))))
-    extra_cells = F.when(F.size("extras") > 0, F.transform_values("extras", lambda _, at: cell(at)))
-    cells = records.select(
+    cells = cut_lines(answered, [*identity, "extra_names"], _KNOWN_COLUMNS, PRICE_COLUMNS)
+    extras = F.when(F.size("extra_names") > 0, F.map_from_arrays("extra_names", "extra_values"))
+    return cells.select(
         *identity,
-        *(cell(F.col(name)).alias(name) for name in _CELL_READERS),
-        extra_cells.alias(_EXTRA_CELLS),
+        date_cell(F.col("date")).alias("date"),
+        *PRICE_COLUMNS,
+        volume_cell(F.col("volume")).alias("volume"),
+        extras.alias(_EXTRA_CELLS),
     )
-    return cells.withColumns({name: read(F.col(name)) for name, read in _CELL_READERS.items()})
 
 
 def _further_columns(downloads: DataFrame) -> list[Row]:
     """The further columns, plainly named and common ones first, up to one more than fit."""
-    first_line = F.regexp_extract("body", r"^(?:\r?\n)*+([^\n]*)", 1)
-    has_extras = F.size(_extra_names(F.transform(F.split(first_line, ","), column_name))) > 0
+    has_extras = F.size(_extra_names(_header_names())) > 0
     rows = _parse(downloads.where(has_extras))
     cells = rows.select(F.explode(_EXTRA_CELLS).alias("name", "cell"))
     name, cell = F.col("name"), F.col("cell")
@@ -172,8 +158,13 @@ def _is_text(cell: Column) -> Column:
     return price_cell(cell).isNull() & ~F.lower(cell).isin(_NO_VALUE)
 
 
+def _header_names() -> Column:
+    first_line = F.regexp_extract("body", r"^(?:\r?\n)*+([^\n]*)", 1)
+    return F.coalesce(F.transform(F.split(first_line, ","), column_name), F.array())
+
+
 def _extra_names(column_names: Column) -> Column:
-    return F.array_except(column_names, F.lit(list(_CELL_READERS)))
+    return F.array_except(column_names, F.lit(_KNOWN_COLUMNS))
 
 
 def _is_loaded() -> Column:

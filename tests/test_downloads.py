@@ -1,7 +1,11 @@
 """Parsing price downloads. The bodies, the corrupted ones too, are made up for these tests."""
 
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
+from barlake.functions.cells import price_cell
 from barlake.plans.bronze import bronze_ingest
 from barlake.sources.downloads import (
     MAX_EXTRA_COLUMNS,
@@ -89,6 +93,26 @@ def test_a_bad_download_is_skipped_whole(spark):
     assert values(parse_downloads(rows), "download_id") == [4]
 
 
+def test_just_the_records_of_loaded_downloads_are_parsed(spark):
+    bodies = map("".join, product(["", "x", ",", "\n", "\r", "\r\n"], repeat=5))
+    cases = enumerate(product([None, *sorted(set(bodies))], [0, 2]))
+    rows = downloads(spark, *(download(n, body, header_lines=count) for n, (body, count) in cases))
+    loaded = inspect_downloads(rows).where("outcome = 'LOADED'")
+    expected = values(loaded.select("download_id", F.explode("records")), "download_id")
+    assert expected
+    assert values(parse_downloads(rows), "download_id") == expected
+
+
+def test_prices_are_read_exactly_like_further_number_columns(spark):
+    cells = ["".join(parts) for parts in product(["", *"+-.e07"], repeat=4)]
+    cells += ["1e999", "-1E999", "1e-999", "4.9e-324", "1.7976931348623157e308", "inf", "0x10"]
+    cells += ["9007199254740993", "14.210000038146973", "1e" + "9" * 40, "\t1", "\u0661", "1f"]
+    rows = downloads(spark, download(1, "Close,Text\n" + "\n".join(f"{c},{c}" for c in cells)))
+    prices = parse_downloads(rows).select("close", price_cell(F.col("extra_cells.text"))).collect()
+    assert len(prices) == len(cells)
+    assert [repr(close) for close, _ in prices] == [repr(number) for _, number in prices]
+
+
 def test_a_required_column_is_absent_only_if_no_usable_download_has_it(spark):
     rows = downloads(
         spark,

@@ -1,12 +1,15 @@
 """Best bars and their features, against values worked out by hand."""
 
+from itertools import combinations, product
+
 import pytest
 from pytest import approx
 
 from barlake.analytics.feature_variants import sweep_windows
 from barlake.functions.scoring import trend_signal
-from barlake.operators.bars import best_rows, identified, select_best_bars
+from barlake.operators.bars import best_rows, identified, select_best_bars, with_trade_date
 from barlake.operators.features import add_features, latest_features, store_feature_history
+from barlake.operators.packed_bars import CHUNK_ROWS, best_rows_packed
 from barlake.sources.tables import Tables
 from tests.builders import day, delivery, frame, history, night, values
 from tests.comparison import assert_same_rows
@@ -42,6 +45,25 @@ def test_choosing_best_bars_again_changes_nothing(awkward_bars):
     assert_same_rows(best_rows(awkward_bars.union(awkward_bars)), awkward_bars)
 
 
+@pytest.mark.parametrize("chunk_rows", [7, CHUNK_ROWS])
+def test_packing_gives_the_same_bars_wherever_chunks_end(spark, awkward_dir, chunk_rows):
+    rows = with_trade_date(Tables(spark, awkward_dir).bronze).repartition(5)
+    packed = best_rows_packed(rows, ["open"], chunk_rows)
+    assert_same_rows(packed, best_rows(rows, tie_breakers=["open"]))
+
+
+def test_packing_prefers_the_same_of_any_two_deliveries(spark):
+    offers = product([None, -1.0, 2.0, float("nan")], [None, 2**62, 2**62 + 1], [None, night(0)])
+    rows = [
+        delivery(None, day(n) if n else None, close, volume, ingestion_timestamp=at)
+        for n, rivals in enumerate(combinations(offers, 2))
+        for close, volume, at in rivals
+    ]
+    bronze = frame(spark, "market_data_raw", rows).repartition(3)
+    packed, plain = (select_best_bars(bronze, packed=packed).collect() for packed in (True, False))
+    assert sorted(map(repr, packed)) == sorted(map(repr, plain))
+
+
 def test_a_null_close_breaks_returns_but_not_means(spark):
     features = add_features(bars_of(spark, history("A", [10.0, 11.0, None, 12.1, 12.1, 11.0])))
 

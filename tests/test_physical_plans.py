@@ -1,6 +1,7 @@
 """The plans that decide the cost on a large lake: what is read, shuffled and sorted where."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from barlake.operators.features import feature_history
 from barlake.operators.joins import broadcast_if_small
 from barlake.plans.history import import_tables
+from barlake.plans.silver import silver_transform
 from barlake.queries import table_queries
+from barlake.sources.downloads import parse_downloads
 from barlake.sources.lake import BRONZE
 from barlake.sources.tables import Tables
+from barlake.sources.workspace import pin
 
 
 def plan_of(rows):
@@ -56,6 +60,22 @@ def test_copies_of_a_bar_collapse_before_they_are_shuffled(plan):
     assert "adj_close" not in before_shuffle
 
 
+def test_silver_neither_sorts_nor_shuffles_single_deliveries(spark, sample_dir):
+    settings = spark.conf.getAll
+    with patch("barlake.plans.silver.pin", wraps=pin) as pinned:
+        silver_transform(spark, sample_dir)
+    found = plan_of(pinned.call_args.args[0])
+    assert "SortAggregate" not in found
+    assert not re.search(r"Exchange hashpartitioning\(symbol#\d+, trade_date", found)
+    assert spark.conf.getAll == settings
+
+
+def test_prices_are_not_matched_and_cast_one_by_one(spark, sample_dir):
+    found = plan_of(parse_downloads(Tables(spark, sample_dir).downloads).select("close"))
+    assert "RLIKE" not in found
+    assert "BatchEvalPython" not in found
+
+
 def test_all_features_share_one_sort(spark, sample_dir):
     after_shuffles = plan_of(feature_history(Tables(spark, sample_dir).bronze)).split("Exchange")[0]
     assert count("Sort", after_shuffles) == 1
