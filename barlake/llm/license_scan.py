Match words with a positive character class in document_licenses

Symptom: the license scan took 1,028 CPU seconds a GB, over its budget of 900.
Evidence: the stage that only counts words took 216 JVM seconds on 0.51 GB, nearly as much as the whole trigram search at 286; both test every character against a negated list of four ranges, which Java matches very slowly.
Fix: name the same characters directly, as ASCII letters and digits or anything beyond ASCII.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1154 -> 243 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10608 -> 1219 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 116 -> 17 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 476 -> 170 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,8 +19,9 @@ from barlake.operators.joins import broadcast_if_small, join_on_values
 
 GRAM_WORDS = 3
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java takes several times as long to match
+# the same set if it is written as a negated list of ranges.
+_WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
 _MAX_DRIFT = 6
 
 

@@ -9,6 +9,7 @@ import pytest
 from barlake.llm.license_scan import document_licenses, find_licenses
 from barlake.llm.license_templates import LICENSE_NOTICES, LicenseTemplate
 from tests.llm.corpora import odd_documents, prose, read_rows
+from tests.test_physical_plans import plan_of
 
 PHRASES = {
     b"under the mit license": "mit",
@@ -46,6 +47,23 @@ def test_the_query_finds_every_place_of_the_base_phrases(spark, corpus, market_d
     assert any("gpl-3" in row.labels for row in result)
 
 
+def test_only_ascii_signs_and_spaces_part_words(spark, corpus):
+    # Made-up texts that hold every character there is.
+    beyond_ascii = "".join(chr(n) for n in range(0x80, 0x110000) if not 0xD800 <= n <= 0xDFFF)
+    rows = [(n, f"CC{chr(n)}by{chr(n)}nc") for n in range(0x100)]
+    rows += [(-1, f"{beyond_ascii} cc by nc"), (-1, ""), (None, None), (None, None)]
+
+    result = document_licenses(spark, corpus(documents=rows)).collect()
+
+    assert Counter(row[:6] for row in result) == Counter((n, *plain_search(t)) for n, t in rows)
+
+
+def test_words_are_not_matched_by_a_negated_class(spark, market_dir):
+    plan = plan_of(document_licenses(spark, market_dir))
+    assert "regexp_extract_all" in plan
+    assert "[^" not in plan
+
+
 def test_neighbouring_diagonals_join_an_altered_notice(frame):
     words = prose(1, 40).split()
     altered = [*words[:10], "new", "words", *words[10:20], *words[21:30], "other", *words[31:]]
