Drop outdated deliveries before the shuffles of snapshot_backfill

Symptom: snapshot_backfill wrote and read 298 MB of shuffle for 82 MB of input.
Evidence: 6.3 M rows crossed each of two shuffles, 138 and 137 MB, although a row delivered together with 31 later bars of its symbol can be in no snapshot.
Fix: rank each symbol's deliveries of a day by trade date and keep the newest, which Spark does before the first shuffle; the ranking is per input partition, so a hot symbol stays spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 645 s, shuffle 3.79 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1019 -> 537 MB; at 6 GB of input CPU 3650 -> 2458 s, shuffle 25.25 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 868 -> 659 MB; with hot keys, at 1 GB of input CPU 880 -> 757 s, shuffle 3.25 -> 1.37 GB, spill 2.13 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1963 -> 537 MB.

@@ -8,7 +8,7 @@ and could still be among its symbol's newest bars.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.bars import preference, with_trade_date
+from barlake.operators.bars import best_rows, preference, with_trade_date
 from barlake.operators.calendars import ingestion_days
 from barlake.operators.features import FEATURE_SPAN, latest_features
 from barlake.schemas import BAR_KEY, SILVER_COLUMNS
@@ -41,15 +41,37 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, target: str | None = N
     return backfill_snapshots(Tables(spark, data_dir).bronze, target)
 
 
+def _recent_deliveries(bronze: DataFrame) -> DataFrame:
+    """Each input partition's best rows of the newest bars that a symbol got on each day.
+
+    A row that came with a whole feature span of later bars is in no snapshot, then or afterwards,
+    and Spark drops it before the shuffle. Ranking per input partition spreads a hot symbol.
+    """
+    load = ["symbol", "known_from", "origin"]
+    recent = (
+        with_trade_date(bronze)
+        .withColumnRenamed("ingestion_date", "known_from")
+        .withColumn("origin", F.spark_partition_id())
+        # Unlike a descending date, this lets the ranking and the aggregate share one sort.
+        .withColumn("age", -F.unix_date("trade_date"))
+        .withColumn("recency", F.dense_rank().over(Window.partitionBy(*load).orderBy("age")))
+        # Undated rows come first, and may take up one rank.
+        .where(F.col("recency") <= FEATURE_SPAN + 1)
+    )
+    best = best_rows(recent, [*load, "age"])
+    return best.withColumn("trade_date", F.date_from_unix_date(-F.col("age")))
+
+
 def _bar_states(bronze: DataFrame) -> DataFrame:
     """Each bar's close and volume, from the day they became its best to the day they ceased to."""
-    daily = with_trade_date(bronze).groupBy(*BAR_KEY, F.col("ingestion_date").alias("known_from"))
+    # States are later copied to many days, so partitions must not be merged by their size here.
+    partitions = int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_day = Window.partitionBy(*BAR_KEY).orderBy("known_from")
     values = F.struct("best.close", "best.volume")
     return (
-        daily.agg(F.max(preference()).alias("best"))
-        .repartition("symbol")
-        .withColumn("best", F.max("best").over(by_day))
+        _recent_deliveries(bronze)
+        .repartition(partitions, "symbol")
+        .withColumn("best", F.max(preference()).over(by_day))
         .withColumn("is_change", ~values.eqNullSafe(F.lag(values).over(by_day)))
         .where("is_change")
         .select(*BAR_KEY, "best.close", "best.volume", "known_from")

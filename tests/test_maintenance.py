@@ -10,7 +10,7 @@ from pytest import approx
 
 from barlake.maintenance import compaction
 from barlake.maintenance.alert_merge import alert_table, merge_alerts, read_alerts
-from barlake.maintenance.backfill import backfill_snapshots
+from barlake.maintenance.backfill import backfill_snapshots, snapshots_by_day
 from barlake.maintenance.bar_merge import bar_table, feature_table, merge_bars, merge_features
 from barlake.maintenance.splits import adjust_for_splits, find_restatements
 from barlake.maintenance.versions import bars_as_of, trace_versions
@@ -18,6 +18,7 @@ from barlake.operators.bars import identified, select_best_bars
 from barlake.quality.quarantine import screen_bars
 from barlake.schemas import SILVER_COLUMNS
 from barlake.sources.tables import Tables, split_loads
+from barlake.sql_definitions import sql_definition
 from tests.builders import day, delivery, frame, history, night, snapshot, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -117,6 +118,23 @@ def test_a_repeated_backfill_replaces_only_its_own_days(spark, tmp_path):
     assert values(stored, "ingestion_date", "close") == [(day(0), 1.0), (day(1), 3.0)]
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_long_downloads_give_the_snapshots_of_each_day(spark, tmp_path, partitions):
+    rows = [delivery("undated", None), delivery("undated", None, None, None, night(2))]
+    for symbol in ("A", "", None):
+        closes = [float(n) for n in range(1, 161)]
+        rows += history(symbol, closes, -160) * 2 + [delivery(symbol, None)]
+        rows += history(symbol, [2 * close for close in closes], -160, at=night(1))
+        rows += history(symbol, closes, -160, at=night(1, minutes=5))
+        rows += history(symbol, [None] * 160, -158, at=night(2))
+        rows += history(symbol, closes[:40], -65, at=night(3))
+    data_dir = write_tables(tmp_path, market_data_raw=rows)
+
+    snapshots = snapshots_by_day(Tables(spark, data_dir).bronze.repartition(partitions))
+
+    assert_same_rows(snapshots, run_sql(sql_definition("snapshot_backfill"), data_dir))
+
+
 def test_compacted_bronze_gives_the_same_best_bars(bronze, tmp_path):
     compact = compaction.compact_bronze(bronze, str(tmp_path / "compact"))
     as_bronze = compact.withColumnRenamed("last_ingested", "ingestion_timestamp")

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.maintenance.backfill import snapshots_by_day
 from barlake.operators.features import feature_history
 from barlake.operators.joins import broadcast_if_small
 from barlake.plans.history import import_tables
@@ -89,6 +90,11 @@ def test_movers_are_cut_to_the_top_before_they_are_shuffled(plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan("top_movers"))
 
 
+def test_a_backfill_drops_outdated_deliveries_before_it_shuffles_them(spark, sample_dir):
+    found = plan_of(snapshots_by_day(Tables(spark, sample_dir).bronze))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*dense_rank.*, Partial", found)
+
+
 @pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1000, False)])
 def test_a_side_is_broadcast_only_if_measured_to_be_small(spark, width, is_broadcast):
     side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), width))
