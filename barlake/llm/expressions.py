Make the trigrams of document_licenses in generated code

Symptom: the license scan still took 259 CPU seconds a GB, three quarters of it in the trigram search.
Evidence: that stage took 100 JVM seconds on 0.51 GB against 27 for counting the same words; a lambda function around the words kept the explode out of whole-stage code generation, so every trigram was copied into a row before it was hashed.
Fix: split each text into a column of words first, and let bind use a named column directly, so that scan, explode, hash and lookup run as one generated loop.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1154 -> 243 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10608 -> 1219 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 116 -> 17 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 476 -> 170 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,11 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once.
 
     Spark computes an expression anew for every element if it stands inside a lambda function.
+    A column given by name is computed already, so it is used without the lambda function that
+    would keep its operator out of generated code.
     """
+    if isinstance(value, str):
+        return use(F.col(value))
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

@@ -39,7 +39,8 @@ def find_licenses(
     other columns are ignored.
     """
     index = _template_index(documents.sparkSession, templates)
-    grams = documents.select(*document_key(), "text").select(*DOCUMENT_KEY, _grams("at", "gram"))
+    worded = documents.select(*document_key(), _words().alias("words"))
+    grams = worded.select(*DOCUMENT_KEY, _grams("at", "gram"))
     votes = grams.withColumn("hash", F.xxhash64("gram")).join(index, "hash")
 
     pair = [*DOCUMENT_KEY, "template", "label", "length", "min_score"]
@@ -72,12 +73,15 @@ def _words() -> Column:
 
 
 def _grams(*names: str) -> Column:
-    """One row per word: its place, and a struct of it and the next words, null past the end."""
+    """One row per word: its place, and a struct of it and the next words, null past the end.
+
+    The words come from the column ``words``, so that a text is split only once.
+    """
 
     def zipped(words: Column) -> Column:
         return F.arrays_zip(*(F.slice(words, 1 + n, F.size(words)) for n in range(GRAM_WORDS)))
 
-    return F.posexplode(bind(_words(), zipped)).alias(*names)
+    return F.posexplode(bind("words", zipped)).alias(*names)
 
 
 def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
@@ -86,9 +90,9 @@ def _template_index(spark: SparkSession, templates: Sequence[LicenseTemplate]) -
         [(number, t.label, t.text, float(t.min_score)) for number, t in enumerate(templates)],
         "template int, label string, text string, min_score double",
     ).coalesce(1)
-    sized = rows.withColumn("length", F.size(_words()))
-    grams = sized.select("*", _grams("template_at", "template_gram"))
-    index = broadcast_if_small(grams.drop("text").withColumn("hash", F.xxhash64("template_gram")))
+    sized = rows.withColumn("words", _words()).withColumn("length", F.size("words"))
+    grams = sized.select("*", _grams("template_at", "template_gram")).drop("text", "words")
+    index = broadcast_if_small(grams.withColumn("hash", F.xxhash64("template_gram")))
     if short := index.where(F.col("length") < GRAM_WORDS).first():
         raise ValueError(f"a template for {short.label} has fewer than {GRAM_WORDS} words")
     return index.where(F.col("template_at") + GRAM_WORDS <= F.col("length"))

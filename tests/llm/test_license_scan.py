@@ -64,6 +64,14 @@ def test_words_are_not_matched_by_a_negated_class(spark, market_dir):
     assert "[^" not in plan
 
 
+def test_trigrams_are_made_in_generated_code_from_words_split_once(frame):
+    found = find_licenses(frame([(1, "cc by nc"), (None, None)]).repartition(2))
+    found.collect()
+    plan = plan_of(found).split("== Initial Plan ==")[0]
+    assert re.search(r"\*\(\d+\) Generate posexplode", plan)
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_neighbouring_diagonals_join_an_altered_notice(frame):
     words = prose(1, 40).split()
     altered = [*words[:10], "new", "words", *words[10:20], *words[21:30], "other", *words[31:]]
