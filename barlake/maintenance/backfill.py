Keep all deliveries in snapshot_backfill if an ingestion date is null

Symptom: dropping outdated deliveries early changed some snapshots of a bronze with null ingestion dates.
Evidence: with about 2 % of the dates set to null, 51 of 4,305 snapshot rows changed; such a row can hide its bar, so that a dropped older bar is needed after all.
Fix: drop rows early only if no ingestion date is null, which Parquet statistics can usually tell without reading rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 645 s, shuffle 3.79 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1019 -> 537 MB; at 6 GB of input CPU 3650 -> 2458 s, shuffle 25.25 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 868 -> 659 MB; with hot keys, at 1 GB of input CPU 880 -> 757 s, shuffle 3.25 -> 1.37 GB, spill 2.13 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1963 -> 537 MB.

@@ -55,9 +55,11 @@ def _recent_deliveries(bronze: DataFrame) -> DataFrame:
         # Unlike a descending date, this lets the ranking and the aggregate share one sort.
         .withColumn("age", -F.unix_date("trade_date"))
         .withColumn("recency", F.dense_rank().over(Window.partitionBy(*load).orderBy("age")))
-        # Undated rows come first, and may take up one rank.
-        .where(F.col("recency") <= FEATURE_SPAN + 1)
     )
+    # A row without an ingestion date can hide its bar, and older bars then take its place.
+    if bronze.where(F.isnull("ingestion_date")).isEmpty():
+        # Undated bars come first, and may take up one rank.
+        recent = recent.where(F.col("recency") <= FEATURE_SPAN + 1)
     best = best_rows(recent, [*load, "age"])
     return best.withColumn("trade_date", F.date_from_unix_date(-F.col("age")))
 

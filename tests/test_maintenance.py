@@ -135,6 +135,14 @@ def test_long_downloads_give_the_snapshots_of_each_day(spark, tmp_path, partitio
     assert_same_rows(snapshots, run_sql(sql_definition("snapshot_backfill"), data_dir))
 
 
+def test_older_bars_stand_in_for_those_first_delivered_on_no_known_day(spark):
+    rows = history("A", [float(n) for n in range(1, 41)])
+    rows += [{**row, "ingestion_date": None} for row in rows[-5:]]
+    rows += [delivery("A", day(35), 99.0, at=night(1))]
+    snapshots = snapshots_by_day(frame(spark, "market_data_raw", rows).coalesce(1))
+    assert values(snapshots, "close", "return_30d", by=["ingestion_date"])[0] == (35.0, 6.0)
+
+
 def test_compacted_bronze_gives_the_same_best_bars(bronze, tmp_path):
     compact = compaction.compact_bronze(bronze, str(tmp_path / "compact"))
     as_bronze = compact.withColumnRenamed("last_ingested", "ingestion_timestamp")
